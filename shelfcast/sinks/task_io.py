@@ -1,0 +1,61 @@
+"""File access from inside tasks, through Arrow's file systems."""
+
+import hashlib
+import io
+import posixpath
+import uuid
+from collections.abc import Callable
+from typing import BinaryIO, NamedTuple
+
+from pyarrow import fs
+
+
+class Staged(NamedTuple):
+    """A complete file that still has its temporary name."""
+
+    path: str
+    bytes: int
+    sha256: str
+
+
+def open_folder(uri: str) -> fs.FileSystem:
+    """The folder, given as Spark qualifies it, as a file system of relative paths."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.SubTreeFileSystem("/" + rest.lstrip("/"), fs.LocalFileSystem())
+    file_system, path = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return fs.SubTreeFileSystem(path, file_system)
+
+
+def stage_file(folder: fs.FileSystem, staging: str, write: Callable[[BinaryIO], object]) -> Staged:
+    """Write a file under a name of its own, so that two attempts of a task never share one."""
+    path = f"{staging}/{uuid.uuid4().hex}"
+    with folder.open_output_stream(path, compression=None) as stream:
+        measured = _MeasuredStream(stream)
+        write(measured)
+    return Staged(path, measured.tell(), measured.digest.hexdigest())
+
+
+def put_in_place(folder: fs.FileSystem, staged_path: str, path: str) -> None:
+    """Give a staged file its name in one step, taking the place of any earlier file of that name."""
+    folder.create_dir(posixpath.dirname(path))
+    folder.move(staged_path, path)
+
+
+class _MeasuredStream(io.RawIOBase):
+    def __init__(self, target: BinaryIO):
+        self.digest = hashlib.sha256()
+        self._target = target
+        self._size = 0
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data) -> int:
+        self._target.write(data)
+        self.digest.update(data)
+        self._size += len(data)
+        return len(data)
+
+    def tell(self) -> int:
+        return self._size

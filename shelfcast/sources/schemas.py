@@ -1,0 +1,170 @@
+"""The schemas of the input tables. Readers always state them, so a column that a file lacks is null."""
+
+from pyspark.sql import types as T
+
+from shelfcast.spec import FEED_FIELDS
+
+TEXT = T.StringType()
+FLAG = T.BooleanType()
+INT = T.IntegerType()
+BIGINT = T.LongType()
+DOUBLE = T.DoubleType()
+DATE = T.DateType()
+TIME = T.TimestampType()
+TEXTS = T.ArrayType(TEXT)
+
+
+def struct(*parts: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A struct of nullable fields: those of ``parts``, then the named ones."""
+    named = [T.StructField(name, kind) for name, kind in fields.items()]
+    return T.StructType([field for part in parts for field in part] + named)
+
+
+def in_camel_case(kind: T.DataType) -> T.DataType:
+    """The type with its fields named as in the shop service's JSON. Casting renames them back."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(in_camel_case(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return struct(**{camel_case(field.name): in_camel_case(field.dataType) for field in kind})
+    return kind
+
+
+def camel_case(name: str) -> str:
+    first, *rest = name.split("_")
+    return first + "".join(word.title() for word in rest)
+
+
+NAMED_VALUES = T.ArrayType(struct(name=TEXT, value=TEXT))
+_MEDIA = struct(preview=struct(image=struct(url=TEXT)))
+
+PRODUCT = struct(
+    id=TEXT,
+    handle=TEXT,
+    title=TEXT,
+    description_html=TEXT,
+    vendor=TEXT,
+    product_type=TEXT,
+    status=TEXT,
+    online_store_url=TEXT,
+    tags=TEXTS,
+    variants_count=struct(count=INT),
+    category=struct(full_name=TEXT),
+    seo=struct(description=TEXT),
+    featured_media=_MEDIA,
+    media=struct(nodes=T.ArrayType(_MEDIA)),
+    metafields=T.ArrayType(struct(namespace=TEXT, key=TEXT, value=TEXT)),
+)
+
+VARIANT = struct(
+    id=TEXT,
+    title=TEXT,
+    sku=TEXT,
+    barcode=TEXT,
+    price=TEXT,
+    compare_at_price=TEXT,
+    available_for_sale=FLAG,
+    inventory_quantity=INT,
+    inventory_policy=TEXT,
+    selected_options=NAMED_VALUES,
+    image=struct(url=TEXT, alt_text=TEXT),
+    inventory_item=struct(requires_shipping=FLAG, measurement=struct(weight=struct(unit=TEXT, value=DOUBLE))),
+    product=PRODUCT,
+)
+
+_FEED_TYPES = {
+    "variant_dict": NAMED_VALUES,
+    "return_deadline_in_days": INT,
+    "age_restriction": INT,
+    "target_countries": TEXTS,
+}
+FEED_ROW = struct(**{field: _FEED_TYPES.get(field, TEXT) for field in FEED_FIELDS})
+
+SHOP_CONFIGS = struct(
+    shop_id=BIGINT,
+    shop_domain=TEXT,
+    currency_code=TEXT,
+    currency_override=TEXT,
+    seller_name=TEXT,
+    seller_url=TEXT,
+    return_policy=TEXT,
+    seller_privacy_policy=TEXT,
+    seller_tos=TEXT,
+    is_eligible_search=FLAG,
+    is_eligible_checkout=FLAG,
+    is_ads_eligible=FLAG,
+    accepts_returns=FLAG,
+    return_deadline_in_days=INT,
+    target_countries=TEXTS,
+    store_country=TEXT,
+    condition=TEXT,
+    age_group=TEXT,
+    gender=TEXT,
+    age_restriction=INT,
+    warning=TEXT,
+    default_brand=TEXT,
+    exclude_tags=TEXTS,
+    min_price=TEXT,
+    oversell_availability=TEXT,
+    backorder_restock_days=INT,
+    preorder_lead_days=INT,
+    prefer_seo_description=FLAG,
+    emit_additional_images=FLAG,
+    max_additional_images=INT,
+    metafields=T.ArrayType(struct(feed_field=TEXT, source=TEXT)),
+    page_size=INT,
+    output_format=TEXT,
+    remote_filename=TEXT,
+    shard_count=INT,
+    min_rows=BIGINT,
+    max_reject_ratio=DOUBLE,
+    delta_include_title=FLAG,
+    skip_upload_when_unchanged=FLAG,
+)
+
+PRODUCT_VARIANTS = struct(struct(fetch_seq=BIGINT, shop_id=BIGINT), VARIANT)
+EXPORT_LINES = struct(line_id=BIGINT, shop_id=BIGINT, line=TEXT)
+API_PAGES = struct(call_id=BIGINT, shop_id=BIGINT, fetch_id=BIGINT, request_cursor=TEXT, body=TEXT)
+FEED_RECORDS = struct(struct(record_id=BIGINT, shop_id=BIGINT), FEED_ROW, extra_fields=NAMED_VALUES)
+SAVED_STATES = struct(shop_id=BIGINT, saved_at=TIME, item_id=TEXT, version=INT, fingerprint=TEXT)
+LOG_MESSAGES = struct(log_id=BIGINT, shop_id=BIGINT, logged_at=TIME, message=TEXT)
+
+VARIANT_UPDATES = struct(
+    update_id=BIGINT,
+    shop_id=BIGINT,
+    variant_id=TEXT,
+    product_id=TEXT,
+    observed_at=TIME,
+    received_at=TIME,
+    available_for_sale=FLAG,
+    inventory_quantity=INT,
+    inventory_policy=TEXT,
+    price=TEXT,
+)
+
+DELTA_RESPONSES = struct(
+    push_id=BIGINT,
+    shop_id=BIGINT,
+    chunk_no=BIGINT,
+    attempt=BIGINT,
+    sent_at=TIME,
+    variant_count=INT,
+    http_status=INT,
+    body=TEXT,
+)
+
+TABLES = {
+    "shop_configs": SHOP_CONFIGS,
+    "product_variants": PRODUCT_VARIANTS,
+    "export_lines": EXPORT_LINES,
+    "api_pages": API_PAGES,
+    "feed_records": FEED_RECORDS,
+    "saved_states": SAVED_STATES,
+    "variant_updates": VARIANT_UPDATES,
+    "delta_responses": DELTA_RESPONSES,
+    "log_messages": LOG_MESSAGES,
+}
+
+# Item and product ids identify something only within one shop.
+ITEM_KEY = ["shop_id", "item_id"]
+PRODUCT_KEY = ["shop_id", "group_id"]
+SNAPSHOT_KEY = ["shop_id", "saved_at"]
