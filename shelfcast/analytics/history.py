@@ -70,7 +70,7 @@ def stockout_spells(items: DataFrame) -> DataFrame:
         "restocked": F.lead("snapshot_no").over(in_time) == F.col("snapshot_no") + 1,
     }
     return (
-        with_calendar(products, snapshot_calendar(items))
+        with_calendar(products, snapshot_calendar(items), spread="group_id")
         .withColumn("ending", first_match(endings, otherwise="delisted"))
         .where("sold_out")
         # Within a run, the snapshot's number and the count of sold-out snapshots rise in step.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.identifiers import gtin14
-from shelfcast.functions.text import empty_as_null, fold
+from shelfcast.functions.text import tidy
 from shelfcast.operators.components import MAX_EDGES_IN_TASK, connected_components
 from shelfcast.operators.skew import attach
 from shelfcast.storage.tables import materialize
@@ -16,7 +16,7 @@ def cluster_listings(records: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_T
     Records are never paired. A code stands for all its records, under the id of the first, and a record
     with two codes is an edge between them. So a code on millions of records is still a single node.
     """
-    brand, mpn = empty_as_null(fold("brand")), empty_as_null(fold("mpn"))
+    brand, mpn = F.lower(tidy("brand")), F.lower(tidy("mpn"))
     part = F.concat(F.length(brand).cast("string"), F.lit(":"), brand, mpn)
     coded = materialize(records.select("record_id", "shop_id", gtin14("gtin").alias("gtin"), part.alias("part")), "codes")
     linked = coded

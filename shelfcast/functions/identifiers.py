@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.text import SPACE, ColumnOrName, empty_as_null, matches
+from shelfcast.functions.text import SPACE, ColumnOrName, matches
 
 GTIN_LENGTHS = (8, 12, 13, 14)
 
@@ -14,7 +14,7 @@ _EVERY_OTHER_HEX_DIGIT = 0x0F0F0F0F0F0F0F
 
 def id_number(global_id: ColumnOrName) -> Column:
     """``45`` from ``gid://shop/ProductVariant/45?rev=7`` or from ``45``, as text; null if there is no number."""
-    return empty_as_null(F.regexp_extract(global_id, _ID_NUMBER, 1))
+    return F.nullif(F.regexp_extract(global_id, _ID_NUMBER, 1), F.lit(""))
 
 
 def strip_barcode(barcode: ColumnOrName) -> Column:

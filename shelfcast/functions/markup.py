@@ -1,42 +1,37 @@
-"""HTML to plain text, in three steps: drop the tags, decode character references, collapse white space."""
+"""HTML to plain text."""
 
 import html
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfcast.functions.text import SPACE, ColumnOrName
+from shelfcast.functions.text import SPACE
 
-# Tags that end a line or a block. They go first, so that their ">" never closes a stray "<" in the text.
-_BREAKS = rf"(?i)<(?:br[{SPACE}]*+/?|/(?:p|div|li|tr|h[1-6]))>"
-_TAG = "<[^>]++>"
+_REPLACEMENTS = (
+    # Tags that end a line or a block go first, so that their ">" never closes a stray "<" in the text.
+    (rf"(?i)<(?:br[{SPACE}]*/?|/(?:p|div|li|tr|h[1-6]))>", " "),
+    ("<[^>]+>", " "),
+    # Python refuses to read very long integers, and eight digits are already beyond every code point.
+    ("&#0*([0-9]{1,8})[0-9]*", r"&#\1"),
+)
 
 
-def drop_tags(markup: ColumnOrName) -> Column:
-    """Every tag becomes a space. Text between tags stays, also inside script and style."""
-    return F.regexp_replace(F.regexp_replace(markup, _BREAKS, " "), _TAG, " ")
+def plain_text(markup: Column) -> Column:
+    """Tags become spaces, character references are decoded once by HTML5's rules, and white space is collapsed.
 
-
-def decode_entities(text: Column) -> Column:
-    """Decode named and numeric character references once, by the rules of HTML5.
-
-    Spark has no such function, so this calls Python. Texts without an ampersand aren't sent there.
+    Spark can't decode character references, so this runs on Arrow batches. The variants of a product
+    share its description, and each distinct text of a batch is converted only once.
     """
-    # Python refuses to read very long integers. Eight digits are already beyond every code point.
-    short_numbers = F.regexp_replace(text, "&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+", "&#$1")
-    unescape = F.arrow_udf(_unescape, StringType())
-    return F.coalesce(unescape(F.when(text.contains("&"), short_numbers)), text)
-
-
-def collapse_spaces(text: ColumnOrName) -> Column:
-    """Runs of white space become one space, and the ends are trimmed."""
-    return F.trim(F.regexp_replace(text, f"[{SPACE}]++", " "))
+    return F.arrow_udf(_plain_texts, StringType())(markup)
 
 
-def _unescape(texts: pa.Array) -> pa.Array:
-    # The variants of a product share its description, so each distinct text is decoded once per batch.
-    distinct = texts.dictionary_encode()
-    decoded = pa.array([html.unescape(text) for text in distinct.dictionary.to_pylist()], texts.type)
-    return decoded.take(distinct.indices)
+def _plain_texts(markup: pa.Array) -> pa.Array:
+    encoded = markup.dictionary_encode()
+    distinct = encoded.dictionary
+    for pattern, replacement in _REPLACEMENTS:
+        distinct = pc.replace_substring_regex(distinct, pattern, replacement)
+    decoded = [" ".join(html.unescape(text).split()) for text in distinct.to_pylist()]
+    return pa.array(decoded, markup.type).take(encoded.indices)

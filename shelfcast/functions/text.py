@@ -26,7 +26,14 @@ def trim(text: ColumnOrName) -> Column:
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
-    return F.nullif(text, F.lit(""))
+    """Null for ``''``. The text is evaluated twice, so this is for plain columns."""
+    text = as_column(text)
+    return F.when(text != "", text)
+
+
+def first_filled(*texts: ColumnOrName) -> Column:
+    """The first of the columns that is neither null nor empty, or null."""
+    return F.coalesce(*map(empty_as_null, texts))
 
 
 def null_as_empty(text: ColumnOrName) -> Column:
@@ -35,7 +42,7 @@ def null_as_empty(text: ColumnOrName) -> Column:
 
 def tidy(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return empty_as_null(trim(text))
+    return F.nullif(trim(text), F.lit(""))
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -53,7 +60,12 @@ def is_blank(text: ColumnOrName) -> Column:
     return is_empty(trim(text))
 
 
+def is_longer(text: ColumnOrName, limit: int | Column) -> Column:
+    # The byte count is known without a scan, and it settles nearly every case.
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def clamp(text: ColumnOrName, limit: int | Column) -> Column:
     """The text, cut and closed with an ellipsis if it is longer than ``limit``. A null limit cuts nothing."""
     kept = F.rtrim(F.left(text, F.lit(limit - 1)), F.lit(WHITE_SPACE))
-    return F.when(F.length(text) > limit, F.concat(kept, F.lit("…"))).otherwise(as_column(text))
+    return F.when(is_longer(text, limit), F.concat(kept, F.lit("…"))).otherwise(as_column(text))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.text import SPACE, ColumnOrName, is_empty
+from shelfcast.functions.text import SPACE, ColumnOrName, as_column, is_empty
 
 # A user name and password at the start of a URL's authority.
 CREDENTIALS = rf"[^/{SPACE}:@]++:[^/{SPACE}@]++@"
@@ -11,7 +11,9 @@ CREDENTIALS = rf"[^/{SPACE}:@]++:[^/{SPACE}@]++@"
 
 def is_bad_url(url: ColumnOrName) -> Column:
     """True for non-empty text that isn't an http(s) URL or that carries credentials."""
-    return ~is_empty(url) & ~F.regexp_like(url, F.lit(rf"\A[{SPACE}]*+(?i:https?)://(?!{CREDENTIALS})"))
+    url = as_column(url)
+    plainly_fine = (url.startswith("https://") & ~url.contains("@")) | is_empty(url)
+    return ~plainly_fine & ~url.rlike(rf"\A[{SPACE}]*+(?i:https?)://(?!{CREDENTIALS})")
 
 
 def with_query_parameter(url: Column, name: str, value: ColumnOrName) -> Column:

@@ -1,27 +1,32 @@
-"""The feed fields of a variant, one group of fields per step.
+"""The feed fields of a variant, in groups.
 
-Each step takes listings, which are variants next to their shop's settings, and adds columns. All steps
-are projections, so any chain of them is a single pass that reads only the input columns it needs.
-Values that several fields share are columns of their own, so they are computed once per row.
+The groups work on *listings*: variants next to their shop's settings. A group is a short list of layers,
+each of which may use the columns of the layers before it, so a shared value is computed once per row.
+``derive`` runs the same layer of all groups as one projection, because Spark copies the whole row for
+each projection. There is no shuffle, and only the input columns that the result needs are read.
 """
 
+from collections import ChainMap
 from datetime import date
 from functools import cache
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import spec
 from shelfcast.functions.identifiers import id_number, is_gtin, strip_barcode
-from shelfcast.functions.lists import cleaned_texts, first_where, last_per_key
-from shelfcast.functions.markup import collapse_spaces, decode_entities, drop_tags
+from shelfcast.functions.lists import cleaned_texts, last_per_key
+from shelfcast.functions.markup import plain_text
 from shelfcast.functions.numbers import format_money, parse_amount, six_digit_text
 from shelfcast.functions.rules import first_match
-from shelfcast.functions.text import ColumnOrName, clamp, empty_as_null, null_as_empty, tidy, trim
+from shelfcast.functions.text import ColumnOrName, clamp, empty_as_null, first_filled, is_empty, null_as_empty, trim
 from shelfcast.functions.urls import is_bad_url, with_query_parameter
 from shelfcast.operators.settings import with_settings
 from shelfcast.sources.field_groups import fill_missing_groups
 
+Layers = list[dict[str, Column]]
+
 # What the shop service calls the only variant, and the only option, of a product without options.
 PLACEHOLDER_TITLE = "default title"
 PLACEHOLDER_OPTION = "Title"
@@ -36,124 +41,37 @@ def as_listings(variants: DataFrame, settings: DataFrame) -> DataFrame:
     return with_settings(renamed, settings, spread="fetch_seq")
 
 
-def with_identifiers(listings: DataFrame) -> DataFrame:
-    """Add ``item_id``, ``group_id``, the landing ``url``, and a ``gtin`` or else the SKU as ``mpn``."""
-    return _project(listings, _identifiers())
-
-
-def with_prices(listings: DataFrame) -> DataFrame:
-    """Add ``price`` and ``sale_price``. A higher compare-at amount is the list price of a sale."""
-    return _project(listings, _prices())
-
-
-def with_availability(listings: DataFrame, run_date: date) -> DataFrame:
-    """Add ``availability`` and, for goods sold beyond stock, the ``availability_date`` that the shop promises."""
-    return _project(listings, _availability(run_date))
-
-
-def with_titles(listings: DataFrame) -> DataFrame:
-    """Add ``title``, ``brand`` and ``product_category``. A variant is named only if its product has several."""
-    return _project(listings, _titles())
-
-
-def with_description(listings: DataFrame) -> DataFrame:
-    """Add the plain-text ``description`` and its ``origin``: seo, html or title. Needs ``with_titles``."""
-    return _project(listings, _description())
-
-
-def with_images(listings: DataFrame) -> DataFrame:
-    """Add the main ``image_url`` and the other usable images as ``additional_image_urls``."""
-    return _project(listings, _images())
-
-
-def with_options(listings: DataFrame) -> DataFrame:
-    """Add ``variant_dict``, the options that have a field of their own, and the marks of a listing with variations.
-
-    Needs ``with_titles``.
-    """
-    return _project(listings, _options())
-
-
-def with_shipping(listings: DataFrame) -> DataFrame:
-    """Add ``weight``, ``item_weight_unit`` and ``is_digital``."""
-    return _project(listings, _shipping())
-
-
-def with_seller_fields(listings: DataFrame) -> DataFrame:
-    """Add the fields that are the same on all of a shop's rows."""
-    return listings.withColumns(seller_fields())
-
-
-def is_for_sale() -> Column:
-    return F.coalesce("available_for_sale", F.lit(False))
-
-
-def is_oversold() -> Column:
-    """True for a variant that stays for sale although its stock has run out."""
-    return is_for_sale() & F.expr("coalesce(inventory_policy = 'CONTINUE' AND inventory_quantity <= 0, false)")
-
-
-@cache
-def availability() -> Column:
-    """The availability of a variant or stock reading. A pre-order without a lead time is a backorder."""
-    policy = F.col("shop.oversell_availability")
-    rules = {
-        "out_of_stock": ~is_for_sale(),
-        "in_stock": ~is_oversold() | (policy == "in_stock"),
-        "pre_order": (policy == "pre_order") & (F.col("shop.preorder_lead_days") > 0),
-    }
-    return first_match(rules, otherwise="backorder")
-
-
-@cache
-def seller_fields() -> dict[str, Column]:
-    flags = ("is_eligible_search", "is_eligible_checkout", "is_ads_eligible", "accepts_returns")
-    shop = F.col("shop")
-    return {
-        **{name: shop[name].cast("string") for name in flags},
-        "seller_name": _fitted(shop["seller_name"], "seller_name"),
-        **{name: empty_as_null(shop[name]) for name in ("seller_url", "return_policy", "condition")},
-        **{name: F.when(shop["is_eligible_checkout"], shop[name]) for name in spec.CHECKOUT_POLICY_FIELDS},
-        **{name: F.when(shop[name] > 0, shop[name]) for name in ("return_deadline_in_days", "age_restriction")},
-        **{name: tidy(shop[name]) for name in ("age_group", "gender", "warning")},
-        **{name: shop[name] for name in ("store_country", "target_countries")},
-    }
-
-
-# Successive projections: each may use the columns of those before it.
-_Layers = list[dict[str, Column]]
-
-
-def _project(listings: DataFrame, layers: _Layers) -> DataFrame:
-    for layer in layers:
-        listings = listings.withColumns(layer)
+def derive(listings: DataFrame, *groups: Layers) -> DataFrame:
+    """Add the columns of the given groups."""
+    for layers in zip_longest(*groups, fillvalue={}):
+        listings = listings.withColumns(dict(ChainMap(*layers)))
     return listings
 
 
-def _fitted(text: ColumnOrName, field: str) -> Column:
-    return clamp(text, spec.LENGTH_LIMITS[field])
-
-
 @cache
-def _identifiers() -> _Layers:
+def identifiers() -> Layers:
+    """``item_id``, ``group_id``, the landing ``url``, and a ``gtin`` or else the SKU as ``mpn``."""
     return [
         {
             "variant_number": id_number("id"),
-            "store_url": tidy("product.online_store_url"),
+            "product_number": id_number("product.id"),
+            "store_url": trim("product.online_store_url"),
             "bare_barcode": strip_barcode("barcode"),
+            "bare_sku": trim("sku"),
         },
+        {"gtin": F.when(is_gtin("bare_barcode"), F.col("bare_barcode"))},
         {
             "item_id": _fitted("variant_number", "item_id"),
-            "group_id": F.coalesce(id_number("product.id"), "variant_number"),
-            "url": with_query_parameter(F.col("store_url"), "variant", "variant_number"),
-            "gtin": F.when(is_gtin("bare_barcode"), F.col("bare_barcode")),
+            "group_id": F.coalesce("product_number", "variant_number"),
+            "url": with_query_parameter(empty_as_null("store_url"), "variant", "variant_number"),
+            "mpn": F.when(F.isnull("gtin"), _fitted(empty_as_null("bare_sku"), "mpn")),
         },
-        {"mpn": F.when(F.isnull("gtin"), _fitted(tidy("sku"), "mpn"))},
     ]
 
 
 @cache
-def _prices() -> _Layers:
+def prices() -> Layers:
+    """``price`` and ``sale_price``. A higher compare-at amount is the list price of a sale."""
     amount, compare_at = F.col("amount"), F.col("compare_at_amount")
     return [
         {"amount": parse_amount("variant_price"), "compare_at_amount": parse_amount("compare_at_price")},
@@ -165,7 +83,8 @@ def _prices() -> _Layers:
 
 
 @cache
-def _availability(run_date: date) -> _Layers:
+def stock(run_date: date) -> Layers:
+    """``availability`` and, for goods sold beyond stock, the ``availability_date`` that the shop promises."""
     lead_days = F.expr(
         """CASE shop.oversell_availability
              WHEN 'in_stock' THEN NULL
@@ -178,75 +97,93 @@ def _availability(run_date: date) -> _Layers:
 
 
 @cache
-def _titles() -> _Layers:
+def titles() -> Layers:
+    """``title``, ``brand`` and ``product_category``. A variant is named only if its product may have several."""
     maybe_several = F.coalesce(F.col("product.variants_count.count") > 1, F.lit(True))
-    names_variant = maybe_several & (F.lower("variant_name") != PLACEHOLDER_TITLE)
+    names_variant = maybe_several & ~F.lower("variant_name").isin("", PLACEHOLDER_TITLE)
     with_variant = F.concat(null_as_empty("product_title"), F.lit(" - "), "variant_name")
     return [
         {
-            "product_title": tidy("product.title"),
-            "variant_name": tidy("variant_title"),
-            "full_brand": F.coalesce(tidy("product.vendor"), "shop.default_brand"),
+            "product_title": trim("product.title"),
+            "variant_name": trim("variant_title"),
+            "vendor": trim("product.vendor"),
+            "category_name": trim("product.category.full_name"),
+            "product_type": trim("product.product_type"),
         },
-        {"full_title": F.coalesce(F.when(names_variant, with_variant), "product_title")},
         {
-            "title": _fitted("full_title", "title"),
-            "brand": _fitted("full_brand", "brand"),
-            "product_category": F.coalesce(tidy("product.category.full_name"), tidy("product.product_type")),
+            "full_title": F.when(names_variant, with_variant).otherwise(empty_as_null("product_title")),
+            "brand": _fitted(first_filled("vendor", "shop.default_brand"), "brand"),
+            "product_category": first_filled("category_name", "product_type"),
         },
+        {"title": _fitted("full_title", "title")},
     ]
 
 
-def _description() -> _Layers:
+def description() -> Layers:
+    """The plain-text ``description`` and its ``origin``: seo, html or title. Needs ``titles``."""
     candidates = {"seo": "seo_text", "html": "html_text", "title": "full_title"}
     return [
-        {"seo_text": F.when(F.col("shop.prefer_seo_description"), tidy("product.seo.description"))},
-        {"untagged_html": F.when(F.isnull("seo_text"), drop_tags("product.description_html"))},
-        {"html_text": empty_as_null(collapse_spaces(decode_entities(F.col("untagged_html"))))},
+        {"seo_text": F.when(F.col("shop.prefer_seo_description"), trim("product.seo.description"))},
+        {"html_text": plain_text(F.when(is_empty("seo_text"), F.col("product.description_html")))},
         {
-            "description": _fitted(F.coalesce(*candidates.values()), "description"),
-            "origin": first_match({origin: F.isnotnull(text) for origin, text in candidates.items()}),
+            "description": _fitted(first_filled(*candidates.values()), "description"),
+            "origin": first_match({origin: ~is_empty(text) for origin, text in candidates.items()}),
         },
     ]
 
 
+def title_as_description() -> Layers:
+    """A stand-in for ``description`` that is just as valid and needs no HTML. Needs ``titles``."""
+    return [{}, {}, {"description": _fitted("full_title", "description")}]
+
+
 @cache
-def _images() -> _Layers:
-    gallery, featured = F.col("gallery"), F.col("featured_image")
+def images() -> Layers:
+    """The main ``image_url``, and the other usable images as ``additional_image_urls``."""
+    gallery, featured = F.col("gallery"), empty_as_null("featured_image")
+    main = first_filled("variant_image", "featured_image")
     featured_first = F.when(~F.array_contains(gallery, featured), F.array_prepend(gallery, featured)).otherwise(gallery)
-    usable = F.filter(featured_first, lambda url: ~F.equal_null(url, "image_url") & ~is_bad_url(url))
-    allowed = F.slice(usable, 1, F.greatest("shop.max_additional_images", F.lit(0)))
+    allowed = F.slice("extra_images", 1, F.col("shop.max_additional_images"))
+    wanted = F.expr("shop.emit_additional_images AND shop.max_additional_images > 0 AND array_size(extra_images) > 0")
     return [
         {
-            "featured_image": tidy("product.featured_media.preview.image.url"),
+            "variant_image": trim("image.url"),
+            "featured_image": trim("product.featured_media.preview.image.url"),
             "gallery": F.array_distinct(cleaned_texts("product.media.nodes.preview.image.url", trim)),
         },
-        {"image_url": F.coalesce(tidy("image.url"), featured)},
-        {"extra_images": F.when(F.col("shop.emit_additional_images"), F.array_join(allowed, ","))},
-        {"additional_image_urls": empty_as_null("extra_images")},
+        {
+            "image_url": main,
+            "extra_images": F.filter(F.array_remove(featured_first, null_as_empty(main)), lambda url: ~is_bad_url(url)),
+        },
+        {"additional_image_urls": F.when(wanted, F.array_join(allowed, ","))},
     ]
 
 
 @cache
-def _options() -> _Layers:
+def options() -> Layers:
+    """``variant_dict``, the options with a field of their own, and the marks of variations. Needs ``titles``."""
+
     def trimmed(option: Column) -> Column:
         return F.struct(null_as_empty(trim(option["name"])).alias("name"), trim(option["value"]).alias("value"))
 
     def is_real(option: Column) -> Column:
         return (option["value"] != "") & (option["name"] != PLACEHOLDER_OPTION)
 
-    def value_named(names: tuple[str, ...]) -> Column:
-        return first_where("variant_dict", lambda option: F.lower(option["name"]).isin(*names))["value"]
+    def value_for(role: str) -> Column:
+        named = F.filter("variant_dict", lambda option: F.lower(option["name"]).isin(*spec.OPTION_ROLES[role]))
+        return F.get(F.transform(named, lambda option: _fitted(option["value"], role)), 0)
 
     has_options = F.isnotnull("variant_dict")
-    own_group_title = has_options & (F.col("product_title") != F.col("title"))
+    own_group_title = has_options & ~F.col("product_title").isin("", _fitted("full_title", "title"))
+    size = value_for("size")
     return [
         {"options": F.filter(F.transform("selected_options", trimmed), is_real)},
         {"variant_dict": F.when(F.array_size("options") > 0, last_per_key(F.col("options"), "name"))},
-        {role: value_named(names) for role, names in spec.OPTION_ROLES.items()},
         {
-            **{role: _fitted(role, role) for role in spec.OPTION_ROLES},
-            "size_system": F.when(F.isnotnull("size"), empty_as_null("shop.store_country")),
+            "color": value_for("color"),
+            "size": size,
+            "material": value_for("material"),
+            "size_system": F.when(size.isNotNull(), empty_as_null("shop.store_country")),
             "item_group_title": F.when(own_group_title, _fitted("product_title", "item_group_title")),
             "listing_has_variations": F.coalesce(F.col("product.variants_count.count") > 1, has_options).cast("string"),
         },
@@ -254,15 +191,58 @@ def _options() -> _Layers:
 
 
 @cache
-def _shipping() -> _Layers:
+def shipping() -> Layers:
+    """``weight``, ``item_weight_unit`` and ``is_digital``."""
     weight = F.col("inventory_item.measurement.weight")
+    measured = weight["unit"].isin(*spec.WEIGHT_UNITS) & (weight["value"] > 0) & (weight["value"] < float("inf"))
     unit = first_match({short: weight["unit"] == name for name, short in spec.WEIGHT_UNITS.items()})
-    measured = (weight["value"] > 0) & (weight["value"] < float("inf"))
     return [
-        {"item_weight_unit": F.when(measured, unit)},
-        {"weight_value": F.when(F.isnotnull("item_weight_unit"), weight["value"])},
         {
-            "weight": six_digit_text(F.col("weight_value")),
+            "weight_value": F.when(measured, weight["value"]),
+            "item_weight_unit": F.when(measured, unit),
             "is_digital": (~F.col("inventory_item.requires_shipping")).cast("string"),
         },
+        {"weight": six_digit_text(F.col("weight_value"))},
     ]
+
+
+@cache
+def seller() -> Layers:
+    """The fields that are the same on all of a shop's rows. They come last, to keep the rows narrow until then."""
+    shop = F.col("shop")
+    flags = ("is_eligible_search", "is_eligible_checkout", "is_ads_eligible", "accepts_returns")
+    constants = {
+        **{name: shop[name].cast("string") for name in flags},
+        "seller_name": _fitted(shop["seller_name"], "seller_name"),
+        **{name: empty_as_null(shop[name]) for name in ("seller_url", "return_policy", "condition")},
+        **{name: F.when(shop["is_eligible_checkout"], shop[name]) for name in spec.CHECKOUT_POLICY_FIELDS},
+        **{name: F.when(shop[name] > 0, shop[name]) for name in ("return_deadline_in_days", "age_restriction")},
+        **{name: empty_as_null(shop[name]) for name in ("age_group", "gender", "warning")},
+        **{name: shop[name] for name in ("store_country", "target_countries")},
+    }
+    return [{}, {}, constants]
+
+
+def is_for_sale() -> Column:
+    return F.coalesce("available_for_sale", F.lit(False))
+
+
+def is_oversold() -> Column:
+    """True for a variant that stays for sale although its stock has run out."""
+    return is_for_sale() & F.expr("coalesce(inventory_policy = 'CONTINUE' AND inventory_quantity <= 0, false)")
+
+
+@cache
+def availability() -> Column:
+    """The availability of a variant or stock reading. A pre-order without a lead time is a backorder."""
+    policy = F.col("shop.oversell_availability")
+    rules = {
+        "out_of_stock": ~is_for_sale(),
+        "in_stock": ~is_oversold() | (policy == "in_stock"),
+        "pre_order": (policy == "pre_order") & (F.col("shop.preorder_lead_days") > 0),
+    }
+    return first_match(rules, otherwise="backorder")
+
+
+def _fitted(text: ColumnOrName, field: str) -> Column:
+    return clamp(text, spec.LENGTH_LIMITS[field])

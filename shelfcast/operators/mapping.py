@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import computed_once, first_match
-from shelfcast.functions.text import fold
+from shelfcast.functions.text import fold, is_empty
 from shelfcast.functions.urls import is_bad_url
 from shelfcast.operators import fields
-from shelfcast.operators.metafields import apply_overrides, with_override_rules
+from shelfcast.operators.metafields import overrides, with_override_rules
 from shelfcast.operators.settings import passing
+from shelfcast.operators.skew import use_all_cores
 from shelfcast.spec import FEED_FIELDS
 
 
@@ -20,19 +21,11 @@ def is_active() -> Column:
     return F.expr("upper(product.status) <=> 'ACTIVE'")
 
 
-def with_skip_reason(listings: DataFrame) -> DataFrame:
-    """Add ``skip_reason``, the first rule that keeps a listing out of the feed, and the fields it looks at.
-
-    ``matched_tags`` lists the tags to blame when that rule is ``excluded_tag``.
-    """
-    return (
-        listings.transform(fields.with_identifiers)
-        .transform(fields.with_prices)
-        .transform(fields.with_titles)
-        .transform(fields.with_images)
-        .withColumn("skip_reason", computed_once(_skip_reason()))
-        .withColumn("matched_tags", F.when(F.col("skip_reason") == "excluded_tag", F.sort_array(_excluded_tags())))
-    )
+def skip_reasons(variants: DataFrame, settings: DataFrame) -> DataFrame:
+    """The first rule that keeps each variant out of the feed, and the ``matched_tags`` if tags are to blame."""
+    listings = fields.derive(fields.as_listings(variants, settings), *_eligibility_groups())
+    matched_tags = F.expr("if(skip_reason = 'excluded_tag', sort_array(excluded_tags), NULL) AS matched_tags")
+    return listings.select("fetch_seq", "shop_id", F.col("skip_reason").alias("reason"), matched_tags)
 
 
 def map_listings(variants: DataFrame, settings: DataFrame, run_date: date, describe: bool = True) -> DataFrame:
@@ -41,43 +34,43 @@ def map_listings(variants: DataFrame, settings: DataFrame, run_date: date, descr
     With ``describe=False`` the title stands in for the description. That can't change whether a row is
     valid, and it spares jobs that only count rows from reading and cleaning the HTML.
     """
-    listings = with_skip_reason(fields.as_listings(variants, with_override_rules(passing(settings))))
-    described = fields.with_description(listings) if describe else listings.withColumn("description", F.col("title"))
-    return (
-        described.transform(fields.with_availability, run_date)
-        .transform(fields.with_options)
-        .transform(fields.with_shipping)
-        .transform(fields.with_seller_fields)
-        .withColumns(dict.fromkeys(["review_count", "star_rating"], F.lit(None).cast("string")))
-        .transform(apply_overrides)
+    return fields.derive(
+        fields.as_listings(use_all_cores(variants, "fetch_seq"), with_override_rules(passing(settings))),
+        *_eligibility_groups(),
+        fields.description() if describe else fields.title_as_description(),
+        fields.stock(run_date),
+        fields.options(),
+        fields.shipping(),
+        fields.seller(),
+        overrides(),
     )
 
 
 def feed_rows(variants: DataFrame, settings: DataFrame, run_date: date) -> DataFrame:
     """One feed row per eligible variant, not yet validated and with repeats."""
-    eligible = map_listings(variants, settings, run_date).where("skip_reason IS NULL")
-    return eligible.select("fetch_seq", "shop_id", *FEED_FIELDS)
+    mapped = map_listings(variants, settings, run_date).withColumn("eligible", computed_once(F.isnull("skip_reason")))
+    return mapped.where("eligible").select("fetch_seq", "shop_id", *FEED_FIELDS)
 
 
 @cache
-def _excluded_tags() -> Column:
-    return F.array_intersect("shop.exclude_tags", F.transform("product.tags", fold))
-
-
-@cache
-def _skip_reason() -> Column:
-    return first_match(
-        {
-            "not_active": ~is_active(),
-            "no_url": F.isnull("store_url"),
-            "bad_url": is_bad_url("store_url"),
-            "excluded_tag": F.array_size(_excluded_tags()) > 0,
-            "bad_price": F.expr("amount IS NULL OR amount <= 0"),
-            "below_min_price": F.expr("amount < shop.min_price"),
-            "no_image": F.isnull("image_url"),
-            "bad_image_url": is_bad_url("image_url"),
-            "no_brand": F.isnull("full_brand"),
-            "no_title": F.isnull("full_title"),
-            "bad_id": F.isnull("variant_number"),
-        }
-    )
+def _eligibility_groups() -> list[fields.Layers]:
+    tags = F.array_intersect("shop.exclude_tags", F.transform("product.tags", fold))
+    rules = {
+        "not_active": ~is_active(),
+        "no_url": is_empty("store_url"),
+        "bad_url": is_bad_url("store_url"),
+        "excluded_tag": F.array_size("excluded_tags") > 0,
+        "bad_price": F.isnull("price"),
+        "below_min_price": F.expr("amount < shop.min_price"),
+        "no_image": F.isnull("image_url"),
+        "bad_image_url": is_bad_url("image_url"),
+        "no_brand": F.isnull("brand"),
+        "no_title": F.isnull("full_title"),
+        "bad_id": F.isnull("variant_number"),
+    }
+    eligibility = [
+        {"excluded_tags": F.when(F.array_size("shop.exclude_tags") > 0, tags)},
+        {},
+        {"skip_reason": first_match(rules)},
+    ]
+    return [fields.identifiers(), fields.prices(), fields.titles(), fields.images(), eligibility]

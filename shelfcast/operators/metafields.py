@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast import spec
 from shelfcast.functions.lists import first_where, last_per_key
 from shelfcast.functions.text import clamp, empty_as_null, trim
+from shelfcast.operators.fields import Layers
 
 
 def with_override_rules(settings: DataFrame) -> DataFrame:
@@ -18,13 +19,25 @@ def with_override_rules(settings: DataFrame) -> DataFrame:
 
 def list_overrides(listings: DataFrame) -> DataFrame:
     """One row per listing and overridden field. A null ``value`` empties the field."""
-    pairs = listings.select("fetch_seq", "shop_id", F.inline(_overrides()))
+    pairs = listings.select("fetch_seq", "shop_id", F.inline(_found_overrides()))
     return pairs.select("fetch_seq", "feed_field", "shop_id", empty_as_null("value").alias("value"))
 
 
-def apply_overrides(listings: DataFrame) -> DataFrame:
-    """Replace each overridden feed field, and nothing that was derived from it."""
-    return listings.withColumn("overrides", F.map_from_entries(_overrides())).withColumns(_overridden_fields())
+@cache
+def overrides() -> Layers:
+    """Replaces each overridden feed field after all other groups, and nothing that was derived from it."""
+
+    def overridden(field: str) -> Column:
+        value = empty_as_null(F.try_element_at("overrides", F.lit(field)))
+        return F.when(F.map_contains_key("overrides", field), value).otherwise(F.col(field))
+
+    return [
+        {"found_overrides": _found_overrides()},
+        {"overrides": F.when(F.array_size("found_overrides") > 0, F.map_from_entries("found_overrides"))},
+        # Only a metafield can fill these two.
+        dict.fromkeys(["review_count", "star_rating"], F.lit(None).cast("string")),
+        {field: overridden(field) for field in spec.TEXT_FIELDS},
+    ]
 
 
 @cache
@@ -47,7 +60,7 @@ def _rules() -> Column:
 
 
 @cache
-def _overrides() -> Column:
+def _found_overrides() -> Column:
     def look_up(rule: Column) -> Column:
         metafield = first_where(
             "product.metafields", lambda one: (one["namespace"] == rule["namespace"]) & (one["key"] == rule["key"])
@@ -59,11 +72,3 @@ def _overrides() -> Column:
         return F.struct(found["rule"]["feed_field"].alias("feed_field"), value.alias("value"))
 
     return F.transform(F.filter(F.transform("shop.override_rules", look_up), lambda found: found["value"] != ""), fit)
-
-
-@cache
-def _overridden_fields() -> dict[str, Column]:
-    return {
-        field: empty_as_null(F.coalesce(F.try_element_at("overrides", F.lit(field)), field))
-        for field in spec.TEXT_FIELDS
-    }

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.rules import first_match
 from shelfcast.operators.mapping import map_listings
 from shelfcast.operators.skew import attach, leading_rows
-from shelfcast.operators.validation import Check, all_problems, invalid_reason
+from shelfcast.operators.validation import Check, all_problems, broken_rules, main_rules
 from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.spec import FEED_FIELDS
 from shelfcast.storage.tables import materialize
@@ -33,14 +34,16 @@ def screen_variants(
 
     A skipped row shows the variant's own number and title, by which its owner finds it in the store.
     """
-    mapped = map_listings(variants, settings, run_date, describe).withColumn("broken", invalid_reason(extra_checks))
-    verdict = {
-        "outcome": "CASE WHEN skip_reason IS NOT NULL THEN 'skipped' WHEN broken != '' THEN 'invalid' ELSE 'written' END",
-        "reason": "coalesce(skip_reason, nullif(broken, ''))",
-        "item_id": "if(skip_reason IS NULL, item_id, variant_number)",
-        "title": "if(skip_reason IS NULL, title, variant_title)",
-    }
-    screened = mapped.withColumns({name: F.expr(rule) for name, rule in verdict.items()})
+    mapped = map_listings(variants, settings, run_date, describe).withColumn("broken", broken_rules(extra_checks))
+    invalid = F.col("broken") != ""
+    screened = mapped.withColumns(
+        {
+            "outcome": first_match({"skipped": F.isnotnull("skip_reason"), "invalid": invalid}, otherwise="written"),
+            "reason": F.coalesce("skip_reason", F.when(invalid, main_rules("broken"))),
+            "item_id": F.expr("if(skip_reason IS NULL, item_id, variant_number)"),
+            "title": F.expr("if(skip_reason IS NULL, title, variant_title)"),
+        }
+    )
     return screened.select("fetch_seq", "shop_id", "outcome", "reason", *FEED_FIELDS)
 
 

@@ -73,7 +73,7 @@ def _cleaned() -> dict[str, Column]:
         "currency": F.upper(F.coalesce(tidy("currency_override"), "currency_code")),
         "store_country": F.upper(trim("store_country")),
         "target_countries": cleaned_texts("target_countries", lambda country: F.upper(trim(country))),
-        "default_brand": tidy("default_brand"),
+        **{name: trim(name) for name in ("default_brand", "gender", "warning")},
         "exclude_tags": cleaned_texts("exclude_tags", fold),
         "min_price": parse_amount("min_price"),
         "metafields": F.array_compact("metafields"),

@@ -16,8 +16,15 @@ _PRUNED_RANKS = 1000
 
 def is_small(rows: DataFrame) -> bool:
     """True if Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def use_all_cores(rows: DataFrame, spread: str) -> DataFrame:
+    """Spread an input of a few small files before costly work on each row. A large one is split by its scan."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes() or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, spread)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
@@ -28,6 +35,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str,
     are spread over many tasks by the column ``spread``.
     ``how`` is any join type that keeps or drops whole ``rows``: inner, left, left_semi or left_anti.
     """
+    if spread not in rows.columns:
+        raise ValueError(f"the rows have no column {spread} to be spread by")
     if not is_small(lookup):
         lookup = materialize(lookup, "lookup")
         if not is_small(lookup):
@@ -96,3 +105,11 @@ def leading_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -
     else:
         ranked = with_position(rows, keys, order)
     return ranked.where(F.col("position") <= count)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

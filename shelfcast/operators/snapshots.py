@@ -81,9 +81,9 @@ def snapshot_calendar(items: DataFrame) -> DataFrame:
     )
 
 
-def with_calendar(items: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The items of the calendar's snapshots, each with its snapshot's place in time."""
-    return attach(items, calendar.drop("items"), SNAPSHOT_KEY, spread="item_id")
+def with_calendar(rows: DataFrame, calendar: DataFrame, spread: str = "item_id") -> DataFrame:
+    """The rows of the calendar's snapshots, each with its snapshot's place in time."""
+    return attach(rows, calendar.drop("items"), SNAPSHOT_KEY, spread)
 
 
 def snapshot_digests(items: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfcast.functions.identifiers import is_gtin
 from shelfcast.functions.lists import entry_count
 from shelfcast.functions.numbers import AMOUNT_TYPE, is_money, money_currency, parse_amount
 from shelfcast.functions.rules import first_match
-from shelfcast.functions.text import is_blank, is_empty, matches, null_as_empty
+from shelfcast.functions.text import is_blank, is_empty, is_longer, matches, null_as_empty
 from shelfcast.functions.urls import is_bad_url
 
 RULES_IN_REASON = 3
@@ -62,7 +62,7 @@ def shape_checks() -> tuple[Check, ...]:
         *(check("checkout_policy", field, checkout & is_empty(field)) for field in spec.CHECKOUT_POLICY_FIELDS),
         *(check("url", field, is_bad_url(field)) for field in spec.URL_FIELDS),
         check("extra_image_url", "additional_image_urls", bad_extra_image),
-        *(check("too_long", field, F.length(field) > limit) for field, limit in spec.LENGTH_LIMITS.items()),
+        *(check("too_long", field, is_longer(field, limit)) for field, limit in spec.LENGTH_LIMITS.items()),
         check("gtin", "gtin", ~is_empty("gtin") & ~is_gtin("gtin")),
         check("age_group", "age_group", ~F.col("age_group").isin("", *spec.AGE_GROUPS)),
         check("condition", "condition", ~F.col("condition").isin("", *spec.CONDITIONS)),
@@ -92,17 +92,22 @@ def list_problems(records: DataFrame, problems: Column) -> DataFrame:
     return records.select("record_id", F.inline(problems), "shop_id")
 
 
-def invalid_reason(extra_checks: Sequence[Check] = ()) -> Column:
-    """The first three distinct rules that a row breaks, joined by ``; ``. Empty for a valid row."""
-    broken = F.array_compact(F.array(*(one.broken_rule for one in (*value_checks(), *shape_checks(), *extra_checks))))
-    return F.array_join(F.slice(F.array_distinct(broken), 1, RULES_IN_REASON), "; ")
+def broken_rules(extra_checks: Sequence[Check] = ()) -> Column:
+    """The rule of each check that a row fails, in order and joined by ``; ``. Empty for a valid row."""
+    return F.concat_ws("; ", *(one.broken_rule for one in (*value_checks(), *shape_checks(), *extra_checks)))
+
+
+def main_rules(broken: str) -> Column:
+    """The first three distinct rules of ``broken_rules``."""
+    return F.array_join(F.slice(F.array_distinct(F.split(broken, "; ")), 1, RULES_IN_REASON), "; ")
 
 
 def _problems(checks: Sequence[Check]) -> Column:
-    rules = F.array(*(one.broken_rule for one in checks))
+    rules = [one.broken_rule for one in checks]
     blamed = F.lit([one.field for one in checks])
-    found = F.zip_with(rules, blamed, lambda rule, field: F.when(rule.isNotNull(), _problem(rule, field)))
-    return F.array_compact(found)
+    found = F.zip_with(F.array(*rules), blamed, lambda rule, field: F.when(rule.isNotNull(), _problem(rule, field)))
+    # List functions are interpreted, so the compiled test for a sound row comes first.
+    return F.when(F.coalesce(*rules).isNull(), F.array()).otherwise(F.array_compact(found))
 
 
 def _problem(rule: Column, field: Column) -> Column:
