@@ -36,6 +36,12 @@ class Redaction:
             f"://{CREDENTIALS}",
         ]
 
+    def apply(self, text: str) -> str:
+        """Redact a single text without Spark, such as the message of a failure that has taken Spark down."""
+        for pattern in self.patterns():
+            text = re.sub(pattern.replace(SPACE, r"\s"), MASK, text)
+        return text
+
 
 def redact(rows: DataFrame, column: str, redaction: Redaction) -> DataFrame:
     """Mask the secrets in a text column and add ``hits``, the number of replacements. Works on streams too."""

@@ -1,10 +1,13 @@
 """The run report: one row per shop, safe to pass around because it holds no secret and no plain domain."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.masking import mask_domain_in, masked_domain
-from shelfcast.operators.diff import count_changes
+from shelfcast.operators.diff import FLAGS
 from shelfcast.operators.redaction import Redaction, redact
 from shelfcast.sources.schemas import BIGINT, TEXT, struct
 from shelfcast.spec import MAX_SHARD_ITEMS, ExitCode
@@ -12,7 +15,9 @@ from shelfcast.storage.tables import empty_table
 
 REASONS_IN_REPORT = 5
 
-_CHANGES = ("added", "removed", "price_changed", "stock_changed", "title_changed")
+_CHANGES = ("added", "removed", *FLAGS)
+_SUMS = ("products", "bytes", "oversized_shards", "saved_items", *_CHANGES, "patch_requests", "patched_variants")
+_TEXTS = ("content_sha256", "delivery", "error", "push")
 
 # What the report says about a shop that passed the guards. For any other shop these columns are null.
 _FIGURES = {
@@ -25,55 +30,54 @@ _FIGURES = {
     "oversized_shards": "oversized_shards",
     "bytes": "bytes",
     "content_sha256": "content_sha256",
-    "first_run": "compared IS NULL",
-    **{name: f"if(compared, coalesce({name}, 0), NULL)" for name in _CHANGES},
+    "first_run": "saved_items = 0",
+    **{name: f"if(saved_items > 0, {name}, NULL)" for name in _CHANGES},
     "top_reasons": f"slice(reasons, 1, {REASONS_IN_REPORT})",
     "delivery": "coalesce(delivery, 'dry_run')",
-    "patch_requests": "coalesce(patch_requests, 0)",
-    "patched_variants": "coalesce(patched_variants, 0)",
+    "patch_requests": "patch_requests",
+    "patched_variants": "patched_variants",
+    "push": "push",
 }
 
 
-def build_report(
-    *,
-    settings: DataFrame,
-    verdicts: DataFrame,
-    feed: DataFrame,
-    manifest: DataFrame,
-    baseline: DataFrame,
-    changes: DataFrame,
-    deliveries: DataFrame | None,
-    requests: DataFrame | None,
-    redaction: Redaction,
-) -> DataFrame:
-    """Sum up a run from its tables. ``detail`` says why a shop didn't publish.
-
-    ``price_changed`` also tells how many changes only the snapshot carries, since no patch holds a price.
+def snapshot_facts(feed: DataFrame, manifest: DataFrame, baseline: DataFrame, changes: DataFrame) -> list[DataFrame]:
+    """What the report says about the new snapshot.
+
+    No patch holds a price, so ``price_changed`` is also the number of changes that only the snapshot carries.
     """
-    spark = settings.sparkSession
-    if deliveries is None:
-        deliveries = empty_table(spark, struct(shop_id=BIGINT, delivery=TEXT, error=TEXT))
-    if requests is None:
-        requests = empty_table(spark, struct(shop_id=BIGINT, variants=BIGINT))
-    per_shop = [
-        settings.select("shop_id", "shop_domain", "shard_count"),
-        feed.groupBy("shop_id").agg(F.count_distinct(F.coalesce("group_id", "item_id")).alias("products")),
-        manifest.groupBy("shop_id", "content_sha256").agg(
-            F.sum("bytes").alias("bytes"), F.count_if(F.col("records") > MAX_SHARD_ITEMS).alias("oversized_shards")
-        ),
-        baseline.selectExpr("shop_id", "true AS compared").distinct(),
-        count_changes(changes, ["shop_id"]),
-        deliveries,
-        requests.groupBy("shop_id").agg(F.count("*").alias("patch_requests"), F.sum("variants").alias("patched_variants")),
+    products = feed.select("shop_id", F.coalesce("group_id", "item_id")).distinct()
+    kinds = (f"int(change = '{kind}') AS {kind}" for kind in ("added", "removed"))
+    return [
+        products.selectExpr("shop_id", "1 AS products"),
+        manifest.selectExpr("shop_id", "content_sha256", "bytes", f"int(records > {MAX_SHARD_ITEMS}) AS oversized_shards"),
+        baseline.selectExpr("shop_id", "1 AS saved_items"),
+        changes.selectExpr("shop_id", *kinds, *(f"int({flag}) AS {flag}" for flag in FLAGS)),
     ]
-    shops = verdicts
-    for figures in per_shop:
-        shops = shops.join(figures, "shop_id", "left")
-    report = shops.select(
+
+
+def request_facts(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("shop_id", "1 AS patch_requests", "variants AS patched_variants")
+
+
+def push_facts(pushes: DataFrame) -> DataFrame:
+    refusal = "concat_ws(': ', 'patches were not accepted', stop_code)"
+    return pushes.selectExpr("shop_id", "outcome AS push", f"if(outcome = 'ok', NULL, {refusal}) AS error")
+
+
+def build_report(settings: DataFrame, verdicts: DataFrame, facts: Sequence[DataFrame], redaction: Redaction) -> DataFrame:
+    """Add up the facts of the steps that ran, in one aggregation. ``detail`` says what went wrong for a shop."""
+    layout = struct(shop_id=BIGINT, **dict.fromkeys(_SUMS, BIGINT), **dict.fromkeys(_TEXTS, TEXT))
+    stacked = reduce(_stack, facts, empty_table(settings.sparkSession, layout))
+    totals = stacked.groupBy("shop_id").agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS),
+        *(F.expr(f"max({name}) AS {name}") for name in _TEXTS),
+    )
+    shops = verdicts.join(settings.select("shop_id", "shop_domain", "shard_count"), "shop_id")
+    report = shops.join(totals, "shop_id", "left").select(
         "shop_id",
         masked_domain("shop_domain").alias("shop"),
         "verdict",
-        F.expr(f"if(delivery = 'failed', {ExitCode.FAILED.value}, exit_code) AS exit_code"),
+        F.expr(f"if('failed' IN (delivery, push), {ExitCode.FAILED.value}, exit_code) AS exit_code"),
         mask_domain_in(F.coalesce("error", "detail"), "shop_domain").alias("detail"),
         *(F.expr(f"if(verdict = 'ok', {figure}, NULL) AS {name}") for name, figure in _FIGURES.items()),
     )
@@ -84,3 +88,14 @@ def overall_exit_code(report: DataFrame) -> ExitCode:
     """The code for the whole run: a failure outweighs bad settings, which outweigh a refused snapshot."""
     most_urgent = report.where(F.col("exit_code") != ExitCode.OK.value).agg(F.min("exit_code")).first()[0]
     return ExitCode(most_urgent or ExitCode.OK)
+
+
+def summary_text(report: DataFrame) -> str:
+    """One line for each way in which shops' runs ended."""
+    ending = F.concat_ws(", ", "verdict", "delivery", F.concat(F.lit("push "), "push")).alias("ending")
+    endings = report.groupBy(ending).agg(F.count("*").alias("shops"), F.sum("written").alias("records"))
+    return "\n".join(f"{row.ending}: {row.shops} shops, {row.records or 0} records" for row in sorted(endings.collect()))
+
+
+def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)

@@ -19,16 +19,18 @@ from shelfcast.operators.delta import patches_for
 from shelfcast.operators.diff import changes, pair_items
 from shelfcast.operators.guards import guard_snapshots
 from shelfcast.operators.mapping import is_active
+from shelfcast.operators.push_outcomes import push_outcomes
 from shelfcast.operators.redaction import Redaction
 from shelfcast.operators.settings import resolve_settings
 from shelfcast.operators.skew import attach
 from shelfcast.operators.snapshots import pack
 from shelfcast.operators.validation import Check
-from shelfcast.plans.report import build_report
+from shelfcast.plans.report import build_report, push_facts, request_facts, snapshot_facts
 from shelfcast.plans.workspace import Workspace
 from shelfcast.session import side_by_side
 from shelfcast.sinks.delivery import deliver
 from shelfcast.sinks.outbox import write_outbox
+from shelfcast.sinks.patch_sender import Receiver, send_requests
 from shelfcast.sinks.reject_reports import write_reject_reports
 from shelfcast.sinks.shard_files import write_shard_files
 from shelfcast.sources.bulk_export import ingest_export
@@ -44,6 +46,9 @@ class SyncOptions:
     ``limit``         publish only each shop's first so many good rows, and don't save them as its state
     ``active_only``   drop drafts and archived products at the source, so they don't count as rejects
     ``extra_checks``  rules of your own that a feed row has to pass
+    ``receiver``      where to send the patches; without one they stay in the outbox
+    ``retry_pushes``  don't save the state of a shop whose push failed, so that the next run sends it again
+    ``redaction``     what to keep out of the report
     """
 
     run_at: datetime
@@ -52,6 +57,8 @@ class SyncOptions:
     limit: int | None = None
     active_only: bool = False
     extra_checks: Sequence[Check] = ()
+    receiver: Receiver | None = None
+    retry_pushes: bool = False
     redaction: Redaction = field(default_factory=Redaction)
 
     def __post_init__(self) -> None:
@@ -60,6 +67,14 @@ class SyncOptions:
         if self.limit is not None and self.limit < 1:
             raise ValueError("the limit must be at least 1")
 
+    @property
+    def writes_patches(self) -> bool:
+        return self.delta and not self.dry_run
+
+    @property
+    def sends_patches(self) -> bool:
+        return self.writes_patches and self.receiver is not None
+
     @property
     def run_date(self) -> date:
         return self.run_at.astimezone(UTC).date()
@@ -110,8 +125,7 @@ class SyncRun:
     def execute(self) -> DataFrame:
         """Do whatever is left of the run and return its report."""
         self.build()
-        if not self.options.dry_run:
-            self.publish()
+        self.publish()
         return self.report
 
     def build(self) -> None:
@@ -121,12 +135,14 @@ class SyncRun:
 
     def publish(self) -> None:
         """Deliver the files, then record them as the live snapshot and the state of the shops that got them."""
+        if self.options.dry_run:
+            return
         if any(version > self.name for version in self.workspace.feeds.index.versions()):
             raise RuntimeError(f"a later run has been published, so {self.name} would bring back older feeds")
         self._finish("deliveries")
         # Patches come before the state: once that is saved, no later run would find these changes again.
-        if self.options.delta:
-            self._finish("requests")
+        if self.options.writes_patches:
+            self._finish("pushes" if self.options.sends_patches else "requests")
         side_by_side(self.spark, self._switch_live_feeds, self._save_state)
 
     @_step
@@ -196,20 +212,25 @@ class SyncRun:
         patches = patches_for(self.changes, self.settings.join(self._published, "shop_id", "left_semi"))
         return write_outbox(patches, self.workspace.outbox_folder(self.name))
 
+    @_step
+    def responses(self) -> DataFrame:
+        outbox, push_id = self.workspace.outbox_folder(self.name), int(self.options.run_at.timestamp())
+        return send_requests(self.requests, outbox, self.options.receiver, push_id)
+
+    @_step
+    def pushes(self) -> DataFrame:
+        return push_outcomes(self.responses)
+
     @_step
     def report(self) -> DataFrame:
-        published = not self.options.dry_run
-        return build_report(
-            settings=self.settings,
-            verdicts=self.verdicts,
-            feed=self.feed,
-            manifest=self.manifest,
-            baseline=self.baseline,
-            changes=self.changes,
-            deliveries=self.deliveries if published else None,
-            requests=self.requests if published and self.options.delta else None,
-            redaction=self.options.redaction,
-        )
+        facts = snapshot_facts(self.feed, self.manifest, self.baseline, self.changes)
+        if not self.options.dry_run:
+            facts.append(self.deliveries)
+        if self.options.writes_patches:
+            facts.append(request_facts(self.requests))
+        if self.options.sends_patches:
+            facts.append(push_facts(self.pushes))
+        return build_report(self.settings, self.verdicts, facts, self.options.redaction)
 
     @cached_property
     def _all_rows(self) -> DataFrame:
@@ -236,6 +257,9 @@ class SyncRun:
     def _save_state(self) -> None:
         if self.options.limit:
             return
-        states = pack(self._of_shops(self.feed, self._published), self.options.run_at)
+        saving = self._published
+        if self.options.sends_patches and self.options.retry_pushes:
+            saving = saving.join(self.pushes.where("outcome = 'failed'"), "shop_id", "left_anti")
+        states = pack(self._of_shops(self.feed, saving), self.options.run_at)
         digests = self.manifest.selectExpr("shop_id", "content_sha256 AS digest").distinct()
         self.workspace.state.save(self.name, states, digests)

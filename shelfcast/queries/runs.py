@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.diff import FLAGS
 from shelfcast.operators.skew import leading_rows
 from shelfcast.plans.sync import SyncOptions, SyncRun
-from shelfcast.plans.workspace import Workspace
-from shelfcast.queries.inputs import RUN_AT, output_folder, read_variants
+from shelfcast.queries.inputs import RUN_AT, open_workspace, read_variants
 from shelfcast.sinks.formats import read_feeds
 from shelfcast.sinks.outbox import read_outbox
 from shelfcast.sources.schemas import ITEM_KEY
-from shelfcast.sources.tables import read_saved_states, read_table
+from shelfcast.sources.tables import read_table
 
 TRIAL_ROWS = 100
 
@@ -58,13 +57,6 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return report.select("shop_id", "shop", "exit_code", *sizes, *changes, "top_reasons")
 
 
-def open_workspace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Workspace:
-    """A workspace whose state store starts with each shop's last saved state."""
-    workspace = Workspace(spark, output_folder(spark, output_dir))
-    workspace.state.import_history(read_saved_states(spark, data_dir))
-    return workspace
-
-
 def _finished_run(spark: SparkSession, data_dir: str, output_dir: str | None, options: SyncOptions) -> SyncRun:
     workspace = open_workspace(spark, data_dir, output_dir)
     run = SyncRun(workspace, read_table(spark, data_dir, "shop_configs"), read_variants(spark, data_dir), options)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from shelfcast.sinks.task_io import open_folder, put_in_place, stage_file
+from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
 

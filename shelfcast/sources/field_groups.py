@@ -29,13 +29,17 @@ OPTIONAL_GROUPS = {
 }
 
 
-def read_variants_without(spark: SparkSession, data_dir: str, groups: Iterable[str]) -> DataFrame:
-    """The product variants without the columns of the named groups, which aren't read at all."""
+def without_groups(schema: StructType, groups: Iterable[str]) -> StructType:
+    """A variant schema without the columns of the named groups."""
     unwanted = {path for group in groups for path in OPTIONAL_GROUPS[group]}
     product = {field.name: field.dataType for field in PRODUCT if f"product.{field.name}" not in unwanted}
-    variant = {field.name: field.dataType for field in PRODUCT_VARIANTS if field.name not in unwanted}
-    schema = struct(**variant | {"product": struct(**product)})
-    return spark.read.schema(schema).parquet(table_path(data_dir, "product_variants"))
+    variant = {field.name: field.dataType for field in schema if field.name not in unwanted}
+    return struct(**variant | {"product": struct(**product)})
+
+
+def read_variants_without(spark: SparkSession, data_dir: str, groups: Iterable[str]) -> DataFrame:
+    """The product variants without the named groups, which aren't read at all."""
+    return spark.read.schema(without_groups(PRODUCT_VARIANTS, groups)).parquet(table_path(data_dir, "product_variants"))
 
 
 def missing_groups(schema: StructType) -> list[str]:

@@ -1,0 +1,169 @@
+"""Fetching many shops' catalogs from the shop service, with the shops spread over the executors.
+
+Tasks only call the service and store what it sends. Parsing, ordering and deciding which catalogs are
+whole is left to the readers of archived pages and export files, which scale with the data.
+"""
+
+import posixpath
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from shelfcast.operators.settings import passing
+from shelfcast.session import side_by_side
+from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
+from shelfcast.sources.bulk_export import ingest_export, read_export_files
+from shelfcast.sources.paged_fetch import rebuild_fetches
+from shelfcast.sources.schemas import BIGINT, FLAG, INT, PRODUCT_VARIANTS, TEXT, TEXTS, struct
+from shelfcast.sources.shop_service import EXPORT_STATUS_QUERY, Answer, ShopService, export_mutation, page_query
+from shelfcast.storage import folders
+from shelfcast.storage.tables import AppendTable, write_once
+
+# A lost executor costs at most this many calls per shop.
+PAGES_PER_PASS = 200
+# How often one request is repeated after being throttled or having a field group refused.
+MAX_REPEATS = 20
+POLL_SECONDS = 5
+MAX_EXPORT_SECONDS = 3600
+
+_PROGRESS = struct(shop_id=BIGINT, shop_domain=TEXT, page_size=INT, dropped_groups=TEXTS, call_id=BIGINT, cursor=TEXT)
+_PAGE = struct(_PROGRESS, request_cursor=TEXT, body=TEXT, goes_on=FLAG)
+_EXPORT = struct(shop_id=BIGINT, dropped_groups=TEXTS, failure=TEXT)
+
+
+@dataclass(frozen=True)
+class FetchedCatalogs:
+    """The ``variants``, and per shop its ``dropped_groups`` and its ``failure``, which is null for a whole catalog."""
+
+    variants: DataFrame
+    shops: DataFrame
+
+    def failures(self) -> DataFrame:
+        return self.shops.where("failure IS NOT NULL").select("shop_id", "failure")
+
+
+def fetch_catalogs(settings: DataFrame, bulk_shops: DataFrame, service: ShopService, folder: str) -> FetchedCatalogs:
+    """Fetch the shops with sound settings: ``bulk_shops`` by export, which suits large ones, and the rest by page."""
+    shops = passing(settings)
+    paged, bulk = side_by_side(
+        settings.sparkSession,
+        lambda: fetch_paged(shops.join(bulk_shops, "shop_id", "left_anti"), service, f"{folder}/paged"),
+        lambda: fetch_in_bulk(shops.join(bulk_shops, "shop_id", "left_semi"), service, f"{folder}/bulk"),
+    )
+    return FetchedCatalogs(paged.variants.union(bulk.variants), paged.shops.union(bulk.shops))
+
+
+def fetch_paged(shops: DataFrame, service: ShopService, folder: str, pages_per_pass: int = PAGES_PER_PASS) -> FetchedCatalogs:
+    """Follow every shop's cursors. Each pass is archived, so a fetch that was stopped goes on where it was."""
+    archive = AppendTable(shops.sparkSession, f"{folder}/pages", _PAGE)
+    ask = partial(_fetch_pages, service=service, most=pages_per_pass)
+    unfinished = shops.withColumns({"call_id": F.lit(0), "dropped_groups": F.array().cast(TEXTS)}).to(_PROGRESS)
+    for pass_no in count():
+        pages = archive.append(_spread(unfinished).mapInArrow(ask, _PAGE), pass_no)
+        asked = archive.read().selectExpr("shop_id", "request_cursor AS cursor", "call_id AS asked_in")
+        # A cursor that was asked for before leads in a circle.
+        circling = pages.where("goes_on").join(asked, ["shop_id", "cursor"]).where("asked_in <= call_id")
+        unfinished = _last_pages(pages).where("goes_on").join(circling, "shop_id", "left_anti").select(*_PROGRESS.names)
+        if unfinished.isEmpty():
+            break
+    rebuilt = rebuild_fetches(archive.read().withColumn("fetch_id", F.lit(0)), folder)
+    broken = rebuilt.broken.selectExpr("shop_id", "'broken_fetch' AS failure")
+    return FetchedCatalogs(
+        rebuilt.variants.withColumnRenamed("position", "fetch_seq").select(*PRODUCT_VARIANTS.names),
+        _last_pages(archive.read()).join(broken, "shop_id", "left").select(*_EXPORT.names),
+    )
+
+
+def fetch_in_bulk(shops: DataFrame, service: ShopService, folder: str) -> FetchedCatalogs:
+    """Have every shop's catalog exported, download the files, and parse them."""
+    spark, landing = shops.sparkSession, f"{folder}/files"
+    with folders.staging_folder(spark, landing) as staging:
+        target = folders.qualified(spark, landing)
+        download = partial(_download_exports, service=service, target=target, staging=posixpath.basename(staging))
+        due = _spread(shops.select("shop_id", "shop_domain"))
+        downloads = write_once(spark, f"{folder}/downloads", lambda: due.mapInArrow(download, _EXPORT))
+    export = ingest_export(read_export_files(spark, landing), f"{folder}/lines")
+    checked = downloads.join(export.failures().withColumnRenamed("failure", "damage"), "shop_id", "left")
+    return FetchedCatalogs(export.variants(), checked.withColumn("failure", F.coalesce("failure", "damage")).drop("damage"))
+
+
+def _spread(shops: DataFrame) -> DataFrame:
+    return shops.repartition(shops.sparkSession.sparkContext.defaultParallelism, "shop_id")
+
+
+def _last_pages(pages: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*_PROGRESS.names, "goes_on"), "call_id")
+    return pages.groupBy("shop_id").agg(last.alias("last")).select("last.*")
+
+
+def _fetch_pages(batches: Iterator[pa.RecordBatch], service: ShopService, most: int) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_PAGE)
+    for shop in (row for batch in batches for row in batch.to_pylist()):
+        for page in islice(_pages_of(shop, service), most):
+            yield pa.RecordBatch.from_pylist([page], schema)
+
+
+def _pages_of(shop: dict, service: ShopService) -> Iterator[dict]:
+    page = shop | {"goes_on": True}
+    while page["goes_on"]:
+        answer, dropped = _ask_patiently(service, page, page_query, size=page["page_size"], cursor=page["cursor"])
+        cursor = answer.get("data.productVariants.pageInfo.endCursor")
+        page = page | {
+            "call_id": page["call_id"] + 1,
+            "request_cursor": page["cursor"],
+            "body": answer.body,
+            "dropped_groups": dropped,
+            "cursor": cursor,
+            "goes_on": bool(cursor and answer.get("data.productVariants.pageInfo.hasNextPage") and not answer.errors),
+        }
+        yield page
+
+
+def _download_exports(
+    batches: Iterator[pa.RecordBatch], service: ShopService, target: str, staging: str
+) -> Iterator[pa.RecordBatch]:
+    folder, schema = open_folder(target), to_arrow_schema(_EXPORT)
+    for shop in (row for batch in batches for row in batch.to_pylist()):
+        started, dropped = _ask_patiently(service, shop, export_mutation)
+        failure = None
+        try:
+            if url := _finished_export(service, shop, started):
+                staged = stage_file(folder, staging, partial(service.client.download, url))
+                put_in_place(folder, staged.path, f"shop_id={shop['shop_id']}/export.jsonl")
+        except OSError:
+            failure = "failed_export"
+        yield pa.RecordBatch.from_pylist([shop | {"dropped_groups": dropped, "failure": failure}], schema)
+
+
+def _finished_export(service: ShopService, shop: dict, started: Answer) -> str | None:
+    """Wait for the export and return its URL. An empty catalog has none."""
+    if not started.get("data.bulkOperationRunQuery.bulkOperation"):
+        raise OSError("the export wasn't started")
+    for _ in range(MAX_EXPORT_SECONDS // POLL_SECONDS):
+        service.client.sleep(POLL_SECONDS)
+        answer = service.ask(shop, EXPORT_STATUS_QUERY)
+        match answer.get("data.currentBulkOperation.status"):
+            case "COMPLETED":
+                return answer.get("data.currentBulkOperation.url")
+            case "CREATED" | "RUNNING" | None:
+                continue
+            case status:
+                raise OSError(f"the export ended as {status}")
+    raise TimeoutError("the export took too long")
+
+
+def _ask_patiently(service: ShopService, shop: dict, build_query, **variables) -> tuple[Answer, list[str]]:
+    """Ask again while throttled, and without the field groups that get refused. Also returns those groups."""
+    dropped = set(shop.get("dropped_groups", ()))
+    for _ in range(MAX_REPEATS):
+        answer = service.ask(shop, build_query(dropped), **variables)
+        if not (answer.throttled or answer.refused_groups() - dropped):
+            break
+        dropped |= answer.refused_groups()
+    return answer, sorted(dropped)

@@ -69,8 +69,7 @@ def order_pages(calls: DataFrame) -> DataFrame:
 def _variants(calls: DataFrame, pages: DataFrame) -> DataFrame:
     nodes = F.from_json("body", _answer_schema(in_camel_case(VARIANT)))["data"]["productVariants"]["nodes"]
     return (
-        calls.select("call_id", "body")
-        .join(pages, "call_id")
+        calls.join(pages, [*FETCH_KEY, "call_id"])
         .select(*pages.columns, F.posexplode(F.array_compact(nodes).cast(ArrayType(VARIANT))).alias("index", "node"))
         .selectExpr(*FETCH_KEY, "nodes_before + index + 1 AS position", "page_no", "call_id", "node.*")
     )

@@ -1,0 +1,99 @@
+"""The shop service's GraphQL interface: what to ask for, and what an answer means for the next call."""
+
+import json
+import re
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from shelfcast.functions.masking import MASK
+from shelfcast.sources.field_groups import OPTIONAL_GROUPS, without_groups
+from shelfcast.sources.schemas import VARIANT, camel_case, in_camel_case
+from shelfcast.web import Client, json_request, shop_variable
+
+TOKEN_VARIABLE = "SHELFCAST_SHOP_TOKEN"
+# The quota points to have in hand before asking for a page, and the longest wait for them.
+PAGE_COST = 120
+MAX_PAUSE_SECONDS = 10
+
+_ARGUMENTS = {"media": "(first: 12)"}
+
+
+@dataclass(frozen=True)
+class ShopService:
+    """``endpoint`` is a URL in which ``{domain}`` stands for the shop's. The token goes in ``token_header``."""
+
+    endpoint: str
+    token_header: str = "X-Access-Token"
+    token: Callable[[int], str | None] = field(default=partial(shop_variable, TOKEN_VARIABLE))
+    client: Client = field(default_factory=Client)
+
+    def ask(self, shop: dict, query: str, **variables) -> "Answer":
+        """Make one call for a shop, then wait until its quota covers the next."""
+        token = self.token(shop["shop_id"])
+        if not token:
+            return Answer(None)
+        url = self.endpoint.format(domain=shop["shop_domain"].strip().removeprefix("https://").rstrip("/"))
+        payload = json.dumps({"query": query, "variables": variables}).encode()
+        body = self.client.call(json_request("POST", url, payload, {self.token_header: token})).body
+        answer = Answer(body and body.replace(token, MASK))
+        self.client.sleep(answer.pause())
+        return answer
+
+
+class Answer:
+    """A raw body, which may be missing or no JSON at all."""
+
+    def __init__(self, body: str | None):
+        self.body = body
+        try:
+            self._parsed = json.loads(body or "")
+        except ValueError:
+            self._parsed = None
+        self.errors = json.dumps(self.get("errors")) if self.get("errors") else ""
+        self.throttled = "THROTTLED" in self.errors
+
+    def get(self, path: str):
+        value = self._parsed
+        for key in path.split("."):
+            value = value.get(key) if isinstance(value, dict) else None
+        return value
+
+    def pause(self) -> float:
+        points = self.get("extensions.cost.throttleStatus.currentlyAvailable")
+        lacking = PAGE_COST if self.throttled else 0 if points is None else max(PAGE_COST - points, 0)
+        return min(lacking / (self.get("extensions.cost.throttleStatus.restoreRate") or 1), MAX_PAUSE_SECONDS)
+
+    def refused_groups(self) -> set[str]:
+        """The optional groups with a field that the errors name."""
+        named = set(re.findall(r"\w+", self.errors))
+        fields = ((group, path.rpartition(".")[2]) for group, paths in OPTIONAL_GROUPS.items() for path in paths)
+        return {group for group, name in fields if camel_case(name) in named}
+
+
+def page_query(dropped_groups: Collection[str]) -> str:
+    page = f"pageInfo {{ hasNextPage endCursor }} nodes{_variant_selection(dropped_groups)}"
+    return f"query($size: Int!, $cursor: String) {{ productVariants(first: $size, after: $cursor) {{ {page} }} }}"
+
+
+def export_mutation(dropped_groups: Collection[str]) -> str:
+    """Starts a bulk export. Those can't hold the gallery, which is a paged list itself."""
+    query = f"{{ productVariants {{ edges {{ node{_variant_selection({*dropped_groups, 'media_gallery'})} }} }} }}"
+    return f"mutation {{ bulkOperationRunQuery(query: {json.dumps(query)}) {{ bulkOperation {{ id }} }} }}"
+
+
+EXPORT_STATUS_QUERY = "{ currentBulkOperation { status url } }"
+
+
+def _variant_selection(dropped_groups: Collection[str]) -> str:
+    return _selection(in_camel_case(without_groups(VARIANT, dropped_groups)))
+
+
+def _selection(kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        return _selection(kind.elementType)
+    if not isinstance(kind, StructType):
+        return ""
+    return " { " + " ".join(one.name + _ARGUMENTS.get(one.name, "") + _selection(one.dataType) for one in kind) + " }"
