@@ -26,8 +26,8 @@ def barcode_classes(variants: DataFrame) -> DataFrame:
         "bad_check": ~is_gtin("code"),
     }
     items = _first_fetched(
-        variants.withColumn("code", strip_barcode("barcode")),
-        vendor=null_as_empty(fold("product.vendor")),
+        variants.select("*", "product.vendor", strip_barcode("barcode").alias("code")),
+        vendor=null_as_empty(fold("vendor")),
         barcode_class=first_match(faults, otherwise="valid"),
         no_sku=is_blank("sku"),
     )

@@ -1,23 +1,21 @@
 """The command line: ``shelfcast sync``, ``shelfcast query`` and ``shelfcast list``."""
 
 import argparse
-import importlib
 import inspect
 import json
 import logging
 import os
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from shelfcast import queries
 from shelfcast.operators.redaction import Redaction
 from shelfcast.operators.settings import resolve_settings
 from shelfcast.plans.report import overall_exit_code, summary_text
 from shelfcast.plans.sync import SyncOptions, SyncRun
 from shelfcast.plans.workspace import Workspace
+from shelfcast.queries import all_queries
 from shelfcast.session import build_session
 from shelfcast.sinks import patch_sender
 from shelfcast.sources import shop_service
@@ -71,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run one of the ready-made queries")
     query.set_defaults(run=_query)
-    query.add_argument("name", choices=sorted(_queries()), metavar="NAME")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of input tables")
     query.add_argument("--keep", metavar="FOLDER", help="keep the files and checkpoints that the query writes here")
     query.add_argument("--result", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
@@ -118,7 +116,7 @@ def _prepare_run(spark: SparkSession, arguments: argparse.Namespace, options: Sy
 
 
 def _query(arguments: argparse.Namespace) -> ExitCode:
-    query = _queries()[arguments.name]
+    query = all_queries()[arguments.name]
     offered = {"output_dir": arguments.keep, "redaction": _redaction()}
     wanted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(build_session(), arguments.data, **wanted)
@@ -130,22 +128,11 @@ def _query(arguments: argparse.Namespace) -> ExitCode:
 
 
 def _list(_: argparse.Namespace) -> ExitCode:
-    for name, query in sorted(_queries().items()):
+    for name, query in sorted(all_queries().items()):
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
     return ExitCode.OK
 
 
-def _queries() -> dict[str, Callable[..., DataFrame]]:
-    topics = (found.name for found in pkgutil.iter_modules(queries.__path__) if found.name not in ("inputs", "sql"))
-    modules = (importlib.import_module(f"{queries.__name__}.{topic}") for topic in topics)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _redaction() -> Redaction:
     return Redaction([value for name, value in os.environ.items() if name.startswith(_SECRET_VARIABLES)])
 

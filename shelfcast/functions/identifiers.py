@@ -14,7 +14,7 @@ _EVERY_OTHER_HEX_DIGIT = 0x0F0F0F0F0F0F0F
 
 def id_number(global_id: ColumnOrName) -> Column:
     """``45`` from ``gid://shop/ProductVariant/45?rev=7`` or from ``45``, as text; null if there is no number."""
-    return F.nullif(F.regexp_extract(global_id, _ID_NUMBER, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(global_id, F.lit(_ID_NUMBER), 1), 0)
 
 
 def strip_barcode(barcode: ColumnOrName) -> Column:

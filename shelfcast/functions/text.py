@@ -26,7 +26,7 @@ def trim(text: ColumnOrName) -> Column:
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
-    """Null for ``''``. The text is evaluated twice, so this is for plain columns."""
+    # Not nullif, which adds a projection that makes Spark read every field of a nested column.
     text = as_column(text)
     return F.when(text != "", text)
 
@@ -42,7 +42,7 @@ def null_as_empty(text: ColumnOrName) -> Column:
 
 def tidy(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return F.nullif(trim(text), F.lit(""))
+    return empty_as_null(trim(text))
 
 
 def fold(text: ColumnOrName) -> Column:

@@ -49,7 +49,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merges: DataFrame, spread: str) -> DataFrame:
     names = merges.selectExpr(f"node AS {column}", "component AS new_name")
     joined = attach(rows, names, [column], spread, how="left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

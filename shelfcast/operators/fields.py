@@ -3,7 +3,8 @@
 The groups work on *listings*: variants next to their shop's settings. A group is a short list of layers,
 each of which may use the columns of the layers before it, so a shared value is computed once per row.
 ``derive`` runs the same layer of all groups as one projection, because Spark copies the whole row for
-each projection. There is no shuffle, and only the input columns that the result needs are read.
+each projection. There is no shuffle. Only first layers look inside ``product``, which lets Spark read
+just the nested fields that the result needs.
 """
 
 from collections import ChainMap
@@ -99,11 +100,12 @@ def stock(run_date: date) -> Layers:
 @cache
 def titles() -> Layers:
     """``title``, ``brand`` and ``product_category``. A variant is named only if its product may have several."""
-    maybe_several = F.coalesce(F.col("product.variants_count.count") > 1, F.lit(True))
+    maybe_several = F.coalesce("has_siblings", F.lit(True))
     names_variant = maybe_several & ~F.lower("variant_name").isin("", PLACEHOLDER_TITLE)
     with_variant = F.concat(null_as_empty("product_title"), F.lit(" - "), "variant_name")
     return [
         {
+            "has_siblings": F.col("product.variants_count.count") > 1,
             "product_title": trim("product.title"),
             "variant_name": trim("variant_title"),
             "vendor": trim("product.vendor"),
@@ -123,8 +125,11 @@ def description() -> Layers:
     """The plain-text ``description`` and its ``origin``: seo, html or title. Needs ``titles``."""
     candidates = {"seo": "seo_text", "html": "html_text", "title": "full_title"}
     return [
-        {"seo_text": F.when(F.col("shop.prefer_seo_description"), trim("product.seo.description"))},
-        {"html_text": plain_text(F.when(is_empty("seo_text"), F.col("product.description_html")))},
+        {
+            "seo_text": F.when(F.col("shop.prefer_seo_description"), trim("product.seo.description")),
+            "html": F.col("product.description_html"),
+        },
+        {"html_text": plain_text(F.when(is_empty("seo_text"), F.col("html")))},
         {
             "description": _fitted(first_filled(*candidates.values()), "description"),
             "origin": first_match({origin: ~is_empty(text) for origin, text in candidates.items()}),
@@ -185,7 +190,7 @@ def options() -> Layers:
             "material": value_for("material"),
             "size_system": F.when(size.isNotNull(), empty_as_null("shop.store_country")),
             "item_group_title": F.when(own_group_title, _fitted("product_title", "item_group_title")),
-            "listing_has_variations": F.coalesce(F.col("product.variants_count.count") > 1, has_options).cast("string"),
+            "listing_has_variations": F.coalesce("has_siblings", has_options).cast("string"),
         },
     ]
 

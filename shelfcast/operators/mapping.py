@@ -56,7 +56,7 @@ def feed_rows(variants: DataFrame, settings: DataFrame, run_date: date) -> DataF
 def _eligibility_groups() -> list[fields.Layers]:
     tags = F.array_intersect("shop.exclude_tags", F.transform("product.tags", fold))
     rules = {
-        "not_active": ~is_active(),
+        "not_active": ~F.col("active"),
         "no_url": is_empty("store_url"),
         "bad_url": is_bad_url("store_url"),
         "excluded_tag": F.array_size("excluded_tags") > 0,
@@ -69,7 +69,7 @@ def _eligibility_groups() -> list[fields.Layers]:
         "bad_id": F.isnull("variant_number"),
     }
     eligibility = [
-        {"excluded_tags": F.when(F.array_size("shop.exclude_tags") > 0, tags)},
+        {"active": is_active(), "excluded_tags": F.when(F.array_size("shop.exclude_tags") > 0, tags)},
         {},
         {"skip_reason": first_match(rules)},
     ]

@@ -2,3 +2,22 @@
 
 Those that write files put them in scratch space, or in ``output_dir`` if that is given.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("runs", "sources", "mapping", "accounting", "feeds", "changes", "patches", "logs", "streams", "insights")
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the topic modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -17,6 +17,15 @@ def statement(name: str) -> str:
     return _without_macros(f"WITH {definitions}\nSELECT * FROM {name}")
 
 
+def exists(name: str) -> bool:
+    return name in _sources()
+
+
+def is_self_contained(name: str) -> bool:
+    """False if there is no such SQL, or if it calls ``decode_entities``, which DuckDB has to be given first."""
+    return exists(name) and "decode_entities(" not in statement(name)
+
+
 @cache
 def _sources() -> dict[str, str]:
     entries = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.schemas import SAVED_STATES, TABLES
+from shelfcast.storage import folders
 from shelfcast.storage.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,8 @@ def read_saved_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream: the files that are there now, then each file that lands in it."""
+    if not folders.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

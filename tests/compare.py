@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, and running the queries' SQL in DuckDB."""
 
 import html
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -21,6 +23,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in dicts(rows.select(*columns or ["*"]))), key=repr)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def stored(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
