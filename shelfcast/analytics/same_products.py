@@ -16,24 +16,32 @@ def cluster_listings(records: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_T
     Records are never paired. A code stands for all its records, under the id of the first, and a record
     with two codes is an edge between them. So a code on millions of records is still a single node.
     """
-    brand, mpn = F.lower(tidy("brand")), F.lower(tidy("mpn"))
-    part = F.concat(F.length(brand).cast("string"), F.lit(":"), brand, mpn)
-    coded = materialize(records.select("record_id", "shop_id", gtin14("gtin").alias("gtin"), part.alias("part")), "codes")
-    linked = coded
-    for code, node in (("gtin", "a"), ("part", "b")):
-        holders = coded.where(F.isnotnull(code)).groupBy(code).agg(F.min("record_id").alias(node), F.count("*").alias("n"))
-        linked = attach(linked, holders.where("n > 1").drop("n"), [code], spread="record_id", how="left")
-    linked = materialize(linked.selectExpr("record_id", "shop_id", "a", "b", "coalesce(a, b, record_id) AS node"), "links")
-    components = connected_components(linked.select("a", "b"), max_edges_in_task)
-    members = attach(linked, components, ["node"], spread="record_id", how="left").selectExpr(
-        "record_id", "shop_id", "coalesce(component, node) AS component"
-    )
+    linked = materialize(_link_records(records), "links")
+    components = connected_components(linked.selectExpr("gtin_node AS a", "part_node AS b"), max_edges_in_task)
+    placed = attach(linked, components, ["node"], spread="record_id", how="left")
+    members = placed.selectExpr("record_id", "shop_id", "coalesce(component, node) AS component")
     clusters = members.groupBy("component").agg(
-        F.min("record_id").alias("cluster_id"), F.count("*").alias("records"), F.count_distinct("shop_id").alias("shops")
+        F.min("record_id").alias("cluster_id"),
+        F.count("*").alias("records"),
+        F.count_distinct("shop_id").alias("shops"),
     )
+    # Most records are alone, and those need no row in the lookup.
     return attach(members, clusters.where("records > 1"), ["component"], spread="record_id", how="left").selectExpr(
         "record_id",
         "coalesce(cluster_id, record_id) AS cluster_id",
         "coalesce(records, 1) AS records",
         "coalesce(shops, 1) AS shops",
     )
+
+
+def _link_records(records: DataFrame) -> DataFrame:
+    """Each record with the nodes of the codes that it shares, and the ``node`` whose cluster it belongs to."""
+    brand, mpn = F.lower(tidy("brand")), F.lower(tidy("mpn"))
+    # The length keeps the brand "ab" with the part "c" apart from "a" with "bc".
+    codes = {"gtin": gtin14("gtin"), "part": F.concat(F.length(brand).cast("string"), F.lit(":"), brand, mpn)}
+    linked = coded = materialize(records.withColumns(codes).select("record_id", "shop_id", *codes), "codes")
+    for code in codes:
+        holders = coded.where(F.isnotnull(code)).groupBy(code)
+        shared = holders.agg(F.min("record_id").alias(f"{code}_node"), F.count("*").alias("holders"))
+        linked = attach(linked, shared.where("holders > 1").drop("holders"), [code], spread="record_id", how="left")
+    return linked.drop(*codes).withColumn("node", F.coalesce("gtin_node", "part_node", "record_id"))

@@ -42,7 +42,9 @@ def _wrong_micros(readings: DataFrame, until: datetime) -> DataFrame:
     # slices after, so no task has to sort all the readings of a busy item.
     in_slice = Window.partitionBy(*ITEM_KEY, "slice").orderBy("observed_at")
     slices = (
-        readings.withColumns({"slice": period_start("observed_at", SLICE_SECONDS), "wrong": F.expr("for_sale != available")})
+        readings.withColumns(
+            {"slice": period_start("observed_at", SLICE_SECONDS), "wrong": F.expr("for_sale != available")}
+        )
         .withColumn("micros", _time_if_wrong("observed_at", F.lead("observed_at").over(in_slice)))
         .groupBy(*ITEM_KEY, "slice", "available")
         .agg(

@@ -67,7 +67,11 @@ def _fit(cases: DataFrame) -> Column:
     # A fixed order makes the floating-point sums, and so the risks, the same on every run.
     training = counted.union(prior).repartition(1).sortWithinPartitions(*counted.columns)
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(
-        training.select(array_to_vector(F.array(*features)).alias("features"), F.expr("double(sold_out) AS label"), "count")
+        training.select(
+            array_to_vector(F.array(*features)).alias("features"), F.expr("double(sold_out) AS label"), "count"
+        )
+    )
+    log_odds = sum(
+        (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)), model.intercept
     )
-    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))

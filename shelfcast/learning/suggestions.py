@@ -13,8 +13,6 @@ from shelfcast.sources.schemas import PRODUCT_KEY
 from shelfcast.spec import OPTION_ROLES
 from shelfcast.storage.tables import materialize
 
-OPTION_KEY = [*PRODUCT_KEY, "option_name"]
-
 
 def suggest_categories(variants: DataFrame) -> DataFrame:
     """Each product's own category as ``label``, and the one that its title, type and tags point to."""
@@ -24,27 +22,54 @@ def suggest_categories(variants: DataFrame) -> DataFrame:
         tidy("product.category.full_name").alias("label"),
         F.concat_ws(" ", "product.title", "product.product_type", "product.tags").alias("text"),
     )
-    products = materialize(first_per_key(rows, PRODUCT_KEY, "fetch_seq"), "products")
-    tokens = products.select(*PRODUCT_KEY, "label", F.explode(F.array_distinct(words("text"))).alias("token"))
-    return predict_labels(products.select(*PRODUCT_KEY, "label"), tokens, PRODUCT_KEY, labels_per_product=1)
+    products = materialize(first_per_key(rows, PRODUCT_KEY, "fetch_seq").drop("fetch_seq"), "products")
+    examples = products.withColumn("subject", F.lit("category"))
+    uses = examples.select(
+        *PRODUCT_KEY,
+        F.explode(F.array_distinct(words("text"))).alias("token"),
+        F.array("subject").alias("subjects"),
+        F.expr("if(label IS NULL, array(), array(label)) AS own_labels"),
+    )
+    return predict_labels(examples.drop("text"), uses, labels_per_product=1).drop("subject")
 
 
 def suggest_option_roles(variants: DataFrame) -> DataFrame:
     """Each option's role by its name as ``label``, and the role that its values alone point to."""
-    role = first_match({role: F.col("option_name").isin(*names) for role, names in OPTION_ROLES.items()})
+    role = first_match({role: F.col("subject").isin(*names) for role, names in OPTION_ROLES.items()})
     values = (
         _with_product(variants)
         .select(*PRODUCT_KEY, F.inline("selected_options"))
-        .select(*PRODUCT_KEY, fold("name").alias("option_name"), fold("value").alias("value"))
-        .where(~F.col("option_name").isin("", PLACEHOLDER_OPTION.lower()) & (F.col("value") != ""))
+        .select(*PRODUCT_KEY, fold("name").alias("subject"), fold("value").alias("value"))
+        .where(~F.col("subject").isin("", PLACEHOLDER_OPTION.lower()) & (F.col("value") != ""))
     )
     values = materialize(values.distinct().withColumn("label", role), "option-values")
-    options = values.groupBy(*OPTION_KEY, "label").agg(F.count("*").alias("value_count"))
+    examples = values.groupBy(*PRODUCT_KEY, "subject", "label").agg(F.count("*").alias("value_count"))
     # The whole value with its digits blurred lets an unseen "38 cm" count like a known "40 cm".
-    features = F.array_append(words("value"), F.concat(F.lit("="), F.regexp_replace("value", "[0-9]+", "9")))
-    tokens = values.select(*OPTION_KEY, "label", F.explode(features).alias("token")).distinct()
-    examples = options.select(*OPTION_KEY, "value_count", "label")
-    return predict_labels(examples, tokens, OPTION_KEY, labels_per_product=len(OPTION_ROLES))
+    tokens = F.array_append(words("value"), F.concat(F.lit("="), F.regexp_replace("value", "[0-9]+", "9")))
+    uses = (
+        values.withColumn("token", F.explode(tokens))
+        .groupBy(*PRODUCT_KEY, "token")
+        .agg(F.collect_set("subject").alias("subjects"), F.collect_set("label").alias("own_labels"))
+    )
+    roles = predict_labels(examples, materialize(uses, "token-uses"), labels_per_product=len(OPTION_ROLES))
+    return roles.selectExpr(*PRODUCT_KEY, "subject AS option_name", "value_count", "label", "predicted", "confidence")
+
+
+def suggest_option_aliases(roles: DataFrame) -> DataFrame:
+    """For each option name without a role, the ``role`` that its products' values point to most.
+
+    ``support`` is that role's confidence averaged over all the name's ``products``. A name such as
+    "Farbe" gets close to 1 and is worth adding as an alias; one such as "Bundle" stays close to 0.
+    """
+    unknown = roles.where("label IS NULL AND predicted IS NOT NULL").groupBy("option_name", "predicted")
+    per_role = unknown.agg(
+        F.count("*").alias("products"), F.sum(F.col("confidence").cast("decimal(7, 6)")).alias("weight")
+    )
+    return per_role.groupBy("option_name").agg(
+        F.expr("max(struct(weight, predicted)).predicted AS role"),
+        F.expr("sum(products) AS products"),
+        F.expr("double(max(weight)) / sum(products) AS support"),
+    )
 
 
 def _with_product(variants: DataFrame) -> DataFrame:

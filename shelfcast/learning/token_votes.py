@@ -5,18 +5,15 @@ of tokens and labels. Votes combine as a noisy OR. Subtracting a product's own c
 model that never saw it, so every labelled example gets an honest prediction without any refitting.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import ColumnOrName, null_as_empty
 from shelfcast.operators.skew import attach
 from shelfcast.sources.schemas import PRODUCT_KEY
-from shelfcast.storage.tables import materialize
 
 # A token says nothing about a label with a smaller share of its uses. This also keeps the model sparse.
-MIN_SHARE = 0.05
+MIN_SHARE = 0.1
 # Added to a token's uses, so that a rare token is never certain.
 SMOOTHING = 2
 # Votes are whole numbers of this unit, so their sum doesn't depend on the order of adding.
@@ -28,22 +25,22 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(null_as_empty(text)), F.lit(r"\p{IsHan}|[\p{L}\p{M}\p{N}&&\P{IsHan}]+"), 0)
 
 
-def predict_labels(examples: DataFrame, tokens: DataFrame, keys: Sequence[str], labels_per_product: int) -> DataFrame:
+def predict_labels(examples: DataFrame, uses: DataFrame, labels_per_product: int) -> DataFrame:
     """Add ``predicted`` and ``confidence`` to the examples, each predicted from other products alone.
 
-    ``examples`` has one row per ``keys``, which include the product's, with a ``label`` that may be null.
-    ``tokens`` has the same columns and a ``token``, one row per example and distinct token. No product
-    has more than ``labels_per_product`` different labels.
+    ``examples`` has one row per product and ``subject``, with a ``label`` that may be null. ``uses`` has one
+    row per product and ``token``, with the ``subjects`` that have the token and their distinct ``own_labels``.
+    No product has more than ``labels_per_product`` different labels.
     """
-    own_labels = F.collect_set("label").over(Window.partitionBy(*PRODUCT_KEY, "token"))
-    uses = materialize(tokens.withColumn("own_labels", own_labels), "token-uses")
-    scores = _votes(uses, labels_per_product).groupBy(*keys, "candidate").agg(F.sum("vote").alias("score"))
+    keys = [*PRODUCT_KEY, "subject"]
+    votes = _votes(uses, labels_per_product).withColumn("subject", F.explode("subjects"))
+    scores = votes.groupBy(*keys, "candidate").agg(F.sum("vote").alias("score"))
     best = scores.groupBy(*keys).agg(
         F.max(F.struct("score", "candidate"))["candidate"].alias("voted"),
         (F.max("score") / F.sum("score")).alias("lead"),
         (-F.expm1(-F.max("score") * _VOTE_UNIT)).alias("support"),
     )
-    guessed = _with_commonest_label(examples, labels_per_product).join(best, list(keys), "left")
+    guessed = _with_commonest_label(examples, labels_per_product).join(best, keys, "left")
     return guessed.select(
         *examples.columns,
         F.coalesce("voted", "commonest").alias("predicted"),
@@ -52,8 +49,8 @@ def predict_labels(examples: DataFrame, tokens: DataFrame, keys: Sequence[str],
 
 
 def _votes(uses: DataFrame, labels_per_product: int) -> DataFrame:
-    labelled = uses.where("label IS NOT NULL")
-    counts = labelled.groupBy("token", "label").agg(F.count_distinct(*PRODUCT_KEY).alias("products"))
+    labelled = uses.select("token", F.explode("own_labels").alias("label"))
+    counts = labelled.groupBy("token", "label").agg(F.count("*").alias("products"))
     # Leaving a product out lowers a token's total, so labels just below the share have to stay in the model.
     model = (
         counts.withColumn("total", F.sum("products").over(Window.partitionBy("token")))

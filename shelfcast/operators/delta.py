@@ -46,7 +46,9 @@ def assign_chunks(patches: DataFrame, chunk_size: int = spec.PRODUCTS_PER_PATCH)
 
     A shop's products are taken in the order of their ``first_item_id``.
     """
-    products = patches.groupBy(*PRODUCT_KEY).agg(F.min("item_id").alias("first_item_id"), F.count("*").alias("variants"))
+    products = patches.groupBy(*PRODUCT_KEY).agg(
+        F.min("item_id").alias("first_item_id"), F.count("*").alias("variants")
+    )
     return with_position(products, ["shop_id"], "first_item_id").selectExpr(
         "* EXCEPT (position)", f"(position - 1) div {chunk_size} AS chunk_no", f"(position - 1) % {chunk_size} AS slot"
     )

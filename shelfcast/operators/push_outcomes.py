@@ -48,7 +48,9 @@ def _stops(answers: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("chunk_no", "http_status", "body")).alias("stop"))
         .withColumn("said", parse_json_object("stop.body", "error struct<code: string, type: string>, code string"))
     )
-    code = F.expr("nullif(if(said.error IS NULL, said.code, coalesce(nullif(said.error.code, ''), said.error.type)), '')")
+    code = F.expr(
+        "nullif(if(said.error IS NULL, said.code, coalesce(nullif(said.error.code, ''), said.error.type)), '')"
+    )
     disabled = (F.col("stop.http_status") == 403) & code.isin(*DISABLED_CODES)
     return first_refusals.select(
         *PUSH_KEY, F.col("stop.chunk_no").alias("stop_chunk"), code.alias("stop_code"), disabled.alias("disabled")

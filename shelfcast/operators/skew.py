@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.storage.tables import materialize
@@ -53,25 +53,18 @@ def salted_join(
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that splits each hot key into as many parts as it needs, copying only its lookup row."""
-    # Hashes give the hot list a fixed width and also catch null keys. A collision only salts a key needlessly.
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = (
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
+    hot_keys = materialize(_hot_keys(rows, keys, rows_per_salt), "hot-keys")
+    spread_rows = _with_salt_count(rows, hot_keys, keys).withColumn("_salt", F.pmod(F.hash(spread), "_salts"))
+    copied_lookup = _with_salt_count(lookup, hot_keys, keys).selectExpr(
+        "*", "explode(sequence(0, _salts - 1)) AS _salt"
     )
-    hot_keys = F.broadcast(materialize(hot_keys, "hot-keys"))
-    salts = F.coalesce("_salts", F.lit(1))
+    return spread_rows.drop("_salts").join(copied_lookup.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    spread_rows = salted(rows, F.pmod(F.hash(spread), salts))
-    copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_rows.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
+def gather_by_key(rows: DataFrame, keys: Sequence[str], spread: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Bring each key's rows together for a partitioned write: a small key in one task, a hot one in many."""
+    salted = _with_salt_count(rows, _hot_keys(rows, keys, rows_per_salt), keys)
+    return salted.repartition(*keys, F.pmod(F.hash(spread), "_salts")).drop("_salts")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -107,6 +100,22 @@ def leading_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -
     return ranked.where(F.col("position") <= count)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    # Hashes give the list a fixed width and also catch null keys. A collision only salts a key needlessly.
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
+def _with_salt_count(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+    return marked.drop("_key_hash").fillna(1, ["_salts"])
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -93,7 +93,7 @@ def snapshot_digests(items: DataFrame) -> DataFrame:
     """
     row_hash = F.sha2(F.concat_ws(":", F.length("item_id"), "item_id", "fingerprint"), 256)
     parts = (F.substring("row_hash", 1 + n * _DIGEST_PART_DIGITS, _DIGEST_PART_DIGITS) for n in range(_DIGEST_PARTS))
-    sums = (F.sum(F.conv(part, 16, 10).cast("decimal(20, 0)")) for part in parts)
+    sums = (F.sum(F.conv(part, 16, 10).cast("bigint").cast("decimal(20, 0)")) for part in parts)
     return (
         items.withColumn("row_hash", row_hash)
         .groupBy(*SNAPSHOT_KEY)

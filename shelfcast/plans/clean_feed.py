@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.outcomes import REJECTED, WRITTEN, mark_duplicates, repeated_items, screen_records
+from shelfcast.operators.skew import use_all_cores
 from shelfcast.sinks.delivery import deliver
 from shelfcast.sinks.formats import read_feeds
 from shelfcast.sinks.shard_files import write_shard_files
@@ -32,7 +33,7 @@ def clean_feed(records: DataFrame, folder: str) -> CleanedFeed:
     """
 
     def account() -> DataFrame:
-        screened = materialize(screen_records(records), "screened")
+        screened = materialize(screen_records(use_all_cores(records, "record_id")), "screened")
         marked = mark_duplicates(screened, repeated_items(screened, "record_id"), "record_id")
         return marked.withColumnRenamed("first_claim", "kept_record_id")
 

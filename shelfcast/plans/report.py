@@ -49,7 +49,9 @@ def snapshot_facts(feed: DataFrame, manifest: DataFrame, baseline: DataFrame, ch
     kinds = (f"int(change = '{kind}') AS {kind}" for kind in ("added", "removed"))
     return [
         products.selectExpr("shop_id", "1 AS products"),
-        manifest.selectExpr("shop_id", "content_sha256", "bytes", f"int(records > {MAX_SHARD_ITEMS}) AS oversized_shards"),
+        manifest.selectExpr(
+            "shop_id", "content_sha256", "bytes", f"int(records > {MAX_SHARD_ITEMS}) AS oversized_shards"
+        ),
         baseline.selectExpr("shop_id", "1 AS saved_items"),
         changes.selectExpr("shop_id", *kinds, *(f"int({flag}) AS {flag}" for flag in FLAGS)),
     ]
@@ -64,7 +66,9 @@ def push_facts(pushes: DataFrame) -> DataFrame:
     return pushes.selectExpr("shop_id", "outcome AS push", f"if(outcome = 'ok', NULL, {refusal}) AS error")
 
 
-def build_report(settings: DataFrame, verdicts: DataFrame, facts: Sequence[DataFrame], redaction: Redaction) -> DataFrame:
+def build_report(
+    settings: DataFrame, verdicts: DataFrame, facts: Sequence[DataFrame], redaction: Redaction
+) -> DataFrame:
     """Add up the facts of the steps that ran, in one aggregation. ``detail`` says what went wrong for a shop."""
     layout = struct(shop_id=BIGINT, **dict.fromkeys(_SUMS, BIGINT), **dict.fromkeys(_TEXTS, TEXT))
     stacked = reduce(_stack, facts, empty_table(settings.sparkSession, layout))
@@ -94,7 +98,9 @@ def summary_text(report: DataFrame) -> str:
     """One line for each way in which shops' runs ended."""
     ending = F.concat_ws(", ", "verdict", "delivery", F.concat(F.lit("push "), "push")).alias("ending")
     endings = report.groupBy(ending).agg(F.count("*").alias("shops"), F.sum("written").alias("records"))
-    return "\n".join(f"{row.ending}: {row.shops} shops, {row.records or 0} records" for row in sorted(endings.collect()))
+    return "\n".join(
+        f"{row.ending}: {row.shops} shops, {row.records or 0} records" for row in sorted(endings.collect())
+    )
 
 
 def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:

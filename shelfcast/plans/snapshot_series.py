@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.skew import attach
+from shelfcast.operators.skew import attach, gather_by_key
 from shelfcast.operators.snapshots import STATE_VERSION, snapshot_digests, snapshots
 from shelfcast.plans.workspace import Workspace
 from shelfcast.sources.schemas import SNAPSHOT_KEY
@@ -38,7 +38,7 @@ def deliver_series(workspace: Workspace, states: DataFrame, settings: DataFrame,
         last = planned.groupBy("shop_id").agg(F.max("saved_at").alias("saved_at"))
         return attach(snapshots(states), last, SNAPSHOT_KEY, spread="item_id", how="left_semi")
 
-    content = last_of(plan.where("action = 'delivered'")).hint("rebalance", "shop_id")
+    content = gather_by_key(last_of(plan.where("action = 'delivered'")), ["shop_id"], spread="item_id")
     digests = plan.groupBy("shop_id").agg(F.max_by("digest", "saved_at").alias("digest"))
     write_once(spark, f"{workspace.drop_folder}/{run}", lambda: content, partition_by=["shop_id"])
     workspace.state.save(run, last_of(plan).withColumn("version", F.lit(STATE_VERSION)), digests)

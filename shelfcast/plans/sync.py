@@ -12,7 +12,6 @@ from datetime import UTC, date, datetime
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.operators import outcomes
 from shelfcast.operators.delta import patches_for
@@ -82,8 +81,15 @@ class SyncOptions:
     @property
     def run_name(self) -> str:
         """Names the run's folders. Names sort by time, and runs with different switches never share one."""
-        switches = {"dry": self.dry_run, "delta": self.delta, f"limit{self.limit}": self.limit, "active": self.active_only}
-        return "-".join([f"{self.run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}", *(name for name, on in switches.items() if on)])
+        switches = {
+            "dry": self.dry_run,
+            "delta": self.delta,
+            f"limit{self.limit}": self.limit,
+            "active": self.active_only,
+        }
+        return "-".join(
+            [f"{self.run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}", *(name for name, on in switches.items() if on)]
+        )
 
 
 def _step(build: Callable[["SyncRun"], DataFrame]) -> cached_property:
@@ -122,15 +128,24 @@ class SyncRun:
         exported = configs.join(export.lines.select("shop_id").distinct(), "shop_id", "left_semi")
         return cls(workspace, exported, export.variants(), options, export.failures())
 
-    def execute(self) -> DataFrame:
+    def execute(self, history: DataFrame | None = None) -> DataFrame:
         """Do whatever is left of the run and return its report."""
-        self.build()
+        self.build(history)
         self.publish()
         return self.report
 
-    def build(self) -> None:
-        """Write the run's own output. Nothing that readers or the receiver see is touched."""
-        self._finish("verdicts", "baseline")
+    def build(self, history: DataFrame | None = None) -> None:
+        """Write the run's own output and the reject reports. No published feed is touched.
+
+        If the workspace has no state yet, it starts from ``history``: states that earlier runs saved elsewhere.
+        """
+
+        def load_baseline() -> DataFrame:
+            if history is not None:
+                self.workspace.state.import_history(history)
+            return self.baseline
+
+        side_by_side(self.spark, load_baseline, lambda: self.verdicts)
         self._finish("manifest", "reject_reports", "changes")
 
     def publish(self) -> None:

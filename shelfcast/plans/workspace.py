@@ -33,7 +33,7 @@ class Workspace:
         return f"{self.root}/outbox/{run}"
 
     def status(self, shops: DataFrame) -> DataFrame:
-        """The rows of ``shops`` with what a reader finds now: ``live_items``, those ``in_stock``, and ``state_items``."""
+        """Add what a reader now finds for each shop: ``live_items``, those ``in_stock``, and ``state_items``."""
         in_stock = F.expr("count_if(availability = 'in_stock') AS in_stock")
         live = self.feeds.read().groupBy("shop_id").agg(F.count("*").alias("live_items"), in_stock)
         saved = self.state.baseline().groupBy("shop_id").agg(F.count("*").alias("state_items"))

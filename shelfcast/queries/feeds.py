@@ -67,5 +67,5 @@ def deliver_feed_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _written_and_read(spark: SparkSession, data_dir: str, output_dir: str | None, output_format: str) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/feed"
-    write_feed_folder(read_records(spark, data_dir), folder, output_format)
+    write_feed_folder(read_records(spark, data_dir), folder, output_format, spread="record_id")
     return read_feed_folder(spark, folder, output_format).drop("folder", "file_name")

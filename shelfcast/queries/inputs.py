@@ -4,10 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.delta import patches_for
+from shelfcast.operators.diff import changes, pair_last_two
 from shelfcast.operators.outcomes import account_for_variants
 from shelfcast.operators.settings import resolve_settings
 from shelfcast.operators.snapshots import baseline, snapshots, unpack
-from shelfcast.plans.workspace import Workspace
 from shelfcast.sources.tables import read_saved_states, read_table
 from shelfcast.storage.folders import scratch_folder
 
@@ -19,13 +20,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")
 
 
-def open_workspace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Workspace:
-    """A workspace whose state store starts with each shop's last saved state."""
-    workspace = Workspace(spark, output_folder(spark, output_dir))
-    workspace.state.import_history(read_saved_states(spark, data_dir))
-    return workspace
-
-
 def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_settings(read_table(spark, data_dir, "shop_configs"))
 
@@ -52,3 +46,7 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack(read_snapshots(spark, data_dir))
+
+
+def read_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patches_for(changes(pair_last_two(read_snapshots(spark, data_dir))), read_settings(spark, data_dir))

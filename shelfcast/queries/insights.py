@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.analytics import catalog_profile, catalog_quality
 from shelfcast.analytics.same_products import cluster_listings
 from shelfcast.learning.stockout_risk import backtest_stockout_risk, forecast_stockout_risk
-from shelfcast.learning.suggestions import suggest_categories, suggest_option_roles
+from shelfcast.learning.suggestions import suggest_categories, suggest_option_aliases, suggest_option_roles
 from shelfcast.queries.inputs import output_folder, read_records, read_settings, read_snapshot_items, read_variants
 from shelfcast.sources.tables import read_table
 
@@ -69,6 +69,11 @@ def option_role_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_option_roles(read_variants(spark, data_dir))
 
 
+def option_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unknown option name with the role its values point to, to decide which names to add as aliases."""
+    return suggest_option_aliases(option_role_suggestions(spark, data_dir))
+
+
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's predicted risk of selling out by its shop's last snapshot, next to what really happened."""
     return backtest_stockout_risk(read_snapshot_items(spark, data_dir))

@@ -6,7 +6,7 @@ from shelfcast.operators.delta import group_by_product, patches_for
 from shelfcast.operators.diff import changes, pair_last_two
 from shelfcast.operators.push_outcomes import push_outcomes
 from shelfcast.plans.live_table import LiveTable
-from shelfcast.queries.inputs import output_folder, read_settings, read_snapshots
+from shelfcast.queries.inputs import output_folder, read_patches, read_settings, read_snapshots
 from shelfcast.sinks.outbox import write_outbox
 from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.sources.tables import read_table
@@ -15,12 +15,12 @@ from shelfcast.storage.tables import materialize
 
 def delta_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock and title changes that can be pushed, grouped by product."""
-    return group_by_product(latest_patches(spark, data_dir))
+    return group_by_product(read_patches(spark, data_dir))
 
 
 def delta_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the patches to an outbox as requests of 500 products, and list those with their idempotency keys."""
-    return write_outbox(latest_patches(spark, data_dir), f"{output_folder(spark, output_dir)}/outbox").drop("path")
+    return write_outbox(read_patches(spark, data_dir), f"{output_folder(spark, output_dir)}/outbox").drop("path")
 
 
 def merge_delta_into_live_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,8 +35,3 @@ def merge_delta_into_live_feed(spark: SparkSession, data_dir: str, output_dir: s
 def delta_push_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded push as ok, failed or skipped, with what was accepted and where it stopped."""
     return push_outcomes(read_table(spark, data_dir, "delta_responses"))
-
-
-def latest_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per item whose change between its shop's last two snapshots can be pushed."""
-    return patches_for(changes(pair_last_two(read_snapshots(spark, data_dir))), read_settings(spark, data_dir))

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.diff import FLAGS
 from shelfcast.operators.skew import leading_rows
 from shelfcast.plans.sync import SyncOptions, SyncRun
-from shelfcast.queries.inputs import RUN_AT, open_workspace, read_variants
+from shelfcast.plans.workspace import Workspace
+from shelfcast.queries.inputs import RUN_AT, output_folder, read_variants
 from shelfcast.sinks.formats import read_feeds
 from shelfcast.sinks.outbox import read_outbox
 from shelfcast.sources.schemas import ITEM_KEY
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_saved_states, read_table
 
 TRIAL_ROWS = 100
 
@@ -58,7 +59,8 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def _finished_run(spark: SparkSession, data_dir: str, output_dir: str | None, options: SyncOptions) -> SyncRun:
-    workspace = open_workspace(spark, data_dir, output_dir)
+    workspace = Workspace(spark, output_folder(spark, output_dir))
     run = SyncRun(workspace, read_table(spark, data_dir, "shop_configs"), read_variants(spark, data_dir), options)
-    run.execute()
+    # A trial is a shop's first run, so it has no earlier state.
+    run.execute(history=None if options.limit else read_saved_states(spark, data_dir))
     return run

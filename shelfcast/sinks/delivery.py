@@ -15,10 +15,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
 from shelfcast.sources.schemas import BIGINT, TEXT, struct
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
+from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
 
 RETRY_PAUSES = (0.5, 2.0)
 
@@ -48,7 +48,9 @@ def _copy_files(batches: Iterator[pa.RecordBatch], source: str, target: str, sta
         yield copied.append_column("error", pa.array([error for _, error in results], pa.string()))
 
 
-def _copy_with_retries(local: fs.FileSystem, drop: fs.FileSystem, staging: str, file: dict) -> tuple[str | None, str | None]:
+def _copy_with_retries(
+    local: fs.FileSystem, drop: fs.FileSystem, staging: str, file: dict
+) -> tuple[str | None, str | None]:
     for pause in (0, *RETRY_PAUSES):
         time.sleep(pause)
         try:

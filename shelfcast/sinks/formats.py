@@ -14,6 +14,7 @@ from shelfcast.functions.json_text import json_string
 from shelfcast.functions.lists import last_per_key
 from shelfcast.functions.paths import name_of_file, path_segment, shop_of_file
 from shelfcast.functions.text import null_as_empty
+from shelfcast.operators.skew import gather_by_key
 from shelfcast.session import side_by_side
 from shelfcast.sources.schemas import FEED_ROW, TEXT, struct
 from shelfcast.spec import FEED_FIELDS, OUTPUT_FORMATS, TEXT_FIELDS
@@ -64,15 +65,16 @@ def csv_line(values: Column, separator: str = ",") -> Column:
     return F.concat(F.to_csv(values, {**CSV_WRITING, "sep": separator}), F.lit("\n"))
 
 
-def write_feed_folder(feed: DataFrame, folder: str, output_format: str) -> None:
+def write_feed_folder(feed: DataFrame, folder: str, output_format: str, spread: str = "item_id") -> None:
     """Write feed rows to ``<folder>/shop_id=<id>/``. A small shop gets one file, a large one as many as it needs."""
     if output_format not in OUTPUT_FORMATS:
         raise ValueError(f"the format must be one of {', '.join(OUTPUT_FORMATS)}, not {output_format}")
+    feed = gather_by_key(feed, ["shop_id"], spread)
     if output_format == "jsonl.gz":
         encoded = feed.select("shop_id", json_line().alias("line"))
     else:
         encoded = feed.select("shop_id", cells().alias("cells")).select("shop_id", "cells.*")
-    writer = encoded.hint("rebalance", "shop_id").write.partitionBy("shop_id")
+    writer = encoded.write.partitionBy("shop_id")
     if output_format == "parquet":
         writer.parquet(folder, compression="zstd")
         return
@@ -101,7 +103,9 @@ def read_feed_folder(spark: SparkSession, folders: str | Sequence[str], output_f
     lines = reader.text(paths, lineSep="\n")
     parsed = lines.select(*_origin(), "value", F.from_json("value", _JSON_ROW).alias("row"))
     rows = parsed.selectExpr("* EXCEPT (value, row)", "size(json_object_keys(value)) AS key_count", "row.*")
-    return rows.withColumn("variant_dict", F.sort_array(F.map_entries("variant_dict")).cast(FEED_ROW["variant_dict"].dataType))
+    return rows.withColumn(
+        "variant_dict", F.sort_array(F.map_entries("variant_dict")).cast(FEED_ROW["variant_dict"].dataType)
+    )
 
 
 def read_feeds(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:

@@ -34,7 +34,9 @@ class LiveFeeds:
 
     def unchanged_shops(self, run: str, manifest: DataFrame) -> DataFrame:
         """The shops whose files in the manifest have the names and bytes of those live before the run."""
-        return _file_sets(manifest).join(self.index.read(before=run), ["shop_id", "files"], "left_semi").select("shop_id")
+        return (
+            _file_sets(manifest).join(self.index.read(before=run), ["shop_id", "files"], "left_semi").select("shop_id")
+        )
 
     def read(self) -> DataFrame:
         """The text fields of every live feed row."""

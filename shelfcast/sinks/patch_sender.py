@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.functions.masking import MASK
-from shelfcast.storage.task_io import open_folder
 from shelfcast.sources.schemas import DELTA_RESPONSES
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
+from shelfcast.storage.task_io import open_folder
 from shelfcast.web import Client, json_request, shop_variable
 
 URL_VARIABLE = "SHELFCAST_PATCH_URL"
@@ -39,12 +39,12 @@ def send_requests(requests: DataFrame, outbox_folder: str, receiver: Receiver, p
     Shops are served in parallel. A shop's requests go out in order, because its first refusal has to
     stop the rest. If a task is retried, the idempotency keys make the repeated requests harmless.
     """
-    send = partial(_send_all, outbox=folders.qualified(requests.sparkSession, outbox_folder), receiver=receiver)
-    due = requests.select(
-        F.lit(push_id).alias("push_id"), "shop_id", "chunk_no", "path", "idempotency_key", F.col("variants").alias("variant_count")
-    )
-    in_order = due.repartition(requests.sparkSession.sparkContext.defaultParallelism, "shop_id")
-    return materialize(in_order.sortWithinPartitions("shop_id", "chunk_no").mapInArrow(send, DELTA_RESPONSES), "responses")
+    spark = requests.sparkSession
+    send = partial(_send_all, outbox=folders.qualified(spark, outbox_folder), receiver=receiver)
+    due = requests.withColumns({"push_id": F.lit(push_id), "variant_count": F.col("variants")})
+    by_shop = due.repartition(spark.sparkContext.defaultParallelism, "shop_id")
+    responses = by_shop.sortWithinPartitions("shop_id", "chunk_no").mapInArrow(send, DELTA_RESPONSES)
+    return materialize(responses, "responses")
 
 
 def _send_all(batches: Iterator[pa.RecordBatch], outbox: str, receiver: Receiver) -> Iterator[pa.RecordBatch]:

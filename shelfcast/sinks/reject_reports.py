@@ -22,7 +22,9 @@ def write_reject_reports(rejects: DataFrame, shops: DataFrame, folder: str) -> D
     first = leading_rows(rejects, ["shop_id"], "fetch_seq", REPORT_ROWS).join(shops, "shop_id", "left_semi")
     line = csv_line(F.struct("item_id", clamp("title", REPORT_TITLE_LIMIT), "reason"))
     header = F.when(F.col("position") == 1, ",".join(_LINE.names) + "\n")
-    lines = first.select(shop_file(F.lit(REPORT_NAME)).alias("path"), "position", F.concat_ws("", header, line).alias("text"))
+    lines = first.select(
+        shop_file(F.lit(REPORT_NAME)).alias("path"), "position", F.concat_ws("", header, line).alias("text")
+    )
     return write_named_files(lines, folder, order=["position"])
 
 

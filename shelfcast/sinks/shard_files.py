@@ -18,7 +18,9 @@ ROWS_PER_PART = 100_000
 SHARD_KEY = ["shop_id", "shard"]
 
 
-def write_shard_files(feed: DataFrame, settings: DataFrame, folder: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+def write_shard_files(
+    feed: DataFrame, settings: DataFrame, folder: str, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
     """Write the feed of each shop in ``settings`` that has rows, and return the manifest.
 
     The manifest has a row per file: ``shop_id``, ``file_name``, ``path`` within the folder, ``records``,

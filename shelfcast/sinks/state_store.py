@@ -52,7 +52,9 @@ class StateStore:
         """
         index = self.index.read(before)
         in_use = {row.run for row in index.select("run").distinct().collect()}
-        paths = [f"{self.items_folder}/{run}" for run in folders.children(self.spark, self.items_folder) if run in in_use]
+        paths = [
+            f"{self.items_folder}/{run}" for run in folders.children(self.spark, self.items_folder) if run in in_use
+        ]
         if not paths:
             return empty_table(self.spark, SAVED_STATES)
         stored = self.spark.read.schema(_ITEMS).option("ignoreCorruptFiles", "true").parquet(*paths)

@@ -10,7 +10,7 @@ from shelfcast.functions.json_text import parse_json_object
 from shelfcast.functions.paths import shop_of_file
 from shelfcast.functions.rules import computed_once, first_match
 from shelfcast.functions.text import tidy
-from shelfcast.operators.skew import attach
+from shelfcast.operators.skew import attach, use_all_cores
 from shelfcast.sources.schemas import PRODUCT_VARIANTS, VARIANT, in_camel_case
 from shelfcast.storage.tables import write_once
 
@@ -32,7 +32,9 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = attach(text.select(source_file, place.alias("place"), "value"), numbered, ["file"], spread="place")
-    return lines.selectExpr(f"shiftleft(bigint(file_no), {_FILE_SIZE_BITS}) + place AS line_id", "shop_id", "value AS line")
+    return lines.selectExpr(
+        f"shiftleft(bigint(file_no), {_FILE_SIZE_BITS}) + place AS line_id", "shop_id", "value AS line"
+    )
 
 
 def parse_export_lines(lines: DataFrame, variant_schema: StructType = VARIANT) -> DataFrame:
@@ -83,4 +85,5 @@ def ingest_export(lines: DataFrame, folder: str) -> ParsedExport:
 
     ``kind=variant`` can be read as a table of product variants, and ``kind=corrupt`` is the quarantine.
     """
-    return ParsedExport(write_once(lines.sparkSession, folder, lambda: parse_export_lines(lines), ["kind"]))
+    parsed = parse_export_lines(use_all_cores(lines, "line_id"))
+    return ParsedExport(write_once(lines.sparkSession, folder, lambda: parsed, partition_by=["kind"]))

@@ -17,13 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.operators.settings import passing
 from shelfcast.session import side_by_side
-from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
 from shelfcast.sources.bulk_export import ingest_export, read_export_files
 from shelfcast.sources.paged_fetch import rebuild_fetches
 from shelfcast.sources.schemas import BIGINT, FLAG, INT, PRODUCT_VARIANTS, TEXT, TEXTS, struct
 from shelfcast.sources.shop_service import EXPORT_STATUS_QUERY, Answer, ShopService, export_mutation, page_query
 from shelfcast.storage import folders
 from shelfcast.storage.tables import AppendTable, write_once
+from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
 
 # A lost executor costs at most this many calls per shop.
 PAGES_PER_PASS = 200
@@ -59,7 +59,9 @@ def fetch_catalogs(settings: DataFrame, bulk_shops: DataFrame, service: ShopServ
     return FetchedCatalogs(paged.variants.union(bulk.variants), paged.shops.union(bulk.shops))
 
 
-def fetch_paged(shops: DataFrame, service: ShopService, folder: str, pages_per_pass: int = PAGES_PER_PASS) -> FetchedCatalogs:
+def fetch_paged(
+    shops: DataFrame, service: ShopService, folder: str, pages_per_pass: int = PAGES_PER_PASS
+) -> FetchedCatalogs:
     """Follow every shop's cursors. Each pass is archived, so a fetch that was stopped goes on where it was."""
     archive = AppendTable(shops.sparkSession, f"{folder}/pages", _PAGE)
     ask = partial(_fetch_pages, service=service, most=pages_per_pass)
@@ -90,7 +92,9 @@ def fetch_in_bulk(shops: DataFrame, service: ShopService, folder: str) -> Fetche
         downloads = write_once(spark, f"{folder}/downloads", lambda: due.mapInArrow(download, _EXPORT))
     export = ingest_export(read_export_files(spark, landing), f"{folder}/lines")
     checked = downloads.join(export.failures().withColumnRenamed("failure", "damage"), "shop_id", "left")
-    return FetchedCatalogs(export.variants(), checked.withColumn("failure", F.coalesce("failure", "damage")).drop("damage"))
+    return FetchedCatalogs(
+        export.variants(), checked.withColumn("failure", F.coalesce("failure", "damage")).drop("damage")
+    )
 
 
 def _spread(shops: DataFrame) -> DataFrame:

@@ -15,20 +15,20 @@ def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     types = {field.name: field.dataType for field in SHOP_CONFIGS if field.name != "shop_id"}
     schema = struct(**types | {"metafields": MapType(TEXT, TEXT), "target_countries": TEXT})
+    countries = F.coalesce(F.from_json("target_countries", TEXTS), F.array("target_countries"))
     return _read_objects(spark, folder, "config.json", schema).withColumns(
         {
             "metafields": F.map_entries("metafields").cast(types["metafields"]),
-            "target_countries": F.when(
-                F.isnotnull("target_countries"), F.coalesce(F.from_json("target_countries", TEXTS), F.array("target_countries"))
-            ),
+            "target_countries": F.when(F.isnotnull("target_countries"), countries),
         }
     )
 
 
 def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``state.json`` as rows of saved state. An unreadable file gives none, so its shop makes a first run."""
-    states = _read_objects(spark, folder, "state.json", struct(version=INT, generated_at=TIME, items=MapType(TEXT, TEXT)))
-    items = states.select("*", F.col("generated_at").alias("saved_at"), F.explode("items").alias("item_id", "fingerprint"))
+    schema = struct(version=INT, generated_at=TIME, items=MapType(TEXT, TEXT))
+    states = _read_objects(spark, folder, "state.json", schema).withColumnRenamed("generated_at", "saved_at")
+    items = states.select("*", F.explode("items").alias("item_id", "fingerprint"))
     return items.dropna(subset=["saved_at", "fingerprint"]).select(*SAVED_STATES.names)
 
 

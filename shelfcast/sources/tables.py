@@ -12,6 +12,8 @@ from shelfcast.storage.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+BATCH_BYTES = 256 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -31,12 +33,15 @@ def read_saved_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_states")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream: the files that are there now, then each file that lands in it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The table as a stream: the files that are there now, then each file that lands in it.
+
+    A backlog is worked off in batches of ``batch_bytes``. With None, a batch takes every new file.
+    """
     if not folders.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A streaming source has to be a folder or a pattern, and only a pattern also matches a single file.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

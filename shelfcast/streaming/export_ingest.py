@@ -31,7 +31,10 @@ class ExportIngest(StreamJob):
         """Per shop, its lines of each kind, its distinct items and its first corrupt line."""
         per_shop = self.lines.read().groupBy("shop_id")
         return per_shop.agg(
-            *(F.expr(f"count_if(kind = '{kind}') AS {kind}_lines") for kind in ("variant", "child", "blank", "corrupt")),
+            *(
+                F.expr(f"count_if(kind = '{kind}') AS {kind}_lines")
+                for kind in ("variant", "child", "blank", "corrupt")
+            ),
             F.count_distinct(id_number("id")).alias("items"),
             F.expr("min(if(kind = 'corrupt', fetch_seq, NULL)) AS first_corrupt_line"),
         )

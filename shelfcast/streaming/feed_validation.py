@@ -37,5 +37,7 @@ class FeedValidation(StreamJob):
 
 def _first_valid_rows(rows: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in _CLEAN.names if name not in (*ITEM_KEY, "valid_rows")))
-    items = rows.groupBy(*ITEM_KEY).agg(F.min_by(values, "record_id").alias("first"), F.sum("valid_rows").alias("valid_rows"))
+    items = rows.groupBy(*ITEM_KEY).agg(
+        F.min_by(values, "record_id").alias("first"), F.sum("valid_rows").alias("valid_rows")
+    )
     return items.select(*ITEM_KEY, "first.*", "valid_rows")

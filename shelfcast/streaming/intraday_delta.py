@@ -32,7 +32,9 @@ class IntradayDelta(StreamJob):
         self.published = KeyedTable(spark, f"{folder}/published", _PUBLISHED, ITEM_KEY)
         saved = baseline.selectExpr(*ITEM_KEY, "saved_at", "availability AS saved_status")
         policies = settings.select("shop_id", "oversell_availability", "preorder_lead_days")
-        self.baseline = write_once(spark, f"{folder}/baseline", lambda: with_settings(saved, policies, spread="item_id"))
+        self.baseline = write_once(
+            spark, f"{folder}/baseline", lambda: with_settings(saved, policies, spread="item_id")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stock = ("available_for_sale", "inventory_quantity", "inventory_policy")

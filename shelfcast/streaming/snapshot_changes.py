@@ -31,7 +31,9 @@ class SnapshotChanges(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         standing = self.catalog.read(before=batch_id).where("listed").withColumn("group_id", F.lit(""))
         events = changes(pair_consecutive(unpack(batch), snapshot_calendar(batch), standing))
-        logged = self.change_log.append(events.withColumn("last", F.coalesce("new", "old")).select("*", "last.*"), batch_id)
+        logged = self.change_log.append(
+            events.withColumn("last", F.coalesce("new", "old")).select("*", "last.*"), batch_id
+        )
         updates = logged.selectExpr("*", "change != 'removed' AS listed", "1 AS events", "saved_at AS last_event_at")
         self.catalog.upsert(_after_events(updates), batch_id)
 

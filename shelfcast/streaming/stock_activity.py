@@ -32,7 +32,7 @@ class ReadingLedger:
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's new readings. A copy was taken on the same day, so only those are searched."""
         dated = batch.withColumn("observed_on", utc_date("observed_at"))
-        unseen = dated.distinct().join(self.on_days_of(dated), "update_id", "left_anti")
+        unseen = dated.dropDuplicates(["update_id"]).join(self.on_days_of(dated), "update_id", "left_anti")
         return self.table.append(unseen, batch_id)
 
     def on_days_of(self, readings: DataFrame) -> DataFrame:

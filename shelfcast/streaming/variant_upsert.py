@@ -41,6 +41,10 @@ class VariantUpsert(StreamJob):
 
 
 def _latest_readings(rows: DataFrame) -> DataFrame:
-    reading = F.struct("observed_at", "update_id", "available_for_sale", "inventory_quantity", "inventory_policy", "price")
-    items = rows.groupBy(*ITEM_KEY).agg(F.max(reading).alias("latest"), F.min("first_observed_at").alias("first_observed_at"))
+    reading = F.struct(
+        "observed_at", "update_id", "available_for_sale", "inventory_quantity", "inventory_policy", "price"
+    )
+    items = rows.groupBy(*ITEM_KEY).agg(
+        F.max(reading).alias("latest"), F.min("first_observed_at").alias("first_observed_at")
+    )
     return items.select(*ITEM_KEY, "latest.*", "first_observed_at")

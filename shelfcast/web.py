@@ -36,7 +36,7 @@ def json_request(method: str, url: str, payload: bytes, secret_headers: dict[str
 
 @dataclass(frozen=True)
 class Client:
-    """Sends requests through ``opener``, and tries again after each of the ``pauses`` while the trouble is transient."""
+    """Sends requests through ``opener``, and retries transient failures after each of the ``pauses``."""
 
     opener: Callable = urllib.request.urlopen
     pauses: Sequence[float] = (2, 4, 8)

@@ -41,10 +41,57 @@ URLS = [
     "ftp://img.example/d.jpg",
     "//img.example/e.jpg",
 ]
-AMOUNTS = [*BLANKS, "0", "-3", "+7.", ".5", "0.004", "2.675", "40.004", " 15e1\xa0", "1250E-2", "NaN", "12,50", "$5", "1_0", "٣"]
-BARCODES = [*BLANKS, "96385074", "0000096385074", "4006-3813 33931", "4006381333932", "00000000", "123", "9638507²", "abcdefab"]
-ODD_IDS = [*BLANKS, "7", " 7", "7\n", "gid://shop/X/8?rev=9", "gid://shop/X/9#/3", "gid://shop/X/", "x/1a/2", "/" + "5" * 120]
-MONEY = [*BLANKS, "0.00 EUR", "4.00 EUR", "040.00 EUR", "400.00 EUR", "39.99 USD", "4e1 EUR", "40 EUR", "9.00  EUR", "1.00 EUR\n"]
+AMOUNTS = [
+    *BLANKS,
+    "0",
+    "-3",
+    "+7.",
+    ".5",
+    "0.004",
+    "2.675",
+    "40.004",
+    " 15e1\xa0",
+    "1250E-2",
+    "NaN",
+    "12,50",
+    "$5",
+    "1_0",
+    "٣",
+]
+BARCODES = [
+    *BLANKS,
+    "96385074",
+    "0000096385074",
+    "4006-3813 33931",
+    "4006381333932",
+    "00000000",
+    "123",
+    "9638507²",
+    "abcdefab",
+]
+ODD_IDS = [
+    *BLANKS,
+    "7",
+    " 7",
+    "7\n",
+    "gid://shop/X/8?rev=9",
+    "gid://shop/X/9#/3",
+    "gid://shop/X/",
+    "x/1a/2",
+    "/" + "5" * 120,
+]
+MONEY = [
+    *BLANKS,
+    "0.00 EUR",
+    "4.00 EUR",
+    "040.00 EUR",
+    "400.00 EUR",
+    "39.99 USD",
+    "4e1 EUR",
+    "40 EUR",
+    "9.00  EUR",
+    "1.00 EUR\n",
+]
 OPTION_NAMES = [*BLANKS, "Color", "COLOUR ", "颜色", "Size", "size", "尺码", "Material", "Title", "title", "Pack"]
 HTML = [
     *BLANKS,
@@ -98,7 +145,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 def as_service_json(value):
     """A variant row as the shop service would send it."""
     if isinstance(value, dict):
-        return {camel_case(key): as_service_json(inner) for key, inner in value.items() if key not in ("fetch_seq", "shop_id")}
+        return {
+            camel_case(key): as_service_json(inner)
+            for key, inner in value.items()
+            if key not in ("fetch_seq", "shop_id")
+        }
     if isinstance(value, list):
         return [as_service_json(inner) for inner in value]
     return None if isinstance(value, float) and not abs(value) < float("inf") else value
@@ -107,10 +158,21 @@ def as_service_json(value):
 def _shops(draw: Draws) -> list[dict]:
     def sound(shop_id: int) -> dict:
         output_format = OUTPUT_FORMATS[shop_id % 4]
-        fields = ["item_id", "group_id", "price", "availability", "description", "size", "variant_dict", *TEXT_FIELDS[::3]]
+        fields = [
+            "item_id",
+            "group_id",
+            "price",
+            "availability",
+            "description",
+            "size",
+            "variant_dict",
+            *TEXT_FIELDS[::3],
+        ]
         return shop(
             shop_id,
-            shop_domain=draw.sometimes(["abc", "abcd.", ".x", "Ab$c\\de.f+g", "竹竹竹竹竹.example"], f"harbor{shop_id}.shops.example", 0.4),
+            shop_domain=draw.sometimes(
+                ["abc", "abcd.", ".x", "Ab$c\\de.f+g", "竹竹竹竹竹.example"], f"harbor{shop_id}.shops.example", 0.4
+            ),
             currency_override=draw.choice([*BLANKS, " chf "]),
             seller_name=draw.choice([" Harbor ", "H" * 68 + "  arbor"]),
             is_eligible_checkout=draw.flag(),
@@ -130,7 +192,9 @@ def _shops(draw: Draws) -> list[dict]:
             prefer_seo_description=draw.flag(),
             emit_additional_images=draw.flag(),
             max_additional_images=draw.choice([None, -1, 1, 2]),
-            metafields=draw.some(lambda: {"feed_field": draw.choice(fields), "source": f"ns.{draw.choice(METAFIELD_KEYS)}"}),
+            metafields=draw.some(
+                lambda: {"feed_field": draw.choice(fields), "source": f"ns.{draw.choice(METAFIELD_KEYS)}"}
+            ),
             output_format=output_format,
             remote_filename=f"{draw.choice(['feed', '_my feed+100%', '../up', '商品:v2', '.hidden[1]'])}.{output_format}",
             shard_count=draw.choice([None, 2, 5]),
@@ -174,9 +238,13 @@ def _variant(draw: Draws, fetch_seq: int) -> dict:
         "online_store_url": draw.sometimes(URLS, "https://harbor.example/p/stool"),
         "tags": draw.some(lambda: draw.sometimes([*BLANKS, "hidden\t", "Été"], draw.choice(["oak", " Oak", "sale"]))),
         "variants_count": draw.choice([None, {"count": None}, {"count": 1}, {"count": 3}]),
-        "category": draw.choice([None, *({"full_name": name} for name in (None, " ", "> X", " Home > Seats ", "Toys"))]),
+        "category": draw.choice(
+            [None, *({"full_name": name} for name in (None, " ", "> X", " Home > Seats ", "Toys"))]
+        ),
         "seo": draw.choice([None, {"description": draw.choice(TEXTS)}]),
-        "featured_media": draw.sometimes([None, {"preview": None}, *map(media, URLS)], media("https://img.example/a.jpg"), 0.3),
+        "featured_media": draw.sometimes(
+            [None, {"preview": None}, *map(media, URLS)], media("https://img.example/a.jpg"), 0.3
+        ),
         "media": draw.sometimes([None], {"nodes": draw.some(lambda: media(draw.choice(URLS)))}),
         "metafields": draw.some(
             lambda: {"namespace": "ns", "key": draw.choice(METAFIELD_KEYS), "value": draw.choice(overrides)}, most=2
@@ -282,7 +350,9 @@ def _changed_state(draw: Draws, row: dict) -> dict:
 def _updates(draw: Draws) -> list[dict]:
     rows = []
     for update_id in draw.sample(range(5000), 1200):
-        moment = RUN_AT - timedelta(hours=draw.choice([0, 1, 8, 24, 30]), seconds=draw.choice([-1, 0, 0, 0.5, 3, 12, 95]))
+        moment = RUN_AT - timedelta(
+            hours=draw.choice([0, 1, 8, 24, 30]), seconds=draw.choice([-1, 0, 0, 0.5, 3, 12, 95])
+        )
         values = {
             "variant_id": draw.sometimes(ODD_IDS, f"gid://shop/ProductVariant/{draw.randint(1, 6)}"),
             "product_id": draw.choice(ODD_IDS),

@@ -78,7 +78,13 @@ def record(record_id: int, shop_id: int = 1, **fields) -> dict:
 def saved(item_id, saved_at: datetime, shop_id: int = 1, version: int | None = 2, **fields) -> dict:
     shown = {"availability": "in_stock", "price": "40.00 EUR", "sale_price": "", "title": "Oak Stool", "group_id": "70"}
     fingerprint = "\x1f".join((shown | fields).values())
-    return {"shop_id": shop_id, "saved_at": saved_at, "item_id": str(item_id), "version": version, "fingerprint": fingerprint}
+    return {
+        "shop_id": shop_id,
+        "saved_at": saved_at,
+        "item_id": str(item_id),
+        "version": version,
+        "fingerprint": fingerprint,
+    }
 
 
 def reading(update_id: int, item_id, observed_at: datetime, for_sale: bool | None, shop_id: int = 1, **values) -> dict:

@@ -21,12 +21,17 @@ def test_catalog_counts_against_exact_sets(spark, data_dir):
         so_far = [item for item in by_shop[row["shop_id"]] if item["saved_at"] <= saved_at]
         items, products = {item["item_id"] for item in so_far}, {item["group_id"] or item["item_id"] for item in so_far}
         assert row["items"] == sum(item["saved_at"] == saved_at for item in so_far)
-        assert (row["items_so_far"], row["products_so_far"]) == pytest.approx((len(items), len(products)), rel=0.05, abs=2)
+        assert (row["items_so_far"], row["products_so_far"]) == pytest.approx(
+            (len(items), len(products)), rel=0.05, abs=2
+        )
 
 
 def test_catalog_counts_of_a_large_shop(spark, tmp_path):
     items = spark.range(400_000).selectExpr(
-        "1L AS shop_id", "timestamp_seconds(id div 200000) AS saved_at", "string(id % 300000) AS item_id", "string(id % 50000) AS group_id"
+        "1L AS shop_id",
+        "timestamp_seconds(id div 200000) AS saved_at",
+        "string(id % 300000) AS item_id",
+        "string(id % 50000) AS group_id",
     )
     sketches = CatalogSketches(spark, str(tmp_path))
     sketches.add(items, batch_id=0)

@@ -107,7 +107,9 @@ def test_the_same_rows_give_the_same_bytes_also_when_written_in_parts(spark, tmp
     assert sorted(path.name for path in (tmp_path / "a").iterdir()) == [f"shop_id={shop_id}" for shop_id in range(4)]
     for file in first:
         path, shard = tmp_path / "a" / file["path"], int(file["file_name"][5:9])
-        assert sorted(int(row["item_id"]) for row in rows_in(path)) == [n for n in range(300) if shard_of(str(n), 2) == shard]
+        assert sorted(int(row["item_id"]) for row in rows_in(path)) == [
+            n for n in range(300) if shard_of(str(n), 2) == shard
+        ]
         assert hashlib.sha256(path.read_bytes()).hexdigest() == file["file_sha256"]
     assert read_feeds(spark, str(tmp_path / "a")).count() == len(rows)
 
@@ -150,7 +152,9 @@ def test_the_manifest_describes_the_delivered_files(spark, sample_dir, tmp_path)
 def test_needed_shards_against_trying_every_count(spark, limit):
     items = [str(item) for item in range(400)]
     records = frame(spark, "feed_records", [record(int(item)) for item in items])
-    enough = [count for count in range(1, 65) if max(Counter(shard_of(item, count) for item in items).values()) <= limit]
+    enough = [
+        count for count in range(1, 65) if max(Counter(shard_of(item, count) for item in items).values()) <= limit
+    ]
     sizes = Counter(shard_of(item, 2) for item in items)
     checked = check_shard_sizes(records, settings_of(spark, shop(shard_count=2)), limit)
     assert tuples(checked, "shard", "over_limit", "needed_shards") == [

@@ -44,13 +44,45 @@ def test_clamp_counts_code_points_and_trims_before_the_ellipsis(check):
 
 
 def test_amounts_are_exact(check):
-    exact = ["12.50", " +7.\n", ".5", "-3", "1250e-2", "1E17", "1e-18", "0e999999999", "9" * 18 + "." + "9" * 18, "1." + "0" * 30]
-    no_amounts = [None, "", ".", "e5", "NaN", "Infinity", "12,50", "$5", "1_0", "1d", "٣", "1e18", "1e-19", "1e-999999999999"]
+    exact = [
+        "12.50",
+        " +7.\n",
+        ".5",
+        "-3",
+        "1250e-2",
+        "1E17",
+        "1e-18",
+        "0e999999999",
+        "9" * 18 + "." + "9" * 18,
+        "1." + "0" * 30,
+    ]
+    no_amounts = [
+        None,
+        "",
+        ".",
+        "e5",
+        "NaN",
+        "Infinity",
+        "12,50",
+        "$5",
+        "1_0",
+        "1d",
+        "٣",
+        "1e18",
+        "1e-19",
+        "1e-999999999999",
+    ]
     check(parse_amount, {text: Decimal(text.strip()) for text in exact} | dict.fromkeys(no_amounts))
 
 
 def test_money_is_rounded_half_up(check):
-    cases = {"2.675": "2.68 USD", "0.005": "0.01 USD", "0.004": "0.00 USD", "15e1": "150.00 USD", "999.995": "1000.00 USD"}
+    cases = {
+        "2.675": "2.68 USD",
+        "0.005": "0.01 USD",
+        "0.004": "0.00 USD",
+        "15e1": "150.00 USD",
+        "999.995": "1000.00 USD",
+    }
     check(lambda text: format_money(parse_amount(text), F.lit("USD")), cases)
 
 
@@ -74,8 +106,13 @@ def test_gtins_against_the_weighted_sum(check):
         return len(code) in (8, 12, 13, 14) and total % 10 == 0
 
     draw = random.Random(2)
-    codes = ["".join(draw.choices("0123456789", k=draw.randint(7, 15))) for _ in range(4000)] + ["9" * 13 + "7", "9" * 40]
-    check(is_gtin, {code: is_valid(code) for code in codes} | dict.fromkeys([None, "", "0000000a", "96385074\n"], False))
+    codes = ["".join(draw.choices("0123456789", k=draw.randint(7, 15))) for _ in range(4000)] + [
+        "9" * 13 + "7",
+        "9" * 40,
+    ]
+    check(
+        is_gtin, {code: is_valid(code) for code in codes} | dict.fromkeys([None, "", "0000000a", "96385074\n"], False)
+    )
 
 
 def test_bad_urls(check):
@@ -112,7 +149,10 @@ def test_only_one_whole_object_is_a_json_object(check):
 
 
 def test_a_value_of_the_wrong_type_spoils_only_its_own_field(check):
-    check(lambda text: parse_json_object(text, "n int, id string"), {'{"n": {"x": [1]}, "id": "7"}': {"n": None, "id": "7"}})
+    check(
+        lambda text: parse_json_object(text, "n int, id string"),
+        {'{"n": {"x": [1]}, "id": "7"}': {"n": None, "id": "7"}},
+    )
 
 
 def test_json_strings_are_spelled_as_python_spells_them(check):
@@ -121,7 +161,13 @@ def test_json_strings_are_spelled_as_python_spells_them(check):
 
 
 def test_masked_domains(check):
-    cases = {"kolabu.shops.example": "ko***bu.shops.example", "abcd.x": "a***.x", "abcde.": "ab***de", ".x": "***.x", "": None}
+    cases = {
+        "kolabu.shops.example": "ko***bu.shops.example",
+        "abcd.x": "a***.x",
+        "abcde.": "ab***de",
+        ".x": "***.x",
+        "": None,
+    }
     check(masked_domain, cases)
 
 

@@ -53,7 +53,9 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, max_edges_in_ta
     edges = [(node, node + 1) for node in range(200)] + [(1000, node) for node in range(1001, 1200)]
     edges += [tuple(draw.sample(range(-150, -1), 2)) for _ in range(70)]
     members = defaultdict(set)
-    for node, component in tuples(connected_components(spark.createDataFrame(edges, "a long, b long"), max_edges_in_task)):
+    for node, component in tuples(
+        connected_components(spark.createDataFrame(edges, "a long, b long"), max_edges_in_task)
+    ):
         members[component].add(node)
     assert set(map(frozenset, members.values())) == merged([set(edge) for edge in edges])
     assert all(component in nodes for component, nodes in members.items())

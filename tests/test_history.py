@@ -44,16 +44,26 @@ def test_a_refused_snapshot_never_becomes_the_yardstick(spark, configure):
 
 def test_digests_depend_on_content_alone(spark):
     contents = [[("a", "x"), ("b", "y")], [("b", "y"), ("a", "x")], [("a", "y"), ("b", "x")], [("a:x", ""), ("b", "y")]]
-    rows = [saved(item, days_ago(day), day) | {"fingerprint": text} for day, pairs in enumerate(contents) for item, text in pairs]
-    digests = [digest for _, digest in tuples(snapshot_digests(frame(spark, "saved_states", rows)), "shop_id", "digest")]
+    rows = [
+        saved(item, days_ago(day), day) | {"fingerprint": text}
+        for day, pairs in enumerate(contents)
+        for item, text in pairs
+    ]
+    digests = [
+        digest for _, digest in tuples(snapshot_digests(frame(spark, "saved_states", rows)), "shop_id", "digest")
+    ]
     assert digests[0] == digests[1]
     assert len(set(digests)) == 3
     assert {len(bytes.fromhex(digest)) for digest in digests} == {32}
 
 
 def test_a_skipped_delivery_still_saves_its_state_and_digest(spark, tmp_path):
-    states = frame(spark, "saved_states", [saved("old", days_ago(3)), saved("new", days_ago(2)), saved("new", days_ago(1))])
+    states = frame(
+        spark, "saved_states", [saved("old", days_ago(3)), saved("new", days_ago(2)), saved("new", days_ago(1))]
+    )
     workspace = Workspace(spark, str(tmp_path))
     plan = deliver_series(workspace, states, settings_of(spark, shop(skip_upload_when_unchanged=True)), "run")
     assert tuples(spark.read.parquet(f"{workspace.drop_folder}/run"), "item_id", "saved_at") == [("new", days_ago(2))]
-    assert tuples(workspace.state.index.read(), "saved_at", "digest") == tuples(plan.where("action = 'skipped'"), "saved_at", "digest")
+    assert tuples(workspace.state.index.read(), "saved_at", "digest") == tuples(
+        plan.where("action = 'skipped'"), "saved_at", "digest"
+    )

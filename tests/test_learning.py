@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfcast.learning.stockout_risk import backtest_stockout_risk, forecast_stockout_risk
-from shelfcast.learning.suggestions import suggest_categories, suggest_option_roles
+from shelfcast.learning.suggestions import suggest_categories, suggest_option_aliases, suggest_option_roles
 from shelfcast.operators.snapshots import unpack
 from shelfcast.queries import insights
 from tests.compare import dicts, tuples
@@ -86,6 +86,19 @@ def test_roles_come_from_values_and_never_from_names(spark):
     ]
 
 
+def test_only_a_name_with_telling_values_is_supported_as_an_alias(spark):
+    variants = [with_options(number, number, Color="Moss", Size="XL") for number in range(30)]
+    variants += [with_options(number, number, Farbe=" moss", Bundle="Pair") for number in range(30, 33)]
+    aliases = dicts(
+        suggest_option_aliases(suggest_option_roles(frame(spark, "product_variants", variants))).orderBy("support")
+    )
+    assert [(row["option_name"], row["products"], round(row["support"])) for row in aliases] == [
+        ("bundle", 3, 0),
+        ("farbe", 3, 1),
+    ]
+    assert aliases[1]["role"] == "color"
+
+
 def test_items_that_sell_out_get_the_higher_risk(spark, sample_dir):
     cases = insights.stockout_risk(spark, sample_dir).toPandas()
     sold, kept = cases.sold_out.sum(), (~cases.sold_out).sum()
@@ -96,13 +109,17 @@ def test_items_that_sell_out_get_the_higher_risk(spark, sample_dir):
 
 def test_the_held_out_snapshot_changes_no_risk(spark):
     items = histories(spark, calm="iiiii", jumpy="oioio", gone="iiii-", unsure="iiiui")
-    rewritten = items.withColumn("availability", F.when(F.col("saved_at") < days_ago(1), F.col("availability")).otherwise("out_of_stock"))
+    rewritten = items.withColumn(
+        "availability", F.when(F.col("saved_at") < days_ago(1), F.col("availability")).otherwise("out_of_stock")
+    )
     risks = tuples(backtest_stockout_risk(items), "item_id", "risk")
     assert risks == tuples(backtest_stockout_risk(rewritten), "item_id", "risk")
     assert {item.rstrip("0123456789") for item, _ in risks} == {"calm", "jumpy"}
 
 
 def test_the_forecast_covers_the_items_now_in_stock(spark):
-    risks = dict(tuples(forecast_stockout_risk(histories(spark, calm="iiiii", jumpy="ioioi", out="iiiio")), "item_id", "risk"))
+    risks = dict(
+        tuples(forecast_stockout_risk(histories(spark, calm="iiiii", jumpy="ioioi", out="iiiio")), "item_id", "risk")
+    )
     assert len(risks) == 40
     assert risks["jumpy0"] > risks["calm0"]

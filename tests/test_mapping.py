@@ -23,7 +23,13 @@ def test_a_variant_with_everything(spark):
     product = {
         "variants_count": {"count": 2},
         "category": {"full_name": " Home > Seats "},
-        "media": {"nodes": [media("https://img.example/2.jpg"), media("ftp://img.example/3.jpg"), media("https://img.example/2.jpg")]},
+        "media": {
+            "nodes": [
+                media("https://img.example/2.jpg"),
+                media("ftp://img.example/3.jpg"),
+                media("https://img.example/2.jpg"),
+            ]
+        },
     }
     stool = variant(
         5,
@@ -34,7 +40,11 @@ def test_a_variant_with_everything(spark):
         compare_at_price="4e1",
         inventory_policy="CONTINUE",
         inventory_quantity=0,
-        selected_options=[{"name": "Size", "value": "S"}, {"name": "颜色", "value": " Moss"}, {"name": "Size", "value": "L"}],
+        selected_options=[
+            {"name": "Size", "value": "S"},
+            {"name": "颜色", "value": " Moss"},
+            {"name": "Size", "value": "L"},
+        ],
         image={"url": "https://img.example/1.jpg"},
         inventory_item={"requires_shipping": True, "measurement": {"weight": {"unit": "KILOGRAMS", "value": 2.50}}},
     )
@@ -103,12 +113,20 @@ def test_checks_of_your_own_reject_rows_too(spark):
 
 
 def test_guards_name_why_they_refuse(spark):
-    faults = [{"price": "0"}, {"price": "0"}, {"id": "x"}, {"product": {"vendor": ""}}, {"product": {"status": "DRAFT"}}]
+    faults = [
+        {"price": "0"},
+        {"price": "0"},
+        {"id": "x"},
+        {"product": {"vendor": ""}},
+        {"product": {"status": "DRAFT"}},
+    ]
     variants = [variant(seq, **fault) for seq, fault in enumerate([*faults, {}, {}, {}])]
     variants += [variant(20, shop_id=2), variant(21, shop_id=2, price="0"), variant(30, shop_id=3)]
     shops = [shop(1), shop(2, max_reject_ratio=0.5), shop(3, min_rows=2), shop(4), shop(5, shard_count=0)]
     verdicts = guard_snapshots(outcomes_of(spark, variants, *shops), settings_of(spark, *shops))
-    too_many = "62.5% of the rows were rejected, but max_reject_ratio allows 35.0%; main reasons: bad_price, bad_id, no_brand"
+    too_many = (
+        "62.5% of the rows were rejected, but max_reject_ratio allows 35.0%; main reasons: bad_price, bad_id, no_brand"
+    )
     assert tuples(verdicts, "shop_id", "verdict", "exit_code", "detail") == [
         (1, "too_many_rejects", 3, too_many),
         (2, "ok", 0, None),

@@ -17,7 +17,9 @@ PATCH = "shop_id long, item_id string, group_id string, status string, available
 
 
 def test_payloads_are_canonical_json_named_by_their_hash(spark, tmp_path):
-    patches = [(1, str(item), str(item % 1100), "backorder", True, None if item % 2 else 'Ü"\x1e') for item in range(1500)]
+    patches = [
+        (1, str(item), str(item % 1100), "backorder", True, None if item % 2 else 'Ü"\x1e') for item in range(1500)
+    ]
     products: dict[str, list] = {}
     for _, item_id, group_id, status, available, title in sorted(patches):
         change = {"id": item_id, "availability": {"available": available, "status": status}}
@@ -31,7 +33,9 @@ def test_payloads_are_canonical_json_named_by_their_hash(spark, tmp_path):
     for rows in (patches, patches[::-1]):
         requests = write_outbox(spark.createDataFrame(rows, PATCH), str(tmp_path))
         assert tuples(requests, "path", "products") == list(zip(wanted, (500, 500, 100), strict=True))
-        assert {str(file.relative_to(tmp_path)): file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()} == wanted
+        assert {
+            str(file.relative_to(tmp_path)): file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()
+        } == wanted
     assert tuples(read_outbox(spark, str(tmp_path)).drop("chunk_no", "push")) == sorted(patches, key=repr)
 
 
@@ -58,7 +62,9 @@ def test_sending_retries_and_stops_each_shop_at_its_first_refusal(spark, tmp_pat
     patches = [(shop_id, item, item, "in_stock", True, None) for shop_id in range(1, 8) for item in "abc"]
     requests = write_outbox(spark.createDataFrame(patches, PATCH), str(tmp_path), chunk_size=1)
     # The token is made up for the test. Shop 7 has none.
-    accounts = Receiver("https://receiver.example/{}".format, dict.fromkeys(range(7), "made-up").get, client_of(receiver))
+    accounts = Receiver(
+        "https://receiver.example/{}".format, dict.fromkeys(range(7), "made-up").get, client_of(receiver)
+    )
     responses = send_requests(requests, str(tmp_path), accounts, push_id=1)
     assert tuples(responses.groupBy("shop_id").count()) == [(1, 3), (2, 5), (3, 2), (4, 1), (5, 3), (6, 4)]
     assert tuples(push_outcomes(responses), "shop_id", "outcome", "chunks", "stop_chunk", "stop_code") == [

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.skew import attach, leading_rows, salted_join, with_position
+from shelfcast.operators.skew import attach, gather_by_key, leading_rows, salted_join, with_position
 from tests.compare import physical_plan, tuples
 
 ROWS = 6000
@@ -29,7 +29,9 @@ def largest_task_share(result: DataFrame) -> float:
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(rows, lookup, how):
-    assert tuples(salted_join(rows, lookup, ["key"], "id", how, rows_per_salt=20)) == tuples(rows.join(lookup, "key", how))
+    assert tuples(salted_join(rows, lookup, ["key"], "id", how, rows_per_salt=20)) == tuples(
+        rows.join(lookup, "key", how)
+    )
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -38,6 +40,17 @@ def test_a_salted_join_spreads_hot_and_null_keys(rows, lookup):
     assert largest_task_share(salted_join(rows, lookup, ["key"], "id", "left", rows_per_salt=20)) < 0.2
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_gathering_keeps_small_keys_together_and_splits_hot_ones(rows):
+    gathered = gather_by_key(rows, ["key"], "id", rows_per_salt=20)
+    tasks = (
+        gathered.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("tasks"))
+    )
+    assert tuples(gathered) == tuples(rows)
+    assert tuples(tasks.where("tasks > 1"), "key") == [(0,), (None,)]
+    assert largest_task_share(gathered) < 0.2
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(rows, lookup, configure):
     assert "_salt" not in physical_plan(attach(rows, lookup, ["key"], "id"))
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
@@ -50,7 +63,9 @@ def test_positions_by_ranges_equal_row_numbers(rows):
     numbered = keyed.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy("order")))
     assert tuples(with_position(keyed, ["key"], "order"), "id", "position") == tuples(numbered, "id", "position")
     for count in (3, 1500):
-        assert tuples(leading_rows(keyed, ["key"], "order", count), "id") == tuples(numbered.where(f"position <= {count}"), "id")
+        assert tuples(leading_rows(keyed, ["key"], "order", count), "id") == tuples(
+            numbered.where(f"position <= {count}"), "id"
+        )
 
 
 def test_leading_rows_are_cut_down_before_the_shuffle(rows):

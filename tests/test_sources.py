@@ -46,9 +46,13 @@ def test_export_lines_keep_their_order_across_blocks_and_files(spark, tmp_path,
 
 
 def test_an_export_becomes_a_variant_table_and_a_quarantine(spark, tmp_path):
-    stool = variant(1, compare_at_price="50", image={"url": "u", "alt_text": "a"}, selected_options=[{"name": "n", "value": "v"}])
+    stool = variant(
+        1, compare_at_price="50", image={"url": "u", "alt_text": "a"}, selected_options=[{"name": "n", "value": "v"}]
+    )
     lines = [json.dumps(as_service_json(stool)), ' {"id": "cut']
-    table = frame(spark, "export_lines", [{"line_id": n, "shop_id": 1, "line": line} for n, line in enumerate(lines, 1)])
+    table = frame(
+        spark, "export_lines", [{"line_id": n, "shop_id": 1, "line": line} for n, line in enumerate(lines, 1)]
+    )
     export = ingest_export(table, str(tmp_path / "export"))
     variants = spark.read.schema(PRODUCT_VARIANTS).parquet(str(tmp_path / "export" / "kind=variant"))
     assert_same_rows(variants, arrow_table("product_variants", [stool]).to_pylist())
@@ -59,7 +63,9 @@ def test_an_export_becomes_a_variant_table_and_a_quarantine(spark, tmp_path):
 def test_any_set_of_optional_groups_may_be_missing(spark, tmp_path, caplog, groups):
     variants = read_variants_without(spark, write_tables(tmp_path, product_variants=[variant(1)]), groups)
     assert sorted(missing_groups(variants.schema)) == sorted(groups)
-    assert feed_rows(variants, settings_of(spark, shop()), days_ago(0).date()).count() == ("featured_media" not in groups)
+    assert feed_rows(variants, settings_of(spark, shop()), days_ago(0).date()).count() == (
+        "featured_media" not in groups
+    )
     assert all(group in caplog.text for group in groups)
 
 
@@ -83,7 +89,9 @@ def test_settings_and_states_can_come_from_json_files(spark, tmp_path):
         (2, None, 0, ["FR", "BE"], None),
         (3, "missing", 0, ["US"], None),
     ]
-    assert tuples(baseline(read_state_files(spark, str(tmp_path))), "shop_id", "saved_at", "price") == [(1, days_ago(1), "4.00 EUR")]
+    assert tuples(baseline(read_state_files(spark, str(tmp_path))), "shop_id", "saved_at", "price") == [
+        (1, days_ago(1), "4.00 EUR")
+    ]
 
 
 def test_paged_fetches_drop_refused_groups_and_keep_only_whole_catalogs(spark, tmp_path):
@@ -101,11 +109,20 @@ def test_paged_fetches_drop_refused_groups_and_keep_only_whole_catalogs(spark, t
             return 502, "<html>"
         following = page % 3 + 1 if name == "harbor4" else page + 1
         nodes = [{"id": f"{page}-{place}"} for place in range(asked["variables"]["size"])]
-        return 200, {"data": {"productVariants": {"pageInfo": {"hasNextPage": page < 4, "endCursor": str(following)}, "nodes": nodes}}}
+        return 200, {
+            "data": {
+                "productVariants": {"pageInfo": {"hasNextPage": page < 4, "endCursor": str(following)}, "nodes": nodes}
+            }
+        }
 
     shops = settings_of(spark, *(shop(shop_id, page_size=2) for shop_id in range(1, 5)))
     fetched = fetch_paged(shops, service_of(answer), str(tmp_path), pages_per_pass=2)
-    assert tuples(fetched.shops) == [(1, [], None), (2, ["inventory_item"], None), (3, [], "broken_fetch"), (4, [], "broken_fetch")]
+    assert tuples(fetched.shops) == [
+        (1, [], None),
+        (2, ["inventory_item"], None),
+        (3, [], "broken_fetch"),
+        (4, [], "broken_fetch"),
+    ]
     in_order = [f"{page}-{place}" for page in range(5) for place in range(2)]
     assert [row["id"] for row in dicts(fetched.variants.orderBy("shop_id", "fetch_seq"))] == in_order * 2
 

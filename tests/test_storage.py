@@ -19,7 +19,9 @@ SCHEMA = struct(key=BIGINT, value=TEXT)
 def test_a_failed_write_leaves_nothing_and_a_finished_one_is_not_repeated(spark, tmp_path):
     path = str(tmp_path / "table")
     with pytest.raises(PySparkException):
-        write_once(spark, path, lambda: spark.range(0, 100, 1, 1).selectExpr("if(id < 90, id, raise_error('stop')) AS id"))
+        write_once(
+            spark, path, lambda: spark.range(0, 100, 1, 1).selectExpr("if(id < 90, id, raise_error('stop')) AS id")
+        )
     assert list(tmp_path.iterdir()) == []
     assert write_once(spark, path, lambda: spark.range(3)).count() == 3
     assert write_once(spark, path, lambda: spark.range(5)).count() == 3

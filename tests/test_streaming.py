@@ -80,13 +80,19 @@ def test_counts_are_exact(run_roughly, query, table):
 def test_readings_without_an_item_are_quarantined_once(spark, run_roughly, awkward_dir):
     job = VariantUpsert(spark, run_roughly(streams.stream_variant_upsert, "variant_updates"))
     unnamed = {row["update_id"] for row in expected("stock_readings", awkward_dir) if row["item_id"] is None}
-    assert_same_rows(job.quarantine.read(), [row for row in stored(awkward_dir, "variant_updates") if row["update_id"] in unnamed])
+    assert_same_rows(
+        job.quarantine.read(), [row for row in stored(awkward_dir, "variant_updates") if row["update_id"] in unnamed]
+    )
 
 
 def test_invalid_rows_are_quarantined_with_their_problems(spark, run_roughly, awkward_dir):
     job = FeedValidation(spark, run_roughly(streams.stream_feed_validation, "feed_records"))
     quarantined = [(row["record_id"], len(row["problems"])) for row in dicts(job.quarantine.read())]
-    invalid = [(row["record_id"], row["problems"]) for row in expected("validate_and_dedupe_feed", awkward_dir) if row["problems"]]
+    invalid = [
+        (row["record_id"], row["problems"])
+        for row in expected("validate_and_dedupe_feed", awkward_dir)
+        if row["problems"]
+    ]
     assert sorted(quarantined) == sorted(invalid)
 
 
@@ -99,7 +105,9 @@ def test_every_snapshot_change_is_logged_once(spark, run_roughly, awkward_dir):
 
 def test_each_patch_changes_something_and_together_they_give_the_result(spark, run_roughly, awkward_dir):
     folder = run_roughly(streams.stream_intraday_delta, "variant_updates")
-    baseline = {(row["shop_id"], row["item_id"]): row["availability"] for row in expected("load_saved_state", awkward_dir)}
+    baseline = {
+        (row["shop_id"], row["item_id"]): row["availability"] for row in expected("load_saved_state", awkward_dir)
+    }
     shown = dict(baseline)
     for patch in dicts(read_outbox(spark, f"{folder}/outbox").orderBy("push")):
         assert shown[patch["shop_id"], patch["item_id"]] != patch["status"]

@@ -89,15 +89,28 @@ def test_a_second_run_publishes_patches_skips_and_refuses(spark, workspace):
     assert overall_exit_code(report) == ExitCode.REFUSED
     assert_readers_find(workspace, SECOND_ITEMS)
     assert untouched.stat().st_mtime_ns == written_at
-    assert tuples(workspace.state.index.read(), "shop_id", "saved_at") == [(1, days_ago(-1)), (2, days_ago(-1)), (3, days_ago(0))]
-    assert tuples(read_outbox(spark, workspace.outbox_folder(run.name)), "item_id", "status") == [("11", "out_of_stock")]
+    assert tuples(workspace.state.index.read(), "shop_id", "saved_at") == [
+        (1, days_ago(-1)),
+        (2, days_ago(-1)),
+        (3, days_ago(0)),
+    ]
+    assert tuples(read_outbox(spark, workspace.outbox_folder(run.name)), "item_id", "status") == [
+        ("11", "out_of_stock")
+    ]
     assert tuples(run.quarantine, "item_id", "reason") == [("15", "bad_price"), ("31", "not_active")]
-    assert files_in(workspace.rejects_folder) == {"shop_id=1/rejects.csv": b'item_id,title,reason\n15,"Tall, ""oiled""",bad_price\n'}
+    assert files_in(workspace.rejects_folder) == {
+        "shop_id=1/rejects.csv": b'item_id,title,reason\n15,"Tall, ""oiled""",bad_price\n'
+    }
     assert start(workspace, SECOND_DAY, day=2, delta=True).changes.isEmpty()
 
 
 def test_a_dry_run_touches_nothing_that_is_published(workspace):
-    published = [workspace.drop_folder, f"{workspace.root}/state", f"{workspace.root}/outbox", workspace.feeds.index.folder]
+    published = [
+        workspace.drop_folder,
+        f"{workspace.root}/state",
+        f"{workspace.root}/outbox",
+        workspace.feeds.index.folder,
+    ]
     before = list(map(files_in, published))
     run = start(workspace, SECOND_DAY, dry_run=True, delta=True)
     assert tuples(run.execute().where("exit_code = 0"), "delivery") == [("dry_run",)] * 2
@@ -142,9 +155,13 @@ def test_a_failed_delivery_keeps_that_shops_state_only(workspace, tmp_path):
 
 def test_a_failed_push_can_be_left_for_the_next_run(workspace):
     # The token is made up for the test.
-    receiver = Receiver("https://receiver.example/{}".format, "made-up-{}".format, client_of(lambda _: (400, {"code": "nope"})))
+    receiver = Receiver(
+        "https://receiver.example/{}".format, "made-up-{}".format, client_of(lambda _: (400, {"code": "nope"}))
+    )
     report = start(workspace, SECOND_DAY, delta=True, receiver=receiver, retry_pushes=True).execute()
-    assert tuples(report.where("shop_id = 1"), "push", "exit_code", "detail") == [("failed", 1, "patches were not accepted: nope")]
+    assert tuples(report.where("shop_id = 1"), "push", "exit_code", "detail") == [
+        ("failed", 1, "patches were not accepted: nope")
+    ]
     assert tuples(workspace.state.baseline(), "item_id") == FIRST_ITEMS
 
 
