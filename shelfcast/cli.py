@@ -49,6 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description="Validated product feeds for many shops, on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
+    now = datetime.now(UTC).replace(microsecond=0)
 
     sync = commands.add_parser("sync", help="build, guard and publish every shop's feed")
     sync.set_defaults(run=_sync)
@@ -65,12 +66,13 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--dry-run", action="store_true", help="build the files, but deliver and save nothing")
     sync.add_argument("--limit", type=_positive, help="publish only so many rows per shop, and save no state")
     sync.add_argument("--active-only", action="store_true", help="don't count drafts and archived products as rejects")
-    sync.add_argument("--run-at", type=_moment, help="the time that names the run; repeat it to resume (default: now)")
+    sync.add_argument("--run-at", type=_moment, default=now, help="names the run; repeat it to resume (default: now)")
 
     query = commands.add_parser("query", help="run one of the ready-made queries")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--run-at", type=_moment, default=now, help="the time of the run (default: now)")
     query.add_argument("--keep", metavar="FOLDER", help="keep the files and checkpoints that the query writes here")
     query.add_argument("--result", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
 
@@ -80,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sync(arguments: argparse.Namespace) -> ExitCode:
     options = SyncOptions(
-        run_at=arguments.run_at or datetime.now(UTC).replace(microsecond=0),
+        run_at=arguments.run_at,
         dry_run=arguments.dry_run,
         delta=arguments.delta,
         limit=arguments.limit,
@@ -117,7 +119,7 @@ def _prepare_run(spark: SparkSession, arguments: argparse.Namespace, options: Sy
 
 def _query(arguments: argparse.Namespace) -> ExitCode:
     query = all_queries()[arguments.name]
-    offered = {"output_dir": arguments.keep, "redaction": _redaction()}
+    offered = {"output_dir": arguments.keep, "run_at": arguments.run_at, "redaction": _redaction()}
     wanted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(build_session(), arguments.data, **wanted)
     if arguments.result:
@@ -155,4 +157,4 @@ def _positive(text: str) -> int:
 
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -18,6 +18,11 @@ def first_match(rules: Mapping[str, Column], otherwise: str | None = None) -> Co
     return F.coalesce(*names, F.lit(otherwise))
 
 
+def look_up(key: Column, table: Mapping) -> Column:
+    """The key's value in a small fixed table, or null."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+
+
 def computed_once(value: Column) -> Column:
     """The value, as a column that later filters read instead of working it out again.
 

@@ -20,7 +20,7 @@ from shelfcast.functions.identifiers import id_number, is_gtin, strip_barcode
 from shelfcast.functions.lists import cleaned_texts, last_per_key
 from shelfcast.functions.markup import plain_text
 from shelfcast.functions.numbers import format_money, parse_amount, six_digit_text
-from shelfcast.functions.rules import first_match
+from shelfcast.functions.rules import first_match, look_up
 from shelfcast.functions.text import ColumnOrName, clamp, empty_as_null, first_filled, is_empty, null_as_empty, trim
 from shelfcast.functions.urls import is_bad_url, with_query_parameter
 from shelfcast.operators.settings import with_settings
@@ -174,21 +174,23 @@ def options() -> Layers:
     def is_real(option: Column) -> Column:
         return (option["value"] != "") & (option["name"] != PLACEHOLDER_OPTION)
 
+    def role_of(name: Column) -> Column:
+        return look_up(F.lower(name), {alias: role for role, aliases in spec.OPTION_ROLES.items() for alias in aliases})
+
     def value_for(role: str) -> Column:
-        named = F.filter("variant_dict", lambda option: F.lower(option["name"]).isin(*spec.OPTION_ROLES[role]))
-        return F.get(F.transform(named, lambda option: _fitted(option["value"], role)), 0)
+        return F.expr(f"get(variant_dict, int(array_position(option_roles, '{role}')) - 1).value")
 
     has_options = F.isnotnull("variant_dict")
     own_group_title = has_options & ~F.col("product_title").isin("", _fitted("full_title", "title"))
-    size = value_for("size")
     return [
         {"options": F.filter(F.transform("selected_options", trimmed), is_real)},
-        {"variant_dict": F.when(F.array_size("options") > 0, last_per_key(F.col("options"), "name"))},
         {
-            "color": value_for("color"),
-            "size": size,
-            "material": value_for("material"),
-            "size_system": F.when(size.isNotNull(), empty_as_null("shop.store_country")),
+            "variant_dict": F.when(F.array_size("options") > 0, last_per_key(F.col("options"), "name")),
+            "option_roles": F.transform(F.array_distinct("options.name"), role_of),
+        },
+        {
+            **{role: _fitted(value_for(role), role) for role in spec.OPTION_ROLES},
+            "size_system": F.when(F.array_contains("option_roles", "size"), empty_as_null("shop.store_country")),
             "item_group_title": F.when(own_group_title, _fitted("product_title", "item_group_title")),
             "listing_has_variations": F.coalesce("has_siblings", has_options).cast("string"),
         },
@@ -200,11 +202,10 @@ def shipping() -> Layers:
     """``weight``, ``item_weight_unit`` and ``is_digital``."""
     weight = F.col("inventory_item.measurement.weight")
     measured = weight["unit"].isin(*spec.WEIGHT_UNITS) & (weight["value"] > 0) & (weight["value"] < float("inf"))
-    unit = first_match({short: weight["unit"] == name for name, short in spec.WEIGHT_UNITS.items()})
     return [
         {
             "weight_value": F.when(measured, weight["value"]),
-            "item_weight_unit": F.when(measured, unit),
+            "item_weight_unit": F.when(measured, look_up(weight["unit"], spec.WEIGHT_UNITS)),
             "is_digital": (~F.col("inventory_item.requires_shipping")).cast("string"),
         },
         {"weight": six_digit_text(F.col("weight_value"))},

@@ -24,8 +24,9 @@ def is_active() -> Column:
 def skip_reasons(variants: DataFrame, settings: DataFrame) -> DataFrame:
     """The first rule that keeps each variant out of the feed, and the ``matched_tags`` if tags are to blame."""
     listings = fields.derive(fields.as_listings(variants, settings), *_eligibility_groups())
-    matched_tags = F.expr("if(skip_reason = 'excluded_tag', sort_array(excluded_tags), NULL) AS matched_tags")
-    return listings.select("fetch_seq", "shop_id", F.col("skip_reason").alias("reason"), matched_tags)
+    matched = F.sort_array(F.array_intersect("shop.exclude_tags", F.transform("tags", fold)))
+    blamed = listings.withColumn("matched_tags", F.when(F.col("skip_reason") == "excluded_tag", matched))
+    return blamed.selectExpr("fetch_seq", "shop_id", "skip_reason AS reason", "matched_tags")
 
 
 def map_listings(variants: DataFrame, settings: DataFrame, run_date: date, describe: bool = True) -> DataFrame:
@@ -54,12 +55,14 @@ def feed_rows(variants: DataFrame, settings: DataFrame, run_date: date) -> DataF
 
 @cache
 def _eligibility_groups() -> list[fields.Layers]:
-    tags = F.array_intersect("shop.exclude_tags", F.transform("product.tags", fold))
+    # The lambda also keeps this wide layer out of whole-stage code generation, which would turn it into
+    # one method too large for the JVM to compile.
+    has_excluded_tag = F.exists("tags", lambda tag: F.array_contains("shop.exclude_tags", fold(tag)))
     rules = {
         "not_active": ~F.col("active"),
         "no_url": is_empty("store_url"),
         "bad_url": is_bad_url("store_url"),
-        "excluded_tag": F.array_size("excluded_tags") > 0,
+        "excluded_tag": (F.array_size("shop.exclude_tags") > 0) & has_excluded_tag,
         "bad_price": F.isnull("price"),
         "below_min_price": F.expr("amount < shop.min_price"),
         "no_image": F.isnull("image_url"),
@@ -68,9 +71,5 @@ def _eligibility_groups() -> list[fields.Layers]:
         "no_title": F.isnull("full_title"),
         "bad_id": F.isnull("variant_number"),
     }
-    eligibility = [
-        {"active": is_active(), "excluded_tags": F.when(F.array_size("shop.exclude_tags") > 0, tags)},
-        {},
-        {"skip_reason": first_match(rules)},
-    ]
+    eligibility = [{"active": is_active(), "tags": F.col("product.tags")}, {}, {"skip_reason": first_match(rules)}]
     return [fields.identifiers(), fields.prices(), fields.titles(), fields.images(), eligibility]

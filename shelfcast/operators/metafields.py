@@ -1,13 +1,13 @@
 """Product metafields that a shop maps onto feed fields. They overrule whatever the mapping derived."""
 
 from functools import cache
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import spec
 from shelfcast.functions.lists import first_where, last_per_key
+from shelfcast.functions.rules import look_up
 from shelfcast.functions.text import clamp, empty_as_null, trim
 from shelfcast.operators.fields import Layers
 
@@ -42,8 +42,6 @@ def overrides() -> Layers:
 
 @cache
 def _rules() -> Column:
-    limits = F.create_map(*map(F.lit, chain.from_iterable(spec.LENGTH_LIMITS.items())))
-
     def is_usable(entry: Column) -> Column:
         return entry["feed_field"].isin(*spec.TEXT_FIELDS) & entry["source"].contains(".")
 
@@ -53,7 +51,7 @@ def _rules() -> Column:
             entry["feed_field"].alias("feed_field"),
             F.get(source, 0).alias("namespace"),
             F.get(source, 1).alias("key"),
-            F.try_element_at(limits, entry["feed_field"]).alias("limit"),
+            look_up(entry["feed_field"], spec.LENGTH_LIMITS).alias("limit"),
         )
 
     return F.transform(last_per_key(F.filter("metafields", is_usable), "feed_field"), as_rule)
@@ -61,7 +59,7 @@ def _rules() -> Column:
 
 @cache
 def _found_overrides() -> Column:
-    def look_up(rule: Column) -> Column:
+    def find(rule: Column) -> Column:
         metafield = first_where(
             "product.metafields", lambda one: (one["namespace"] == rule["namespace"]) & (one["key"] == rule["key"])
         )
@@ -71,4 +69,4 @@ def _found_overrides() -> Column:
         value = clamp(trim(found["value"]), found["rule"]["limit"])
         return F.struct(found["rule"]["feed_field"].alias("feed_field"), value.alias("value"))
 
-    return F.transform(F.filter(F.transform("shop.override_rules", look_up), lambda found: found["value"] != ""), fit)
+    return F.transform(F.filter(F.transform("shop.override_rules", find), lambda found: found["value"] != ""), fit)

@@ -1,5 +1,7 @@
 """Saved states and what changed between them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.analytics.history import ItemHistory, paid_price_moves, stockout_spells
@@ -45,11 +47,13 @@ def volume_drop_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return guard_volumes(snapshot_sizes(read_snapshots(spark, data_dir)))
 
 
-def skip_unchanged_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def skip_unchanged_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Deliver each shop's snapshots in turn, skipping unchanged ones where the shop asks for that."""
     workspace = Workspace(spark, output_folder(spark, output_dir))
     states = read_table(spark, data_dir, "saved_states")
-    return deliver_series(workspace, states, read_settings(spark, data_dir), SyncOptions(RUN_AT).run_name)
+    return deliver_series(workspace, states, read_settings(spark, data_dir), SyncOptions(run_at).run_name)
 
 
 def item_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,6 +73,6 @@ def product_stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockout_spells(read_snapshot_items(spark, data_dir))
 
 
-def stale_availability_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_availability_time(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """How long each shop's feed showed wrong availability, to see which shops need intraday patches."""
-    return stale_time(read_baseline(spark, data_dir), read_table(spark, data_dir, "variant_updates"), until=RUN_AT)
+    return stale_time(read_baseline(spark, data_dir), read_table(spark, data_dir, "variant_updates"), until=run_at)

@@ -12,7 +12,7 @@ from shelfcast.operators.snapshots import baseline, snapshots, unpack
 from shelfcast.sources.tables import read_saved_states, read_table
 from shelfcast.storage.folders import scratch_folder
 
-# The moment of the run that a data folder captures. The command line's ``sync`` takes its own.
+# The time of the run unless the caller names one. It is fixed, so that the same tables give the same results.
 RUN_AT = datetime(2026, 3, 9, 7, 20, tzinfo=UTC)
 
 

@@ -1,5 +1,7 @@
 """Whole sync runs in a new workspace that starts from the saved states."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.diff import FLAGS
@@ -15,44 +17,56 @@ from shelfcast.sources.tables import read_saved_states, read_table
 TRIAL_ROWS = 100
 
 
-def full_snapshot_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_snapshot_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Publish the feed of every shop that passes the guards, and read the delivered files back."""
-    run = _finished_run(spark, data_dir, output_dir, SyncOptions(RUN_AT))
+    run = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at))
     listing = ("group_id", "title", "description", "url", "brand", "image_url", "gtin")
     offer = ("price", "sale_price", "availability")
     return read_feeds(spark, run.workspace.drop_folder).select(*ITEM_KEY, "file_name", *listing, *offer)
 
 
-def intraday_delta_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def intraday_delta_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Publish the feeds, write patches for the stock and title changes, and read the patches back."""
-    run = _finished_run(spark, data_dir, output_dir, SyncOptions(RUN_AT, delta=True))
+    run = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at, delta=True))
     return read_outbox(spark, run.workspace.outbox_folder(run.name)).drop("push")
 
 
-def dry_run_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dry_run_preview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Build the files without delivering them, and list what publishing would add, remove and change."""
-    run = _finished_run(spark, data_dir, output_dir, SyncOptions(RUN_AT, dry_run=True))
+    run = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at, dry_run=True))
     return run.changes.select(*ITEM_KEY, "change", *FLAGS)
 
 
-def limited_first_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def limited_first_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Publish only each shop's first 100 good rows, as a trial that saves no state, and list them in fetch order."""
-    run = _finished_run(spark, data_dir, output_dir, SyncOptions(RUN_AT, limit=TRIAL_ROWS))
+    run = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at, limit=TRIAL_ROWS))
     published = leading_rows(run.feed, ["shop_id"], "fetch_seq", TRIAL_ROWS)
     return published.join(run.verdicts.selectExpr("shop_id", "total AS rows_read"), "shop_id").select(
         *ITEM_KEY, "position", "fetch_seq", "title", "price", "availability", "rows_read"
     )
 
 
-def save_snapshot_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def save_snapshot_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """The state store after a run: new for the shops that published, and as before for all others."""
-    run = _finished_run(spark, data_dir, output_dir, SyncOptions(RUN_AT))
+    run = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at))
     return run.workspace.state.read().select(*ITEM_KEY, "version", "saved_at", "fingerprint")
 
 
-def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Each shop's run in figures: records, errors, products, changes and the main reject reasons."""
-    report = _finished_run(spark, data_dir, output_dir, SyncOptions(RUN_AT)).report
+    report = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at)).report
     sizes = ("total", "written", "skipped", "errors", "products", "shards", "bytes")
     changes = ("first_run", "added", "removed", "price_changed", "stock_changed")
     return report.select("shop_id", "shop", "exit_code", *sizes, *changes, "top_reasons")

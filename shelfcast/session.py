@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The JVM never compiles a method of more bytes than this, so Spark should split the code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A sync run compiles several hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.

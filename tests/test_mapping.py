@@ -1,12 +1,16 @@
 """Worked examples of mapping, validating, counting and guarding variants."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.guards import guard_snapshots
 from shelfcast.operators.mapping import feed_rows
-from shelfcast.operators.outcomes import account_for_variants, screen_variants
+from shelfcast.operators.outcomes import ACCOUNT_COLUMNS, account_for_variants, screen_variants
 from shelfcast.operators.validation import check
 from shelfcast.queries import mapping
+from shelfcast.queries.inputs import read_settings, read_variants
 from tests.compare import dicts, physical_plan, tuples
 from tests.rows import RUN_AT, frame, media, settings_of, shop, variant
 
@@ -140,3 +144,16 @@ def test_a_field_group_reads_only_its_own_columns_and_never_shuffles(spark, samp
     plan = physical_plan(mapping.feed_titles(spark, sample_dir))
     assert "product_type" in plan
     assert not any(unwanted in plan for unwanted in ("description_html", "barcode", "hashpartitioning", "Python"))
+
+
+@pytest.mark.parametrize(("describe", "columns"), [(True, ["*"]), (False, ACCOUNT_COLUMNS)])
+def test_screening_reads_only_what_it_needs_in_code_that_the_jvm_compiles(
+    spark, sample_dir, configure, describe, columns
+):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.codegen.hugeMethodLimit", 65535)
+    inputs = read_variants(spark, sample_dir), read_settings(spark, sample_dir)
+    screened = screen_variants(*inputs, RUN_AT.date(), describe=describe).select(*columns)
+    assert "handle" not in physical_plan(screened)
+    assert ("description_html" in physical_plan(screened)) == describe
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(screened, "codegen")))) <= 8000
