@@ -67,5 +67,5 @@ def is_longer(text: ColumnOrName, limit: int | Column) -> Column:
 
 def clamp(text: ColumnOrName, limit: int | Column) -> Column:
     """The text, cut and closed with an ellipsis if it is longer than ``limit``. A null limit cuts nothing."""
-    kept = F.rtrim(F.left(text, F.lit(limit - 1)), F.lit(WHITE_SPACE))
+    kept = F.regexp_replace(F.left(text, F.lit(limit - 1)), rf"(?<![{SPACE}])[{SPACE}]++\z", "")
     return F.when(is_longer(text, limit), F.concat(kept, F.lit("…"))).otherwise(as_column(text))

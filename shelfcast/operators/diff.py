@@ -27,15 +27,11 @@ def pair_items(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def pair_last_two(packed: DataFrame) -> DataFrame:
     """Pair each shop's last snapshot with the one before it. Older ones are neither unpacked nor shuffled."""
-    recent = with_calendar(packed, snapshot_calendar(packed).where("age <= 1"))
-    sides = recent.groupBy(*ITEM_KEY).agg(
-        F.expr("max(fingerprint) FILTER (WHERE age = 1) AS old"),
-        F.expr("max(fingerprint) FILTER (WHERE age = 0) AS new"),
+    recent = unpack(with_calendar(packed, snapshot_calendar(packed).where("age <= 1")).repartition(*ITEM_KEY))
+    items = recent.withColumn("shown", _shown()).groupBy(*ITEM_KEY)
+    return items.agg(
+        F.expr("first(shown) FILTER (WHERE age = 1) AS old"), F.expr("first(shown) FILTER (WHERE age = 0) AS new")
     )
-    for side in ("old", "new"):
-        fields = unpack(sides.withColumn("fingerprint", F.col(side)))
-        sides = fields.withColumn(side, F.when(F.isnotnull(side), _shown())).select(*ITEM_KEY, "old", "new")
-    return sides
 
 
 def pair_consecutive(items: DataFrame, calendar: DataFrame, standing: DataFrame | None = None) -> DataFrame:

@@ -40,11 +40,9 @@ def list_shards(settings: DataFrame) -> DataFrame:
 
 def route_items(records: DataFrame, settings: DataFrame) -> DataFrame:
     """The ``shard`` and ``file_name`` of each distinct item."""
-    counts = _sharded_shops(settings).select("shop_id", "shard_count")
-    items = attach(_distinct_items(records), counts, ["shop_id"], spread="item_id")
-    routed = items.withColumn("shard", shard_of_item())
-    names = list_shards(settings).select("shop_id", "shard", "file_name")
-    return attach(routed, names, ["shop_id", "shard"], spread="item_id").select(*ITEM_KEY, "shard", "file_name")
+    shops = _sharded_shops(settings).select("shop_id", "shard_count", "remote_filename")
+    items = attach(_distinct_items(records), shops, ["shop_id"], spread="item_id")
+    return items.withColumn("shard", shard_of_item()).select(*ITEM_KEY, "shard", shard_file_name().alias("file_name"))
 
 
 def check_shard_sizes(records: DataFrame, settings: DataFrame, limit: int = spec.MAX_SHARD_ITEMS) -> DataFrame:

@@ -36,7 +36,7 @@ _FIGURES = {
     "delivery": "coalesce(delivery, 'dry_run')",
     "patch_requests": "patch_requests",
     "patched_variants": "patched_variants",
-    "push": "push",
+    "push": "coalesce(push, if(patch_requests > 0, 'unsent', NULL))",
 }
 
 

@@ -12,6 +12,7 @@ from datetime import UTC, date, datetime
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.operators import outcomes
 from shelfcast.operators.delta import patches_for
@@ -87,9 +88,8 @@ class SyncOptions:
             f"limit{self.limit}": self.limit,
             "active": self.active_only,
         }
-        return "-".join(
-            [f"{self.run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}", *(name for name, on in switches.items() if on)]
-        )
+        suffix = "".join(f"-{name}" for name, is_on in switches.items() if is_on)
+        return f"{self.run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}{suffix}"
 
 
 def _step(build: Callable[["SyncRun"], DataFrame]) -> cached_property:
@@ -166,6 +166,7 @@ class SyncRun:
 
     @_step
     def screened(self) -> DataFrame:
+        """Every variant, mapped and validated. This is the run's only pass over its input."""
         return outcomes.screen_variants(self._variants, self.settings, self.options.run_date, self.options.extra_checks)
 
     @_step
@@ -183,6 +184,7 @@ class SyncRun:
 
     @_step
     def verdicts(self) -> DataFrame:
+        """Per shop, its counters and whether it may publish."""
         return guard_snapshots(self.rows, self.settings, self._source_failures)
 
     @cached_property
@@ -192,6 +194,7 @@ class SyncRun:
 
     @_step
     def quarantine(self) -> DataFrame:
+        """Every rejected row with its outcome and reason, also those of shops that don't publish."""
         return self.rows.where(outcomes.REJECTED).drop("first_claim")
 
     @_step
@@ -200,14 +203,17 @@ class SyncRun:
 
     @_step
     def manifest(self) -> DataFrame:
+        """The run's shard files, which asking for this writes."""
         return write_shard_files(self.feed, self.settings, self.workspace.feeds.folder_of(self.name))
 
     @cached_property
     def baseline(self) -> DataFrame:
+        """The state from before the run, even if a stopped attempt of it has already saved the new one."""
         return self.workspace.state.baseline(before=self.name)
 
     @_step
     def changes(self) -> DataFrame:
+        """What the new feeds add, remove and change against the baseline."""
         return changes(pair_items(self._of_shops(self.baseline, self._passed), self.feed))
 
     @_step
@@ -217,9 +223,8 @@ class SyncRun:
         skipping = self.workspace.feeds.unchanged_shops(self.name, self.manifest).join(may_skip, "shop_id", "left_semi")
         due = self.manifest.join(skipping, "shop_id", "left_anti")
         attempts = deliver(due, self.workspace.feeds.folder_of(self.name), self.workspace.drop_folder)
-        return attempts.selectExpr("shop_id", "if(error IS NULL, 'delivered', 'failed') AS delivery", "error").union(
-            skipping.selectExpr("shop_id", "'unchanged'", "NULL")
-        )
+        attempted = attempts.withColumn("delivery", F.expr("if(error IS NULL, 'delivered', 'failed')"))
+        return attempted.unionByName(skipping.withColumn("delivery", F.lit("unchanged")), allowMissingColumns=True)
 
     @_step
     def requests(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.rules import any_of
 from shelfcast.sources.schemas import PRODUCT, PRODUCT_VARIANTS, VARIANT, struct
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def without_groups(schema: StructType, groups: Iterable[str]) -> StructType:
 
 def read_variants_without(spark: SparkSession, data_dir: str, groups: Iterable[str]) -> DataFrame:
     """The product variants without the named groups, which aren't read at all."""
-    return spark.read.schema(without_groups(PRODUCT_VARIANTS, groups)).parquet(table_path(data_dir, "product_variants"))
+    return read_table(spark, data_dir, "product_variants", without_groups(PRODUCT_VARIANTS, groups))
 
 
 def missing_groups(schema: StructType) -> list[str]:

@@ -5,6 +5,7 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast.sources.schemas import SAVED_STATES, TABLES
 from shelfcast.storage import folders
@@ -15,20 +16,17 @@ log = logging.getLogger(__name__)
 BATCH_BYTES = 256 << 30
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The table with its usual schema, or with a narrower one."""
+    return spark.read.schema(schema or TABLES[name]).parquet(_existing_path(spark, data_dir, name))
 
 
 def read_saved_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved states, or no rows if they are missing, unreadable or of another shape: that means a first run."""
     try:
-        spark.read.parquet(table_path(data_dir, "saved_states")).select(*SAVED_STATES.names)
-    except (PySparkException, Py4JJavaError) as failure:
-        log.warning("no usable saved state, so every shop makes a first run (%s)", type(failure).__name__)
+        spark.read.parquet(_existing_path(spark, data_dir, "saved_states")).select(*SAVED_STATES.names)
+    except (FileNotFoundError, PySparkException, Py4JJavaError) as failure:
+        log.warning("no usable saved_states table (%s)", type(failure).__name__)
         return empty_table(spark, SAVED_STATES)
     return read_table(spark, data_dir, "saved_states")
 
@@ -38,10 +36,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
     A backlog is worked off in batches of ``batch_bytes``. With None, a batch takes every new file.
     """
-    if not folders.exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(TABLES[name])
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A streaming source has to be a folder or a pattern, and only a pattern also matches a single file.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    folder, _, entry = _existing_path(spark, data_dir, name).rpartition("/")
+    return reader.parquet(f"{folder}/{{{entry}}}")
+
+
+def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
+    return path

@@ -19,7 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC and not by whole hours, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it would when its executor is lost.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

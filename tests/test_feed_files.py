@@ -11,12 +11,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfcast.operators.sharding import check_shard_sizes
 from shelfcast.queries.feeds import deliver_feed_files
 from shelfcast.sinks.delivery import deliver
 from shelfcast.sinks.formats import read_feeds, write_feed_folder
+from shelfcast.sinks.named_files import write_named_files
 from shelfcast.sinks.shard_files import write_shard_files
 from shelfcast.spec import FEED_FIELDS, OUTPUT_FORMATS
 from tests.compare import dicts, expected, tuples
@@ -114,6 +116,18 @@ def test_the_same_rows_give_the_same_bytes_also_when_written_in_parts(spark, tmp
     assert read_feeds(spark, str(tmp_path / "a")).count() == len(rows)
 
 
+def test_a_task_that_fails_between_two_files_is_simply_run_again(spark, tmp_path):
+    def fail_once(path: str, sha256: str) -> str:
+        if path.endswith("7") and TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+        return path
+
+    rows = spark.range(100).selectExpr("concat('shop_id=1/', id % 10) AS path", "id", "concat(id, ' ') AS text")
+    assert write_named_files(rows, str(tmp_path), ["id"], naming=fail_once).count() == 10
+    contents = {file.name: file.read_text().split() for file in tmp_path.rglob("*") if file.is_file()}
+    assert contents == {str(digit): [str(number) for number in range(digit, 100, 10)] for digit in range(10)}
+
+
 def test_a_wrong_byte_count_keeps_all_the_shops_earlier_files(spark, tmp_path):
     settings = settings_of(spark, shop(1, shard_count=2), shop(2))
     feed = frame(spark, "feed_records", [record(1, 1), record(2, 2)])
