@@ -43,7 +43,7 @@ def as_listings(variants: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def derive(listings: DataFrame, *groups: Layers) -> DataFrame:
-    """Add the columns of the given groups."""
+    """Add the columns of the given groups. If two define a column in the same layer, the first counts."""
     for layers in zip_longest(*groups, fillvalue={}):
         listings = listings.withColumns(dict(ChainMap(*layers)))
     return listings
@@ -137,9 +137,10 @@ def description() -> Layers:
     ]
 
 
-def title_as_description() -> Layers:
-    """A stand-in for ``description`` that is just as valid and needs no HTML. Needs ``titles``."""
-    return [{}, {}, {"description": _fitted("full_title", "description")}]
+def stand_ins() -> Layers:
+    """Cheap values in place of ``description`` and ``options`` that are just as valid. Needs ``titles``."""
+    no_options = dict.fromkeys([*spec.OPTION_ROLES, "item_group_title"], F.lit(None).cast("string"))
+    return [{}, {}, {"description": _fitted("full_title", "description"), **no_options}]
 
 
 @cache

@@ -29,16 +29,16 @@ def skip_reasons(variants: DataFrame, settings: DataFrame) -> DataFrame:
     return blamed.selectExpr("fetch_seq", "shop_id", "skip_reason AS reason", "matched_tags")
 
 
-def map_listings(variants: DataFrame, settings: DataFrame, run_date: date, describe: bool = True) -> DataFrame:
+def map_listings(variants: DataFrame, settings: DataFrame, run_date: date, complete: bool = True) -> DataFrame:
     """Every variant of the shops with sound settings, with its ``skip_reason`` and all feed fields.
 
-    With ``describe=False`` the title stands in for the description. That can't change whether a row is
-    valid, and it spares jobs that only count rows from reading and cleaning the HTML.
+    With ``complete=False`` the description and the options get stand-ins. That can't change whether a row
+    is valid, and it spares jobs that only count rows from reading and cleaning them.
     """
     return fields.derive(
         fields.as_listings(use_all_cores(variants, "fetch_seq"), with_override_rules(passing(settings))),
         *_eligibility_groups(),
-        fields.description() if describe else fields.title_as_description(),
+        fields.description() if complete else fields.stand_ins(),
         fields.stock(run_date),
         fields.options(),
         fields.shipping(),

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.rules import first_match
+from shelfcast.functions.rules import computed_once, first_match
 from shelfcast.operators.mapping import map_listings
 from shelfcast.operators.skew import attach, leading_rows
-from shelfcast.operators.validation import Check, all_problems, broken_rules, main_rules
+from shelfcast.operators.validation import Check, broken_rules, main_rules, shape_checks, value_checks, with_problems
 from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.spec import FEED_FIELDS
 from shelfcast.storage.tables import materialize
@@ -28,13 +28,13 @@ def screen_variants(
     settings: DataFrame,
     run_date: date,
     extra_checks: Sequence[Check] = (),
-    describe: bool = True,
+    complete: bool = True,
 ) -> DataFrame:
     """Map and validate each variant. Rows that pass are ``written`` until ``mark_duplicates`` says otherwise.
 
     A skipped row shows the variant's own number and title, by which its owner finds it in the store.
     """
-    mapped = map_listings(variants, settings, run_date, describe).withColumn("broken", broken_rules(extra_checks))
+    mapped = map_listings(variants, settings, run_date, complete).withColumn("broken", broken_rules(extra_checks))
     invalid = F.col("broken") != ""
     screened = mapped.withColumns(
         {
@@ -49,12 +49,10 @@ def screen_variants(
 
 def screen_records(records: DataFrame) -> DataFrame:
     """Validate ready-made feed rows, adding their ``problems``, an ``outcome`` and a ``reason``."""
-    checked = records.withColumn("problems", all_problems())
-    return checked.selectExpr(
-        "*",
-        "if(size(problems) > 0, 'invalid', 'written') AS outcome",
-        "nullif(array_join(array_distinct(problems.rule), '; '), '') AS reason",
-    )
+    checked = with_problems(records, value_checks() + shape_checks(), unknown_fields=True)
+    outcome = computed_once(F.expr("if(size(problems) > 0, 'invalid', 'written')"))
+    reason = F.expr("if(size(problems) > 0, array_join(array_distinct(problems.rule), '; '), NULL)")
+    return checked.withColumn("outcome", outcome).withColumn("reason", reason)
 
 
 def repeated_items(screened: DataFrame, order: str) -> DataFrame:
@@ -83,7 +81,7 @@ def mark_duplicates(screened: DataFrame, repeats: DataFrame, order: str) -> Data
 
 def account_for_variants(variants: DataFrame, settings: DataFrame, run_date: date) -> DataFrame:
     """The final outcome of each variant, without its feed row. The variants are read once."""
-    screened = screen_variants(variants, settings, run_date, describe=False)
+    screened = screen_variants(variants, settings, run_date, complete=False)
     screened = materialize(screened.select(*ACCOUNT_COLUMNS), "screened")
     return mark_duplicates(screened, repeated_items(screened, "fetch_seq"), "fetch_seq").select(*ACCOUNT_COLUMNS)
 

@@ -20,9 +20,6 @@ _LEGACY_SEPARATOR = r"\|"
 COMPARED_FIELDS = ("availability", "price", "sale_price", "title")
 FINGERPRINT_FIELDS = (*COMPARED_FIELDS, "group_id")
 
-_DIGEST_PARTS = 4
-_DIGEST_PART_DIGITS = 15
-
 
 def pack(feed: DataFrame, saved_at: datetime) -> DataFrame:
     """Feed rows as the rows of a saved state."""
@@ -89,11 +86,11 @@ def with_calendar(rows: DataFrame, calendar: DataFrame, spread: str = "item_id")
 def snapshot_digests(items: DataFrame) -> DataFrame:
     """One row per snapshot with its size and a ``digest`` of its packed items.
 
-    The rows' SHA-256 hashes are added up, which ignores their order and needs no sort, and the sums are hashed.
+    Each row's SHA-256 is cut into eight numbers. Adding those up ignores the order of the rows and needs
+    no sort, and the digest is the hash of the sums.
     """
     row_hash = F.sha2(F.concat_ws(":", F.length("item_id"), "item_id", "fingerprint"), 256)
-    parts = (F.substring("row_hash", 1 + n * _DIGEST_PART_DIGITS, _DIGEST_PART_DIGITS) for n in range(_DIGEST_PARTS))
-    sums = (F.sum(F.conv(part, 16, 10).cast("bigint").cast("decimal(20, 0)")) for part in parts)
+    sums = (F.sum(F.hash(F.substring("row_hash", start, 8))) for start in range(1, 64, 8))
     return (
         items.withColumn("row_hash", row_hash)
         .groupBy(*SNAPSHOT_KEY)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfcast import spec
 from shelfcast.functions.identifiers import is_gtin
@@ -17,7 +18,9 @@ from shelfcast.functions.numbers import AMOUNT_TYPE, is_money, money_currency, p
 from shelfcast.functions.rules import first_match
 from shelfcast.functions.text import is_blank, is_empty, is_longer, matches, null_as_empty
 from shelfcast.functions.urls import is_bad_url
+from shelfcast.sources.schemas import TEXT, struct
 
+PROBLEMS = ArrayType(struct(rule=TEXT, field=TEXT))
 RULES_IN_REASON = 3
 
 
@@ -69,27 +72,20 @@ def shape_checks() -> tuple[Check, ...]:
     )
 
 
-@cache
-def value_problems() -> Column:
-    """A row's failed ``value_checks``, as a list of ``(rule, field)``."""
-    return _problems(value_checks())
-
-
-@cache
-def shape_problems() -> Column:
-    """A row's failed ``shape_checks`` and each name in its ``extra_fields``, as a list of ``(rule, field)``."""
-    names = F.coalesce(F.array_distinct(F.array_compact("extra_fields.name")), F.array())
-    unknown = F.transform(names, lambda name: _problem(F.lit("unknown_field"), name))
-    return F.concat(_problems(shape_checks()), unknown)
+def with_problems(rows: DataFrame, checks: Sequence[Check], unknown_fields: bool = False) -> DataFrame:
+    """Add ``problems``, the ``(rule, field)`` of each failed check and, if asked, of each name in ``extra_fields``."""
+    pairs = F.arrays_zip("broken_rules", F.lit([one.field for one in checks])).cast(PROBLEMS)
+    # List functions are interpreted, so sound rows, which are most, are spared them.
+    failed = F.when(F.concat_ws("", "broken_rules") != "", F.filter(pairs, lambda pair: pair["rule"].isNotNull()))
+    lists = [failed, _unknown_field_problems()] if unknown_fields else [failed]
+    checked = rows.withColumn("broken_rules", F.array(*(one.broken_rule for one in checks)))
+    return checked.withColumn("problems", F.concat(*(F.coalesce(one, F.array()) for one in lists))).drop("broken_rules")
 
 
-def all_problems() -> Column:
-    return F.concat(value_problems(), shape_problems())
-
-
-def list_problems(records: DataFrame, problems: Column) -> DataFrame:
+def list_problems(records: DataFrame, checks: Sequence[Check], unknown_fields: bool = False) -> DataFrame:
     """One row per record and problem."""
-    return records.select("record_id", F.inline(problems), "shop_id")
+    checked = with_problems(records, checks, unknown_fields)
+    return checked.select("record_id", F.inline_outer("problems"), "shop_id").where("rule IS NOT NULL")
 
 
 def broken_rules(extra_checks: Sequence[Check] = ()) -> Column:
@@ -102,16 +98,9 @@ def main_rules(broken: str) -> Column:
     return F.array_join(F.slice(F.array_distinct(F.split(broken, "; ")), 1, RULES_IN_REASON), "; ")
 
 
-def _problems(checks: Sequence[Check]) -> Column:
-    rules = [one.broken_rule for one in checks]
-    blamed = F.lit([one.field for one in checks])
-    found = F.zip_with(F.array(*rules), blamed, lambda rule, field: F.when(rule.isNotNull(), _problem(rule, field)))
-    # List functions are interpreted, so the compiled test for a sound row comes first.
-    return F.when(F.coalesce(*rules).isNull(), F.array()).otherwise(F.array_compact(found))
-
-
-def _problem(rule: Column, field: Column) -> Column:
-    return F.struct(rule.alias("rule"), field.alias("field"))
+def _unknown_field_problems() -> Column:
+    names = F.array_distinct(F.array_compact("extra_fields.name"))
+    return F.transform(names, lambda name: F.struct(F.lit("unknown_field"), name)).cast(PROBLEMS)
 
 
 def _sale_price_rule() -> Column:

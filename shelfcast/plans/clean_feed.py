@@ -10,7 +10,7 @@ from shelfcast.operators.skew import use_all_cores
 from shelfcast.sinks.delivery import deliver
 from shelfcast.sinks.formats import read_feeds
 from shelfcast.sinks.shard_files import write_shard_files
-from shelfcast.storage.tables import materialize, write_once
+from shelfcast.storage.tables import write_once
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,8 @@ def clean_feed(records: DataFrame, folder: str) -> CleanedFeed:
     """
 
     def account() -> DataFrame:
-        screened = materialize(screen_records(use_all_cores(records, "record_id")), "screened")
+        # The rows are validated twice, which costs less than storing them all in between.
+        screened = screen_records(use_all_cores(records, "record_id"))
         marked = mark_duplicates(screened, repeated_items(screened, "record_id"), "record_id")
         return marked.withColumnRenamed("first_claim", "kept_record_id")
 

@@ -158,7 +158,7 @@ class SyncRun:
         # Patches come before the state: once that is saved, no later run would find these changes again.
         if self.options.writes_patches:
             self._finish("pushes" if self.options.sends_patches else "requests")
-        side_by_side(self.spark, self._switch_live_feeds, self._save_state)
+        side_by_side(self.spark, self._switch_live_feeds, self._save_state, lambda: self.report)
 
     @_step
     def settings(self) -> DataFrame:
@@ -203,8 +203,9 @@ class SyncRun:
 
     @_step
     def manifest(self) -> DataFrame:
-        """The run's shard files, which asking for this writes."""
-        return write_shard_files(self.feed, self.settings, self.workspace.feeds.folder_of(self.name))
+        """Writes the run's shard files and lists them."""
+        sizes = self.verdicts.where("verdict = 'ok'").selectExpr("shop_id", "written AS count")
+        return write_shard_files(self.feed, self.settings, self.workspace.feeds.folder_of(self.name), sizes=sizes)
 
     @cached_property
     def baseline(self) -> DataFrame:

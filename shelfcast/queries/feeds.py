@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.settings import passing
 from shelfcast.operators.sharding import check_shard_sizes, route_items
-from shelfcast.operators.validation import list_problems, shape_problems, value_problems
+from shelfcast.operators.validation import list_problems, shape_checks, value_checks
 from shelfcast.plans.clean_feed import clean_feed, deliver_feed
 from shelfcast.queries.inputs import output_folder, read_records, read_settings
 from shelfcast.sinks.formats import read_feed_folder, write_feed_folder
@@ -12,12 +12,12 @@ from shelfcast.sinks.formats import read_feed_folder, write_feed_folder
 
 def spec_value_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing required field and every faulty availability, date or price."""
-    return list_problems(read_records(spark, data_dir), value_problems())
+    return list_problems(read_records(spark, data_dir), value_checks())
 
 
 def spec_shape_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken checkout dependency, URL, length limit, GTIN and enumerated value, and every unknown field."""
-    return list_problems(read_records(spark, data_dir), shape_problems())
+    return list_problems(read_records(spark, data_dir), shape_checks(), unknown_fields=True)
 
 
 def validate_and_dedupe_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

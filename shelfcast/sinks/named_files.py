@@ -7,29 +7,31 @@ depend on the size of a file, and a retried task writes the same bytes again.
 import gzip
 import posixpath
 import shutil
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
-from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
+from shelfcast.storage.task_io import Staged, each_row, open_folder, put_in_place, stage_file
 
 ROW_GROUP_ROWS = 20_000
 _GZIP_LEVEL = 6
-_WRITTEN = "path string, bytes bigint, sha256 string"
+_WRITTEN = "path string, rows bigint, bytes bigint, sha256 string"
 
 Naming = Callable[[str, str], str]
 
 
 def write_named_files(rows: DataFrame, folder: str, order: Sequence[str], naming: Naming | None = None) -> DataFrame:
-    """Write one file per ``path`` and return each file's ``path``, ``bytes`` and ``sha256``.
+    """Write one file per ``path`` and return each file's ``path``, ``rows``, ``bytes`` and ``sha256``.
 
     A ``.parquet`` file holds the rows' ``cells``, a struct of strings. Any other file holds their
     ``text``, compressed if it ends in ``.gz``. Nulls write nothing, so one row of them makes an empty
@@ -40,13 +42,15 @@ def write_named_files(rows: DataFrame, folder: str, order: Sequence[str], naming
     return _run(arranged, folder, partial(_write_files, naming=naming))
 
 
-def join_files(parts: DataFrame, folder: str) -> DataFrame:
-    """Join each row's ``parts``, a list of paths in the folder, into the file ``path``.
+def join_files(parts: DataFrame, whole_path: Column, folder: str) -> DataFrame:
+    """Join files that ``write_named_files`` listed, in the order of their paths, into one per ``whole_path``.
 
     Gzip members are appended as they are, so the costly encoding stays with the tasks that wrote the parts.
     """
-    spread = parts.select("path", "parts").repartition(parts.sparkSession.sparkContext.defaultParallelism, "path")
-    return _run(spread, folder, _join_files)
+    files = parts.groupBy(whole_path.alias("whole")).agg(
+        F.sort_array(F.collect_list("path")).alias("parts"), F.sum("rows").alias("rows")
+    )
+    return _run(files.repartition(parts.sparkSession.sparkContext.defaultParallelism, "whole"), folder, _join_files)
 
 
 def _run(rows: DataFrame, folder: str, task: Callable) -> DataFrame:
@@ -59,12 +63,19 @@ def _run(rows: DataFrame, folder: str, task: Callable) -> DataFrame:
 def _write_files(
     batches: Iterator[pa.RecordBatch], target: str, staging: str, naming: Naming | None
 ) -> Iterator[pa.RecordBatch]:
-    folder = open_folder(target)
-    for path, runs in groupby(_split_by_path(batches), key=lambda run: run["path"][0].as_py()):
+    folder, row_counts = open_folder(target), Counter()
+
+    def runs_of_one_path() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in pairwise([0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]):
+                row_counts[batch["path"][start].as_py()] += end - start
+                yield batch[start:end]
+
+    for path, runs in groupby(runs_of_one_path(), key=lambda run: run["path"][0].as_py()):
         encode = {".parquet": _write_parquet, ".gz": _write_gzip}.get(posixpath.splitext(path)[1], _write_text)
         staged = stage_file(folder, staging, partial(encode, runs))
         put_in_place(folder, staged.path, naming(path, staged.sha256) if naming else path)
-        yield pa.RecordBatch.from_pylist([staged._asdict() | {"path": path}])
+        yield _listed(path, row_counts.pop(path), staged)
 
 
 def _join_files(batches: Iterator[pa.RecordBatch], target: str, staging: str) -> Iterator[pa.RecordBatch]:
@@ -75,19 +86,15 @@ def _join_files(batches: Iterator[pa.RecordBatch], target: str, staging: str) ->
             with folder.open_input_file(part) as stream:
                 yield stream
 
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        append = _append_parquet if row["path"].endswith(".parquet") else _append_bytes
-        staged = stage_file(folder, staging, partial(append, opened(row["parts"])))
-        put_in_place(folder, staged.path, row["path"])
-        yield pa.RecordBatch.from_pylist([staged._asdict() | {"path": row["path"]}])
+    for file in each_row(batches):
+        append = _append_parquet if file["whole"].endswith(".parquet") else _append_bytes
+        staged = stage_file(folder, staging, partial(append, opened(file["parts"])))
+        put_in_place(folder, staged.path, file["whole"])
+        yield _listed(file["whole"], file["rows"], staged)
 
 
-def _split_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        start = 0
-        for end in pc.run_end_encode(batch["path"]).run_ends.to_pylist():
-            yield batch.slice(start, end - start)
-            start = end
+def _listed(path: str, rows: int, file: Staged) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"path": path, "rows": rows, "bytes": file.bytes, "sha256": file.sha256}])
 
 
 def _write_text(runs: Iterable[pa.RecordBatch], stream: BinaryIO) -> None:

@@ -17,7 +17,7 @@ from shelfcast.functions.masking import MASK
 from shelfcast.sources.schemas import DELTA_RESPONSES
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
-from shelfcast.storage.task_io import open_folder
+from shelfcast.storage.task_io import each_row, open_folder
 from shelfcast.web import Client, json_request, shop_variable
 
 URL_VARIABLE = "SHELFCAST_PATCH_URL"
@@ -49,7 +49,7 @@ def send_requests(requests: DataFrame, outbox_folder: str, receiver: Receiver, p
 
 def _send_all(batches: Iterator[pa.RecordBatch], outbox: str, receiver: Receiver) -> Iterator[pa.RecordBatch]:
     folder, schema = open_folder(outbox), to_arrow_schema(DELTA_RESPONSES)
-    for shop_id, chunks in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shop_id")):
+    for shop_id, chunks in groupby(each_row(batches), itemgetter("shop_id")):
         for attempt in _push(shop_id, chunks, folder, receiver):
             yield pa.RecordBatch.from_pylist([attempt], schema)
 

@@ -1,11 +1,13 @@
 """Each shop's fixed set of shard files: one file per shard, empty ones too, with reproducible bytes."""
 
+import posixpath
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.paths import safe_file_name, shop_file
+from shelfcast.functions.rules import look_up
 from shelfcast.operators.sharding import list_shards, shard_of_item
 from shelfcast.operators.skew import attach
 from shelfcast.sinks import formats
@@ -15,11 +17,14 @@ from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
 
 ROWS_PER_PART = 100_000
-SHARD_KEY = ["shop_id", "shard"]
 
 
 def write_shard_files(
-    feed: DataFrame, settings: DataFrame, folder: str, rows_per_part: int = ROWS_PER_PART
+    feed: DataFrame,
+    settings: DataFrame,
+    folder: str,
+    rows_per_part: int = ROWS_PER_PART,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Write the feed of each shop in ``settings`` that has rows, and return the manifest.
 
@@ -28,40 +33,37 @@ def write_shard_files(
 
     However few shards a large shop has chosen, no task sorts or compresses more than about
     ``rows_per_part`` of a file's rows: a larger shard is written in parts, which are then joined.
+    Planning that takes each shop's row count; pass ``sizes`` (shop_id, count) if it is already known.
     """
-    routed = attach(feed, settings.select("shop_id", "shard_count"), ["shop_id"], spread="item_id")
-    routed = routed.withColumn("shard", shard_of_item())
-    plan = materialize(_plan_files(routed, settings, rows_per_part), "file-plan")
+    sizes = feed.groupBy("shop_id").count() if sizes is None else sizes
+    plan = materialize(_plan_files(settings.join(sizes, "shop_id"), rows_per_part), "file-plan")
     with folders.staging_folder(feed.sparkSession, folder) as parts_folder:
-        parts_name = parts_folder.rpartition("/")[2]
-        written = write_named_files(_encode(routed, plan, parts_name), folder, order=["item_id"])
-        in_parts = plan.where("part_count > 1")
-        if not in_parts.isEmpty():
-            parts = F.transform(F.expr("sequence(0, part_count - 1)"), lambda part: _part_path(parts_name, part))
-            written = written.union(join_files(in_parts.withColumn("parts", parts), folder))
-    files = plan.join(written.withColumnRenamed("sha256", "file_sha256"), "path")
+        parts_name = posixpath.basename(parts_folder)
+        written = write_named_files(_encode(feed, plan, parts_name), folder, order=["item_id"])
+        parts = written.where(F.col("path").startswith(parts_name))
+        if not parts.isEmpty():
+            written = written.union(join_files(parts, F.substring_index("path", "/", -2), folder))
+    files = plan.join(written, "path").selectExpr(
+        "shop_id", "file_name", "path", "rows - 1 AS records", "bytes", "sha256 AS file_sha256"
+    )
     all_files = F.sort_array(F.collect_list(F.struct("file_name", "file_sha256")).over(Window.partitionBy("shop_id")))
-    content = F.sha2(F.array_join(all_files["file_sha256"], ""), 256).alias("content_sha256")
-    return files.select("shop_id", "file_name", "path", "records", "bytes", "file_sha256", content)
+    return files.withColumn("content_sha256", F.sha2(F.array_join(all_files["file_sha256"], ""), 256))
 
 
-def _plan_files(routed: DataFrame, settings: DataFrame, rows_per_part: int) -> DataFrame:
-    sizes = routed.groupBy(*SHARD_KEY).count()
-    per_shop = sizes.groupBy("shop_id").agg(F.expr("map_from_entries(collect_list(struct(shard, count))) AS sizes"))
+def _plan_files(shops: DataFrame, rows_per_part: int) -> DataFrame:
     return (
-        list_shards(settings.join(per_shop, "shop_id"))
+        list_shards(shops)
         .withColumn("path", shop_file(safe_file_name("file_name")))
-        .withColumn("records", F.coalesce(F.try_element_at("sizes", "shard"), F.lit(0)))
-        .withColumn("part_count", F.expr(f"greatest(ceil(records / {rows_per_part}), 1)"))
-        .select(*SHARD_KEY, "file_name", "path", "output_format", "records", "part_count")
+        .withColumn("part_count", F.ceil(F.col("count") / F.col("shard_count") / rows_per_part))
+        .select("shop_id", "shard", "shard_count", "file_name", "path", "output_format", "part_count")
     )
 
 
-def _encode(routed: DataFrame, plan: DataFrame, parts_name: str) -> DataFrame:
-    placed = attach(routed, plan.select(*SHARD_KEY, "path", "output_format", "part_count"), SHARD_KEY, spread="item_id")
-    part = F.pmod(F.xxhash64("item_id"), "part_count")
+def _encode(feed: DataFrame, plan: DataFrame, parts_name: str) -> DataFrame:
+    counted = attach(feed, plan.where("shard = 0").select("shop_id", "shard_count"), ["shop_id"], spread="item_id")
+    placed = attach(counted.withColumn("shard", shard_of_item()), plan, ["shop_id", "shard"], spread="item_id")
     records = placed.withColumn("cells", F.when(F.col("output_format") != "jsonl.gz", formats.cells())).select(
-        _part_path(parts_name, part).alias("path"),
+        _part_path(parts_name, F.pmod(F.xxhash64("item_id"), "part_count")).alias("path"),
         "item_id",
         _record_text().alias("text"),
         F.expr("if(output_format = 'parquet', cells, NULL) AS cells"),
@@ -87,4 +89,4 @@ def _record_text() -> Column:
 
 def _header() -> Column:
     headers = {name: separator.join(FEED_FIELDS) + "\n" for name, separator in formats.SEPARATORS.items()}
-    return F.coalesce(*(F.when(F.col("output_format") == name, header) for name, header in headers.items()))
+    return look_up(F.col("output_format"), headers)

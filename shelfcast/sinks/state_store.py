@@ -7,7 +7,7 @@ from shelfcast.operators.skew import attach
 from shelfcast.operators.snapshots import latest_states, snapshots, unpack
 from shelfcast.sources.schemas import BIGINT, SAVED_STATES, TEXT, TIME, struct
 from shelfcast.storage import folders
-from shelfcast.storage.tables import KeyedTable, empty_table, write_once
+from shelfcast.storage.tables import KeyedTable, empty_table, materialize, write_once
 
 # Sorts before the name of every run.
 IMPORT = "0-import"
@@ -59,7 +59,8 @@ class StateStore:
             return empty_table(self.spark, SAVED_STATES)
         stored = self.spark.read.schema(_ITEMS).option("ignoreCorruptFiles", "true").parquet(*paths)
         found = stored.groupBy("shop_id", "run").agg(F.count("*").alias("items"))
-        whole = index.join(found, ["shop_id", "run", "items"], "left_semi").select("shop_id", "run")
+        complete = index.join(found, ["shop_id", "run", "items"], "left_semi")
+        whole = materialize(complete.select("shop_id", "run"), "whole-states")
         return attach(stored, whole, ["shop_id", "run"], spread="item_id", how="left_semi").select(*SAVED_STATES.names)
 
     def baseline(self, before: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from shelfcast.sources.schemas import BIGINT, FLAG, INT, PRODUCT_VARIANTS, TEXT,
 from shelfcast.sources.shop_service import EXPORT_STATUS_QUERY, Answer, ShopService, export_mutation, page_query
 from shelfcast.storage import folders
 from shelfcast.storage.tables import AppendTable, write_once
-from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
+from shelfcast.storage.task_io import each_row, open_folder, put_in_place, stage_file
 
 # A lost executor costs at most this many calls per shop.
 PAGES_PER_PASS = 200
@@ -108,7 +108,7 @@ def _last_pages(pages: DataFrame) -> DataFrame:
 
 def _fetch_pages(batches: Iterator[pa.RecordBatch], service: ShopService, most: int) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_PAGE)
-    for shop in (row for batch in batches for row in batch.to_pylist()):
+    for shop in each_row(batches):
         for page in islice(_pages_of(shop, service), most):
             yield pa.RecordBatch.from_pylist([page], schema)
 
@@ -133,7 +133,7 @@ def _download_exports(
     batches: Iterator[pa.RecordBatch], service: ShopService, target: str, staging: str
 ) -> Iterator[pa.RecordBatch]:
     folder, schema = open_folder(target), to_arrow_schema(_EXPORT)
-    for shop in (row for batch in batches for row in batch.to_pylist()):
+    for shop in each_row(batches):
         started, dropped = _ask_patiently(service, shop, export_mutation)
         failure = None
         try:

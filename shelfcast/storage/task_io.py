@@ -4,9 +4,10 @@ import hashlib
 import io
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -18,6 +19,12 @@ class Staged(NamedTuple):
     sha256: str
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of a task whose input lists files or shops to work on."""
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
 def open_folder(uri: str) -> fs.FileSystem:
     """The folder, given as Spark qualifies it, as a file system of relative paths."""
     scheme, _, rest = uri.partition(":")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.identifiers import id_number
+from shelfcast.operators.skew import use_all_cores
 from shelfcast.sources.bulk_export import ParsedExport, parse_export_lines
 from shelfcast.sources.schemas import PRODUCT_VARIANTS, TEXT, struct
 from shelfcast.storage.tables import AppendTable
@@ -17,11 +18,8 @@ class ExportIngest(StreamJob):
         super().__init__(spark, folder)
         self.lines = AppendTable(spark, f"{folder}/lines", struct(PRODUCT_VARIANTS, line=TEXT, kind=TEXT), ["kind"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_export_lines(stream)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.append(batch, batch_id)
+        self.lines.append(parse_export_lines(use_all_cores(batch, "line_id")), batch_id)
 
     def export(self) -> ParsedExport:
         """The stored variants and the quarantine."""

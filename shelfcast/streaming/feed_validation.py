@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from shelfcast.operators.outcomes import REJECTED, WRITTEN, screen_records
-from shelfcast.sources.schemas import BIGINT, FEED_RECORDS, FEED_ROW, ITEM_KEY, TEXT, struct
+from shelfcast.operators.skew import use_all_cores
+from shelfcast.operators.validation import PROBLEMS
+from shelfcast.sources.schemas import BIGINT, FEED_RECORDS, FEED_ROW, ITEM_KEY, struct
 from shelfcast.storage.tables import AppendTable, KeyedTable, materialize
 from shelfcast.streaming.job import StreamJob
 
 _CLEAN = struct(struct(shop_id=BIGINT, record_id=BIGINT), FEED_ROW, valid_rows=BIGINT)
-_QUARANTINED = struct(FEED_RECORDS, problems=ArrayType(struct(rule=TEXT, field=TEXT)))
+_QUARANTINED = struct(FEED_RECORDS, problems=PROBLEMS)
 
 
 class FeedValidation(StreamJob):
@@ -21,11 +22,8 @@ class FeedValidation(StreamJob):
         self.clean = KeyedTable(spark, f"{folder}/clean", _CLEAN, ITEM_KEY, merge=_first_valid_rows)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINED)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return screen_records(stream)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        screened = materialize(batch, "screened")
+        screened = materialize(screen_records(use_all_cores(batch, "record_id")), "screened")
         self.quarantine.append(screened.where(REJECTED), batch_id)
         self.clean.upsert(_first_valid_rows(screened.where(WRITTEN).withColumn("valid_rows", F.lit(1))), batch_id)
 

@@ -146,14 +146,14 @@ def test_a_field_group_reads_only_its_own_columns_and_never_shuffles(spark, samp
     assert not any(unwanted in plan for unwanted in ("description_html", "barcode", "hashpartitioning", "Python"))
 
 
-@pytest.mark.parametrize(("describe", "columns"), [(True, ["*"]), (False, ACCOUNT_COLUMNS)])
+@pytest.mark.parametrize(("complete", "columns"), [(True, ["*"]), (False, ACCOUNT_COLUMNS)])
 def test_screening_reads_only_what_it_needs_in_code_that_the_jvm_compiles(
-    spark, sample_dir, configure, describe, columns
+    spark, sample_dir, configure, complete, columns
 ):
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.codegen.hugeMethodLimit", 65535)
     inputs = read_variants(spark, sample_dir), read_settings(spark, sample_dir)
-    screened = screen_variants(*inputs, RUN_AT.date(), describe=describe).select(*columns)
+    screened = screen_variants(*inputs, RUN_AT.date(), complete=complete).select(*columns)
     assert "handle" not in physical_plan(screened)
-    assert ("description_html" in physical_plan(screened)) == describe
+    assert ("description_html" in physical_plan(screened)) == complete
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(screened, "codegen")))) <= 8000
