@@ -9,7 +9,7 @@ from shelfcast.functions.numbers import parse_amount
 from shelfcast.functions.text import fold, null_as_empty, trim
 from shelfcast.operators.skew import attach
 from shelfcast.operators.snapshots import product_of_item
-from shelfcast.sources.schemas import BIGINT, SNAPSHOT_KEY, TIME, struct
+from shelfcast.schemas import BIGINT, SNAPSHOT_KEY, TIME, struct
 from shelfcast.storage.tables import AppendTable
 
 QUANTILES = {"p01": 0.01, "p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}

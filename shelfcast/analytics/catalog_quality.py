@@ -11,8 +11,8 @@ from shelfcast.operators.fields import is_for_sale
 from shelfcast.operators.settings import DEFAULTS
 from shelfcast.operators.skew import attach, first_per_key
 from shelfcast.operators.validation import is_missing
+from shelfcast.schemas import FLAG, ITEM_KEY, PRODUCT_KEY, TEXT, struct
 from shelfcast.sources.bulk_export import parse_export_lines
-from shelfcast.sources.schemas import FLAG, ITEM_KEY, PRODUCT_KEY, TEXT, struct
 from shelfcast.spec import REQUIRED_FIELDS
 from shelfcast.storage.tables import materialize
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import attach
-from shelfcast.sources.schemas import ITEM_KEY
+from shelfcast.schemas import ITEM_KEY
 
 
 def explain_delistings(baseline: DataFrame, outcomes: DataFrame, verdicts: DataFrame) -> DataFrame:

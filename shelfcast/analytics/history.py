@@ -1,14 +1,17 @@
 """What the feed showed over time, read from unpacked snapshots."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import is_money, money_amount, money_currency
 from shelfcast.functions.rules import first_match
 from shelfcast.operators.diff import changes, pair_consecutive
+from shelfcast.operators.skew import of_shops
 from shelfcast.operators.snapshots import COMPARED_FIELDS, product_of_item, snapshot_calendar, with_calendar
-from shelfcast.sources.schemas import BIGINT, ITEM_KEY, PRODUCT_KEY, SNAPSHOT_KEY, TEXT, TIME, struct
-from shelfcast.storage.tables import KeyedTable
+from shelfcast.schemas import BIGINT, ITEM_KEY, PRODUCT_KEY, SNAPSHOT_KEY, TEXT, TIME, struct
+from shelfcast.storage.tables import KeyedTable, materialize
 
 
 class ItemHistory:
@@ -28,9 +31,10 @@ class ItemHistory:
 
     def merge(self, items: DataFrame, batch_id: int) -> None:
         """Merge in whole snapshots, later than those merged before. Only periods that open or close are written."""
-        open_periods = self.table.read(before=batch_id).where("valid_to IS NULL")
-        standing = open_periods.withColumn("group_id", F.lit(""))
-        events = changes(pair_consecutive(items, snapshot_calendar(items), standing))
+        calendar = materialize(snapshot_calendar(items), "calendar")
+        shops = calendar.where("age = 0").select("shop_id")
+        open_periods = self.table.read(before=batch_id, narrow=partial(of_shops, shops=shops)).where("valid_to IS NULL")
+        events = changes(pair_consecutive(items, calendar, standing=open_periods))
         starts = events.selectExpr(*ITEM_KEY, "saved_at AS valid_from", "new.*", "change").unionByName(
             open_periods.drop("valid_to", "ended_by"), allowMissingColumns=True
         )
@@ -38,7 +42,8 @@ class ItemHistory:
         periods = starts.withColumns(
             {"valid_to": F.lead("valid_from").over(in_time), "ended_by": F.lead("change").over(in_time)}
         )
-        self.table.upsert(periods.where("coalesce(change != 'removed', valid_to IS NOT NULL)"), batch_id)
+        opened_or_closed = "change IN ('added', 'changed') OR (change IS NULL AND valid_to IS NOT NULL)"
+        self.table.upsert(periods.where(opened_or_closed), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

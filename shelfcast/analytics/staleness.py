@@ -9,7 +9,7 @@ from shelfcast.functions.clock import period_start
 from shelfcast.operators.delta import is_available
 from shelfcast.operators.readings import SLICE_SECONDS, item_readings
 from shelfcast.operators.skew import attach
-from shelfcast.sources.schemas import ITEM_KEY
+from shelfcast.schemas import ITEM_KEY
 from shelfcast.spec import ORDERABLE
 
 

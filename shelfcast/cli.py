@@ -1,4 +1,4 @@
-"""The command line: ``shelfcast sync``, ``shelfcast query`` and ``shelfcast list``."""
+"""The command line: ``shelfcast sync``, ``status``, ``query`` and ``list``."""
 
 import argparse
 import inspect
@@ -68,6 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--active-only", action="store_true", help="don't count drafts and archived products as rejects")
     sync.add_argument("--run-at", type=_moment, default=now, help="names the run; repeat it to resume (default: now)")
 
+    status = commands.add_parser("status", help="count each shop's live and saved items")
+    status.set_defaults(run=_status)
+    status.add_argument("--workspace", required=True)
+    status.add_argument("--result", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
+
     query = commands.add_parser("query", help="run one of the ready-made queries")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
@@ -117,13 +122,21 @@ def _prepare_run(spark: SparkSession, arguments: argparse.Namespace, options: Sy
     return SyncRun(workspace, configs, read_table(spark, arguments.data, "product_variants"), options)
 
 
+def _status(arguments: argparse.Namespace) -> ExitCode:
+    workspace = Workspace(build_session(), arguments.workspace)
+    return _hand_over(workspace.status(workspace.feeds.index.read().select("shop_id", "run")), arguments.result)
+
+
 def _query(arguments: argparse.Namespace) -> ExitCode:
     query = all_queries()[arguments.name]
     offered = {"output_dir": arguments.keep, "run_at": arguments.run_at, "redaction": _redaction()}
     wanted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    result = query(build_session(), arguments.data, **wanted)
-    if arguments.result:
-        result.write.parquet(arguments.result)
+    return _hand_over(query(build_session(), arguments.data, **wanted), arguments.result)
+
+
+def _hand_over(result: DataFrame, folder: str | None) -> ExitCode:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
     return ExitCode.OK

@@ -20,7 +20,6 @@ def is_json_object(text: ColumnOrName) -> Column:
     marker = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":"'), marker, F.lit('"}]'))
     values = F.from_json(wrapped, "array<struct<_marker: string>>", _STRICT)
-    # An error in the middle of the list leaves it null, so a second entry that ends it is proof enough.
     reached_marker = F.equal_null(F.slice(values, 2, 2)["_marker"], F.array(marker))
     return F.when(F.regexp_like(text, F.lit(r"\A\s*\{")), reached_marker).otherwise(False)
 

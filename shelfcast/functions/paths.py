@@ -29,7 +29,8 @@ def path_segment(from_end: int) -> Column:
 
 
 def shop_of_file() -> Column:
-    return F.substring_index(path_segment(2), "=", -1).try_cast("bigint")
+    """The shop in whose folder the file that a row is read from lies; null if it lies in none."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/shop_id=", -1), "/", 1).try_cast("bigint")
 
 
 def name_of_file() -> Column:

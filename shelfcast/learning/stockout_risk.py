@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.snapshots import snapshot_calendar, with_calendar
-from shelfcast.sources.schemas import ITEM_KEY
+from shelfcast.schemas import ITEM_KEY
 from shelfcast.storage.tables import materialize
 
 # An item is described by this many of its latest snapshots, so that the model follows its recent behaviour.

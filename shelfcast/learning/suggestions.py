@@ -9,7 +9,7 @@ from shelfcast.functions.text import fold, tidy
 from shelfcast.learning.token_votes import predict_labels, words
 from shelfcast.operators.fields import PLACEHOLDER_OPTION
 from shelfcast.operators.skew import first_per_key
-from shelfcast.sources.schemas import PRODUCT_KEY
+from shelfcast.schemas import PRODUCT_KEY
 from shelfcast.spec import OPTION_ROLES
 from shelfcast.storage.tables import materialize
 

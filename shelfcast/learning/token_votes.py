@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import ColumnOrName, null_as_empty
 from shelfcast.operators.skew import attach
-from shelfcast.sources.schemas import PRODUCT_KEY
+from shelfcast.schemas import PRODUCT_KEY
 
 # A token says nothing about a label with a smaller share of its uses. This also keeps the model sparse.
 MIN_SHARE = 0.1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast import spec
 from shelfcast.functions.text import clamp, empty_as_null
 from shelfcast.operators.skew import attach, with_position
-from shelfcast.sources.schemas import ITEM_KEY, PRODUCT_KEY
+from shelfcast.schemas import ITEM_KEY, PRODUCT_KEY
 
 
 def is_available(status: str) -> Column:

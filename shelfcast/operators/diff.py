@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import attach
 from shelfcast.operators.snapshots import FINGERPRINT_FIELDS, snapshot_calendar, unpack, with_calendar
-from shelfcast.sources.schemas import ITEM_KEY, SNAPSHOT_KEY
+from shelfcast.schemas import ITEM_KEY, SNAPSHOT_KEY
+from shelfcast.storage.tables import materialize
 
 FLAGS = {
     "price_changed": "old.price != new.price OR old.sale_price != new.sale_price",
     "stock_changed": "old.availability != new.availability",
     "title_changed": "old.title != new.title",
 }
-CHANGE_COUNTERS = ["added", "removed", *FLAGS, "changed"]
+_COUNTERS = {
+    "added": "change = 'added'",
+    "removed": "change = 'removed'",
+    **{flag: flag for flag in FLAGS},
+    "changed": "change = 'changed'",
+}
 
 
 def pair_items(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -37,16 +43,16 @@ def pair_last_two(packed: DataFrame) -> DataFrame:
 def pair_consecutive(items: DataFrame, calendar: DataFrame, standing: DataFrame | None = None) -> DataFrame:
     """Pair every snapshot of unpacked items with the one before it, as of the later one's ``saved_at``.
 
-    ``standing`` holds the items that were listed before the first of these snapshots. One shuffle by item
-    serves any number of snapshots, and an item has at most one row in each.
+    ``standing`` holds the compared fields of the items that were listed before the first of these snapshots.
+    One shuffle by item serves any number of snapshots, and an item has at most one row in each.
     """
     placed = with_calendar(items, calendar).select(
         *ITEM_KEY, "saved_at", "snapshot_no", "next_saved_at", _shown().alias("shown")
     )
     if standing is not None:
         eve = calendar.where("snapshot_no = 1").selectExpr("shop_id", "0 AS snapshot_no", "saved_at AS next_saved_at")
-        before = attach(standing.select(*ITEM_KEY, _shown().alias("shown")), eve, ["shop_id"], spread="item_id")
-        placed = placed.unionByName(before, allowMissingColumns=True)
+        before = standing.withColumn("group_id", F.lit("")).select(*ITEM_KEY, _shown().alias("shown"))
+        placed = placed.unionByName(attach(before, eve, ["shop_id"], spread="item_id"), allowMissingColumns=True)
     in_time = Window.partitionBy(*ITEM_KEY).orderBy("snapshot_no")
     number = F.col("snapshot_no")
     linked = placed.withColumns(
@@ -73,18 +79,13 @@ def changes(pairs: DataFrame) -> DataFrame:
     return differing.withColumn("change", F.expr(change))
 
 
-def count_changes(changed: DataFrame, keys: list[str]) -> DataFrame:
-    tests = (name if name in FLAGS else f"change = '{name}'" for name in CHANGE_COUNTERS)
-    counts = (F.expr(f"count_if({test}) AS {name}") for test, name in zip(tests, CHANGE_COUNTERS, strict=True))
-    return changed.groupBy(*keys).agg(*counts)
-
-
 def summarize_changes(packed: DataFrame) -> DataFrame:
     """One row per snapshot: its size, and how many items were added, removed and changed since the one before."""
-    calendar = snapshot_calendar(packed)
-    counts = count_changes(changes(pair_consecutive(unpack(packed), calendar)), SNAPSHOT_KEY)
-    summary = calendar.join(counts, SNAPSHOT_KEY, "left").fillna(0, CHANGE_COUNTERS)
-    return summary.selectExpr(*SNAPSHOT_KEY, "snapshot_no = 1 AS first_run", "items", *CHANGE_COUNTERS)
+    calendar = materialize(snapshot_calendar(packed), "calendar")
+    per_snapshot = changes(pair_consecutive(unpack(packed), calendar)).groupBy(*SNAPSHOT_KEY)
+    counts = per_snapshot.agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTERS.items()))
+    summary = calendar.join(counts, SNAPSHOT_KEY, "left").fillna(0, list(_COUNTERS))
+    return summary.selectExpr(*SNAPSHOT_KEY, "snapshot_no = 1 AS first_run", "items", *_COUNTERS)
 
 
 def _shown() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import first_match
 from shelfcast.operators.settings import passing
-from shelfcast.sources.schemas import BIGINT, FLAG, struct
+from shelfcast.schemas import BIGINT, FLAG, struct
 from shelfcast.spec import ExitCode
 
 COUNTERS = {"written": "written", "skipped": "skipped", "invalid": "invalid", "duplicates": "duplicate"}

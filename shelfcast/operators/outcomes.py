@@ -14,7 +14,7 @@ from shelfcast.functions.rules import computed_once, first_match
 from shelfcast.operators.mapping import map_listings
 from shelfcast.operators.skew import attach, leading_rows
 from shelfcast.operators.validation import Check, broken_rules, main_rules, shape_checks, value_checks, with_problems
-from shelfcast.sources.schemas import ITEM_KEY
+from shelfcast.schemas import ITEM_KEY
 from shelfcast.spec import FEED_FIELDS
 from shelfcast.storage.tables import materialize
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.clock import period_start
 from shelfcast.functions.identifiers import id_number
 from shelfcast.operators.fields import is_for_sale
-from shelfcast.sources.schemas import BIGINT, FLAG, ITEM_KEY, TIME, struct
+from shelfcast.schemas import BIGINT, FLAG, ITEM_KEY, TIME, struct
 
 # An item's readings are first ordered within slices of this length.
 SLICE_SECONDS = 10

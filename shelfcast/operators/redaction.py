@@ -18,7 +18,10 @@ MIN_SECRET_LENGTH = 8
 
 @dataclass(frozen=True)
 class Redaction:
-    """What counts as a secret: ``known_secrets`` as they stand, and text that is shaped like a credential."""
+    """What counts as a secret: ``known_secrets`` as they stand, and text that is shaped like a credential.
+
+    Known secrets become part of the query plan, so Spark's event log has to be kept as private as they are.
+    """
 
     known_secrets: Sequence[str] = field(default=(), repr=False)
     webhook_host: str | None = None

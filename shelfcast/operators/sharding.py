@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import spec
 from shelfcast.operators.skew import attach
-from shelfcast.sources.schemas import ITEM_KEY
+from shelfcast.schemas import ITEM_KEY
 
 _ENDING = r"\.(?:{})\z".format("|".join(map(re.escape, spec.OUTPUT_FORMATS)))
 

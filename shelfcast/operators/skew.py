@@ -44,6 +44,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str,
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
+def of_shops(items: DataFrame, shops: DataFrame) -> DataFrame:
+    """The items whose shop is among ``shops``, a list of distinct ``shop_id``."""
+    return attach(items, shops, ["shop_id"], spread="item_id", how="left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import null_as_empty
 from shelfcast.operators.skew import attach
-from shelfcast.sources.schemas import SNAPSHOT_KEY
+from shelfcast.schemas import SNAPSHOT_KEY
 
 STATE_VERSION = 2
 SEPARATOR = "\x1f"

@@ -18,7 +18,7 @@ from shelfcast.functions.numbers import AMOUNT_TYPE, is_money, money_currency, p
 from shelfcast.functions.rules import first_match
 from shelfcast.functions.text import is_blank, is_empty, is_longer, matches, null_as_empty
 from shelfcast.functions.urls import is_bad_url
-from shelfcast.sources.schemas import TEXT, struct
+from shelfcast.schemas import TEXT, struct
 
 PROBLEMS = ArrayType(struct(rule=TEXT, field=TEXT))
 RULES_IN_REASON = 3

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.delta import apply_patches
 from shelfcast.operators.snapshots import COMPARED_FIELDS
-from shelfcast.sources.schemas import BIGINT, FLAG, ITEM_KEY, TEXT, struct
+from shelfcast.schemas import BIGINT, FLAG, ITEM_KEY, TEXT, struct
 from shelfcast.storage.tables import KeyedTable
 
 _ITEM = struct(shop_id=BIGINT, item_id=TEXT, **dict.fromkeys(COMPARED_FIELDS, TEXT), patched=FLAG)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.masking import mask_domain_in, masked_domain
 from shelfcast.operators.diff import FLAGS
 from shelfcast.operators.redaction import Redaction, redact
-from shelfcast.sources.schemas import BIGINT, TEXT, struct
+from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.spec import MAX_SHARD_ITEMS, ExitCode
 from shelfcast.storage.tables import empty_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.skew import attach, gather_by_key
 from shelfcast.operators.snapshots import STATE_VERSION, snapshot_digests, snapshots
 from shelfcast.plans.workspace import Workspace
-from shelfcast.sources.schemas import SNAPSHOT_KEY
+from shelfcast.schemas import SNAPSHOT_KEY
 from shelfcast.storage.tables import write_once
 
 

@@ -22,7 +22,7 @@ from shelfcast.operators.mapping import is_active
 from shelfcast.operators.push_outcomes import push_outcomes
 from shelfcast.operators.redaction import Redaction
 from shelfcast.operators.settings import resolve_settings
-from shelfcast.operators.skew import attach
+from shelfcast.operators.skew import of_shops
 from shelfcast.operators.snapshots import pack
 from shelfcast.operators.validation import Check
 from shelfcast.plans.report import build_report, push_facts, request_facts, snapshot_facts
@@ -145,7 +145,7 @@ class SyncRun:
                 self.workspace.state.import_history(history)
             return self.baseline
 
-        side_by_side(self.spark, load_baseline, lambda: self.verdicts)
+        side_by_side(self.spark, load_baseline, lambda: self.feed)
         self._finish("manifest", "reject_reports", "changes")
 
     def publish(self) -> None:
@@ -190,7 +190,7 @@ class SyncRun:
     @cached_property
     def feed(self) -> DataFrame:
         """The written rows of the shops that passed the guards."""
-        return self._of_shops(self.rows.where(outcomes.WRITTEN), self._passed)
+        return of_shops(self.rows.where(outcomes.WRITTEN), self._passed)
 
     @_step
     def quarantine(self) -> DataFrame:
@@ -215,7 +215,7 @@ class SyncRun:
     @_step
     def changes(self) -> DataFrame:
         """What the new feeds add, remove and change against the baseline."""
-        return changes(pair_items(self._of_shops(self.baseline, self._passed), self.feed))
+        return changes(pair_items(of_shops(self.baseline, self._passed), self.feed))
 
     @_step
     def deliveries(self) -> DataFrame:
@@ -265,10 +265,6 @@ class SyncRun:
     def _published(self) -> DataFrame:
         return self.deliveries.where("delivery != 'failed'").select("shop_id")
 
-    @staticmethod
-    def _of_shops(items: DataFrame, shops: DataFrame) -> DataFrame:
-        return attach(items, shops, ["shop_id"], spread="item_id", how="left_semi")
-
     def _finish(self, *steps: str) -> None:
         side_by_side(self.spark, *(partial(getattr, self, step) for step in steps))
 
@@ -281,6 +277,6 @@ class SyncRun:
         saving = self._published
         if self.options.sends_patches and self.options.retry_pushes:
             saving = saving.join(self.pushes.where("outcome = 'failed'"), "shop_id", "left_anti")
-        states = pack(self._of_shops(self.feed, saving), self.options.run_at)
+        states = pack(of_shops(self.feed, saving), self.options.run_at)
         digests = self.manifest.selectExpr("shop_id", "content_sha256 AS digest").distinct()
         self.workspace.state.save(self.name, states, digests)

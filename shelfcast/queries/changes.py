@@ -20,7 +20,7 @@ from shelfcast.queries.inputs import (
     read_snapshot_items,
     read_snapshots,
 )
-from shelfcast.sources.schemas import ITEM_KEY
+from shelfcast.schemas import ITEM_KEY
 from shelfcast.sources.tables import read_table
 
 

@@ -7,8 +7,8 @@ from shelfcast.operators.diff import changes, pair_last_two
 from shelfcast.operators.push_outcomes import push_outcomes
 from shelfcast.plans.live_table import LiveTable
 from shelfcast.queries.inputs import output_folder, read_patches, read_settings, read_snapshots
+from shelfcast.schemas import ITEM_KEY
 from shelfcast.sinks.outbox import write_outbox
-from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.tables import materialize
 

@@ -9,9 +9,9 @@ from shelfcast.operators.skew import leading_rows
 from shelfcast.plans.sync import SyncOptions, SyncRun
 from shelfcast.plans.workspace import Workspace
 from shelfcast.queries.inputs import RUN_AT, output_folder, read_variants
+from shelfcast.schemas import ITEM_KEY
 from shelfcast.sinks.formats import read_feeds
 from shelfcast.sinks.outbox import read_outbox
-from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.sources.tables import read_saved_states, read_table
 
 TRIAL_ROWS = 100

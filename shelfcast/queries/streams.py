@@ -47,7 +47,7 @@ def stream_snapshot_changes(spark: SparkSession, data_dir: str, output_dir: str
     """Merge arriving snapshots into a catalog of every item ever seen, and log their changes."""
     job = SnapshotChanges(spark, output_folder(spark, output_dir))
     # A snapshot may span files, and cutting it in two would look like a mass removal.
-    return job.catch_up(stream_table(spark, data_dir, "saved_states", batch_bytes=None))
+    return job.catch_up(stream_table(spark, data_dir, "saved_states", batch_files=None))
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.schemas import BIGINT, TEXT, struct
+from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
 from shelfcast.storage.task_io import open_folder, put_in_place, stage_file

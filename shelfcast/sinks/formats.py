@@ -15,8 +15,8 @@ from shelfcast.functions.lists import last_per_key
 from shelfcast.functions.paths import name_of_file, path_segment, shop_of_file
 from shelfcast.functions.text import null_as_empty
 from shelfcast.operators.skew import gather_by_key
+from shelfcast.schemas import FEED_ROW, TEXT, struct
 from shelfcast.session import side_by_side
-from shelfcast.sources.schemas import FEED_ROW, TEXT, struct
 from shelfcast.spec import FEED_FIELDS, OUTPUT_FORMATS, TEXT_FIELDS
 
 SEPARATORS = {"csv.gz": ",", "tsv.gz": "\t"}

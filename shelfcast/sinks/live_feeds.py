@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfcast.operators.skew import attach
+from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.sinks.formats import read_feeds
-from shelfcast.sources.schemas import BIGINT, TEXT, struct
 from shelfcast.storage.tables import KeyedTable
 
 _FILE = struct(file_name=TEXT, file_sha256=TEXT)

@@ -14,8 +14,8 @@ from shelfcast.functions.json_text import json_string
 from shelfcast.functions.paths import path_segment, shop_file, shop_of_file
 from shelfcast.operators.delta import assign_chunks
 from shelfcast.operators.skew import attach
+from shelfcast.schemas import FLAG, PRODUCT_KEY, TEXT, struct
 from shelfcast.sinks.named_files import write_named_files
-from shelfcast.sources.schemas import FLAG, PRODUCT_KEY, TEXT, struct
 from shelfcast.spec import PRODUCTS_PER_PATCH
 from shelfcast.storage.tables import materialize
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.functions.masking import MASK
-from shelfcast.sources.schemas import DELTA_RESPONSES
+from shelfcast.schemas import DELTA_RESPONSES
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
 from shelfcast.storage.task_io import each_row, open_folder

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.paths import shop_file, shop_of_file
 from shelfcast.functions.text import clamp
 from shelfcast.operators.skew import leading_rows
+from shelfcast.schemas import TEXT, struct
 from shelfcast.sinks.formats import CSV_READING, csv_line
 from shelfcast.sinks.named_files import write_named_files
-from shelfcast.sources.schemas import TEXT, struct
 
 REPORT_ROWS = 200
 REPORT_TITLE_LIMIT = 120

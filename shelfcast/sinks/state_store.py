@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import attach
 from shelfcast.operators.snapshots import latest_states, snapshots, unpack
-from shelfcast.sources.schemas import BIGINT, SAVED_STATES, TEXT, TIME, struct
+from shelfcast.schemas import BIGINT, SAVED_STATES, TEXT, TIME, struct
 from shelfcast.storage import folders
 from shelfcast.storage.tables import KeyedTable, empty_table, materialize, write_once
 

@@ -11,7 +11,7 @@ from shelfcast.functions.paths import shop_of_file
 from shelfcast.functions.rules import computed_once, first_match
 from shelfcast.functions.text import tidy
 from shelfcast.operators.skew import attach, use_all_cores
-from shelfcast.sources.schemas import PRODUCT_VARIANTS, VARIANT, in_camel_case
+from shelfcast.schemas import PRODUCT_VARIANTS, VARIANT, in_camel_case
 from shelfcast.storage.tables import write_once
 
 _ROW_IN_TASK = (1 << 33) - 1

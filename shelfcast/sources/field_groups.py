@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.rules import any_of
-from shelfcast.sources.schemas import PRODUCT, PRODUCT_VARIANTS, VARIANT, struct
+from shelfcast.schemas import PRODUCT, PRODUCT_VARIANTS, VARIANT, struct
 from shelfcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)

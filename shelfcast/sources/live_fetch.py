@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.operators.settings import passing
+from shelfcast.schemas import BIGINT, FLAG, INT, PRODUCT_VARIANTS, TEXT, TEXTS, struct
 from shelfcast.session import side_by_side
 from shelfcast.sources.bulk_export import ingest_export, read_export_files
 from shelfcast.sources.paged_fetch import rebuild_fetches
-from shelfcast.sources.schemas import BIGINT, FLAG, INT, PRODUCT_VARIANTS, TEXT, TEXTS, struct
 from shelfcast.sources.shop_service import EXPORT_STATUS_QUERY, Answer, ShopService, export_mutation, page_query
 from shelfcast.storage import folders
 from shelfcast.storage.tables import AppendTable, write_once

@@ -15,8 +15,8 @@ from shelfcast.functions.lists import entry_count
 from shelfcast.functions.rules import computed_once
 from shelfcast.operators.chains import START, follow_chains
 from shelfcast.operators.skew import first_per_key
+from shelfcast.schemas import FLAG, TEXT, VARIANT, in_camel_case, struct
 from shelfcast.session import side_by_side
-from shelfcast.sources.schemas import FLAG, TEXT, VARIANT, in_camel_case, struct
 from shelfcast.storage.tables import materialize, write_once
 
 FETCH_KEY = ["shop_id", "fetch_id"]

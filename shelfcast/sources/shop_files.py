@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from shelfcast.functions.paths import shop_of_file
-from shelfcast.sources.schemas import INT, SAVED_STATES, SHOP_CONFIGS, TEXT, TEXTS, TIME, struct
+from shelfcast.schemas import INT, SAVED_STATES, SHOP_CONFIGS, TEXT, TEXTS, TIME, struct
 
 
 def read_config_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfcast.functions.masking import MASK
+from shelfcast.schemas import VARIANT, camel_case, in_camel_case
 from shelfcast.sources.field_groups import OPTIONAL_GROUPS, without_groups
-from shelfcast.sources.schemas import VARIANT, camel_case, in_camel_case
 from shelfcast.web import Client, json_request, shop_variable
 
 TOKEN_VARIABLE = "SHELFCAST_SHOP_TOKEN"

@@ -7,13 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.schemas import SAVED_STATES, TABLES
+from shelfcast.schemas import SAVED_STATES, TABLES
 from shelfcast.storage import folders
 from shelfcast.storage.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-BATCH_BYTES = 256 << 30
+BATCH_FILES = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -31,14 +31,14 @@ def read_saved_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_states")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int | None = BATCH_FILES) -> DataFrame:
     """The table as a stream: the files that are there now, then each file that lands in it.
 
-    A backlog is worked off in batches of ``batch_bytes``. With None, a batch takes every new file.
+    A backlog is worked off in batches of ``batch_files``. With None, a batch takes every new file.
     """
     reader = spark.readStream.schema(TABLES[name])
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
     # A streaming source has to be a folder or a pattern, and only a pattern also matches a single file.
     folder, _, entry = _existing_path(spark, data_dir, name).rpartition("/")
     return reader.parquet(f"{folder}/{{{entry}}}")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.storage import folders
 
-Merge = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 Version = int | str
 
 
@@ -76,21 +76,16 @@ class KeyedTable:
     Versions, numbers or names, must sort in the order in which they are written, by one writer at a time.
     """
 
+    compact_every = 16
+
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        merge: Merge | None = None,
-        compact_every: int = 16,
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], merge: Transform | None = None
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
         self.merge = merge or self._newest_rows
-        self.compact_every = compact_every
 
     def versions(self) -> list[str]:
         return [version for version, _ in self._steps()]
@@ -111,12 +106,15 @@ class KeyedTable:
         kind = "whole" if compact or not earlier else "changes"
         write_once(self.spark, f"{self.folder}/{version}.{kind}", lambda: rows)
 
-    def read(self, before: Version | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given version."""
+    def read(self, before: Version | None = None, narrow: Transform | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given version.
+
+        ``narrow`` picks rows by their keys before they are merged, so that only those are shuffled.
+        """
         paths = self._paths(before)
         if not paths:
             return empty_table(self.spark, self.schema)
-        stored = self._stored(paths)
+        stored = narrow(self._stored(paths)) if narrow else self._stored(paths)
         return (stored if len(paths) == 1 else self.merge(stored)).select(*self.schema.names)
 
     def _steps(self) -> list[tuple[str, str]]:

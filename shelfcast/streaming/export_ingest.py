@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.identifiers import id_number
 from shelfcast.operators.skew import use_all_cores
+from shelfcast.schemas import PRODUCT_VARIANTS, TEXT, struct
 from shelfcast.sources.bulk_export import ParsedExport, parse_export_lines
-from shelfcast.sources.schemas import PRODUCT_VARIANTS, TEXT, struct
 from shelfcast.storage.tables import AppendTable
 from shelfcast.streaming.job import StreamJob
 

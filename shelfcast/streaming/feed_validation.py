@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.outcomes import REJECTED, WRITTEN, screen_records
 from shelfcast.operators.skew import use_all_cores
 from shelfcast.operators.validation import PROBLEMS
-from shelfcast.sources.schemas import BIGINT, FEED_RECORDS, FEED_ROW, ITEM_KEY, struct
+from shelfcast.schemas import BIGINT, FEED_RECORDS, FEED_ROW, ITEM_KEY, struct
 from shelfcast.storage.tables import AppendTable, KeyedTable, materialize
 from shelfcast.streaming.job import StreamJob
 

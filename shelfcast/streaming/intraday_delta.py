@@ -8,8 +8,8 @@ from shelfcast.operators.delta import is_available
 from shelfcast.operators.fields import availability
 from shelfcast.operators.readings import item_readings
 from shelfcast.operators.settings import with_settings
+from shelfcast.schemas import BIGINT, FLAG, ITEM_KEY, TEXT, TIME, struct
 from shelfcast.sinks.outbox import write_outbox
-from shelfcast.sources.schemas import BIGINT, FLAG, ITEM_KEY, TEXT, TIME, struct
 from shelfcast.storage.tables import KeyedTable, materialize, write_once
 from shelfcast.streaming.job import StreamJob
 
@@ -50,7 +50,8 @@ class IntradayDelta(StreamJob):
             .withColumns({"group_id": F.coalesce(id_number("product_id"), "item_id"), "status": availability()})
             .withColumn("available", is_available("status"))
         )
-        told = self.published.read(before=batch_id).selectExpr(*ITEM_KEY, "status AS told_status")
+        earlier = self.published.read(before=batch_id, narrow=lambda rows: rows.join(latest, ITEM_KEY, "left_semi"))
+        told = earlier.selectExpr(*ITEM_KEY, "status AS told_status")
         patches = current.join(told, ITEM_KEY, "left").where("status != coalesce(told_status, saved_status)")
         write_outbox(
             patches.selectExpr(*ITEM_KEY, "group_id", "status", "available", "string(NULL) AS title"),

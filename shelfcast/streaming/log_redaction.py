@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.clock import utc_date
 from shelfcast.operators.redaction import Redaction, redact
-from shelfcast.sources.schemas import INT, LOG_MESSAGES, struct
+from shelfcast.schemas import INT, LOG_MESSAGES, struct
 from shelfcast.storage.tables import AppendTable
 from shelfcast.streaming.job import StreamJob
 

@@ -1,12 +1,15 @@
 """Following a landing folder of full snapshots."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.diff import FLAGS, changes, pair_consecutive
+from shelfcast.operators.skew import of_shops
 from shelfcast.operators.snapshots import COMPARED_FIELDS, snapshot_calendar, snapshots, unpack
-from shelfcast.sources.schemas import BIGINT, FLAG, ITEM_KEY, TEXT, TIME, struct
-from shelfcast.storage.tables import AppendTable, KeyedTable
+from shelfcast.schemas import BIGINT, FLAG, ITEM_KEY, TEXT, TIME, struct
+from shelfcast.storage.tables import AppendTable, KeyedTable, materialize
 from shelfcast.streaming.job import StreamJob
 
 _SHOWN = struct(**dict.fromkeys(COMPARED_FIELDS, TEXT))
@@ -29,11 +32,12 @@ class SnapshotChanges(StreamJob):
         return snapshots(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        standing = self.catalog.read(before=batch_id).where("listed").withColumn("group_id", F.lit(""))
-        events = changes(pair_consecutive(unpack(batch), snapshot_calendar(batch), standing))
-        logged = self.change_log.append(
-            events.withColumn("last", F.coalesce("new", "old")).select("*", "last.*"), batch_id
-        )
+        calendar = materialize(snapshot_calendar(batch), "calendar")
+        shops = calendar.where("age = 0").select("shop_id")
+        known = self.catalog.read(before=batch_id, narrow=partial(of_shops, shops=shops))
+        events = changes(pair_consecutive(unpack(batch), calendar, standing=known.where("listed")))
+        last_shown = events.withColumn("last", F.coalesce("new", "old")).select("*", "last.*")
+        logged = self.change_log.append(last_shown, batch_id)
         updates = logged.selectExpr("*", "change != 'removed' AS listed", "1 AS events", "saved_at AS last_event_at")
         self.catalog.upsert(_after_events(updates), batch_id)
 

@@ -11,7 +11,7 @@ from shelfcast.functions.clock import utc_date, utc_hour
 from shelfcast.operators.fields import is_for_sale, is_oversold
 from shelfcast.operators.readings import STRETCH, item_readings, merge_stretches, stretches_by
 from shelfcast.operators.skew import attach
-from shelfcast.sources.schemas import BIGINT, DATE, ITEM_KEY, TEXT, TIME, VARIANT_UPDATES, struct
+from shelfcast.schemas import BIGINT, DATE, ITEM_KEY, TEXT, TIME, VARIANT_UPDATES, struct
 from shelfcast.storage.tables import AppendTable, KeyedTable
 from shelfcast.streaming.job import StreamJob
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.readings import with_item_id
-from shelfcast.sources.schemas import BIGINT, FLAG, INT, ITEM_KEY, TEXT, TIME, VARIANT_UPDATES, struct
+from shelfcast.schemas import BIGINT, FLAG, INT, ITEM_KEY, TEXT, TIME, VARIANT_UPDATES, struct
 from shelfcast.storage.tables import AppendTable, KeyedTable
 from shelfcast.streaming.job import StreamJob
 

@@ -7,7 +7,7 @@ import json
 import random
 from datetime import timedelta
 
-from shelfcast.sources.schemas import camel_case
+from shelfcast.schemas import camel_case
 from shelfcast.spec import AVAILABILITIES, OUTPUT_FORMATS, TEXT_FIELDS
 from tests.rows import RUN_AT, days_ago, media, reading, record, saved, shop, variant
 

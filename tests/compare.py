@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from shelfcast.queries import sql
-from shelfcast.sources.schemas import TABLES
+from shelfcast.schemas import TABLES
 
 
 def dicts(rows: DataFrame) -> list[dict]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.operators.settings import resolve_settings
-from shelfcast.sources.schemas import TABLES
+from shelfcast.schemas import TABLES
 
 RUN_AT = datetime(2026, 3, 9, 7, 20, tzinfo=UTC)
 

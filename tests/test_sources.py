@@ -10,10 +10,10 @@ from shelfcast.operators.mapping import feed_rows
 from shelfcast.operators.settings import resolve_settings
 from shelfcast.operators.snapshots import baseline
 from shelfcast.queries.changes import load_saved_state
+from shelfcast.schemas import PRODUCT_VARIANTS
 from shelfcast.sources.bulk_export import ingest_export, read_export_files
 from shelfcast.sources.field_groups import OPTIONAL_GROUPS, missing_groups, read_variants_without
 from shelfcast.sources.live_fetch import fetch_in_bulk, fetch_paged
-from shelfcast.sources.schemas import PRODUCT_VARIANTS
 from shelfcast.sources.shop_files import read_config_files, read_state_files
 from shelfcast.sources.shop_service import Answer, ShopService
 from tests.awkward import as_service_json

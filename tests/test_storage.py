@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.sinks.state_store import StateStore
-from shelfcast.sources.schemas import BIGINT, TEXT, struct
 from shelfcast.storage.folders import scratch_folder, scratch_scope
 from shelfcast.storage.tables import AppendTable, KeyedTable, materialize, write_once
 from tests.compare import tuples
@@ -36,7 +36,8 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 
 def test_upserts_survive_compaction_and_repeats(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.compact_every = 2
     steps = {1: [(1, "a"), (2, "b")], 2: [(2, None)], 9: [(3, "c")], 10: [(1, "z")]}
     for version, rows in [*steps.items(), (2, [(2, "again")])]:
         table.upsert(spark.createDataFrame(rows, SCHEMA), version)

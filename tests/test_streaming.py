@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.queries import streams
 from shelfcast.sinks.outbox import read_outbox
+from shelfcast.sources.tables import stream_table
 from shelfcast.storage import folders
+from shelfcast.storage.tables import KeyedTable
 from shelfcast.streaming.feed_validation import FeedValidation
 from shelfcast.streaming.snapshot_changes import SnapshotChanges
 from shelfcast.streaming.variant_upsert import VariantUpsert
-from tests.compare import assert_same_rows, dicts, expected, stored
-from tests.rows import arrow_table
+from tests.compare import assert_same_rows, dicts, expected, stored, tuples
+from tests.rows import arrow_table, days_ago, reading
 
 
 @pytest.fixture
@@ -26,6 +28,7 @@ def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
     """
     data, output = tmp_path / "data", str(tmp_path / "output")
     rename = folders.rename
+    monkeypatch.setattr(KeyedTable, "compact_every", 2)
 
     def rename_and_crash(session, source: str, target: str) -> None:
         rename(session, source, target)
@@ -121,3 +124,21 @@ def test_only_redacted_messages_are_stored(spark, run_roughly, awkward_dir):
     assert sorted(path.name for path in Path(folder).iterdir()) == ["checkpoint", "messages"]
     messages = spark.read.parquet(f"{folder}/messages").select("log_id", "message", "hits")
     assert_same_rows(messages, expected("redact_secrets", awkward_dir))
+
+
+def test_a_running_stream_picks_up_new_files_and_keeps_no_scratch_space(spark, tmp_path):
+    landing, shared = tmp_path / "variant_updates.parquet", Path(spark.conf.get("spark.checkpoint.dir"))
+    landing.mkdir()
+    scratch_before = set(shared.iterdir())
+    job = VariantUpsert(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(tmp_path), "variant_updates"), every="100 milliseconds")
+    try:
+        for update_id, (age, for_sale) in enumerate([(1, False), (2, True)]):
+            rows = arrow_table("variant_updates", [reading(update_id, 7, days_ago(age), for_sale)])
+            pq.write_table(rows, tmp_path / "arriving")
+            (tmp_path / "arriving").rename(landing / f"{update_id}.parquet")
+            query.processAllAvailable()
+            assert tuples(job.result(), "available_for_sale", "first_observed_at") == [(False, days_ago(age))]
+    finally:
+        query.stop()
+    assert set(shared.iterdir()) == scratch_before
