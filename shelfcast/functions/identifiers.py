@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import SPACE, ColumnOrName, matches
 
+# The digit counts of the four GS1 barcode forms.
 GTIN_LENGTHS = (8, 12, 13, 14)
 
 _ID_NUMBER = r"(?:/|\A(?=[0-9]+\z))([0-9]++)(?:[?#]|\z)"

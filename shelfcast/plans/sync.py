@@ -158,7 +158,7 @@ class SyncRun:
         # Patches come before the state: once that is saved, no later run would find these changes again.
         if self.options.writes_patches:
             self._finish("pushes" if self.options.sends_patches else "requests")
-        side_by_side(self.spark, self._switch_live_feeds, self._save_state, lambda: self.report)
+        side_by_side(self.spark, self._switch_live_feeds, self._save_state)
 
     @_step
     def settings(self) -> DataFrame:
@@ -244,6 +244,7 @@ class SyncRun:
 
     @_step
     def report(self) -> DataFrame:
+        """Written last, so that only a finished run has a report."""
         facts = snapshot_facts(self.feed, self.manifest, self.baseline, self.changes)
         if not self.options.dry_run:
             facts.append(self.deliveries)

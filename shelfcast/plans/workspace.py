@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import side_by_side
 from shelfcast.sinks.live_feeds import LiveFeeds
 from shelfcast.sinks.state_store import StateStore
 
@@ -34,8 +35,9 @@ class Workspace:
 
     def status(self, shops: DataFrame) -> DataFrame:
         """Add what a reader now finds for each shop: ``live_items``, those ``in_stock``, and ``state_items``."""
+        feeds, baseline = side_by_side(self.spark, self.feeds.read, self.state.baseline)
         in_stock = F.expr("count_if(availability = 'in_stock') AS in_stock")
-        live = self.feeds.read().groupBy("shop_id").agg(F.count("*").alias("live_items"), in_stock)
-        saved = self.state.baseline().groupBy("shop_id").agg(F.count("*").alias("state_items"))
+        live = feeds.groupBy("shop_id").agg(F.count("*").alias("live_items"), in_stock)
+        saved = baseline.groupBy("shop_id").agg(F.count("*").alias("state_items"))
         counted = shops.join(live, "shop_id", "left").join(saved, "shop_id", "left")
         return counted.fillna(0, ["live_items", "in_stock", "state_items"])

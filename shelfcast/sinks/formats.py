@@ -3,10 +3,9 @@
 JSON lines keep lists, objects and integers as such. The tabular formats hold 44 cells of text.
 """
 
-from collections.abc import Sequence
 from functools import cache, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -15,7 +14,7 @@ from shelfcast.functions.lists import last_per_key
 from shelfcast.functions.paths import name_of_file, path_segment, shop_of_file
 from shelfcast.functions.text import null_as_empty
 from shelfcast.operators.skew import gather_by_key
-from shelfcast.schemas import FEED_ROW, TEXT, struct
+from shelfcast.schemas import FEED_ROW, NAMED_VALUES, TEXT, struct
 from shelfcast.session import side_by_side
 from shelfcast.spec import FEED_FIELDS, OUTPUT_FORMATS, TEXT_FIELDS
 
@@ -87,35 +86,43 @@ def write_feed_folder(feed: DataFrame, folder: str, output_format: str, spread:
         writer.csv(folder, sep=SEPARATORS[output_format], header=True)
 
 
-def read_feed_folder(spark: SparkSession, folders: str | Sequence[str], output_format: str) -> DataFrame:
+def read_feed_folder(spark: SparkSession, folders: str | list[str], output_format: str) -> DataFrame:
     """The rows of all files of one format, with their ``folder`` name, ``shop_id`` and ``file_name``.
 
     JSON lines come back typed, with the ``key_count`` of each line and the options sorted by name.
     Tabular formats come back as text; CSV and TSV give null for an empty cell.
     """
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=f"*.{output_format}")
-    paths = [folders] if isinstance(folders, str) else list(folders)
-    if output_format == "parquet":
-        return reader.schema(_CELLS).parquet(*paths).select(*_origin(), "*")
-    if output_format in SEPARATORS:
-        reader = reader.schema(_CELLS).options(**CSV_READING)
-        return reader.csv(paths, sep=SEPARATORS[output_format]).select(*_origin(), "*")
-    lines = reader.text(paths, lineSep="\n")
+    if output_format != "jsonl.gz":
+        return _read_files(spark, folders, output_format)
+    lines = _reader(spark, output_format).text(folders, lineSep="\n")
     parsed = lines.select(*_origin(), "value", F.from_json("value", _JSON_ROW).alias("row"))
     rows = parsed.selectExpr("* EXCEPT (value, row)", "size(json_object_keys(value)) AS key_count", "row.*")
-    return rows.withColumn(
-        "variant_dict", F.sort_array(F.map_entries("variant_dict")).cast(FEED_ROW["variant_dict"].dataType)
-    )
+    return rows.withColumn("variant_dict", F.sort_array(F.map_entries("variant_dict")).cast(NAMED_VALUES))
 
 
-def read_feeds(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
+def read_feeds(spark: SparkSession, folders: str | list[str]) -> DataFrame:
     """The text fields of the feed files of every format, null where absent or empty."""
-    by_format = side_by_side(spark, *(partial(read_feed_folder, spark, folders, name) for name in OUTPUT_FORMATS))
+    by_format = side_by_side(spark, *(partial(_read_files, spark, folders, name) for name in OUTPUT_FORMATS))
     origin = ["folder", "shop_id", "file_name"]
-    rows = reduce(DataFrame.union, (feed.select(*origin, *TEXT_FIELDS) for feed in by_format))
+    rows = reduce(DataFrame.union, (feed.selectExpr(*origin, *TEXT_FIELDS) for feed in by_format))
     return rows.selectExpr(*origin, *(f"nullif({field}, '') AS {field}" for field in TEXT_FIELDS))
 
 
+def _read_files(spark: SparkSession, folders: str | list[str], output_format: str) -> DataFrame:
+    reader = _reader(spark, output_format)
+    if output_format == "jsonl.gz":
+        rows = reader.schema(_JSON_ROW).json(folders)
+    elif output_format == "parquet":
+        rows = reader.schema(_CELLS).load(folders, format="parquet")
+    else:
+        rows = reader.schema(_CELLS).options(**CSV_READING).csv(folders, sep=SEPARATORS[output_format])
+    return rows.select(*_origin(), "*")
+
+
+def _reader(spark: SparkSession, output_format: str) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup="true", pathGlobFilter=f"*.{output_format}")
+
+
 @cache
 def _origin() -> list[Column]:
     return [path_segment(3).alias("folder"), shop_of_file().alias("shop_id"), name_of_file().alias("file_name")]

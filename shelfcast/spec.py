@@ -85,6 +85,7 @@ LENGTH_LIMITS = {
     "seller_name": 70,
 }
 
+# Fields that hold a URL.
 CHECKOUT_POLICY_FIELDS = ("seller_privacy_policy", "seller_tos")
 SELLER_URL_FIELDS = ("seller_url", "return_policy", *CHECKOUT_POLICY_FIELDS)
 URL_FIELDS = ("url", "image_url", *SELLER_URL_FIELDS)
@@ -110,6 +111,7 @@ WEIGHT_UNITS = {"GRAMS": "g", "KILOGRAMS": "kg", "OUNCES": "oz", "POUNDS": "lb"}
 # File formats, each named by the ending of its files.
 OUTPUT_FORMATS = ("jsonl.gz", "csv.gz", "tsv.gz", "parquet")
 
+# The most files per shop, items per file and products per patch request.
 MAX_SHARDS = 64
 MAX_SHARD_ITEMS = 500_000
 PRODUCTS_PER_PATCH = 500

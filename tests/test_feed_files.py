@@ -7,6 +7,7 @@ import io
 import json
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -144,18 +145,20 @@ def test_a_wrong_byte_count_keeps_all_the_shops_earlier_files(spark, tmp_path):
     assert sorted(path for path in (tmp_path / "drop").rglob("*") if path.is_file()) == sorted(earlier)
 
 
-def test_the_manifest_describes_the_delivered_files(spark, sample_dir, tmp_path):
-    files = dicts(deliver_feed_files(spark, sample_dir, str(tmp_path)).orderBy("shop_id", "file_name"))
-    shard_counts = {row["shop_id"]: row["shard_count"] for row in expected("running_shops", sample_dir)}
-    clean = {(row["shop_id"], row["item_id"]) for row in expected("stream_feed_validation", sample_dir)}
+def test_the_manifest_describes_the_delivered_files(spark, data_dir, tmp_path):
+    files = dicts(deliver_feed_files(spark, data_dir, str(tmp_path)).orderBy("shop_id", "file_name"))
+    shard_counts = {row["shop_id"]: row["shard_count"] for row in expected("running_shops", data_dir)}
+    clean = {(row["shop_id"], row["item_id"]) for row in expected("stream_feed_validation", data_dir)}
     routed = Counter(
         (row["shop_id"], row["file_name"])
-        for row in expected("shard_routing", sample_dir)
+        for row in expected("shard_routing", data_dir)
         if row["shop_id"] in shard_counts and (row["shop_id"], row["item_id"]) in clean
     )
     assert {(file["shop_id"], file["file_name"]): file["records"] for file in files if file["records"]} == routed
+    delivered = {(path.parent.name, unquote(path.name)): path for path in tmp_path.glob("drop/*/*")}
+    assert len(delivered) == len(files)
     for file in files:
-        content = (tmp_path / "drop" / f"shop_id={file['shop_id']}" / file["file_name"]).read_bytes()
+        content = delivered[f"shop_id={file['shop_id']}", file["file_name"]].read_bytes()
         digests = [other["file_sha256"] for other in files if other["shop_id"] == file["shop_id"]]
         assert (file["bytes"], file["file_sha256"]) == (len(content), hashlib.sha256(content).hexdigest())
         assert file["content_sha256"] == hashlib.sha256("".join(digests).encode()).hexdigest()
