@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", help="build, guard and publish every shop's feed")
     sync.set_defaults(run=_sync)
-    sync.add_argument("--data", required=True, help="the folder of input tables")
+    sync.add_argument("--data", default=".", help="the folder of input tables (default: the current one)")
     sync.add_argument("--workspace", required=True, help="the folder that keeps runs, live feeds and state")
     sync.add_argument("--drop", help="the folder that the receiver reads (default: drop/ in the workspace)")
     sync.add_argument("--shop-files", metavar="FOLDER", help="take settings and first states from JSON files per shop")

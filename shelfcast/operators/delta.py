@@ -4,7 +4,7 @@ A patch can only change the availability or title of an item that the receiver a
 removals and prices have to wait for the next snapshot.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import spec
@@ -44,14 +44,16 @@ def group_by_product(patches: DataFrame) -> DataFrame:
 def assign_chunks(patches: DataFrame, chunk_size: int = spec.PRODUCTS_PER_PATCH) -> DataFrame:
     """One row per patched product, with the ``chunk_no`` of its request and its ``slot`` in it, both from 0.
 
-    A shop's products are taken in the order of their ``first_item_id``.
+    A shop's products are taken in the order of their ``first_item_id``. ``variants`` counts the product's
+    patches, and ``chunk_variants`` those of its whole request.
     """
     products = patches.groupBy(*PRODUCT_KEY).agg(
         F.min("item_id").alias("first_item_id"), F.count("*").alias("variants")
     )
-    return with_position(products, ["shop_id"], "first_item_id").selectExpr(
+    chunked = with_position(products, ["shop_id"], "first_item_id").selectExpr(
         "* EXCEPT (position)", f"(position - 1) div {chunk_size} AS chunk_no", f"(position - 1) % {chunk_size} AS slot"
     )
+    return chunked.withColumn("chunk_variants", F.sum("variants").over(Window.partitionBy("shop_id", "chunk_no")))
 
 
 def apply_patches(live: DataFrame, patches: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
 from shelfcast.storage.task_io import Staged, each_row, open_folder, put_in_place, stage_file
 
+# Callers write a file with more rows than this in parts, and join those.
+ROWS_PER_PART = 100_000
 ROW_GROUP_ROWS = 20_000
 _GZIP_LEVEL = 6
 _WRITTEN = "path string, rows bigint, bytes bigint, sha256 string"
@@ -30,7 +32,11 @@ _WRITTEN = "path string, rows bigint, bytes bigint, sha256 string"
 Naming = Callable[[str, str], str]
 
 
-def write_named_files(rows: DataFrame, folder: str, order: Sequence[str], naming: Naming | None = None) -> DataFrame:
+def _plain_name(path: str, sha256: str) -> str:
+    return path
+
+
+def write_named_files(rows: DataFrame, folder: str, order: Sequence[str], naming: Naming = _plain_name) -> DataFrame:
     """Write one file per ``path`` and return each file's ``path``, ``rows``, ``bytes`` and ``sha256``.
 
     A ``.parquet`` file holds the rows' ``cells``, a struct of strings. Any other file holds their
@@ -39,10 +45,10 @@ def write_named_files(rows: DataFrame, folder: str, order: Sequence[str], naming
     """
     content = [name for name in ("text", "cells") if name in rows.columns]
     arranged = rows.repartition("path").sortWithinPartitions("path", *order).select("path", *content)
-    return _run(arranged, folder, partial(_write_files, naming=naming))
+    return _run(arranged, folder, _write_files, naming)
 
 
-def join_files(parts: DataFrame, whole_path: Column, folder: str) -> DataFrame:
+def join_files(parts: DataFrame, whole_path: Column, folder: str, naming: Naming = _plain_name) -> DataFrame:
     """Join files that ``write_named_files`` listed, in the order of their paths, into one per ``whole_path``.
 
     Gzip members are appended as they are, so the costly encoding stays with the tasks that wrote the parts.
@@ -50,18 +56,21 @@ def join_files(parts: DataFrame, whole_path: Column, folder: str) -> DataFrame:
     files = parts.groupBy(whole_path.alias("whole")).agg(
         F.sort_array(F.collect_list("path")).alias("parts"), F.sum("rows").alias("rows")
     )
-    return _run(files.repartition(parts.sparkSession.sparkContext.defaultParallelism, "whole"), folder, _join_files)
+    spread = files.repartition(parts.sparkSession.sparkContext.defaultParallelism, "whole")
+    return _run(spread, folder, _join_files, naming)
 
 
-def _run(rows: DataFrame, folder: str, task: Callable) -> DataFrame:
+def _run(rows: DataFrame, folder: str, task: Callable, naming: Naming) -> DataFrame:
     spark = rows.sparkSession
     with folders.staging_folder(spark, folder) as staging:
-        bound = partial(task, target=folders.qualified(spark, folder), staging=posixpath.basename(staging))
+        bound = partial(
+            task, target=folders.qualified(spark, folder), staging=posixpath.basename(staging), naming=naming
+        )
         return materialize(rows.mapInArrow(bound, _WRITTEN), "written-files")
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], target: str, staging: str, naming: Naming | None
+    batches: Iterator[pa.RecordBatch], target: str, staging: str, naming: Naming
 ) -> Iterator[pa.RecordBatch]:
     folder, row_counts = open_folder(target), Counter()
 
@@ -74,11 +83,13 @@ def _write_files(
     for path, runs in groupby(runs_of_one_path(), key=lambda run: run["path"][0].as_py()):
         encode = {".parquet": _write_parquet, ".gz": _write_gzip}.get(posixpath.splitext(path)[1], _write_text)
         staged = stage_file(folder, staging, partial(encode, runs))
-        put_in_place(folder, staged.path, naming(path, staged.sha256) if naming else path)
+        put_in_place(folder, staged.path, naming(path, staged.sha256))
         yield _listed(path, row_counts.pop(path), staged)
 
 
-def _join_files(batches: Iterator[pa.RecordBatch], target: str, staging: str) -> Iterator[pa.RecordBatch]:
+def _join_files(
+    batches: Iterator[pa.RecordBatch], target: str, staging: str, naming: Naming
+) -> Iterator[pa.RecordBatch]:
     folder = open_folder(target)
 
     def opened(parts: list[str]) -> Iterator[BinaryIO]:
@@ -89,7 +100,7 @@ def _join_files(batches: Iterator[pa.RecordBatch], target: str, staging: str) ->
     for file in each_row(batches):
         append = _append_parquet if file["whole"].endswith(".parquet") else _append_bytes
         staged = stage_file(folder, staging, partial(append, opened(file["parts"])))
-        put_in_place(folder, staged.path, file["whole"])
+        put_in_place(folder, staged.path, naming(file["whole"], staged.sha256))
         yield _listed(file["whole"], file["rows"], staged)
 
 

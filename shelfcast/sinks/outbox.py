@@ -4,6 +4,7 @@ The key is a hash of the payload. Writing the same patches again gives the same
 file twice does no harm.
 """
 
+import posixpath
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql.types import ArrayType
 from shelfcast.functions.json_text import json_string
 from shelfcast.functions.paths import path_segment, shop_file, shop_of_file
 from shelfcast.operators.delta import assign_chunks
-from shelfcast.operators.skew import attach
+from shelfcast.operators.skew import attach, with_position
 from shelfcast.schemas import FLAG, PRODUCT_KEY, TEXT, struct
-from shelfcast.sinks.named_files import write_named_files
+from shelfcast.sinks.named_files import ROWS_PER_PART, join_files, write_named_files
 from shelfcast.spec import PRODUCTS_PER_PATCH
+from shelfcast.storage.folders import staging_folder
 from shelfcast.storage.tables import materialize
 
 KEY_DIGITS = 32
@@ -25,30 +27,29 @@ _VARIANT = struct(availability=struct(available=FLAG, status=TEXT), id=TEXT, tit
 _PAYLOAD = struct(products=ArrayType(struct(id=TEXT, variants=ArrayType(_VARIANT))))
 
 
-def write_outbox(patches: DataFrame, folder: str, chunk_size: int = PRODUCTS_PER_PATCH) -> DataFrame:
+def write_outbox(
+    patches: DataFrame, folder: str, chunk_size: int = PRODUCTS_PER_PATCH, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
     """Write the patches as requests, and return one row per request with its content, key and ``path``.
 
     Each patch is rendered as its own stretch of the payload, and the stretches are sorted and streamed
-    to the file. So neither a request nor a product is ever gathered into one value.
+    to the file, so neither a request nor a product is ever gathered into one value. A request with more
+    than ``rows_per_part`` patches is sorted and written by many tasks, and only hashed by one.
     """
     patches = materialize(patches, "patches")
-    products = materialize(assign_chunks(patches, chunk_size), "chunks")
-    stem = shop_file(F.format_string("%06d", "chunk_no")).alias("path")
-    requests = products.groupBy("shop_id", "chunk_no").agg(
+    products = materialize(assign_chunks(patches, chunk_size).withColumn("path", _stem()), "chunks")
+    requests = products.groupBy("shop_id", "chunk_no", "path").agg(
         F.count("*").cast("int").alias("products"),
         F.sum("variants").alias("variants"),
         F.min_by("group_id", "slot").alias("first_group_id"),
         F.max_by("group_id", "slot").alias("last_group_id"),
     )
-    placed = attach(patches, products, PRODUCT_KEY, spread="item_id")
-    stretches = placed.select(stem, "slot", "item_id", _stretch().alias("text"))
-    endings = products.where("slot = 0").select(stem, F.lit(chunk_size), F.lit(""), F.lit("]}]}"))
-    written = write_named_files(stretches.union(endings), folder, ["slot", "item_id"], naming=_keyed_name)
-    return (
-        requests.select("*", stem)
-        .join(written.selectExpr("path", f"left(sha256, {KEY_DIGITS}) AS idempotency_key"), "path")
-        .selectExpr("* EXCEPT (path)", "concat(path, '-', idempotency_key, '.json') AS path")
-    )
+    oversized = F.col("chunk_variants") > rows_per_part
+    written = write_named_files(_stretches(patches, products.where(~oversized)), folder, ["place"], _keyed_name)
+    if not products.where(oversized).isEmpty():
+        written = written.union(_write_in_parts(_stretches(patches, products.where(oversized)), folder, rows_per_part))
+    keyed = requests.join(written.selectExpr("path", f"left(sha256, {KEY_DIGITS}) AS idempotency_key"), "path")
+    return keyed.selectExpr("* EXCEPT (path)", "concat(path, '-', idempotency_key, '.json') AS path")
 
 
 def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +73,27 @@ def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stretches(patches: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``text`` of the products' requests, in rows that ``place`` puts in order."""
+    placed = attach(patches, products, PRODUCT_KEY, spread="item_id")
+    variants = placed.select("path", F.struct("slot", "item_id").alias("place"), _stretch().alias("text"))
+    # A request has no more products than variants, so this slot comes after all of theirs.
+    endings = products.where("slot = 0").selectExpr("path", "struct(chunk_variants AS slot, '' AS item_id)", "']}]}'")
+    return variants.union(endings)
+
+
+def _write_in_parts(stretches: DataFrame, folder: str, rows_per_part: int) -> DataFrame:
+    with staging_folder(stretches.sparkSession, folder) as parts_folder:
+        part = F.expr(f"format_string('{posixpath.basename(parts_folder)}/%012d/', position div {rows_per_part})")
+        numbered = with_position(stretches, ["path"], "place").withColumn("path", F.concat(part, "path"))
+        parts = write_named_files(numbered, folder, ["position"])
+        return join_files(parts, F.substring_index("path", "/", -2), folder, _keyed_name)
+
+
+def _stem() -> Column:
+    return shop_file(F.format_string("%06d", "chunk_no"))
+
+
 def _keyed_name(stem: str, sha256: str) -> str:
     return f"{stem}-{sha256[:KEY_DIGITS]}.json"
 

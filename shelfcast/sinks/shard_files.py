@@ -11,13 +11,11 @@ from shelfcast.functions.rules import look_up
 from shelfcast.operators.sharding import list_shards, shard_of_item
 from shelfcast.operators.skew import attach
 from shelfcast.sinks import formats
-from shelfcast.sinks.named_files import join_files, write_named_files
+from shelfcast.sinks.named_files import ROWS_PER_PART, join_files, write_named_files
 from shelfcast.spec import FEED_FIELDS
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
 
-ROWS_PER_PART = 100_000
-
 
 def write_shard_files(
     feed: DataFrame,

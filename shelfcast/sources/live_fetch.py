@@ -117,7 +117,7 @@ def _pages_of(shop: dict, service: ShopService) -> Iterator[dict]:
     page = shop | {"goes_on": True}
     while page["goes_on"]:
         answer, dropped = _ask_patiently(service, page, page_query, size=page["page_size"], cursor=page["cursor"])
-        cursor = answer.get("data.productVariants.pageInfo.endCursor")
+        cursor = answer.get("data.productVariants.pageInfo.endCursor", str)
         page = page | {
             "call_id": page["call_id"] + 1,
             "request_cursor": page["cursor"],
@@ -154,7 +154,7 @@ def _finished_export(service: ShopService, shop: dict, started: Answer) -> str |
         answer = service.ask(shop, EXPORT_STATUS_QUERY)
         match answer.get("data.currentBulkOperation.status"):
             case "COMPLETED":
-                return answer.get("data.currentBulkOperation.url")
+                return answer.get("data.currentBulkOperation.url", str)
             case "CREATED" | "RUNNING" | None:
                 continue
             case status:

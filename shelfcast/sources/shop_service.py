@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import partial
+from types import UnionType
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -18,6 +19,7 @@ TOKEN_VARIABLE = "SHELFCAST_SHOP_TOKEN"
 PAGE_COST = 120
 MAX_PAUSE_SECONDS = 10
 
+EXPORT_STATUS_QUERY = "{ currentBulkOperation { status url } }"
 _ARGUMENTS = {"media": "(first: 12)"}
 
 
@@ -31,11 +33,11 @@ class ShopService:
     client: Client = field(default_factory=Client)
 
     def ask(self, shop: dict, query: str, **variables) -> "Answer":
-        """Make one call for a shop, then wait until its quota covers the next."""
-        token = self.token(shop["shop_id"])
-        if not token:
+        """Make one call, then wait until the quota covers the next. A shop that can't be called gets no answer."""
+        token, domain = self.token(shop["shop_id"]), shop["shop_domain"].strip().removeprefix("https://").rstrip("/")
+        if not (token and re.fullmatch(r"[A-Za-z0-9.-]+", domain)):
             return Answer(None)
-        url = self.endpoint.format(domain=shop["shop_domain"].strip().removeprefix("https://").rstrip("/"))
+        url = self.endpoint.format(domain=domain)
         payload = json.dumps({"query": query, "variables": variables}).encode()
         body = self.client.call(json_request("POST", url, payload, {self.token_header: token})).body
         answer = Answer(body and body.replace(token, MASK))
@@ -55,16 +57,22 @@ class Answer:
         self.errors = json.dumps(self.get("errors")) if self.get("errors") else ""
         self.throttled = "THROTTLED" in self.errors
 
-    def get(self, path: str):
+    def get(self, path: str, kind: type | UnionType = object):
+        """The value at a dotted path, or None if it is absent or of another kind."""
         value = self._parsed
         for key in path.split("."):
             value = value.get(key) if isinstance(value, dict) else None
-        return value
+        return value if isinstance(value, kind) else None
 
     def pause(self) -> float:
-        points = self.get("extensions.cost.throttleStatus.currentlyAvailable")
-        lacking = PAGE_COST if self.throttled else 0 if points is None else max(PAGE_COST - points, 0)
-        return min(lacking / (self.get("extensions.cost.throttleStatus.restoreRate") or 1), MAX_PAUSE_SECONDS)
+        """The seconds until the quota covers another page."""
+        points = self.get("extensions.cost.throttleStatus.currentlyAvailable", int | float)
+        rate = self.get("extensions.cost.throttleStatus.restoreRate", int | float)
+        if self.throttled:
+            points = 0
+        if points is None:
+            return 0
+        return min(max(PAGE_COST - points, 0) / max(rate or 1, 1), MAX_PAUSE_SECONDS)
 
     def refused_groups(self) -> set[str]:
         """The optional groups with a field that the errors name."""
@@ -84,9 +92,6 @@ def export_mutation(dropped_groups: Collection[str]) -> str:
     return f"mutation {{ bulkOperationRunQuery(query: {json.dumps(query)}) {{ bulkOperation {{ id }} }} }}"
 
 
-EXPORT_STATUS_QUERY = "{ currentBulkOperation { status url } }"
-
-
 def _variant_selection(dropped_groups: Collection[str]) -> str:
     return _selection(in_camel_case(without_groups(VARIANT, dropped_groups)))
 

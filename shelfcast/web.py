@@ -70,5 +70,5 @@ class Client:
                 answer = refusal
             with answer:
                 return Response(answer.status, answer.read().decode(errors="replace"))
-        except (OSError, http.client.HTTPException):
+        except (OSError, UnicodeError, http.client.HTTPException):
             return Response(None, None)

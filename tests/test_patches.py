@@ -30,8 +30,9 @@ def test_payloads_are_canonical_json_named_by_their_hash(spark, tmp_path):
         payload = json.dumps(body, sort_keys=True, ensure_ascii=False).encode()
         wanted[f"shop_id=1/{chunk_no:06d}-{hashlib.sha256(payload).hexdigest()[:32]}.json"] = payload
 
-    for rows in (patches, patches[::-1]):
-        requests = write_outbox(spark.createDataFrame(rows, PATCH), str(tmp_path))
+    # The second time, the two large requests are written in parts and the small one whole.
+    for rows, rows_per_part in [(patches, 10_000), (patches[::-1], 150)]:
+        requests = write_outbox(spark.createDataFrame(rows, PATCH), str(tmp_path), rows_per_part=rows_per_part)
         assert tuples(requests, "path", "products") == list(zip(wanted, (500, 500, 100), strict=True))
         assert {
             str(file.relative_to(tmp_path)): file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()
