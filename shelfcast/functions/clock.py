@@ -16,8 +16,10 @@ def period_start(moment: ColumnOrName, seconds: int) -> Column:
 
 
 def utc_hour(moment: ColumnOrName) -> Column:
+    """The start of the UTC hour that holds the moment."""
     return period_start(moment, HOUR_SECONDS)
 
 
 def utc_date(moment: ColumnOrName) -> Column:
+    """The UTC day that holds the moment."""
     return F.date_from_unix_date((F.unix_seconds(period_start(moment, DAY_SECONDS)) / DAY_SECONDS).cast("int"))

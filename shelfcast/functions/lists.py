@@ -9,6 +9,7 @@ from shelfcast.functions.text import ColumnOrName
 
 
 def entry_count(entries: ColumnOrName) -> Column:
+    """The number of entries; 0 for a null list."""
     return F.coalesce(F.array_size(F.array_compact(entries)), F.lit(0))
 
 

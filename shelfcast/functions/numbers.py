@@ -40,10 +40,12 @@ def is_money(text: ColumnOrName) -> Column:
 
 
 def money_amount(money: ColumnOrName) -> Column:
+    """The exact amount of a money text."""
     return F.substring_index(money, " ", 1).try_cast("decimal(38, 2)")
 
 
 def money_currency(money: ColumnOrName) -> Column:
+    """The currency of a money text."""
     return F.substring_index(money, " ", -1)
 
 

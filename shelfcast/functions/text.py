@@ -61,6 +61,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def is_longer(text: ColumnOrName, limit: int | Column) -> Column:
+    """True if the text has more than ``limit`` code points."""
     # The byte count is known without a scan, and it settles nearly every case.
     return (F.octet_length(text) > limit) & (F.length(text) > limit)
 

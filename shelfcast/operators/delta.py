@@ -14,6 +14,7 @@ from shelfcast.schemas import ITEM_KEY, PRODUCT_KEY
 
 
 def is_available(status: str) -> Column:
+    """True if a buyer can order an item whose availability is in the column ``status``."""
     return F.col(status).isin(*spec.ORDERABLE)
 
 

@@ -231,6 +231,7 @@ def seller() -> Layers:
 
 
 def is_for_sale() -> Column:
+    """The shop's own sale flag, which counts as false where it is missing."""
     return F.coalesce("available_for_sale", F.lit(False))
 
 

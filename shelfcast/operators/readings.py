@@ -27,6 +27,7 @@ STRETCH = struct(
 
 
 def with_item_id(updates: DataFrame) -> DataFrame:
+    """Add the ``item_id`` that a reading is about; null if its variant id has no number."""
     return updates.withColumn("item_id", id_number("variant_id"))
 
 

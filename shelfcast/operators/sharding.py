@@ -21,6 +21,7 @@ def routing_byte() -> Column:
 
 
 def shard_of_item() -> Column:
+    """The shard of ``item_id`` among ``shard_count``, from 0."""
     return routing_byte() % F.col("shard_count")
 
 

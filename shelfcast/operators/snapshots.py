@@ -63,6 +63,7 @@ def baseline(states: DataFrame) -> DataFrame:
 
 
 def snapshot_sizes(items: DataFrame) -> DataFrame:
+    """One row per snapshot with its number of ``items``."""
     return items.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("items"))
 
 

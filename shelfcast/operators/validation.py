@@ -32,6 +32,7 @@ class Check(NamedTuple):
 
 
 def check(rule: str, field: str, is_broken: Column) -> Check:
+    """A check that blames ``field`` for breaking ``rule`` wherever the condition is true."""
     return Check(field, F.when(is_broken, rule))
 
 

@@ -58,10 +58,12 @@ def snapshot_facts(feed: DataFrame, manifest: DataFrame, baseline: DataFrame, ch
 
 
 def request_facts(requests: DataFrame) -> DataFrame:
+    """What the report says about the patch requests in the outbox."""
     return requests.selectExpr("shop_id", "1 AS patch_requests", "variants AS patched_variants")
 
 
 def push_facts(pushes: DataFrame) -> DataFrame:
+    """What the report says about how the receiver took the patches."""
     refusal = "concat_ws(': ', 'patches were not accepted', stop_code)"
     return pushes.selectExpr("shop_id", "outcome AS push", f"if(outcome = 'ok', NULL, {refusal}) AS error")
 

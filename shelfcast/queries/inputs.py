@@ -17,10 +17,12 @@ RUN_AT = datetime(2026, 3, 9, 7, 20, tzinfo=UTC)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The given folder, or else a new one in scratch space."""
     return output_dir or scratch_folder(spark, "output")
 
 
 def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shop's settings with defaults filled in and its first problem."""
     return resolve_settings(read_table(spark, data_dir, "shop_configs"))
 
 
@@ -33,20 +35,25 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run would do with each variant. The date of the run has no say in that."""
     return account_for_variants(read_variants(spark, data_dir), read_settings(spark, data_dir), RUN_AT.date())
 
 
 def read_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's last usable state, unpacked."""
     return baseline(read_saved_states(spark, data_dir))
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of all snapshots, with their fingerprints still packed."""
     return snapshots(read_table(spark, data_dir, "saved_states"))
 
 
 def read_snapshot_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of all snapshots, unpacked."""
     return unpack(read_snapshots(spark, data_dir))
 
 
 def read_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per item whose change between its shop's last two snapshots can be pushed."""
     return patches_for(changes(pair_last_two(read_snapshots(spark, data_dir))), read_settings(spark, data_dir))

@@ -15,7 +15,8 @@ WITH checked AS (
                     OR shard_count NOT BETWEEN 1 AND 64 OR max_reject_ratio NOT BETWEEN 0 AND 1
                     OR max_reject_ratio::TEXT = 'nan' THEN 'range'
                WHEN len(target_countries) = 0
-                    OR NOT list_bool_and([regexp_full_match(code, '[A-Z]{2}') FOR code IN target_countries || [store_country]])
+                    OR NOT list_bool_and(
+                        [regexp_full_match(code, '[A-Z]{2}') FOR code IN target_countries || [store_country]])
                    THEN 'country'
                WHEN shop_id IN (
                    SELECT shop_id

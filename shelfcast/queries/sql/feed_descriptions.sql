@@ -1,6 +1,8 @@
 -- DuckDB can't decode character references: the function decode_entities has to be registered first.
 SELECT fetch_seq, clamped(chosen, 5000) AS description,
-       CASE WHEN seo IS NOT NULL THEN 'seo' WHEN html IS NOT NULL THEN 'html' WHEN chosen IS NOT NULL THEN 'title' END AS origin
+       CASE WHEN seo IS NOT NULL THEN 'seo'
+            WHEN html IS NOT NULL THEN 'html'
+            WHEN chosen IS NOT NULL THEN 'title' END AS origin
 FROM (SELECT fetch_seq,
              if(prefer_seo_description IS FALSE, NULL, tidy(product.seo.description)) AS seo,
              regexp_replace(product.description_html,

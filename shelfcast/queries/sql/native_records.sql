@@ -2,7 +2,8 @@
 WITH options AS (
     SELECT record_id, list({'name': name, 'value': value} ORDER BY name) AS options
     FROM (SELECT record_id, entry.name AS name, arg_max(entry.value, place) AS value
-          FROM (SELECT record_id, unnest(variant_dict) AS entry, generate_subscripts(variant_dict, 1) AS place FROM feed_records)
+          FROM (SELECT record_id, unnest(variant_dict) AS entry, generate_subscripts(variant_dict, 1) AS place
+                FROM feed_records)
           WHERE entry.name IS NOT NULL AND entry.value IS NOT NULL
           GROUP BY ALL)
     GROUP BY record_id

@@ -17,5 +17,6 @@ WITH RECURSIVE pages AS (
 )
 SELECT shop_id, fetch_id, row_number() OVER (PARTITION BY shop_id, fetch_id ORDER BY page_no, place) AS position,
        page_no, call_id, node ->> 'id' AS id, node ->> 'price' AS price
-FROM (SELECT shop_id, fetch_id, call_id, len(visited) AS page_no, unnest(nodes) AS node, generate_subscripts(nodes, 1) AS place
+FROM (SELECT shop_id, fetch_id, call_id, len(visited) AS page_no,
+             unnest(nodes) AS node, generate_subscripts(nodes, 1) AS place
       FROM walk SEMI JOIN (SELECT * FROM walk WHERE NOT goes_on) USING (shop_id, fetch_id))

@@ -59,12 +59,12 @@ def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
         shop_of_file().alias("shop_id"),
         F.substring_index(path_segment(1), "-", 1).cast("bigint").alias("chunk_no"),
         path_segment(3).alias("push"),
-        F.explode("products").alias("product"),
+        F.inline("products").alias("group_id", "variants"),
     )
-    return products.withColumn("variant", F.explode("product.variants")).selectExpr(
+    return products.withColumn("variant", F.explode("variants")).selectExpr(
         "shop_id",
         "variant.id AS item_id",
-        "product.id AS group_id",
+        "group_id",
         "variant.availability.status",
         "variant.availability.available",
         "variant.title",

@@ -82,6 +82,7 @@ class Answer:
 
 
 def page_query(dropped_groups: Collection[str]) -> str:
+    """Asks for one page of variants, with every field of their schema but the dropped groups'."""
     page = f"pageInfo {{ hasNextPage endCursor }} nodes{_variant_selection(dropped_groups)}"
     return f"query($size: Int!, $cursor: String) {{ productVariants(first: $size, after: $cursor) {{ {page} }} }}"
 

@@ -38,6 +38,7 @@ def write_once(
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that Spark removes from any plan that uses it."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.range(0).selectExpr(*columns).limit(0)
 

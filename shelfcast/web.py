@@ -17,6 +17,8 @@ TIMEOUT_SECONDS = 90
 
 
 class Response(NamedTuple):
+    """Both fields are None if no answer came."""
+
     status: int | None
     body: str | None
 

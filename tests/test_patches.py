@@ -95,3 +95,19 @@ def test_patches_update_but_never_insert_and_may_be_repeated(spark, tmp_path):
             ("a", "out_of_stock", "Old", True),
             ("b", "in_stock", "Old", False),
         ]
+
+
+def test_a_product_with_very_many_variants_survives_the_outbox(spark, tmp_path):
+    patches = spark.range(150_000).selectExpr(
+        "1L AS shop_id",
+        "string(id) AS item_id",
+        "if(id < 3, item_id, 'huge') AS group_id",
+        "'in_stock' AS status",
+        "true AS available",
+        "string(NULL) AS title",
+    )
+    assert tuples(write_outbox(patches, str(tmp_path)), "products", "variants") == [(4, 150_000)]
+    [file] = tmp_path.glob("*/*")
+    huge = json.loads(file.read_text())["products"][2]
+    assert [variant["id"] for variant in huge["variants"]] == sorted(map(str, range(3, 150_000)))
+    assert read_outbox(spark, str(tmp_path)).where("group_id = 'huge'").distinct().count() == 149_997

@@ -29,9 +29,8 @@ def largest_task_share(result: DataFrame) -> float:
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(rows, lookup, how):
-    assert tuples(salted_join(rows, lookup, ["key"], "id", how, rows_per_salt=20)) == tuples(
-        rows.join(lookup, "key", how)
-    )
+    salted = salted_join(rows, lookup, ["key"], "id", how, rows_per_salt=20)
+    assert tuples(salted) == tuples(rows.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -14,6 +14,7 @@ from shelfcast.schemas import PRODUCT_VARIANTS
 from shelfcast.sources.bulk_export import ingest_export, read_export_files
 from shelfcast.sources.field_groups import OPTIONAL_GROUPS, missing_groups, read_variants_without
 from shelfcast.sources.live_fetch import fetch_in_bulk, fetch_paged
+from shelfcast.sources.paged_fetch import rebuild_fetches
 from shelfcast.sources.shop_files import read_config_files, read_state_files
 from shelfcast.sources.shop_service import Answer, ShopService
 from tests.awkward import as_service_json
@@ -89,9 +90,21 @@ def test_settings_and_states_can_come_from_json_files(spark, tmp_path):
         (2, None, 0, ["FR", "BE"], None),
         (3, "missing", 0, ["US"], None),
     ]
-    assert tuples(baseline(read_state_files(spark, str(tmp_path))), "shop_id", "saved_at", "price") == [
-        (1, days_ago(1), "4.00 EUR")
-    ]
+    saved = baseline(read_state_files(spark, str(tmp_path)))
+    assert tuples(saved, "shop_id", "saved_at", "price") == [(1, days_ago(1), "4.00 EUR")]
+
+
+def test_broken_fetches_are_listed_apart_from_empty_ones(spark, tmp_path):
+    def call(call_id: int, fetch_id: int, cursor: str | None, following: str | None, ids: str) -> dict:
+        info = {"hasNextPage": following is not None, "endCursor": following}
+        body = json.dumps({"data": {"productVariants": {"pageInfo": info, "nodes": [{"id": one} for one in ids]}}})
+        return {"call_id": call_id, "shop_id": 1, "fetch_id": fetch_id, "request_cursor": cursor, "body": body}
+
+    whole = [call(2, 1, None, "next", "ab"), call(1, 1, "next", None, "c"), call(3, 1, "next", None, "z")]
+    empty, page_lost = call(4, 2, None, None, ""), call(5, 3, None, "lost", "d")
+    rebuilt = rebuild_fetches(frame(spark, "api_pages", [*whole, empty, page_lost]), str(tmp_path))
+    assert tuples(rebuilt.variants, "position", "page_no", "id") == [(1, 1, "a"), (2, 1, "b"), (3, 2, "c")]
+    assert tuples(rebuilt.broken, "fetch_id") == [(3,)]
 
 
 def test_paged_fetches_drop_refused_groups_and_keep_only_whole_catalogs(spark, tmp_path):

@@ -94,9 +94,8 @@ def test_a_second_run_publishes_patches_skips_and_refuses(spark, workspace):
         (2, days_ago(-1)),
         (3, days_ago(0)),
     ]
-    assert tuples(read_outbox(spark, workspace.outbox_folder(run.name)), "item_id", "status") == [
-        ("11", "out_of_stock")
-    ]
+    patches = read_outbox(spark, workspace.outbox_folder(run.name))
+    assert tuples(patches, "item_id", "status") == [("11", "out_of_stock")]
     assert tuples(run.quarantine, "item_id", "reason") == [("15", "bad_price"), ("31", "not_active")]
     assert files_in(workspace.rejects_folder) == {
         "shop_id=1/rejects.csv": b'item_id,title,reason\n15,"Tall, ""oiled""",bad_price\n'
