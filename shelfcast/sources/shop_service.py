@@ -34,12 +34,16 @@ class ShopService:
 
     def ask(self, shop: dict, query: str, **variables) -> "Answer":
         """Make one call, then wait until the quota covers the next. A shop that can't be called gets no answer."""
-        token, domain = self.token(shop["shop_id"]), shop["shop_domain"].strip().removeprefix("https://").rstrip("/")
-        if not (token and re.fullmatch(r"[A-Za-z0-9.-]+", domain)):
+        token = self.token(shop["shop_id"])
+        if not token:
             return Answer(None)
-        url = self.endpoint.format(domain=domain)
+        url = self.endpoint.format(domain=shop["shop_domain"].strip().removeprefix("https://").rstrip("/"))
         payload = json.dumps({"query": query, "variables": variables}).encode()
-        body = self.client.call(json_request("POST", url, payload, {self.token_header: token})).body
+        try:
+            request = json_request("POST", url, payload, {self.token_header: token})
+        except ValueError:
+            return Answer(None)
+        body = self.client.call(request).body
         answer = Answer(body and body.replace(token, MASK))
         self.client.sleep(answer.pause())
         return answer
