@@ -48,7 +48,7 @@ class ImportanceModel:
 
 def labelled_targets(docs: DataFrame, labels: DataFrame, max_documents: int = 100_000) -> DataFrame:
     """The documents with ``quality`` 1 that aren't labelled ``toxic``: at most ``max_documents`` ids, by their hash."""
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").distinct()
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").dropna().distinct()
     chosen = good.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     return joined_by_id(docs, materialize(chosen, "target-ids"), "semi")
 

@@ -4,10 +4,12 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id,
 text) and ``labels`` (doc_id, quality, toxic), each as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, language, main_text, mixing, quality, tokens
+from shelfcast.llm import decontamination, language, main_text, mixing, personal_data, quality, repeats, tokens
+from shelfcast.llm.minhash import MinHash
+from shelfcast.llm.near_duplicates import group_near_copies
 from shelfcast.operators.skew import use_all_cores
 
 CONTEXT_TOKENS = 4096
@@ -27,6 +29,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's addresses and numbers by kind, a digest of their spans, and all spans with revealing words."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return personal_data.find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count_of(kind.name) for kind in personal_data.KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != personal_data.TERM)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked where 85% of their five-word shingles are the same."""
+    return group_near_copies(_documents(spark, data_dir), MinHash(threshold=0.85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 or more bytes of an earlier one, and a digest of what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page as plain text, without menus, adverts, comments and the like."""
     pages = use_all_cores(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"), "page_id")
