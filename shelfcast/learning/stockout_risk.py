@@ -1,7 +1,6 @@
 """Which items in stock will have sold out by the next run. Items that flipped before tend to flip again."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +8,10 @@ from shelfcast.operators.snapshots import snapshot_calendar, with_calendar
 from shelfcast.schemas import ITEM_KEY
 from shelfcast.storage.tables import materialize
 
-# An item is described by this many of its latest snapshots, so that the model follows its recent behaviour.
-LOOKBACK = 30
-
 _HABITS = ["seen", "flips", "times_out"]
-_FEATURES = ("ln(seen)", "double(times_out > 0)", "flips / seen", "times_out / seen")
+_FEATURES = ("1", "ln(seen)", "double(times_out > 0)", "(flips / seen)", "(times_out / seen)")
+_RIDGE = 1.0
+_MAX_STEPS, _TOLERANCE = 25, 0.01
 
 
 def backtest_stockout_risk(items: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ def forecast_stockout_risk(items: DataFrame) -> DataFrame:
 def _cases(items: DataFrame) -> DataFrame:
     """Each time an item was in stock: its habits up to then, and whether the next snapshot had it ``sold_out``."""
     in_time = Window.partitionBy(*ITEM_KEY).orderBy("snapshot_no")
-    recently = in_time.rowsBetween(1 - LOOKBACK, 0)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     is_out = F.col("availability") == "out_of_stock"
     stays = F.lead("snapshot_no").over(in_time) == F.col("snapshot_no") + 1
     return (
@@ -43,9 +41,9 @@ def _cases(items: DataFrame) -> DataFrame:
         .withColumn("flipped", F.lag(is_out).over(in_time) != is_out)
         .withColumns(
             {
-                "seen": F.least(F.row_number().over(in_time), F.lit(LOOKBACK)),
-                "flips": F.count_if("flipped").over(recently),
-                "times_out": F.count_if(is_out).over(recently),
+                "seen": F.row_number().over(in_time),
+                "flips": F.count_if("flipped").over(so_far),
+                "times_out": F.count_if(is_out).over(so_far),
                 "sold_out": F.when(stays, F.lead(is_out).over(in_time)),
             }
         )
@@ -57,21 +55,24 @@ def _cases(items: DataFrame) -> DataFrame:
 def _fit(cases: DataFrame) -> Column:
     """A logistic model of ``sold_out``, as an expression over the habits.
 
-    Cases with equal habits are counted first. The habits are small numbers, so the regression sees at
-    most a few thousand weighted rows however many cases there are.
+    Cases with equal habits are counted first, and each Newton step is one aggregation over those counts. Its sums are
+    decimals, which add up to the same in any order, so every run gives the same risks.
     """
-    counted = cases.groupBy(*_HABITS, "sold_out").count()
-    # One case of each kind keeps the model defined when the history is empty or has no sell-out.
-    prior = cases.sparkSession.sql("VALUES (1, 0, 0, true, 1), (1, 0, 0, false, 1)")
-    features = [F.expr(feature) for feature in _FEATURES]
-    # A fixed order makes the floating-point sums, and so the risks, the same on every run.
-    training = counted.union(prior).repartition(1).sortWithinPartitions(*counted.columns)
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(
-        training.select(
-            array_to_vector(F.array(*features)).alias("features"), F.expr("double(sold_out) AS label"), "count"
-        )
-    )
-    log_odds = sum(
-        (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)), model.intercept
-    )
+    counted = materialize(cases.groupBy(*_HABITS, "sold_out").count(), "habits")
+    slopes = [f"(risk - int(sold_out)) * {feature}" for feature in _FEATURES]
+    curvatures = [f"risk * (1 - risk) * {one} * {other}" for one in _FEATURES for other in _FEATURES]
+    totals = [f"coalesce(sum(CAST(count * {term} AS DECIMAL(28, 9))), 0)" for term in (*slopes, *curvatures)]
+    weights = np.zeros(len(_FEATURES))
+    for _ in range(_MAX_STEPS):
+        sums = counted.withColumn("risk", _risk(weights)).selectExpr(*totals).collect()[0]
+        slope, *curvature = np.array(sums, float).reshape(-1, len(weights))
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope + _RIDGE * weights)
+        weights -= step
+        if np.abs(step).max() < _TOLERANCE:
+            break
+    return _risk(weights)
+
+
+def _risk(weights: np.ndarray) -> Column:
+    log_odds = sum(F.expr(feature) * weight for feature, weight in zip(_FEATURES, weights.tolist(), strict=True))
     return 1 / (1 + F.exp(-log_odds))

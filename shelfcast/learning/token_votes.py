@@ -1,8 +1,9 @@
 """A classifier in which tokens vote for the labels they have been seen with.
 
 The model is a table of counts, so learning is an aggregation and predicting is a join, for any number
-of tokens and labels. Votes combine as a noisy OR. Subtracting a product's own counts gives exactly the
-model that never saw it, so every labelled example gets an honest prediction without any refitting.
+of tokens and labels. Every vote counts, and they combine as a noisy OR.
+Subtracting a product's own counts gives exactly the model that never saw it, so every labelled example gets
+an honest prediction without any refitting.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,12 +13,10 @@ from shelfcast.functions.text import ColumnOrName, null_as_empty
 from shelfcast.operators.skew import attach
 from shelfcast.schemas import PRODUCT_KEY
 
-# A token says nothing about a label with a smaller share of its uses. This also keeps the model sparse.
-MIN_SHARE = 0.1
 # Added to a token's uses, so that a rare token is never certain.
 SMOOTHING = 2
 # Votes are whole numbers of this unit, so their sum doesn't depend on the order of adding.
-_VOTE_UNIT = 1e-6
+_VOTE_UNIT = 1e-12
 
 
 def words(text: ColumnOrName) -> Column:
@@ -33,7 +32,7 @@ def predict_labels(examples: DataFrame, uses: DataFrame, labels_per_product: int
     No product has more than ``labels_per_product`` different labels.
     """
     keys = [*PRODUCT_KEY, "subject"]
-    votes = _votes(uses, labels_per_product).withColumn("subject", F.explode("subjects"))
+    votes = _votes(uses).withColumn("subject", F.explode("subjects"))
     scores = votes.groupBy(*keys, "candidate").agg(F.sum("vote").alias("score"))
     best = scores.groupBy(*keys).agg(
         F.max(F.struct("score", "candidate"))["candidate"].alias("voted"),
@@ -48,23 +47,19 @@ def predict_labels(examples: DataFrame, uses: DataFrame, labels_per_product: int
     )
 
 
-def _votes(uses: DataFrame, labels_per_product: int) -> DataFrame:
+def _votes(uses: DataFrame) -> DataFrame:
     labelled = uses.select("token", F.explode("own_labels").alias("label"))
     counts = labelled.groupBy("token", "label").agg(F.count("*").alias("products"))
-    # Leaving a product out lowers a token's total, so labels just below the share have to stay in the model.
-    model = (
-        counts.withColumn("total", F.sum("products").over(Window.partitionBy("token")))
-        .where(F.col("products") >= (F.col("total") - labels_per_product) * MIN_SHARE)
-        .groupBy("token", "total")
-        .agg(F.expr("collect_list(struct(label AS candidate, products)) AS candidates"))
+    model = counts.groupBy("token").agg(
+        F.sum("products").alias("total"), F.expr("collect_list(struct(label AS candidate, products)) AS candidates")
     )
     return (
         attach(uses, model, ["token"], spread="group_id")
         .select("*", F.inline("candidates"))
         .withColumn("others", F.expr("products - int(array_contains(own_labels, candidate))"))
         .withColumn("share", F.expr(f"others / (total - size(own_labels) + {SMOOTHING})"))
-        .where(F.col("share") >= MIN_SHARE)
-        .withColumn("vote", F.round(-F.log1p(-F.col("share")) / _VOTE_UNIT).cast("bigint"))
+        .where("others > 0")
+        .withColumn("vote", F.ceil(-F.log1p(-F.col("share")) / _VOTE_UNIT))
     )
 
 

@@ -1,5 +1,6 @@
 """Held-out accuracy, and that no prediction has seen its own answer."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.learning.stockout_risk import backtest_stockout_risk, forecast_stockout_risk
@@ -123,3 +124,16 @@ def test_the_forecast_covers_the_items_now_in_stock(spark):
     )
     assert len(risks) == 40
     assert risks["jumpy0"] > risks["calm0"]
+
+
+def test_a_flip_forty_snapshots_ago_still_counts(spark):
+    items = histories(spark, calm="i" * 45, once="iiio" + "i" * 41, jumpy="ioi" * 15)
+    risks = dict(tuples(forecast_stockout_risk(items), "item_id", "risk"))
+    assert risks["once0"] != pytest.approx(risks["calm0"], rel=0.1)
+
+
+def test_a_word_spread_over_many_categories_still_votes(spark):
+    gifts = [product(number, "Gift", f"Kind {min(number, 20)}") for number in range(22)]
+    lamps = [product(number, "Lamp", "Lights") for number in range(30, 40)]
+    [row] = dicts(categories(spark, *gifts, *lamps, product(99, "Gift", None)).where("group_id = '99'"))
+    assert row["predicted"] == "Kind 20" and row["confidence"] > 0
