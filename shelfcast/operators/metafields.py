@@ -42,8 +42,9 @@ def overrides() -> Layers:
 
 @cache
 def _rules() -> Column:
-    def is_usable(entry: Column) -> Column:
-        return entry["feed_field"].isin(*spec.TEXT_FIELDS) & entry["source"].contains(".")
+    # A field's last entry counts even if it is then ignored for lack of a dotted source.
+    text_entries = F.filter("metafields", lambda entry: entry["feed_field"].isin(*spec.TEXT_FIELDS))
+    last_entries = last_per_key(text_entries, "feed_field")
 
     def as_rule(entry: Column) -> Column:
         source = F.split(entry["source"], r"\.", 2)
@@ -54,7 +55,7 @@ def _rules() -> Column:
             look_up(entry["feed_field"], spec.LENGTH_LIMITS).alias("limit"),
         )
 
-    return F.transform(last_per_key(F.filter("metafields", is_usable), "feed_field"), as_rule)
+    return F.transform(F.filter(last_entries, lambda entry: entry["source"].contains(".")), as_rule)
 
 
 @cache

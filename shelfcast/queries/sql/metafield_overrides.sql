@@ -2,8 +2,8 @@ WITH rules AS (
     SELECT shop_id, field, length_limit, arg_max(entry.source, place) AS source
     FROM (SELECT shop_id, unnest(metafields) AS entry, generate_subscripts(metafields, 1) AS place FROM shop_configs)
     JOIN text_fields ON field = entry.feed_field
-    WHERE contains(entry.source, '.')
     GROUP BY ALL
+    HAVING contains(arg_max_null(entry.source, place), '.')
 ), found AS (
     SELECT fetch_seq, field, shop_id, length_limit,
            [one.value FOR one IN product.metafields
