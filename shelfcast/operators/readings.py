@@ -36,21 +36,22 @@ def item_readings(updates: DataFrame) -> DataFrame:
     return with_item_id(updates).where("item_id IS NOT NULL").withColumn("for_sale", is_for_sale())
 
 
-def stretches_by(readings: DataFrame, period: str) -> DataFrame:
-    """One stretch per item and value of the column ``period``, from distinct ``item_readings``."""
-    singles = readings.withColumn("slice", period_start("observed_at", SLICE_SECONDS)).selectExpr(
+def slice_stretches(readings: DataFrame) -> DataFrame:
+    """One stretch per item and ``slice`` of time, from ``item_readings``. Copies count once. Works on streams too."""
+    in_order = F.sort_array(F.collect_set(F.struct("observed_at", "update_id", "for_sale"))).alias("series")
+    slices = readings.groupBy(*ITEM_KEY, period_start("observed_at", SLICE_SECONDS).alias("slice")).agg(in_order)
+    flips = F.expr("filter(series, (reading, place) -> reading.for_sale != get(series, place - 1).for_sale)")
+    return slices.withColumn("flipped", flips).selectExpr(
         *ITEM_KEY,
-        period,
         "slice",
-        "observed_at AS first_at",
-        "update_id AS first_update_id",
-        "for_sale AS opens_for_sale",
-        "for_sale",
-        "1L AS readings",
-        "0L AS flips",
-        "timestamp(NULL) AS last_flip_at",
+        "series[0].observed_at AS first_at",
+        "series[0].update_id AS first_update_id",
+        "series[0].for_sale AS opens_for_sale",
+        "element_at(series, -1).for_sale AS for_sale",
+        "bigint(size(series)) AS readings",
+        "bigint(size(flipped)) AS flips",
+        "array_max(flipped.observed_at) AS last_flip_at",
     )
-    return merge_stretches(merge_stretches(singles, [*ITEM_KEY, period, "slice"]), [*ITEM_KEY, period])
 
 
 def merge_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:

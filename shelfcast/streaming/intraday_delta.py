@@ -2,63 +2,100 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.identifiers import id_number
 from shelfcast.operators.delta import is_available
 from shelfcast.operators.fields import availability
 from shelfcast.operators.readings import item_readings
 from shelfcast.operators.settings import with_settings
-from shelfcast.schemas import BIGINT, FLAG, ITEM_KEY, TEXT, TIME, struct
+from shelfcast.schemas import BIGINT, FLAG, INT, ITEM_KEY, TEXT, TIME, struct
 from shelfcast.sinks.outbox import write_outbox
-from shelfcast.storage.tables import KeyedTable, materialize, write_once
+from shelfcast.storage.tables import AppendTable, KeyedTable, materialize
 from shelfcast.streaming.job import StreamJob
 
 _PUBLISHED = struct(
     shop_id=BIGINT, item_id=TEXT, group_id=TEXT, status=TEXT, available=FLAG, observed_at=TIME, saved_status=TEXT
 )
+# What the receiver shows since the batch ``told_in``, with all that is needed to judge the item's next reading.
+_SHOWN = struct(
+    told_in=BIGINT,
+    told_status=TEXT,
+    saved_at=TIME,
+    saved_status=TEXT,
+    shop=struct(oversell_availability=TEXT, preorder_lead_days=INT),
+)
+_BASELINE_BATCH = -1
 
 
 class IntradayDelta(StreamJob):
     """Patches an item whenever its latest reading gives another status than the receiver was last told.
 
-    The folder belongs to one baseline, which it keeps a copy of; after the next full snapshot, start in a
-    new one. Spark's state holds one reading per item, so it needs no watermark and drops no late row.
-    Each batch's requests go to ``outbox/<batch id>/``, to be sent in that order.
+    Spark's keyed state holds each item's latest reading and its status as last told. The second comes from a log that
+    the job both writes and streams: first the baseline, once, and then each batch's patches, which the next batch
+    takes in. So no batch reads the baseline or earlier output again, and no late row is dropped.
+
+    The folder belongs to one baseline; after the next full snapshot, start in a new one. Each batch's requests go to
+    ``outbox/<batch id>/``, to be sent in that order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: DataFrame, baseline: DataFrame):
         super().__init__(spark, folder)
         self.outbox_folder = f"{folder}/outbox"
         self.published = KeyedTable(spark, f"{folder}/published", _PUBLISHED, ITEM_KEY)
-        saved = baseline.selectExpr(*ITEM_KEY, "saved_at", "availability AS saved_status")
-        policies = settings.select("shop_id", "oversell_availability", "preorder_lead_days")
-        self.baseline = write_once(
-            spark, f"{folder}/baseline", lambda: with_settings(saved, policies, spread="item_id")
+        self.told = AppendTable(spark, f"{folder}/told", struct(_SHOWN, shop_id=BIGINT, item_id=TEXT))
+        saved = with_settings(baseline, settings.select("shop_id", *_SHOWN["shop"].dataType.names), spread="item_id")
+        seed = saved.selectExpr(
+            *ITEM_KEY,
+            f"{_BASELINE_BATCH}L AS told_in",
+            "availability AS told_status",
+            "saved_at",
+            "availability AS saved_status",
+            "struct(shop.oversell_availability, shop.preorder_lead_days) AS shop",
         )
+        self.told.append(seed, _BASELINE_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stock = ("available_for_sale", "inventory_quantity", "inventory_policy")
-        latest = F.max(F.struct("observed_at", "update_id", "product_id", *stock))
-        return item_readings(stream).groupBy(*ITEM_KEY).agg(latest.alias("latest")).select(*ITEM_KEY, "latest.*")
+        reading = F.struct("observed_at", "update_id", "product_id", *stock).alias("reading")
+        told = self.spark.readStream.schema(self.told.schema).parquet(self.told.folder, recursiveFileLookup=True)
+        shown = told.select(*ITEM_KEY, F.struct(*_SHOWN.names).alias("shown"))
+        events = item_readings(stream).select(*ITEM_KEY, reading).unionByName(shown, allowMissingColumns=True)
+        items = events.groupBy(*ITEM_KEY).agg(F.max("reading").alias("latest"), F.max("shown").alias("shown"))
+        return items.select(*ITEM_KEY, "latest.*", "shown.*").where("observed_at > saved_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Stored first, so that the stateful part of the batch runs exactly once and to its end.
-        latest = materialize(batch, "readings")
         current = (
-            latest.join(self.baseline, ITEM_KEY)
-            .where("observed_at > saved_at")
+            materialize(batch, "readings")
             .withColumns({"group_id": F.coalesce(id_number("product_id"), "item_id"), "status": availability()})
             .withColumn("available", is_available("status"))
         )
-        earlier = self.published.read(before=batch_id, narrow=lambda rows: rows.join(latest, ITEM_KEY, "left_semi"))
-        told = earlier.selectExpr(*ITEM_KEY, "status AS told_status")
-        patches = current.join(told, ITEM_KEY, "left").where("status != coalesce(told_status, saved_status)")
-        write_outbox(
-            patches.selectExpr(*ITEM_KEY, "group_id", "status", "available", "string(NULL) AS title"),
-            f"{self.outbox_folder}/{batch_id:012d}",
-        )
+        patches = current.where("status != told_status")
+        if not patches.isEmpty():
+            write_outbox(
+                patches.selectExpr(*ITEM_KEY, "group_id", "status", "available", "string(NULL) AS title"),
+                f"{self.outbox_folder}/{batch_id:012d}",
+            )
+            told = patches.withColumns({"told_in": F.lit(batch_id).cast(BIGINT), "told_status": F.col("status")})
+            self.told.append(told, batch_id)
         self.published.upsert(current, batch_id)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Keep running, at each interval or as fast as rows come.
+
+        A query that stops by itself lists its input only once, and its batches would miss each other's patches.
+        """
+        return super().start(stream, every or "0 seconds")
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        query = self.start(stream)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return self.result()
+
     def result(self) -> DataFrame:
         """The items that the patches so far leave with another status than the baseline's."""
         return self.published.read().where("status != saved_status").drop("saved_status")

@@ -1,12 +1,25 @@
 """What the streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.storage.folders import scratch_scope
 
+# Keyed state lies on disk and only its changes are saved, so a batch pays for the keys that it touches.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder.
@@ -35,7 +48,8 @@ class StreamJob(ABC):
         """Process a batch at each interval, such as ``1 minute``; or, without one, all there is and then stop."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_and_tidy)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _state_settings(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all rows that have arrived since the last time, and return the result."""
@@ -45,3 +59,19 @@ class StreamJob(ABC):
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.store(batch, batch_id)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies its session's settings as it starts, so they have to hold no longer than that."""
+    with _starting:
+        earlier = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+        try:
+            for name, value in STATE_SETTINGS.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                spark.conf.unset(name)
+                if value is not None:
+                    spark.conf.set(name, value)

@@ -1,18 +1,17 @@
 """Counting stock readings exactly, however late and however often they arrive.
 
-A watermark would drop very late rows, and without one Spark's state would hold every reading forever.
-So the readings go to a ledger that is partitioned by day, and a batch only opens the days it touches.
+A watermark would drop very late rows, so there is none. What has been seen stays in Spark's keyed state, on disk,
+where a batch only looks up its own keys. That state grows with the readings; to let go of old ones, start a new folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.clock import utc_date, utc_hour
+from shelfcast.functions.clock import utc_hour
 from shelfcast.operators.fields import is_for_sale, is_oversold
-from shelfcast.operators.readings import STRETCH, item_readings, merge_stretches, stretches_by
-from shelfcast.operators.skew import attach
-from shelfcast.schemas import BIGINT, DATE, ITEM_KEY, TEXT, TIME, VARIANT_UPDATES, struct
-from shelfcast.storage.tables import AppendTable, KeyedTable
+from shelfcast.operators.readings import STRETCH, item_readings, merge_stretches, slice_stretches
+from shelfcast.schemas import BIGINT, ITEM_KEY, TEXT, TIME, struct
+from shelfcast.storage.tables import KeyedTable, materialize
 from shelfcast.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = 600
@@ -20,25 +19,6 @@ MIN_FLIPS = 3
 
 _HOUR_KEY = ["shop_id", "hour_start"]
 _HOUR_COUNTERS = ("readings", "not_for_sale", "oversold", "late")
-_ITEM_DAY_KEY = [*ITEM_KEY, "observed_on"]
-
-
-class ReadingLedger:
-    """Every distinct reading, stored once."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = AppendTable(spark, folder, struct(VARIANT_UPDATES, observed_on=DATE), ["observed_on"])
-
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the batch's new readings. A copy was taken on the same day, so only those are searched."""
-        dated = batch.withColumn("observed_on", utc_date("observed_at"))
-        unseen = dated.dropDuplicates(["update_id"]).join(self.on_days_of(dated), "update_id", "left_anti")
-        return self.table.append(unseen, batch_id)
-
-    def on_days_of(self, readings: DataFrame) -> DataFrame:
-        """The stored readings of the days on which any of the given ones was taken."""
-        days = [row.day for row in readings.selectExpr("unix_date(observed_on) AS day").distinct().collect()]
-        return self.table.read().where(F.unix_date("observed_on").isin(days))
 
 
 class HourlyStockActivity(StreamJob):
@@ -46,39 +26,40 @@ class HourlyStockActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = ReadingLedger(spark, f"{folder}/ledger")
         schema = struct(shop_id=BIGINT, hour_start=TIME, **dict.fromkeys(_HOUR_COUNTERS, BIGINT))
         self.hours = KeyedTable(spark, f"{folder}/hours", schema, _HOUR_KEY, merge=_add_up_hours)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        tests = (test.cast("int").alias(name) for name, test in _hour_tests().items())
+        counted = stream.select("update_id", "shop_id", utc_hour("observed_at").alias("hour_start"), *tests)
+        return counted.dropDuplicates(["update_id"])
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        readings = self.ledger.admit(batch, batch_id).withColumn("hour_start", utc_hour("observed_at"))
-        counted = readings.withColumns({name: test.cast("int") for name, test in _hour_tests().items()})
-        self.hours.upsert(_add_up_hours(counted), batch_id)
+        # Stored first, so that the state is brought up to date even if a replayed batch has nothing left to write.
+        self.hours.upsert(materialize(_add_up_hours(batch), "hours"), batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
 class StockFlapping(StreamJob):
-    """Counts each item's flips per day. A new reading has only its own item and day counted again."""
+    """Counts each item's flips in short slices of time. A new reading has only its own slice counted again."""
 
     def __init__(self, spark: SparkSession, folder: str, min_flips: int = MIN_FLIPS):
         super().__init__(spark, folder)
         self.min_flips = min_flips
-        self.ledger = ReadingLedger(spark, f"{folder}/ledger")
-        schema = struct(struct(shop_id=BIGINT, item_id=TEXT, observed_on=DATE), STRETCH)
-        self.days = KeyedTable(spark, f"{folder}/days", schema, _ITEM_DAY_KEY)
+        schema = struct(struct(shop_id=BIGINT, item_id=TEXT, slice=TIME), STRETCH)
+        self.slices = KeyedTable(spark, f"{folder}/slices", schema, [*ITEM_KEY, "slice"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return slice_stretches(item_readings(stream))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.ledger.admit(batch, batch_id)
-        touched = item_readings(new).select(*_ITEM_DAY_KEY).distinct()
-        stored = item_readings(self.ledger.on_days_of(new))
-        readings = attach(stored, touched, _ITEM_DAY_KEY, spread="update_id", how="left_semi")
-        self.days.upsert(stretches_by(readings, "observed_on"), batch_id)
+        self.slices.upsert(materialize(batch, "slices"), batch_id)
 
     def result(self) -> DataFrame:
         """The items that flipped often, with their counts, their last flip and where they stand now."""
-        items = merge_stretches(self.days.read(), ITEM_KEY).where(F.col("flips") >= self.min_flips)
+        items = merge_stretches(self.slices.read(), ITEM_KEY).where(F.col("flips") >= self.min_flips)
         return items.select(*ITEM_KEY, "readings", "flips", "last_flip_at", "for_sale")
 
 

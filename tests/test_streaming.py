@@ -1,6 +1,8 @@
 """Streams give the batch answer however the rows are ordered and cut, and wherever they are stopped."""
 
+import os
 import random
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -8,16 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.operators.snapshots import baseline
 from shelfcast.queries import streams
+from shelfcast.session import side_by_side
 from shelfcast.sinks.outbox import read_outbox
 from shelfcast.sources.tables import stream_table
 from shelfcast.storage import folders
-from shelfcast.storage.tables import KeyedTable
+from shelfcast.storage.tables import AppendTable, KeyedTable
 from shelfcast.streaming.feed_validation import FeedValidation
+from shelfcast.streaming.intraday_delta import IntradayDelta
 from shelfcast.streaming.snapshot_changes import SnapshotChanges
+from shelfcast.streaming.stock_activity import HourlyStockActivity, StockFlapping
 from shelfcast.streaming.variant_upsert import VariantUpsert
 from tests.compare import assert_same_rows, dicts, expected, stored, tuples
-from tests.rows import arrow_table, days_ago, reading
+from tests.rows import arrow_table, days_ago, frame, reading, saved, settings_of, shop
 
 
 @pytest.fixture
@@ -142,3 +148,28 @@ def test_a_running_stream_picks_up_new_files_and_keeps_no_scratch_space(spark, t
     finally:
         query.stop()
     assert set(shared.iterdir()) == scratch_before
+
+
+def test_no_batch_of_a_backlog_reads_what_earlier_batches_stored(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    landing = tmp_path / "variant_updates.parquet"
+    landing.mkdir()
+    # The item flips with each file, but the last reading is late and falls between the first two.
+    for update_id, (age, for_sale) in enumerate([(8, False), (6, True), (5, False), (4, True), (7, False)]):
+        rows = arrow_table("variant_updates", [reading(update_id, 7, days_ago(age), for_sale)] * 2)
+        pq.write_table(rows, landing / f"{update_id}.parquet")
+        os.utime(landing / f"{update_id}.parquet", (update_id + 1, update_id + 1))
+    known = baseline(frame(spark, "saved_states", [saved(7, days_ago(9))]))
+    delta = IntradayDelta(spark, str(tmp_path / "delta"), settings_of(spark, shop()), known)
+    hourly, flapping = HourlyStockActivity(spark, str(tmp_path / "hourly")), StockFlapping(spark, str(tmp_path / "flips"))
+    stream = stream_table(spark, str(tmp_path), "variant_updates", batch_files=1)
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "read")
+        patch.delattr(AppendTable, "read")
+        for job in (delta, hourly, flapping):
+            patch.setattr(job, "result", lambda: None)
+        side_by_side(spark, *(partial(job.catch_up, stream) for job in (delta, hourly, flapping)))
+    patches = dicts(read_outbox(spark, delta.outbox_folder).orderBy("push"))
+    assert [patch["available"] for patch in patches] == [False, True, False, True]
+    assert tuples(hourly.result(), "readings") == [(1,)] * 5
+    assert tuples(flapping.result(), "readings", "flips", "last_flip_at") == [(5, 3, days_ago(4))]
