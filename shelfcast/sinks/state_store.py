@@ -17,9 +17,10 @@ _ITEMS = struct(SAVED_STATES, run=TEXT)
 
 
 class StateStore:
-    """The rows that each run saved, and an index that tells which run holds each shop's state.
+    """The rows that each run saved, and an index of each shop's state with its size and digest.
 
-    Saving writes only the shops concerned, and they all switch at once when the index is updated.
+    A save carries the states of all other shops along, so a reader opens one catalog however old the store is.
+    All shops switch at once when the index is updated.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,17 +28,32 @@ class StateStore:
         self.items_folder = f"{folder}/items"
         self.index = KeyedTable(spark, f"{folder}/index", _INDEX, keys=["shop_id"])
 
-    def save(self, run: str, states: DataFrame, digests: DataFrame | None = None) -> None:
-        """Replace the whole state of every shop in ``states``. ``digests`` (shop_id, digest) are kept with it."""
+    def is_empty(self, before: str) -> bool:
+        """True if nothing was saved before the given run."""
+        return all(version >= before for version in self.index.versions())
+
+    def save(
+        self, run: str, states: DataFrame, digests: DataFrame | None = None, earlier: DataFrame | None = None
+    ) -> None:
+        """Replace the whole state of every shop in ``states``, and keep the ``earlier`` one of every other shop.
+
+        ``digests`` has a ``digest`` for exactly the shops in ``states``. By default, ``earlier`` is what is stored.
+        """
         if run in self.index.versions():
             return
-        rows = states.select(*SAVED_STATES.names, F.lit(run).alias("run"))
-        stored = write_once(self.spark, f"{self.items_folder}/{run}", lambda: rows)
-        shops = stored.groupBy("shop_id", "run").agg(F.max("saved_at").alias("saved_at"), F.count("*").alias("items"))
         if digests is None:
-            self.index.upsert(shops.withColumn("digest", F.lit(None).cast(TEXT)), run)
-        else:
-            self.index.upsert(shops.join(digests, "shop_id", "left"), run)
+            digests = states.selectExpr("shop_id", "string(NULL) AS digest").distinct()
+
+        def all_states() -> DataFrame:
+            known = self.read(before=run) if earlier is None else earlier
+            carried = attach(known, digests.select("shop_id"), ["shop_id"], spread="item_id", how="left_anti")
+            return states.select(*SAVED_STATES.names).unionByName(carried).withColumn("run", F.lit(run))
+
+        stored = write_once(self.spark, f"{self.items_folder}/{run}", all_states)
+        sizes = stored.groupBy("shop_id").agg(F.max("saved_at").alias("saved_at"), F.count("*").alias("items"))
+        kept_digests = self.index.read(before=run).join(digests, "shop_id", "left_anti").select("shop_id", "digest")
+        shops = sizes.join(digests.unionByName(kept_digests), "shop_id", "full")
+        self.index.upsert(shops.withColumn("run", F.lit(run)), run)
 
     def import_history(self, states: DataFrame) -> None:
         """Start a store that is still empty from the states that earlier runs saved elsewhere."""
@@ -57,11 +73,13 @@ class StateStore:
         ]
         if not paths:
             return empty_table(self.spark, SAVED_STATES)
-        stored = self.spark.read.schema(_ITEMS).option("ignoreCorruptFiles", "true").parquet(*paths)
-        found = stored.groupBy("shop_id", "run").agg(F.count("*").alias("items"))
-        complete = index.join(found, ["shop_id", "run", "items"], "left_semi")
-        whole = materialize(complete.select("shop_id", "run"), "whole-states")
-        return attach(stored, whole, ["shop_id", "run"], spread="item_id", how="left_semi").select(*SAVED_STATES.names)
+        readable = self.spark.read.schema(_ITEMS).option("ignoreCorruptFiles", "true").parquet(*paths)
+        found = readable.groupBy("shop_id", "run").count().join(index, ["shop_id", "run"], "full")
+        checked = materialize(found.selectExpr("shop_id", "run", "count <=> items AS whole"), "checked-states")
+        if checked.where("NOT whole").isEmpty():
+            return self.spark.read.schema(SAVED_STATES).parquet(*paths)
+        whole = attach(readable, checked.where("whole"), ["shop_id", "run"], spread="item_id", how="left_semi")
+        return whole.select(*SAVED_STATES.names)
 
     def baseline(self, before: str | None = None) -> DataFrame:
         """The unpacked states that can be compared with."""

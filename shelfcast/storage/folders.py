@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can write to, and scratch space in the shared folder."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_staging_run: ContextVar[str] = ContextVar("staging_run", default="")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -29,11 +31,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
+    return sorted(name for name in _entries(spark, folder) if not _is_hidden(name))
+
+
+def has_empty_file(spark: SparkSession, path: str) -> bool:
+    """True if the file, or a visible one in the folder, has no bytes. Spark's readers skip those without a word."""
+    return any(not _is_hidden(name) and one.isFile() and not one.getLen() for name, one in _entries(spark, path).items())
+
+
+def next_number(spark: SparkSession, folder: str) -> str:
+    """A name that sorts after every numbered one in the folder."""
+    return f"{max((int(name) for name in children(spark, folder) if name.isdecimal()), default=0) + 1:06d}"
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return file_system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -48,7 +61,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder in ``parent`` for unfinished output. What is still in it at the end is removed."""
-    folder = f"{parent}/_partial-{uuid.uuid4().hex}"
+    folder = f"{parent}/_partial-{_staging_run.get()}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     try:
@@ -57,6 +70,24 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def staging_for(run: str) -> Iterator[None]:
+    """Name the staging folders made inside the block after the run, so that it can find them if it is killed."""
+    token = _staging_run.set(run)
+    try:
+        yield
+    finally:
+        _staging_run.reset(token)
+
+
+def clear_staging(spark: SparkSession, parent: str, run: str) -> None:
+    """Remove the staging folders that this very run made in ``parent`` before it was killed, and nothing else."""
+    for name in _entries(spark, parent):
+        if re.fullmatch(rf"_partial-{re.escape(run)}\.[0-9a-f]{{32}}", name):
+            file_system, location = _locate(spark, f"{parent}/{name}")
+            file_system.delete(location, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor reaches. It lasts until its ``scratch_scope`` or the application ends."""
     scope = _scope.get()
@@ -99,6 +130,16 @@ def _single_machine_folder() -> str:
     return f"file:{folder}"
 
 
+def _entries(spark: SparkSession, folder: str) -> dict:
+    file_system, location = _locate(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return {status.getPath().getName(): status for status in listed}
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,6 +5,7 @@ folder already exists is not done again. That makes every job safe to stop, resu
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def write_once(
 ) -> DataFrame:
     """The table at ``path``. Unless it is already there, it is built now and appears all at once."""
     if folders.exists(spark, path):
-        return spark.read.parquet(path)
+        # A partitioned table without rows has no file that could tell its columns.
+        return spark.read.parquet(path) if folders.children(spark, path) else build().limit(0)
     rows = build()
     with folders.staging_folder(spark, path.rpartition("/")[0]) as staging:
         rows.write.partitionBy(*partition_by).parquet(f"{staging}/rows")
@@ -59,6 +61,10 @@ class AppendTable:
             write_once(self.spark, path, lambda: rows.select(*self.schema.names), self.partition_by)
         return self._read(path)
 
+    def next_batch_id(self) -> int:
+        batches = folders.children(self.spark, self.folder)
+        return max((int(name.removeprefix("batch=")) for name in batches), default=-1) + 1
+
     def read(self) -> DataFrame:
         if not folders.exists(self.spark, self.folder):
             return empty_table(self.spark, self.schema)
@@ -72,7 +78,8 @@ class KeyedTable:
     """A table with one row per key that takes upserts.
 
     An upsert only writes its own rows, and readers merge them with the earlier ones. Every
-    ``compact_every``-th upsert writes the merged table instead, so a reader never opens more versions.
+    ``compact_every``-th upsert writes the merged table instead, if the changes have grown to half its size.
+    So an upsert costs, on average, a few times its own rows however large the table is.
     By default a key's newest row wins; ``merge`` may fold the rows of each key in another way.
     Versions, numbers or names, must sort in the order in which they are written, by one writer at a time.
     """
@@ -100,7 +107,7 @@ class KeyedTable:
             raise ValueError(f"version {version} is older than {known[-1]} in {self.folder}")
         rows = rows.select(*self.schema.names, F.lit(version).alias("_version"))
         earlier = self._paths()
-        compact = len(earlier) >= self.compact_every
+        compact = bool(earlier) and len(earlier) % self.compact_every == 0 and self._has_outgrown(*earlier)
         if compact:
             merged = self.merge(self._stored(earlier).unionByName(rows))
             rows = merged.select(*self.schema.names, F.lit(version).alias("_version"))
@@ -118,6 +125,10 @@ class KeyedTable:
         stored = narrow(self._stored(paths)) if narrow else self._stored(paths)
         return (stored if len(paths) == 1 else self.merge(stored)).select(*self.schema.names)
 
+    def _has_outgrown(self, whole: str, *changes: str) -> bool:
+        size = partial(folders.total_bytes, self.spark)
+        return 2 * sum(map(size, changes)) >= size(whole)
+
     def _steps(self) -> list[tuple[str, str]]:
         return sorted(tuple(name.rsplit(".", 1)) for name in folders.children(self.spark, self.folder))
 

@@ -78,5 +78,26 @@ def test_a_partly_damaged_state_means_a_first_run(spark, tmp_path):
     store = StateStore(spark, str(tmp_path))
     store.save("1", frame(spark, "saved_states", [saved("a", days_ago(2), shop_id=2)]))
     store.save("2", frame(spark, "saved_states", [saved(item, days_ago(1)) for item in range(40)]).repartition(2))
-    next((tmp_path / "items" / "2").glob("part-*")).write_text("damage made up for the test")
+    min((tmp_path / "items" / "2").glob("part-*")).write_text("damage made up for the test")
     assert tuples(store.baseline(), "shop_id") == [(2,)]
+    store.save("3", frame(spark, "saved_states", [saved("b", days_ago(0), shop_id=3)]))
+    assert tuples(store.baseline(), "shop_id") == [(2,), (3,)]
+    assert {Path(file).parent.name for file in store.baseline().inputFiles() if "items" in file} == {"3"}
+
+
+def test_shops_that_stop_publishing_pin_no_old_catalogs(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path))
+    for run in range(10):
+        states = frame(spark, "saved_states", [saved("a", days_ago(10 - run), shop_id) for shop_id in range(run, 10)])
+        store.save(str(run), states, states.selectExpr("shop_id", f"'digest {run}' AS digest"))
+    assert spark.read.parquet(*store.baseline().inputFiles()).count() == 10
+    assert tuples(store.baseline(), "shop_id", "saved_at") == [(shop, days_ago(10 - shop)) for shop in range(10)]
+    assert tuples(store.index.read(), "shop_id", "digest") == [(shop, f"digest {shop}") for shop in range(10)]
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.compact_every = 2
+    for version, rows in enumerate([5000, 1, 1]):
+        table.upsert(spark.range(0, rows, 1, 1).selectExpr("id AS key", "md5(string(id)) AS value"), version)
+    assert [path.suffix for path in sorted(tmp_path.iterdir())] == [".whole", ".changes", ".changes"]
