@@ -7,9 +7,8 @@ file twice does no harm.
 import posixpath
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from shelfcast.functions.json_text import json_string
 from shelfcast.functions.paths import path_segment, shop_file, shop_of_file
@@ -24,7 +23,8 @@ from shelfcast.storage.tables import materialize
 KEY_DIGITS = 32
 
 _VARIANT = struct(availability=struct(available=FLAG, status=TEXT), id=TEXT, title=TEXT)
-_PAYLOAD = struct(products=ArrayType(struct(id=TEXT, variants=ArrayType(_VARIANT))))
+# Inside a JSON string a quote is escaped, so these can't occur in an id or a title.
+_VARIANT_START, _PRODUCT_START = '{"availability": ', '{"id": '
 
 
 def write_outbox(
@@ -53,15 +53,29 @@ def write_outbox(
 
 
 def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per patch in the requests below the folder, with its ``chunk_no`` and the name of its ``push``."""
-    payloads = spark.read.schema(_PAYLOAD).json(folder, recursiveFileLookup=True, mode="FAILFAST")
-    products = payloads.select(
+    """One row per patch in the requests below the folder, with its ``chunk_no`` and the name of its ``push``.
+
+    A request is split before each variant, so it is never held as one value, and many tasks can share a large one.
+    A variant belongs to the product opened last: earlier in its block of the file, or else in an earlier block.
+    """
+    product = F.concat(F.lit(_PRODUCT_START), F.substring_index("value", _PRODUCT_START, -1), F.lit("]}"))
+    pieces = spark.read.text(folder, lineSep=_VARIANT_START, recursiveFileLookup=True).select(
         shop_of_file().alias("shop_id"),
         F.substring_index(path_segment(1), "-", 1).cast("bigint").alias("chunk_no"),
         path_segment(3).alias("push"),
-        F.inline("products").alias("group_id", "variants"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.when(F.col("value").endswith("["), F.from_json(product, "id string")["id"]).alias("opened"),
+        "value",
+    )
+    blocks = pieces.groupBy("file", "block").agg(F.expr("max_by(opened, nvl2(opened, place, NULL)) AS opened"))
+    inherited = blocks.select("file", "block", _opened_last(["file"], "block").alias("inherited"))
+    products = pieces.join(inherited, ["file", "block"]).withColumn(
+        "group_id", F.coalesce(_opened_last(["file", "block"], "place"), "inherited")
     )
-    return products.withColumn("variant", F.explode("variants")).selectExpr(
+    variant = F.from_json(F.concat(F.lit(_VARIANT_START), "value"), _VARIANT, {"mode": "FAILFAST"})
+    return products.where("group_id IS NOT NULL").withColumn("variant", variant).selectExpr(
         "shop_id",
         "variant.id AS item_id",
         "group_id",
@@ -73,6 +87,11 @@ def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _opened_last(within: list[str], order: str) -> Column:
+    before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last("opened", ignorenulls=True).over(before)
+
+
 def _stretches(patches: DataFrame, products: DataFrame) -> DataFrame:
     """The ``text`` of the products' requests, in rows that ``place`` puts in order."""
     placed = attach(patches, products, PRODUCT_KEY, spread="item_id")

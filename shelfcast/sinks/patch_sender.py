@@ -23,6 +23,8 @@ from shelfcast.web import Client, json_request, shop_variable
 URL_VARIABLE = "SHELFCAST_PATCH_URL"
 TOKEN_VARIABLE = "SHELFCAST_PATCH_TOKEN"
 
+_PIECE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Receiver:
@@ -33,6 +35,18 @@ class Receiver:
     client: Client = field(default_factory=Client)
 
 
+@dataclass(frozen=True)
+class _Payload:
+    """A request's body, read from its file in pieces, and anew for every attempt."""
+
+    outbox: fs.FileSystem
+    path: str
+
+    def __iter__(self) -> Iterator[bytes]:
+        with self.outbox.open_input_stream(self.path) as stream:
+            yield from iter(partial(stream.read, _PIECE_BYTES), b"")
+
+
 def send_requests(requests: DataFrame, outbox_folder: str, receiver: Receiver, push_id: int) -> DataFrame:
     """Send the requests that ``write_outbox`` listed, and return every attempt for ``push_outcomes`` to read.
 
@@ -59,8 +73,8 @@ def _push(shop_id: int, chunks: Iterable[dict], outbox: fs.FileSystem, receiver:
     if not (url and token):
         return
     for chunk in chunks:
-        with outbox.open_input_stream(chunk["path"]) as payload:
-            request = json_request("PATCH", url, payload.read(), {"Authorization": f"Bearer {token}"})
+        request = json_request("PATCH", url, _Payload(outbox, chunk["path"]), {"Authorization": f"Bearer {token}"})
+        request.add_header("Content-Length", str(outbox.get_file_info(chunk["path"]).size))
         request.add_header("Idempotency-Key", chunk["idempotency_key"])
         for attempt, (status, body) in enumerate(receiver.client.attempts(request), start=1):
             answer = {"http_status": status, "body": body and body.replace(token, MASK)}

@@ -1,11 +1,27 @@
 """Settings and states kept as one JSON file per shop, in ``<folder>/shop_id=<id>/``, as single-shop jobs leave them."""
 
+import io
+import json
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import batched
+from typing import TextIO
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import MapType
 
 from shelfcast.functions.paths import shop_of_file
-from shelfcast.schemas import INT, SAVED_STATES, SHOP_CONFIGS, TEXT, TEXTS, TIME, struct
+from shelfcast.operators.skew import attach
+from shelfcast.schemas import BIGINT, INT, SAVED_STATES, SHOP_CONFIGS, TEXT, TEXTS, TIME, struct
+from shelfcast.sources.json_members import JsonCursor
+from shelfcast.storage.tables import materialize
+from shelfcast.storage.task_io import each_row, open_folder
+
+_MEMBER = struct(shop_id=BIGINT, item_id=TEXT, fingerprint=TEXT, header=TEXT)
+_MEMBERS_PER_BATCH = 10_000
 
 
 def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +32,8 @@ def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     types = {field.name: field.dataType for field in SHOP_CONFIGS if field.name != "shop_id"}
     schema = struct(**types | {"metafields": MapType(TEXT, TEXT), "target_countries": TEXT})
     countries = F.coalesce(F.from_json("target_countries", TEXTS), F.array("target_countries"))
-    return _read_objects(spark, folder, "config.json", schema).withColumns(
+    files = spark.read.schema(schema).json(folder, multiLine=True, recursiveFileLookup=True, pathGlobFilter="config.json")
+    return files.select(shop_of_file().alias("shop_id"), "*").withColumns(
         {
             "metafields": F.map_entries("metafields").cast(types["metafields"]),
             "target_countries": F.when(F.isnotnull("target_countries"), countries),
@@ -25,13 +42,36 @@ def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``state.json`` as rows of saved state. An unreadable file gives none, so its shop makes a first run."""
-    schema = struct(version=INT, generated_at=TIME, items=MapType(TEXT, TEXT))
-    states = _read_objects(spark, folder, "state.json", schema).withColumnRenamed("generated_at", "saved_at")
-    items = states.select("*", F.explode("items").alias("item_id", "fingerprint"))
+    """Every ``state.json`` as rows of saved state. An unreadable file gives none, so its shop makes a first run.
+
+    A file is streamed item by item. Its other members follow as one header row, once it has been read to its end.
+    """
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="state.json")
+    members = listing.select(shop_of_file().alias("shop_id"), "path").mapInArrow(_stream_states, _MEMBER)
+    members = materialize(members, "state-files")
+    header = F.from_json("header", struct(version=INT, generated_at=TIME)).alias("header")
+    headers = members.where("header IS NOT NULL").select("shop_id", header).select("shop_id", "header.*")
+    items = attach(members, headers.withColumnRenamed("generated_at", "saved_at"), ["shop_id"], spread="item_id")
     return items.dropna(subset=["saved_at", "fingerprint"]).select(*SAVED_STATES.names)
 
 
-def _read_objects(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    files = spark.read.schema(schema).json(folder, multiLine=True, recursiveFileLookup=True, pathGlobFilter=name)
-    return files.select(shop_of_file().alias("shop_id"), "*")
+def _stream_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_MEMBER)
+    for file in each_row(batches):
+        folder, _, name = file["path"].rpartition("/")
+        with open_folder(folder).open_input_stream(name) as stream, suppress(ValueError):
+            for members in batched(_state_members(io.TextIOWrapper(stream, "utf-8-sig")), _MEMBERS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist([file | member for member in members], schema)
+
+
+def _state_members(stream: TextIO) -> Iterator[dict]:
+    cursor, header = JsonCursor(stream), {}
+    for key in cursor.keys():
+        if key != "items":
+            header[key] = cursor.value()
+            continue
+        for item_id in cursor.keys():
+            fingerprint = cursor.value()
+            yield {"item_id": item_id, "fingerprint": None if fingerprint is None else str(fingerprint)}
+    if not cursor.peek():
+        yield {"header": json.dumps(header)}

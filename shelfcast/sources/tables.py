@@ -22,13 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
 
 
 def read_saved_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved states, or no rows if they are missing, unreadable or of another shape: that means a first run."""
-    try:
-        spark.read.parquet(_existing_path(spark, data_dir, "saved_states")).select(*SAVED_STATES.names)
-    except (FileNotFoundError, PySparkException, Py4JJavaError) as failure:
-        log.warning("no usable saved_states table (%s)", type(failure).__name__)
-        return empty_table(spark, SAVED_STATES)
-    return read_table(spark, data_dir, "saved_states")
+    """The saved states, or no rows if they are missing, of another shape or damaged anywhere: that means a first run.
+
+    Nobody can tell whose rows a damaged part held, and half a state or an older one must not stand in for them.
+    """
+    path = f"{data_dir}/saved_states.parquet"
+    if folders.exists(spark, path) and not folders.has_empty_file(spark, path):
+        states = read_table(spark, data_dir, "saved_states")
+        if _is_whole(states):
+            return states
+    log.warning("there is no usable saved_states table")
+    return empty_table(spark, SAVED_STATES)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int | None = BATCH_FILES) -> DataFrame:
@@ -44,6 +48,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int
     return reader.parquet(f"{folder}/{{{entry}}}")
 
 
+def _is_whole(states: DataFrame) -> bool:
+    """Read every value once. A part of another shape shows as rows without a shop or a time."""
+    try:
+        checked = states.selectExpr("count_if(shop_id IS NULL OR saved_at IS NULL) AS shapeless", "max(hash(*))")
+        return checked.collect()[0].shapeless == 0
+    except (PySparkException, Py4JJavaError) as failure:
+        if "FAILED_READ_FILE" in str(failure):
+            return False
+        raise
+
+
 def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = f"{data_dir}/{name}.parquet"
     if not folders.exists(spark, path):

@@ -40,12 +40,22 @@ def test_payloads_are_canonical_json_named_by_their_hash(spark, tmp_path):
     assert tuples(read_outbox(spark, str(tmp_path)).drop("chunk_no", "push")) == sorted(patches, key=repr)
 
 
+def test_a_request_is_read_back_by_many_tasks_whatever_its_texts_hold(spark, tmp_path, configure):
+    tricky = ['{"availability": ', '{"id": "x", "variants": [', "\\", "{", ""]
+    patches = [(1, f"{item}{tricky[item % 4]}", tricky[item % 3], "in_stock", True, tricky[item % 5]) for item in range(90)]
+    write_outbox(spark.createDataFrame(patches, PATCH), str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", 301)
+    assert tuples(read_outbox(spark, str(tmp_path)).drop("chunk_no", "push")) == sorted(patches, key=repr)
+
+
 def test_sending_retries_and_stops_each_shop_at_its_first_refusal(spark, tmp_path):
     tries = Counter()
 
     def receiver(request: Request) -> tuple[int, object]:
-        key, item = request.get_header("Idempotency-key"), json.loads(request.data)["products"][0]["id"]
-        assert (request.method, key) == ("PATCH", hashlib.sha256(request.data).hexdigest()[:32])
+        payload = b"".join(request.data)
+        key, item = request.get_header("Idempotency-key"), json.loads(payload)["products"][0]["id"]
+        assert (request.method, key) == ("PATCH", hashlib.sha256(payload).hexdigest()[:32])
+        assert request.get_header("Content-length") == str(len(payload))
         tries[request.full_url, key] += 1
         match request.full_url[-1], item:
             case "2", "a" if tries[request.full_url, key] < 3:

@@ -1,9 +1,11 @@
-"""Export files, per-shop JSON files, missing inputs and live fetches. All damaged input here is made up."""
+"""Export files, per-shop JSON files, missing inputs and archived fetches. All damaged input here is made up."""
 
 import gzip
+import io
 import json
-from urllib.request import Request
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.operators.mapping import feed_rows
@@ -11,16 +13,14 @@ from shelfcast.operators.settings import resolve_settings
 from shelfcast.operators.snapshots import baseline
 from shelfcast.queries.changes import load_saved_state
 from shelfcast.schemas import PRODUCT_VARIANTS
+from shelfcast.sources import json_members
 from shelfcast.sources.bulk_export import ingest_export, read_export_files
 from shelfcast.sources.field_groups import OPTIONAL_GROUPS, missing_groups, read_variants_without
-from shelfcast.sources.live_fetch import fetch_in_bulk, fetch_paged
 from shelfcast.sources.paged_fetch import rebuild_fetches
 from shelfcast.sources.shop_files import read_config_files, read_state_files
-from shelfcast.sources.shop_service import Answer, ShopService
 from tests.awkward import as_service_json
 from tests.compare import assert_same_rows, dicts, tuples
-from tests.rows import arrow_table, days_ago, frame, settings_of, shop, variant, write_tables
-from tests.services import client_of
+from tests.rows import arrow_table, days_ago, frame, saved, settings_of, shop, variant, write_tables
 
 
 def write_shop_file(folder, shop_id: int, name: str, content: str | bytes) -> None:
@@ -29,10 +29,6 @@ def write_shop_file(folder, shop_id: int, name: str, content: str | bytes) -> No
     path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
-def service_of(answer) -> ShopService:
-    return ShopService("https://{domain}/graphql", token="made-up-{}".format, client=client_of(answer))
-
-
 @pytest.mark.parametrize("block_bytes", [700, 1 << 20])
 def test_export_lines_keep_their_order_across_blocks_and_files(spark, tmp_path, configure, block_bytes):
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
@@ -107,60 +103,34 @@ def test_broken_fetches_are_listed_apart_from_empty_ones(spark, tmp_path):
     assert tuples(rebuilt.broken, "fetch_id") == [(3,)]
 
 
-def test_paged_fetches_drop_refused_groups_and_keep_only_whole_catalogs(spark, tmp_path):
-    throttled = set()
-
-    def answer(request: Request) -> tuple[int, object]:
-        asked, name = json.loads(request.data), request.host.partition(".")[0]
-        page = int(asked["variables"]["cursor"] or 0)
-        if name == "harbor2" and "inventoryItem" in asked["query"]:
-            return 200, {"errors": [{"message": "No grant for field 'inventoryItem'"}]}
-        if name == "harbor2" and page not in throttled:
-            throttled.add(page)
-            return 200, {"errors": [{"extensions": {"code": "THROTTLED"}}]}
-        if name == "harbor3" and page == 3:
-            return 502, "<html>"
-        following = page % 3 + 1 if name == "harbor4" else page + 1
-        nodes = [{"id": f"{page}-{place}"} for place in range(asked["variables"]["size"])]
-        return 200, {
-            "data": {
-                "productVariants": {"pageInfo": {"hasNextPage": page < 4, "endCursor": str(following)}, "nodes": nodes}
-            }
-        }
-
-    shops = settings_of(spark, *(shop(shop_id, page_size=2) for shop_id in range(1, 5)))
-    fetched = fetch_paged(shops, service_of(answer), str(tmp_path), pages_per_pass=2)
-    assert tuples(fetched.shops) == [
-        (1, [], None),
-        (2, ["inventory_item"], None),
-        (3, [], "broken_fetch"),
-        (4, [], "broken_fetch"),
-    ]
-    in_order = [f"{page}-{place}" for page in range(5) for place in range(2)]
-    assert [row["id"] for row in dicts(fetched.variants.orderBy("shop_id", "fetch_seq"))] == in_order * 2
-
-
-def test_bulk_fetches_wait_for_the_export_and_report_failures(spark, tmp_path):
-    polled = set()
-
-    def answer(request: Request) -> tuple[int, object]:
-        name = request.host.partition(".")[0]
-        if request.data is None:
-            return 200, '{"id": "ProductVariant/1"}\n' + ("{cut" if name == "harbor3" else "")
-        if b"mutation" in request.data:
-            return 200, {"data": {"bulkOperationRunQuery": {"bulkOperation": {"id": "1"}}}}
-        status = "RUNNING" if name not in polled else "FAILED" if name == "harbor2" else "COMPLETED"
-        polled.add(name)
-        url = {"harbor4": None, "harbor5": "file:///made/up"}.get(name, f"https://{name}.files.example/export")
-        return 200, {"data": {"currentBulkOperation": {"status": status, "url": url}}}
-
-    fetched = fetch_in_bulk(settings_of(spark, *map(shop, range(1, 6))), service_of(answer), str(tmp_path))
-    failures = [(1, None), (2, "failed_export"), (3, "corrupt_export"), (4, None), (5, "failed_export")]
-    assert tuples(fetched.shops, "shop_id", "failure") == failures
-    assert tuples(fetched.variants.where("shop_id = 1"), "id") == [("ProductVariant/1",)]
-
-
-@pytest.mark.parametrize(("points", "rate", "seconds"), [(500, 50, 0), (20, 50, 2), (0, 1, 10)])
-def test_calls_are_paced_by_the_quota(points, rate, seconds):
-    quota = {"extensions": {"cost": {"throttleStatus": {"currentlyAvailable": points, "restoreRate": rate}}}}
-    assert Answer(json.dumps(quota)).pause() == seconds
+@pytest.mark.parametrize("damage", ["no footer", "no bytes", "bad page", "other columns"])
+def test_one_damaged_part_of_the_states_leaves_no_baseline(spark, tmp_path, damage):
+    folder = tmp_path / "saved_states.parquet"
+    folder.mkdir()
+    for days in (1, 2):
+        pq.write_table(arrow_table("saved_states", [saved("a", days_ago(days))]), folder / f"{days}.parquet")
+    assert tuples(load_saved_state(spark, str(tmp_path)), "saved_at") == [(days_ago(1),)]
+    newest = folder / "1.parquet"
+    if damage == "other columns":
+        pq.write_table(pa.table({"other": [1]}), newest)
+    else:
+        whole = newest.read_bytes()
+        newest.write_bytes({"no footer": whole[:-20], "no bytes": b"", "bad page": b"PAR1" + b"\xff" * 60 + whole[64:]}[damage])
+    assert load_saved_state(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_large_state_file_is_streamed_and_counts_only_if_it_is_whole(spark, tmp_path):
+    items = {f'é"{number}': f"in_stock|{number}" for number in range(25_000)}
+    state = json.dumps({"items": items | {"none": None}, "generated_at": "2026-03-08T07:20:00Z", "version": 2}, indent=1)
+    for shop_id, content in enumerate([state, state[:-30], state + "x", b"\xff" + state.encode(), '{"items": []}']):
+        write_shop_file(tmp_path, shop_id, "state.json", content)
+    states = read_state_files(spark, str(tmp_path))
+    assert set(tuples(states, "shop_id", "version", "item_id", "fingerprint")) == {(0, 2, *item) for item in items.items()}
+
+
+def test_json_members_may_span_any_number_of_reads(monkeypatch):
+    monkeypatch.setattr(json_members, "_READ_CHARACTERS", 1)
+    content = {"number": -12.5e10, "text": 'a "}, b', "nested": {"list": [1, {}]}, "": None}
+    cursor = json_members.JsonCursor(io.StringIO(json.dumps(content, indent=3)))
+    assert {key: cursor.value() for key in cursor.keys()} == content
+    assert cursor.peek() == ""
