@@ -28,6 +28,11 @@ class CatalogSketches:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = AppendTable(spark, folder, self.SCHEMA)
 
+    def catch_up(self, items: DataFrame) -> None:
+        """Summarise the snapshots that have no sketch yet."""
+        new = attach(items, self.table.read().select(*SNAPSHOT_KEY), SNAPSHOT_KEY, spread="item_id", how="left_anti")
+        self.add(new, self.table.next_batch_id())
+
     def add(self, items: DataFrame, batch_id: int) -> None:
         """Summarise whole snapshots of unpacked items."""
         # Ids are hashed first because a sketch would ignore an empty one.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import is_money, money_amount, money_currency
 from shelfcast.functions.rules import first_match
 from shelfcast.operators.diff import changes, pair_consecutive
-from shelfcast.operators.skew import of_shops
+from shelfcast.operators.skew import attach, of_shops
 from shelfcast.operators.snapshots import COMPARED_FIELDS, product_of_item, snapshot_calendar, with_calendar
 from shelfcast.schemas import BIGINT, ITEM_KEY, PRODUCT_KEY, SNAPSHOT_KEY, TEXT, TIME, struct
 from shelfcast.storage.tables import KeyedTable, materialize
@@ -27,7 +27,21 @@ class ItemHistory:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, self.SCHEMA, [*ITEM_KEY, "valid_from"])
+        self.table = KeyedTable(spark, f"{folder}/periods", self.SCHEMA, [*ITEM_KEY, "valid_from"])
+        self.progress = KeyedTable(spark, f"{folder}/progress", struct(shop_id=BIGINT, up_to=TIME), ["shop_id"])
+
+    def catch_up(self, items: DataFrame) -> None:
+        """Merge in each shop's snapshots after the last one that an earlier call has merged."""
+        batch_id = len(self.table.versions())
+        was_stopped = len(self.progress.versions()) > batch_id
+        known = attach(items, self.progress.read(before=batch_id), ["shop_id"], spread="item_id", how="left")
+        new = known.where("up_to IS NULL OR saved_at > up_to").drop("up_to")
+        # The batch's extent is noted first, so a merge that was stopped is finished with the same snapshots.
+        self.progress.upsert(new.groupBy("shop_id").agg(F.max("saved_at").alias("up_to")), batch_id)
+        due = attach(new, self.progress.read(), ["shop_id"], spread="item_id").where("saved_at <= up_to")
+        self.merge(due.drop("up_to"), batch_id)
+        if was_stopped:
+            self.catch_up(items)
 
     def merge(self, items: DataFrame, batch_id: int) -> None:
         """Merge in whole snapshots, later than those merged before. Only periods that open or close are written."""
