@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import ColumnOrName
+from shelfcast.spec import OUTPUT_FORMATS
 
 _UNSAFE = r"[/\\:%\x00-\x1f]"
 
@@ -13,14 +14,19 @@ def shop_file(file_name: ColumnOrName) -> Column:
     return F.concat(F.lit("shop_id="), F.col("shop_id").cast("string"), F.lit("/"), file_name)
 
 
-def safe_file_name(name: ColumnOrName) -> Column:
-    """A hand-written name with percent escapes for whatever would leave the folder or hide the file."""
+def safe_file_name(name: Column) -> Column:
+    """A hand-written name with percent escapes for whatever would leave the folder or hide the file.
+
+    Readers go by the ending, so a name that is nothing but an ending stays whole, behind a lone percent sign.
+    """
 
     def escape(character: Column, index: Column) -> Column:
         unsafe = character.rlike(_UNSAFE) | ((index == 0) & character.isin("_", "."))
         return F.when(unsafe, F.concat(F.lit("%"), F.hex(character))).otherwise(character)
 
-    return F.array_join(F.transform(F.split(name, ""), escape), "")
+    is_ending = F.array_contains(F.lit([f".{ending}" for ending in OUTPUT_FORMATS]), name)
+    escaped = F.array_join(F.transform(F.split(name, ""), escape), "")
+    return F.when(is_ending, F.concat(F.lit("%"), name)).otherwise(escaped)
 
 
 def path_segment(from_end: int) -> Column:
@@ -37,7 +43,7 @@ def name_of_file() -> Column:
     """The name of the file that a row is read from, as it was before ``safe_file_name``."""
     # Spark gives the path as a URI, which adds a second layer of escapes.
     name = path_segment(1)
-    return F.when(name.contains("%"), _unescaped(_unescaped(name))).otherwise(name)
+    return F.when(name.contains("%"), _unescaped(F.regexp_replace(_unescaped(name), r"^%\.", "."))).otherwise(name)
 
 
 def _unescaped(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import spec
+from shelfcast.functions.text import ColumnOrName
 from shelfcast.operators.skew import attach
 from shelfcast.schemas import ITEM_KEY
 
@@ -25,11 +26,11 @@ def shard_of_item() -> Column:
     return routing_byte() % F.col("shard_count")
 
 
-def shard_file_name() -> Column:
+def shard_file_name(shard: ColumnOrName = "shard") -> Column:
     """``remote_filename``, with the number of the ``shard`` before its ending if the shop has several."""
     name = F.col("remote_filename")
     ending = F.regexp_extract(name, _ENDING, 0)
-    numbered = F.format_string("%s-%04d%s", F.left(name, F.length(name) - F.length(ending)), "shard", ending)
+    numbered = F.format_string("%s-%04d%s", F.left(name, F.length(name) - F.length(ending)), shard, ending)
     return F.when(F.col("shard_count") > 1, numbered).otherwise(name)
 
 

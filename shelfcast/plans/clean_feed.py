@@ -9,8 +9,10 @@ from shelfcast.operators.outcomes import REJECTED, WRITTEN, mark_duplicates, rep
 from shelfcast.operators.skew import use_all_cores
 from shelfcast.sinks.delivery import deliver
 from shelfcast.sinks.formats import read_feeds
+from shelfcast.sinks.live_feeds import LiveFeeds
 from shelfcast.sinks.shard_files import write_shard_files
-from shelfcast.storage.tables import write_once
+from shelfcast.storage.folders import next_number
+from shelfcast.storage.tables import materialize, write_once
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,7 @@ def clean_feed(records: DataFrame, folder: str) -> CleanedFeed:
     """
 
     def account() -> DataFrame:
-        # The rows are validated twice, which costs less than storing them all in between.
-        screened = screen_records(use_all_cores(records, "record_id"))
+        screened = materialize(screen_records(use_all_cores(records, "record_id")), "screened")
         marked = mark_duplicates(screened, repeated_items(screened, "record_id"), "record_id")
         return marked.withColumnRenamed("first_claim", "kept_record_id")
 
@@ -44,13 +45,18 @@ def clean_feed(records: DataFrame, folder: str) -> CleanedFeed:
 def deliver_feed(feed: DataFrame, settings: DataFrame, folder: str, drop_folder: str) -> DataFrame:
     """Write and deliver the shard files of a clean feed, and list those that arrived.
 
+    Each call is a new run that replaces the files of the one before it.
     ``records`` counts the rows read back from the drop folder, so it shows what the receiver will find.
     """
     spark = feed.sparkSession
-    manifest = write_once(spark, f"{folder}/manifest", lambda: write_shard_files(feed, settings, f"{folder}/files"))
-    delivered = deliver(manifest, f"{folder}/files", drop_folder).where("error IS NULL")
+    feeds = LiveFeeds(spark, folder)
+    run = next_number(spark, feeds.files_folder)
+    manifest = write_shard_files(feed, settings, feeds.folder_of(run))
+    attempts = deliver(manifest, feeds.folder_of(run), drop_folder, feeds.files(before=run))
+    delivered = manifest.join(attempts.where("error IS NULL"), "shop_id", "left_semi")
+    feeds.switch_to(run, delivered)
     found = read_feeds(spark, drop_folder).groupBy("shop_id", "file_name").agg(F.count("*").alias("found"))
-    files = manifest.join(delivered, "shop_id", "left_semi").join(found, ["shop_id", "file_name"], "left")
+    files = delivered.join(found, ["shop_id", "file_name"], "left")
     return files.selectExpr(
         "shop_id", "file_name", "coalesce(found, 0) AS records", "bytes", "file_sha256", "content_sha256"
     )

@@ -2,6 +2,9 @@
 
 Every file is first copied under a temporary name and its byte count verified. A shop's files replace
 the earlier ones only if all of them arrived whole, and one shop's failure doesn't hold up another.
+
+The drop folder holds exactly each shop's live snapshot. An earlier file whose name the new snapshot doesn't
+use goes to the archive ``<drop folder>.retired/<its run>/``, where it stays.
 """
 
 import posixpath
@@ -17,26 +20,36 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.storage import folders
-from shelfcast.storage.tables import materialize
+from shelfcast.storage.tables import empty_table, materialize
 from shelfcast.storage.task_io import open_folder, put_in_place, stage_file
 
 RETRY_PAUSES = (0.5, 2.0)
+ARCHIVE_SUFFIX = ".retired"
 
 _FILE = struct(shop_id=BIGINT, path=TEXT, bytes=BIGINT)
+_EARLIER = struct(shop_id=BIGINT, run=TEXT, path=TEXT, folder=TEXT)
+
 
+def deliver(manifest: DataFrame, source_folder: str, drop_folder: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Deliver the manifest's files and return one row per shop, with an ``error`` that is null on success.
 
-def deliver(manifest: DataFrame, source_folder: str, drop_folder: str) -> DataFrame:
-    """Deliver the manifest's files and return one row per shop, with an ``error`` that is null on success."""
+    ``earlier`` lists the files delivered last, as ``LiveFeeds.files`` does. If a shop's new files can't all be put
+    in place, its earlier ones are restored from there.
+    """
     spark = manifest.sparkSession
     source, target = folders.qualified(spark, source_folder), folders.qualified(spark, drop_folder)
+    earlier = empty_table(spark, _EARLIER) if earlier is None else earlier
+    earlier_sets = earlier.groupBy("shop_id").agg(F.collect_list(F.struct("run", "path", "folder")).alias("earlier"))
     with folders.staging_folder(spark, drop_folder) as staging:
-        copy = partial(_copy_files, source=source, target=target, staging=posixpath.basename(staging))
-        files = manifest.select(*_FILE.names).repartition(spark.sparkContext.defaultParallelism, "path")
-        copies = files.mapInArrow(copy, struct(_FILE, staged=TEXT, error=TEXT))
+        place = {"target": target, "staging": posixpath.basename(staging)}
+        files = manifest.select(*_FILE.names, "error").repartition(spark.sparkContext.defaultParallelism, "path")
+        copies = files.mapInArrow(partial(_copy_files, source=source, **place), struct(_FILE, staged=TEXT, error=TEXT))
         shops = copies.groupBy("shop_id").agg(
-            F.collect_list(F.struct("staged", "path", "bytes")).alias("files"), F.min("error").alias("error")
+            F.sort_array(F.collect_list(F.struct("path", "staged", "bytes"))).alias("files"),
+            F.min("error").alias("error"),
         )
-        landed = shops.mapInArrow(partial(_land_shops, target=target), struct(shop_id=BIGINT, error=TEXT))
+        due = shops.join(earlier_sets, "shop_id", "left")
+        landed = due.mapInArrow(partial(_land_shops, **place), struct(shop_id=BIGINT, error=TEXT))
         return materialize(landed, "deliveries")
 
 
@@ -44,42 +57,68 @@ def _copy_files(batches: Iterator[pa.RecordBatch], source: str, target: str, sta
     local, drop = open_folder(source), open_folder(target)
     for batch in batches:
         results = [_copy_with_retries(local, drop, staging, file) for file in batch.to_pylist()]
-        copied = batch.append_column("staged", pa.array([staged for staged, _ in results], pa.string()))
-        yield copied.append_column("error", pa.array([error for _, error in results], pa.string()))
+        staged, errors = (pa.array(column, pa.string()) for column in zip(*results, strict=True))
+        yield batch.select(_FILE.names).append_column("staged", staged).append_column("error", errors)
 
 
 def _copy_with_retries(
     local: fs.FileSystem, drop: fs.FileSystem, staging: str, file: dict
 ) -> tuple[str | None, str | None]:
+    if file["error"]:
+        return None, file["error"]
     for pause in (0, *RETRY_PAUSES):
         time.sleep(pause)
         try:
-            with local.open_input_stream(file["path"], compression=None) as stream:
-                staged = stage_file(drop, staging, partial(shutil.copyfileobj, stream))
-            _verify_size(drop, staged.path, file["bytes"])
-            return staged.path, None
+            staged = _stage_copy(local, file["path"], drop, staging)
+            _verify_size(drop, staged, file["bytes"])
+            return staged, None
         except OSError as failure:
             error = f"{file['path']}: {failure}"
     return None, error
 
 
-def _land_shops(batches: Iterator[pa.RecordBatch], target: str) -> Iterator[pa.RecordBatch]:
+def _stage_copy(local: fs.FileSystem, path: str, drop: fs.FileSystem, staging: str) -> str:
+    with local.open_input_stream(path, compression=None) as stream:
+        return stage_file(drop, staging, partial(shutil.copyfileobj, stream)).path
+
+
+def _land_shops(batches: Iterator[pa.RecordBatch], target: str, staging: str) -> Iterator[pa.RecordBatch]:
     drop = open_folder(target)
     for batch in batches:
-        errors = [shop["error"] or _land(drop, shop["files"]) for shop in batch.to_pylist()]
+        errors = [shop["error"] or _land_or_restore(shop, drop, target, staging) for shop in batch.to_pylist()]
         yield pa.record_batch({"shop_id": batch["shop_id"], "error": pa.array(errors, pa.string())})
 
 
-def _land(drop: fs.FileSystem, files: list[dict]) -> str | None:
-    for file in files:
-        try:
+def _land_or_restore(shop: dict, drop: fs.FileSystem, target: str, staging: str) -> str | None:
+    earlier, touched = {file["path"]: file for file in shop["earlier"] or []}, []
+    try:
+        for file in shop["files"]:
             # An earlier attempt of this task may have moved the file already.
             if drop.get_file_info(file["staged"]).is_file:
                 put_in_place(drop, file["staged"], file["path"])
+            touched.append(file["path"])
             _verify_size(drop, file["path"], file["bytes"])
-        except OSError as failure:
-            return f"{file['path']}: {failure}"
-    return None
+        parent, name = posixpath.split(target)
+        for path in sorted(earlier.keys() - touched):
+            if drop.get_file_info(path).is_file:
+                put_in_place(open_folder(parent), f"{name}/{path}", f"{name}{ARCHIVE_SUFFIX}/{earlier[path]['run']}/{path}")
+            touched.append(path)
+        return None
+    except OSError as failure:
+        return f"{failure}{_restore(touched, earlier, drop, staging)}"
+
+
+def _restore(touched: list[str], earlier: dict[str, dict], drop: fs.FileSystem, staging: str) -> str:
+    """Undo a shop's landing: copy its earlier files back, and take away the new names that this run has put there."""
+    try:
+        for path in touched:
+            if path in earlier:
+                put_in_place(drop, _stage_copy(open_folder(earlier[path]["folder"]), path, drop, staging), path)
+            else:
+                drop.delete_file(path)
+        return ""
+    except OSError as failure:
+        return f"; the earlier files could not be restored: {failure}"
 
 
 def _verify_size(folder: fs.FileSystem, path: str, expected: int) -> None:

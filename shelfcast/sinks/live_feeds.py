@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfcast.operators.skew import attach
+from shelfcast.functions.paths import safe_file_name, shop_file
 from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.sinks.formats import read_feeds
+from shelfcast.storage import folders
 from shelfcast.storage.tables import KeyedTable
 
 _FILE = struct(file_name=TEXT, file_sha256=TEXT)
@@ -22,11 +23,11 @@ class LiveFeeds:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.files_folder = f"{folder}/files"
         self.index = KeyedTable(spark, f"{folder}/index", _INDEX, keys=["shop_id"])
 
     def folder_of(self, run: str) -> str:
-        return f"{self.folder}/files/{run}"
+        return f"{self.files_folder}/{run}"
 
     def switch_to(self, run: str, manifest: DataFrame) -> None:
         """Make the run's files the live ones of the manifest's shops."""
@@ -38,12 +39,16 @@ class LiveFeeds:
             _file_sets(manifest).join(self.index.read(before=run), ["shop_id", "files"], "left_semi").select("shop_id")
         )
 
+    def files(self, before: str) -> DataFrame:
+        """The ``shop_id``, ``run``, ``path`` and run's ``folder`` of every file that was live before the given run."""
+        folder = F.concat(F.lit(f"{folders.qualified(self.spark, self.files_folder)}/"), "run").alias("folder")
+        named = self.index.read(before).select("shop_id", "run", F.explode("files.file_name").alias("name"))
+        return named.select("shop_id", "run", shop_file(safe_file_name(F.col("name"))).alias("path"), folder)
+
     def read(self) -> DataFrame:
-        """The text fields of every live feed row."""
-        live = self.index.read().selectExpr("shop_id", "run AS folder")
-        runs = [row.folder for row in live.select("folder").distinct().collect()]
-        rows = read_feeds(self.spark, [self.folder_of(run) for run in runs])
-        return attach(rows, live, ["shop_id", "folder"], spread="item_id", how="left_semi").drop("folder")
+        """The text fields of every live feed row. Only the folders that the index names are opened, one per shop."""
+        live = self.index.read().select("run", "shop_id").collect()
+        return read_feeds(self.spark, [f"{self.folder_of(run)}/shop_id={shop}" for run, shop in live]).drop("folder")
 
 
 def _file_sets(manifest: DataFrame) -> DataFrame:

@@ -9,25 +9,29 @@ import posixpath
 import shutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import chain, groupby, pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.storage import folders
 from shelfcast.storage.tables import materialize
-from shelfcast.storage.task_io import Staged, each_row, open_folder, put_in_place, stage_file
+from shelfcast.storage.task_io import each_row, open_folder, put_in_place, stage_file
 
 # Callers write a file with more rows than this in parts, and join those.
 ROWS_PER_PART = 100_000
 ROW_GROUP_ROWS = 20_000
 _GZIP_LEVEL = 6
-_WRITTEN = "path string, rows bigint, bytes bigint, sha256 string"
+_WRITTEN = struct(path=TEXT, rows=BIGINT, bytes=BIGINT, sha256=TEXT, error=TEXT)
 
 Naming = Callable[[str, str], str]
 
@@ -36,43 +40,72 @@ def _plain_name(path: str, sha256: str) -> str:
     return path
 
 
-def write_named_files(rows: DataFrame, folder: str, order: Sequence[str], naming: Naming = _plain_name) -> DataFrame:
-    """Write one file per ``path`` and return each file's ``path``, ``rows``, ``bytes`` and ``sha256``.
+def write_named_files(
+    rows: DataFrame, folder: str, order: Sequence[str], naming: Naming = _plain_name, list_errors: bool = False
+) -> DataFrame:
+    """Write one file per ``path`` and return each file's ``path``, ``rows``, ``bytes``, ``sha256`` and ``error``.
 
-    A ``.parquet`` file holds the rows' ``cells``, a struct of strings. Any other file holds their
-    ``text``, compressed if it ends in ``.gz``. Nulls write nothing, so one row of them makes an empty
-    file. ``naming`` may derive the stored name from the path and the digest.
+    The rows' ``encoding`` is ``text`` (the default) or ``gzip`` for a file of their ``text``, and ``parquet`` or
+    ``arrow`` for one of their ``cells``, a struct of strings. Nulls write nothing, so one row of them makes an
+    empty file. ``naming`` may derive the stored name from the path and the digest. A file that can't take its name
+    fails the job, unless ``list_errors`` is set.
     """
     content = [name for name in ("text", "cells") if name in rows.columns]
-    arranged = rows.repartition("path").sortWithinPartitions("path", *order).select("path", *content)
-    return _run(arranged, folder, _write_files, naming)
+    arranged = rows.repartition("path").sortWithinPartitions("path", *order).select("path", _encoding(rows), *content)
+    return _run(arranged, folder, _write_files, naming, list_errors)
 
 
-def join_files(parts: DataFrame, whole_path: Column, folder: str, naming: Naming = _plain_name) -> DataFrame:
+def join_files(
+    parts: DataFrame, whole_path: Column, folder: str, naming: Naming = _plain_name, list_errors: bool = False
+) -> DataFrame:
     """Join files that ``write_named_files`` listed, in the order of their paths, into one per ``whole_path``.
 
-    Gzip members are appended as they are, so the costly encoding stays with the tasks that wrote the parts.
+    Text and gzip members are appended as they are. A file whose ``encoding`` is ``parquet`` needs one writer, which
+    compresses it once from ``arrow`` parts.
     """
-    files = parts.groupBy(whole_path.alias("whole")).agg(
-        F.sort_array(F.collect_list("path")).alias("parts"), F.sum("rows").alias("rows")
+    files = parts.groupBy(whole_path.alias("whole"), _encoding(parts)).agg(
+        F.sort_array(F.collect_list("path")).alias("parts"), F.sum("rows").alias("rows"), F.min("error").alias("error")
     )
     spread = files.repartition(parts.sparkSession.sparkContext.defaultParallelism, "whole")
-    return _run(spread, folder, _join_files, naming)
+    return _run(spread, folder, _join_files, naming, list_errors)
 
 
-def _run(rows: DataFrame, folder: str, task: Callable, naming: Naming) -> DataFrame:
+@dataclass(frozen=True)
+class _Target:
+    uri: str
+    staging: str
+    naming: Naming
+    list_errors: bool
+
+    @cached_property
+    def folder(self) -> fs.FileSystem:
+        return open_folder(self.uri)
+
+    def write(self, path: str, content: Callable[[BinaryIO], object]) -> dict:
+        staged = stage_file(self.folder, self.staging, content)
+        try:
+            put_in_place(self.folder, staged.path, self.naming(path, staged.sha256))
+        except OSError as failure:
+            if not self.list_errors:
+                raise
+            return {"error": f"{path}: {failure}"}
+        return {"bytes": staged.bytes, "sha256": staged.sha256}
+
+
+def _encoding(rows: DataFrame) -> Column:
+    return F.col("encoding") if "encoding" in rows.columns else F.lit("text").alias("encoding")
+
+
+def _run(rows: DataFrame, folder: str, task: Callable, naming: Naming, list_errors: bool) -> DataFrame:
     spark = rows.sparkSession
     with folders.staging_folder(spark, folder) as staging:
-        bound = partial(
-            task, target=folders.qualified(spark, folder), staging=posixpath.basename(staging), naming=naming
-        )
-        return materialize(rows.mapInArrow(bound, _WRITTEN), "written-files")
+        target = _Target(folders.qualified(spark, folder), posixpath.basename(staging), naming, list_errors)
+        return materialize(rows.mapInArrow(partial(task, target=target), _WRITTEN), "written-files")
 
 
-def _write_files(
-    batches: Iterator[pa.RecordBatch], target: str, staging: str, naming: Naming
-) -> Iterator[pa.RecordBatch]:
-    folder, row_counts = open_folder(target), Counter()
+def _write_files(batches: Iterator[pa.RecordBatch], target: _Target) -> Iterator[pa.RecordBatch]:
+    encoders = {"text": _write_text, "gzip": _write_gzip, "parquet": _write_parquet, "arrow": _write_arrow}
+    row_counts = Counter()
 
     def runs_of_one_path() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,32 +113,26 @@ def _write_files(
                 row_counts[batch["path"][start].as_py()] += end - start
                 yield batch[start:end]
 
-    for path, runs in groupby(runs_of_one_path(), key=lambda run: run["path"][0].as_py()):
-        encode = {".parquet": _write_parquet, ".gz": _write_gzip}.get(posixpath.splitext(path)[1], _write_text)
-        staged = stage_file(folder, staging, partial(encode, runs))
-        put_in_place(folder, staged.path, naming(path, staged.sha256))
-        yield _listed(path, row_counts.pop(path), staged)
+    files = groupby(runs_of_one_path(), key=lambda run: (run["path"][0].as_py(), run["encoding"][0].as_py()))
+    for (path, encoding), runs in files:
+        written = target.write(path, partial(encoders[encoding], runs))
+        yield _listed(path, row_counts.pop(path), written)
 
 
-def _join_files(
-    batches: Iterator[pa.RecordBatch], target: str, staging: str, naming: Naming
-) -> Iterator[pa.RecordBatch]:
-    folder = open_folder(target)
-
+def _join_files(batches: Iterator[pa.RecordBatch], target: _Target) -> Iterator[pa.RecordBatch]:
     def opened(parts: list[str]) -> Iterator[BinaryIO]:
         for part in parts:
-            with folder.open_input_file(part) as stream:
+            with target.folder.open_input_file(part) as stream:
                 yield stream
 
     for file in each_row(batches):
-        append = _append_parquet if file["whole"].endswith(".parquet") else _append_bytes
-        staged = stage_file(folder, staging, partial(append, opened(file["parts"])))
-        put_in_place(folder, staged.path, naming(file["whole"], staged.sha256))
-        yield _listed(file["whole"], file["rows"], staged)
+        append = partial(_append_as_parquet if file["encoding"] == "parquet" else _append_bytes, opened(file["parts"]))
+        written = {"error": file["error"]} if file["error"] else target.write(file["whole"], append)
+        yield _listed(file["whole"], file["rows"], written)
 
 
-def _listed(path: str, rows: int, file: Staged) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"path": path, "rows": rows, "bytes": file.bytes, "sha256": file.sha256}])
+def _listed(path: str, rows: int, written: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"path": path, "rows": rows} | written], to_arrow_schema(_WRITTEN))
 
 
 def _write_text(runs: Iterable[pa.RecordBatch], stream: BinaryIO) -> None:
@@ -120,7 +147,19 @@ def _write_gzip(runs: Iterable[pa.RecordBatch], stream: BinaryIO) -> None:
 
 
 def _write_parquet(runs: Iterable[pa.RecordBatch], stream: BinaryIO) -> None:
-    _write_row_groups((pa.Table.from_struct_array(run["cells"].drop_null()) for run in runs), stream)
+    _write_row_groups(_cell_tables(runs), stream)
+
+
+def _write_arrow(runs: Iterable[pa.RecordBatch], stream: BinaryIO) -> None:
+    tables = _cell_tables(runs)
+    first = next(tables)
+    with pa.ipc.new_stream(stream, first.schema) as writer:
+        for table in chain([first], tables):
+            writer.write_table(table)
+
+
+def _cell_tables(runs: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.Table.from_struct_array(run["cells"].drop_null()) for run in runs)
 
 
 def _append_bytes(parts: Iterable[BinaryIO], stream: BinaryIO) -> None:
@@ -128,9 +167,8 @@ def _append_bytes(parts: Iterable[BinaryIO], stream: BinaryIO) -> None:
         shutil.copyfileobj(part, stream)
 
 
-def _append_parquet(parts: Iterable[BinaryIO], stream: BinaryIO) -> None:
-    files = map(pq.ParquetFile, parts)
-    _write_row_groups((file.read_row_group(index) for file in files for index in range(file.num_row_groups)), stream)
+def _append_as_parquet(parts: Iterable[BinaryIO], stream: BinaryIO) -> None:
+    _write_row_groups((pa.table(batch) for part in parts for batch in pa.ipc.open_stream(part)), stream)
 
 
 def _write_row_groups(tables: Iterator[pa.Table], stream: BinaryIO) -> None:

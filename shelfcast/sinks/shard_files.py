@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.paths import safe_file_name, shop_file
 from shelfcast.functions.rules import look_up
-from shelfcast.operators.sharding import list_shards, shard_of_item
+from shelfcast.operators.sharding import shard_file_name, shard_of_item
 from shelfcast.operators.skew import attach
 from shelfcast.sinks import formats
 from shelfcast.sinks.named_files import ROWS_PER_PART, join_files, write_named_files
@@ -27,53 +27,69 @@ def write_shard_files(
     """Write the feed of each shop in ``settings`` that has rows, and return the manifest.
 
     The manifest has a row per file: ``shop_id``, ``file_name``, ``path`` within the folder, ``records``,
-    ``bytes``, ``file_sha256``, and the ``content_sha256`` of all the shop's files. Items must be distinct.
+    ``bytes``, ``file_sha256``, the ``content_sha256`` of all the shop's files, and an ``error`` if the file couldn't
+    take its name. Items must be distinct, and the rows of other shops are left out.
 
-    However few shards a large shop has chosen, no task sorts or compresses more than about
-    ``rows_per_part`` of a file's rows: a larger shard is written in parts, which are then joined.
-    Planning that takes each shop's row count; pass ``sizes`` (shop_id, count) if it is already known.
+    No task sorts or gzips more than about ``rows_per_part`` of a file's rows: a larger shard is written in parts,
+    which are then joined. A Parquet file can't be joined from compressed parts, so one task compresses all of it.
+    Planning takes each shop's row count; pass ``sizes`` (shop_id, count) if it is already known.
     """
     sizes = feed.groupBy("shop_id").count() if sizes is None else sizes
-    plan = materialize(_plan_files(settings.join(sizes, "shop_id"), rows_per_part), "file-plan")
+    shops = materialize(_plan_shops(settings.join(sizes, "shop_id"), rows_per_part), "file-plan")
+    plan = shops.select("*", F.posexplode("file_names").alias("shard", "file_name")).withColumn("path", _whole_path())
     with folders.staging_folder(feed.sparkSession, folder) as parts_folder:
         parts_name = posixpath.basename(parts_folder)
-        written = write_named_files(_encode(feed, plan, parts_name), folder, order=["item_id"])
+        written = write_named_files(_encode(feed, shops, plan, parts_name), folder, ["item_id"], list_errors=True)
         parts = written.where(F.col("path").startswith(parts_name))
         if not parts.isEmpty():
-            written = written.union(join_files(parts, F.substring_index("path", "/", -2), folder))
+            wholes = plan.select(_part_name().alias("name"), F.col("path").alias("whole"), _encoding(in_parts=False))
+            parts = parts.withColumn("name", F.substring_index("path", "/", -1)).join(wholes, "name")
+            written = written.union(join_files(parts, F.col("whole"), folder, list_errors=True))
     files = plan.join(written, "path").selectExpr(
-        "shop_id", "file_name", "path", "rows - 1 AS records", "bytes", "sha256 AS file_sha256"
+        "shop_id", "file_name", "path", "rows - 1 AS records", "bytes", "sha256 AS file_sha256", "error"
     )
     all_files = F.sort_array(F.collect_list(F.struct("file_name", "file_sha256")).over(Window.partitionBy("shop_id")))
     return files.withColumn("content_sha256", F.sha2(F.array_join(all_files["file_sha256"], ""), 256))
 
 
-def _plan_files(shops: DataFrame, rows_per_part: int) -> DataFrame:
+def _plan_shops(shops: DataFrame, rows_per_part: int) -> DataFrame:
     return (
-        list_shards(shops)
-        .withColumn("path", shop_file(safe_file_name("file_name")))
+        shops.withColumn("file_names", F.transform(F.expr("sequence(0, shard_count - 1)"), shard_file_name))
+        .withColumn("paths", F.transform("file_names", lambda name: shop_file(safe_file_name(name))))
         .withColumn("part_count", F.ceil(F.col("count") / F.col("shard_count") / rows_per_part))
-        .select("shop_id", "shard", "shard_count", "file_name", "path", "output_format", "part_count")
+        .select("shop_id", "shard_count", "file_names", "paths", "output_format", "part_count")
     )
 
 
-def _encode(feed: DataFrame, plan: DataFrame, parts_name: str) -> DataFrame:
-    counted = attach(feed, plan.where("shard = 0").select("shop_id", "shard_count"), ["shop_id"], spread="item_id")
-    placed = attach(counted.withColumn("shard", shard_of_item()), plan, ["shop_id", "shard"], spread="item_id")
-    records = placed.withColumn("cells", F.when(F.col("output_format") != "jsonl.gz", formats.cells())).select(
-        _part_path(parts_name, F.pmod(F.xxhash64("item_id"), "part_count")).alias("path"),
+def _encode(feed: DataFrame, shops: DataFrame, plan: DataFrame, parts_name: str) -> DataFrame:
+    def placed(part: Column) -> list[Column]:
+        in_parts = F.col("part_count") > 1
+        path = F.when(in_parts, F.concat_ws("/", F.lit(parts_name), part, _part_name())).otherwise(_whole_path())
+        return [path.alias("path"), _encoding(in_parts)]
+
+    routed = attach(feed, shops.drop("file_names"), ["shop_id"], spread="item_id").withColumn("shard", shard_of_item())
+    records = routed.withColumn("cells", F.when(F.col("output_format") != "jsonl.gz", formats.cells())).select(
+        *placed(F.pmod(F.xxhash64("item_id"), "part_count")),
         "item_id",
         _record_text().alias("text"),
         F.expr("if(output_format = 'parquet', cells, NULL) AS cells"),
     )
     # One opening row per file sorts first, carries the header if there is one, and makes empty shards exist.
-    openings = plan.select(_part_path(parts_name, F.lit(0)).alias("path"), _header().alias("text"))
+    openings = plan.select(*placed(F.lit(0)), _header().alias("text"))
     return records.unionByName(openings, allowMissingColumns=True)
 
 
-def _part_path(parts_name: str, part: Column) -> Column:
-    in_parts = F.concat_ws("/", F.lit(parts_name), part, "path")
-    return F.when(F.col("part_count") > 1, in_parts).otherwise(F.col("path"))
+def _whole_path() -> Column:
+    return F.expr("paths[shard]")
+
+
+def _part_name() -> Column:
+    return F.concat_ws("-", "shop_id", "shard")
+
+
+def _encoding(in_parts: Column | bool) -> Column:
+    encoding = F.when(F.col("output_format") != "parquet", "gzip").when(F.lit(in_parts), "arrow").otherwise("parquet")
+    return encoding.alias("encoding")
 
 
 @cache
