@@ -11,16 +11,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.redaction import Redaction
-from shelfcast.operators.settings import resolve_settings
 from shelfcast.plans.report import overall_exit_code, summary_text
 from shelfcast.plans.sync import SyncOptions, SyncRun
 from shelfcast.plans.workspace import Workspace
 from shelfcast.queries import all_queries
 from shelfcast.session import build_session
 from shelfcast.sinks import patch_sender
-from shelfcast.sources import shop_service
 from shelfcast.sources.bulk_export import read_export_files
-from shelfcast.sources.live_fetch import fetch_catalogs
 from shelfcast.sources.shop_files import read_config_files, read_state_files
 from shelfcast.sources.tables import read_saved_states, read_table
 from shelfcast.spec import ExitCode
@@ -29,9 +26,7 @@ from shelfcast.web import Client, json_request
 log = logging.getLogger("shelfcast")
 
 WEBHOOK_VARIABLE = "SHELFCAST_WEBHOOK_URL"
-_SECRET_VARIABLES = (WEBHOOK_VARIABLE, shop_service.TOKEN_VARIABLE, patch_sender.TOKEN_VARIABLE)
-# A shop that saved more items than this is fetched in bulk even without --bulk.
-BULK_FETCH_ITEMS = 50_000
+_SECRET_VARIABLES = (WEBHOOK_VARIABLE, patch_sender.TOKEN_VARIABLE)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,10 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--workspace", required=True, help="the folder that keeps runs, live feeds and state")
     sync.add_argument("--drop", help="the folder that the receiver reads (default: drop/ in the workspace)")
     sync.add_argument("--shop-files", metavar="FOLDER", help="take settings and first states from JSON files per shop")
-    source = sync.add_mutually_exclusive_group()
-    source.add_argument("--exports", metavar="FOLDER", help="take the variants from bulk export files")
-    source.add_argument("--fetch", metavar="URL", help="fetch the variants from this endpoint; {domain} is the shop's")
-    sync.add_argument("--token-header", default=shop_service.ShopService.token_header, help="for --fetch")
+    sync.add_argument("--exports", metavar="FOLDER", help="take the variants from bulk export files")
     sync.add_argument("--bulk", action="store_true", help="use bulk exports instead of paged fetches")
     sync.add_argument("--delta", action="store_true", help="also write and send stock and title patches")
     sync.add_argument("--dry-run", action="store_true", help="build the files, but deliver and save nothing")
@@ -93,28 +85,30 @@ def _sync(arguments: argparse.Namespace) -> ExitCode:
         limit=arguments.limit,
         active_only=arguments.active_only,
         receiver=patch_sender.Receiver(),
+        notify=True,
         redaction=_redaction(),
     )
     log.info("starting; to resume after a stop, add --run-at %s", options.run_at.isoformat())
-    report = _prepare_run(build_session(), arguments, options).execute()
+    spark = build_session()
+    run = _prepare_run(spark, arguments, options)
+    report = run.execute(_history(spark, arguments) if run.workspace.state.is_empty(before=run.name) else None)
     code = overall_exit_code(report)
     _announce(logging.WARNING if code else logging.INFO, f"run {options.run_name}\n{summary_text(report)}")
     return code
 
 
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.shop_files:
+        return read_state_files(spark, arguments.shop_files)
+    return read_saved_states(spark, arguments.data)
+
+
 def _prepare_run(spark: SparkSession, arguments: argparse.Namespace, options: SyncOptions) -> SyncRun:
     workspace = Workspace(spark, arguments.workspace, arguments.drop)
     if arguments.shop_files:
-        configs, history = read_config_files(spark, arguments.shop_files), read_state_files(spark, arguments.shop_files)
+        configs = read_config_files(spark, arguments.shop_files)
     else:
-        configs, history = read_table(spark, arguments.data, "shop_configs"), read_saved_states(spark, arguments.data)
-    workspace.state.import_history(history)
-    if arguments.fetch:
-        service = shop_service.ShopService(arguments.fetch, arguments.token_header)
-        large = configs if arguments.bulk else workspace.state.index.read().where(f"items > {BULK_FETCH_ITEMS}")
-        folder = f"{workspace.run_folder(options.run_name)}/fetch"
-        fetched = fetch_catalogs(resolve_settings(configs), large, service, folder)
-        return SyncRun(workspace, configs, fetched.variants, options, fetched.failures())
+        configs = read_table(spark, arguments.data, "shop_configs")
     if arguments.exports:
         return SyncRun.from_export(workspace, configs, read_export_files(spark, arguments.exports), options)
     if arguments.bulk:

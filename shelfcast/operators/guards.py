@@ -21,8 +21,9 @@ MIN_KEPT_PERCENT = 65
 
 
 def guard_snapshots(outcomes: DataFrame, settings: DataFrame, source_failures: DataFrame | None = None) -> DataFrame:
-    """One row per shop: its counters, ranked reject ``reasons``, ``verdict``, ``exit_code`` and a ``detail``.
+    """One row per shop: its counters, ``verdict``, ``exit_code``, ranked reject ``reasons`` and a ``detail``.
 
+    Each of the reasons comes with its number of ``rejects``.
     ``source_failures`` (shop_id, failure) names shops whose input is known to be incomplete; the failure
     becomes their verdict. They have no counters, like the shops with a problem in their settings.
     """
@@ -104,11 +105,11 @@ def _tally(outcomes: DataFrame) -> DataFrame:
     per_reason = outcomes.groupBy("shop_id", "outcome", "reason").agg(
         F.count("*").alias("rows"), F.min("fetch_seq").alias("first_seq")
     )
-    by_cost = F.expr("if(reason IS NULL, NULL, struct(-rows AS cost, first_seq, reason))")
+    by_cost = F.expr("if(reason IS NULL, NULL, struct(-rows, first_seq, struct(reason, rows AS rejects) AS entry))")
     return per_reason.groupBy("shop_id").agg(
         F.sum("rows").alias("total"),
         *(F.expr(f"sum(rows) FILTER (WHERE outcome = '{outcome}') AS {name}") for name, outcome in COUNTERS.items()),
-        F.sort_array(F.collect_list(by_cost))["reason"].alias("reasons"),
+        F.sort_array(F.collect_list(by_cost))["entry"].alias("reasons"),
     )
 
 
@@ -133,6 +134,7 @@ def _detail() -> Column:
               WHEN 'too_few_rows' THEN format_string('%d rows, but min_rows is %d', written, min_rows)
               WHEN 'too_many_rejects' THEN format_string(
                 '%.1f%% of the rows were rejected, but max_reject_ratio allows %.1f%%; main reasons: %s',
-                reject_ratio * 100, max_reject_ratio * 100, array_join(slice(reasons, 1, {REASONS_IN_REFUSAL}), ', '))
+                reject_ratio * 100, max_reject_ratio * 100,
+                array_join(slice(reasons.reason, 1, {REASONS_IN_REFUSAL}), ', '))
             END"""
     )

@@ -7,10 +7,11 @@ copy never shuts out a sound later one.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import computed_once, first_match
+from shelfcast.functions.text import empty_as_null
 from shelfcast.operators.mapping import map_listings
 from shelfcast.operators.skew import attach, leading_rows
 from shelfcast.operators.validation import Check, broken_rules, main_rules, shape_checks, value_checks, with_problems
@@ -42,9 +43,28 @@ def screen_variants(
             "reason": F.coalesce("skip_reason", F.when(invalid, main_rules("broken"))),
             "item_id": F.expr("if(skip_reason IS NULL, item_id, variant_number)"),
             "title": F.expr("if(skip_reason IS NULL, title, variant_title)"),
+            "overridden_fields": F.map_keys("overrides"),
         }
     )
-    return screened.select("fetch_seq", "shop_id", "outcome", "reason", *FEED_FIELDS)
+    return screened.select("fetch_seq", "shop_id", "outcome", "reason", *FEED_FIELDS, "overridden_fields")
+
+
+def with_faults(rejects: DataFrame, extra_checks: Sequence[Check] = ()) -> DataFrame:
+    """Add ``faults`` to screened variants: every problem of an invalid one, and null for any other.
+
+    A fault has the ``rule``, the ``field``, its ``value``, and whether a metafield has ``overridden`` it.
+    """
+    texts = (F.array_join(name, ",") if name == "target_countries" else F.col(name).cast("string") for name in FEED_FIELDS)
+    values = F.map_from_arrays(F.lit(list(FEED_FIELDS)), F.array(*texts))
+
+    def explained(problem: Column) -> Column:
+        overridden = F.coalesce(F.array_contains("overridden_fields", problem["field"]), F.lit(False))
+        value = empty_as_null(F.try_element_at(values, problem["field"]))
+        return problem.withField("value", value).withField("overridden", overridden)
+
+    checked = with_problems(rejects, (*value_checks(), *shape_checks(), *extra_checks))
+    faults = F.when(F.col("outcome") == "invalid", F.transform("problems", explained))
+    return checked.withColumn("faults", faults).drop("problems", "overridden_fields")
 
 
 def screen_records(records: DataFrame) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.masking import mask_domain_in, masked_domain
 from shelfcast.operators.diff import FLAGS
+from shelfcast.operators.guards import REASONS_IN_REFUSAL
 from shelfcast.operators.redaction import Redaction, redact
 from shelfcast.schemas import BIGINT, TEXT, struct
 from shelfcast.spec import MAX_SHARD_ITEMS, ExitCode
 from shelfcast.storage.tables import empty_table
 
 REASONS_IN_REPORT = 5
+SHARDS_IN_SUMMARY = 20
 
 _CHANGES = ("added", "removed", *FLAGS)
-_SUMS = ("products", "bytes", "oversized_shards", "saved_items", *_CHANGES, "patch_requests", "patched_variants")
+_SUMS = ("products", "bytes", "saved_items", *_CHANGES, "patch_requests", "patched_variants")
 _TEXTS = ("content_sha256", "delivery", "error", "push")
 
 # What the report says about a shop that passed the guards. For any other shop these columns are null.
@@ -27,12 +29,12 @@ _FIGURES = {
     "errors": "invalid + duplicates",
     "products": "products",
     "shards": "shard_count",
-    "oversized_shards": "oversized_shards",
+    "largest_shard": "if(delivery <=> 'failed', NULL, largest_shard)",
     "bytes": "bytes",
     "content_sha256": "content_sha256",
     "first_run": "saved_items = 0",
     **{name: f"if(saved_items > 0, {name}, NULL)" for name in _CHANGES},
-    "top_reasons": f"slice(reasons, 1, {REASONS_IN_REPORT})",
+    "top_reasons": f"slice(reasons.reason, 1, {REASONS_IN_REPORT})",
     "delivery": "coalesce(delivery, 'dry_run')",
     "patch_requests": "patch_requests",
     "patched_variants": "patched_variants",
@@ -50,7 +52,11 @@ def snapshot_facts(feed: DataFrame, manifest: DataFrame, baseline: DataFrame, ch
     return [
         products.selectExpr("shop_id", "1 AS products"),
         manifest.selectExpr(
-            "shop_id", "content_sha256", "bytes", f"int(records > {MAX_SHARD_ITEMS}) AS oversized_shards"
+            "shop_id",
+            "content_sha256",
+            "bytes",
+            "records AS largest_shard",
+            f"if(records > {MAX_SHARD_ITEMS}, file_name, NULL) AS oversized_file",
         ),
         baseline.selectExpr("shop_id", "1 AS saved_items"),
         changes.selectExpr("shop_id", *kinds, *(f"int({flag}) AS {flag}" for flag in FLAGS)),
@@ -69,14 +75,20 @@ def push_facts(pushes: DataFrame) -> DataFrame:
 
 
 def build_report(
-    settings: DataFrame, verdicts: DataFrame, facts: Sequence[DataFrame], redaction: Redaction
+    settings: DataFrame, verdicts: DataFrame, facts: Sequence[DataFrame], redaction: Redaction, duration: float
 ) -> DataFrame:
-    """Add up the facts of the steps that ran, in one aggregation. ``detail`` says what went wrong for a shop."""
-    layout = struct(shop_id=BIGINT, **dict.fromkeys(_SUMS, BIGINT), **dict.fromkeys(_TEXTS, TEXT))
+    """Add up the facts of the steps that ran, in one aggregation. ``detail`` says what went wrong for a shop.
+
+    ``reason_counts`` has the main reject reasons of a shop that passed the guards or had too many rejects.
+    """
+    numbers, texts = ("shop_id", "largest_shard", *_SUMS), ("oversized_file", *_TEXTS)
+    layout = struct(**dict.fromkeys(numbers, BIGINT), **dict.fromkeys(texts, TEXT))
+    named = f"decode(verdict, 'ok', {REASONS_IN_REPORT}, 'too_many_rejects', {REASONS_IN_REFUSAL}, 0)"
     stacked = reduce(_stack, facts, empty_table(settings.sparkSession, layout))
     totals = stacked.groupBy("shop_id").agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS),
-        *(F.expr(f"max({name}) AS {name}") for name in _TEXTS),
+        *(F.expr(f"max({name}) AS {name}") for name in (*_TEXTS, "largest_shard")),
+        F.expr("sort_array(collect_list(oversized_file)) AS oversized_files"),
     )
     shops = verdicts.join(settings.select("shop_id", "shop_domain", "shard_count"), "shop_id")
     report = shops.join(totals, "shop_id", "left").select(
@@ -86,6 +98,9 @@ def build_report(
         F.expr(f"if('failed' IN (delivery, push), {ExitCode.FAILED.value}, exit_code) AS exit_code"),
         mask_domain_in(F.coalesce("error", "detail"), "shop_domain").alias("detail"),
         *(F.expr(f"if(verdict = 'ok', {figure}, NULL) AS {name}") for name, figure in _FIGURES.items()),
+        F.expr(f"slice(coalesce(reasons, array()), 1, {named}) AS reason_counts"),
+        F.expr("coalesce(oversized_files, array()) AS oversized_files"),
+        F.lit(duration).alias("duration_seconds"),
     )
     return redact(report, "detail", redaction).drop("hits")
 
@@ -97,12 +112,15 @@ def overall_exit_code(report: DataFrame) -> ExitCode:
 
 
 def summary_text(report: DataFrame) -> str:
-    """One line for each way in which shops' runs ended."""
+    """One line for each way in which shops' runs ended, and one that names the first oversized shards."""
     ending = F.concat_ws(", ", "verdict", "delivery", F.concat(F.lit("push "), "push")).alias("ending")
-    endings = report.groupBy(ending).agg(F.count("*").alias("shops"), F.sum("written").alias("records"))
-    return "\n".join(
-        f"{row.ending}: {row.shops} shops, {row.records or 0} records" for row in sorted(endings.collect())
-    )
+    endings = report.groupBy(ending).agg(F.count("*"), F.sum("written"), F.sum(F.size("oversized_files"))).collect()
+    lines = [f"{name}: {shops} shops, {records or 0} records" for name, shops, records, _ in sorted(endings)]
+    if oversized := sum(count for *_, count in endings):
+        files = report.select("shop", F.explode("oversized_files")).orderBy(1, 2).limit(SHARDS_IN_SUMMARY).collect()
+        names = ", ".join(f"{shop} {name}" for shop, name in files)
+        lines.append(f"{oversized} shards have over {MAX_SHARD_ITEMS} rows; raise shard_count: {names}")
+    return "\n".join(lines)
 
 
 def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Every step is a table in the run's folder, written once. Starting a stopped run
 options goes on after its last finished step.
 """
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -14,6 +15,7 @@ from functools import cached_property, partial, wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.rules import first_match
 from shelfcast.operators import outcomes
 from shelfcast.operators.delta import patches_for
 from shelfcast.operators.diff import changes, pair_items
@@ -21,20 +23,25 @@ from shelfcast.operators.guards import guard_snapshots
 from shelfcast.operators.mapping import is_active
 from shelfcast.operators.push_outcomes import push_outcomes
 from shelfcast.operators.redaction import Redaction
+from shelfcast.operators.retries import push_by_replies
 from shelfcast.operators.settings import resolve_settings
-from shelfcast.operators.skew import of_shops
-from shelfcast.operators.snapshots import pack
+from shelfcast.operators.skew import attach, of_shops
+from shelfcast.operators.snapshots import latest_states, pack, snapshots, unpack
 from shelfcast.operators.validation import Check
 from shelfcast.plans.report import build_report, push_facts, request_facts, snapshot_facts
 from shelfcast.plans.workspace import Workspace
+from shelfcast.schemas import SAVED_STATES
 from shelfcast.session import side_by_side
 from shelfcast.sinks.delivery import deliver
+from shelfcast.sinks.formats import read_feeds
+from shelfcast.sinks.notices import write_notices
 from shelfcast.sinks.outbox import write_outbox
 from shelfcast.sinks.patch_sender import Receiver, send_requests
 from shelfcast.sinks.reject_reports import write_reject_reports
 from shelfcast.sinks.shard_files import write_shard_files
 from shelfcast.sources.bulk_export import ingest_export
-from shelfcast.storage.tables import write_once
+from shelfcast.storage.folders import staging_for
+from shelfcast.storage.tables import empty_table, write_once
 
 
 @dataclass(frozen=True)
@@ -46,9 +53,11 @@ class SyncOptions:
     ``limit``         publish only each shop's first so many good rows, and don't save them as its state
     ``active_only``   drop drafts and archived products at the source, so they don't count as rejects
     ``extra_checks``  rules of your own that a feed row has to pass
-    ``receiver``      where to send the patches; without one they stay in the outbox
+    ``receiver``      where to send the patches, or a table of its replies; without one they stay in the outbox
     ``retry_pushes``  don't save the state of a shop whose push failed, so that the next run sends it again
+    ``notify``        also write a closing message for each shop
     ``redaction``     what to keep out of the report
+    ``sequence``      tells apart runs with the same ``run_at``; a later one needs a higher number
     """
 
     run_at: datetime
@@ -57,9 +66,11 @@ class SyncOptions:
     limit: int | None = None
     active_only: bool = False
     extra_checks: Sequence[Check] = ()
-    receiver: Receiver | None = None
+    receiver: Receiver | DataFrame | None = None
     retry_pushes: bool = False
+    notify: bool = False
     redaction: Redaction = field(default_factory=Redaction)
+    sequence: int = 0
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is None:
@@ -79,6 +90,10 @@ class SyncOptions:
     def run_date(self) -> date:
         return self.run_at.astimezone(UTC).date()
 
+    @property
+    def time_stamp(self) -> str:
+        return f"{self.run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}"
+
     @property
     def run_name(self) -> str:
         """Names the run's folders. Names sort by time, and runs with different switches never share one."""
@@ -89,7 +104,7 @@ class SyncOptions:
             "active": self.active_only,
         }
         suffix = "".join(f"-{name}" for name, is_on in switches.items() if is_on)
-        return f"{self.run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}{suffix}"
+        return self.time_stamp + (f"_{self.sequence:04d}" if self.sequence else "") + suffix
 
 
 def _step(build: Callable[["SyncRun"], DataFrame]) -> cached_property:
@@ -97,7 +112,7 @@ def _step(build: Callable[["SyncRun"], DataFrame]) -> cached_property:
 
     @wraps(build)
     def stored(run: "SyncRun") -> DataFrame:
-        return write_once(run.spark, f"{run.workspace.run_folder(run.name)}/{build.__name__}", partial(build, run))
+        return run.table(build.__name__, partial(build, run))
 
     return cached_property(stored)
 
@@ -120,32 +135,48 @@ class SyncRun:
         self._configs = configs
         self._variants = variants.where(is_active()) if options.active_only else variants
         self._source_failures = source_failures
+        self._history = empty_table(self.spark, SAVED_STATES)
+        self._started = time.monotonic()
 
     @classmethod
-    def from_export(cls, workspace: Workspace, configs: DataFrame, lines: DataFrame, options: SyncOptions) -> "SyncRun":
-        """A run over the shops that have bulk export lines. A shop with a corrupt line doesn't publish."""
-        export = ingest_export(lines, f"{workspace.run_folder(options.run_name)}/export")
-        exported = configs.join(export.lines.select("shop_id").distinct(), "shop_id", "left_semi")
-        return cls(workspace, exported, export.variants(), options, export.failures())
+    def from_export(
+        cls,
+        workspace: Workspace,
+        configs: DataFrame,
+        lines: DataFrame,
+        options: SyncOptions,
+        paged: DataFrame | None = None,
+    ) -> "SyncRun":
+        """A run over the shops that have bulk export lines, and over all others too if their ``paged`` variants are given.
+
+        A shop with a corrupt line doesn't publish.
+        """
+        with staging_for(options.run_name):
+            export = ingest_export(lines, f"{workspace.run_folder(options.run_name)}/export")
+        exporting, variants = export.lines.select("shop_id").distinct(), export.variants()
+        if paged is None:
+            configs = configs.join(exporting, "shop_id", "left_semi")
+        else:
+            variants = variants.unionByName(attach(paged, exporting, ["shop_id"], spread="fetch_seq", how="left_anti"))
+        return cls(workspace, configs, variants, options, export.failures())
 
     def execute(self, history: DataFrame | None = None) -> DataFrame:
         """Do whatever is left of the run and return its report."""
         self.build(history)
         self.publish()
+        if self.options.notify:
+            self._finish("notices")
         return self.report
 
     def build(self, history: DataFrame | None = None) -> None:
         """Write the run's own output and the reject reports. No published feed is touched.
 
-        If the workspace has no state yet, it starts from ``history``: states that earlier runs saved elsewhere.
+        If the workspace has no state yet, the run starts from ``history``: states that earlier runs saved elsewhere.
         """
-
-        def load_baseline() -> DataFrame:
-            if history is not None:
-                self.workspace.state.import_history(history)
-            return self.baseline
-
-        side_by_side(self.spark, load_baseline, lambda: self.feed)
+        if history is not None:
+            self._history = history
+        self.workspace.clear_staging(self.name)
+        self._finish("earlier_state", "feed")
         self._finish("manifest", "reject_reports", "changes")
 
     def publish(self) -> None:
@@ -158,7 +189,13 @@ class SyncRun:
         # Patches come before the state: once that is saved, no later run would find these changes again.
         if self.options.writes_patches:
             self._finish("pushes" if self.options.sends_patches else "requests")
-        side_by_side(self.spark, self._switch_live_feeds, self._save_state)
+        with staging_for(self.name):
+            side_by_side(self.spark, self._switch_live_feeds, self._save_state)
+
+    def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        """The table of this name in the run's folder, which is built now unless it is already there."""
+        with staging_for(self.name):
+            return write_once(self.spark, f"{self.workspace.run_folder(self.name)}/{name}", build, partition_by)
 
     @_step
     def settings(self) -> DataFrame:
@@ -173,14 +210,20 @@ class SyncRun:
     def repeats(self) -> DataFrame:
         return outcomes.repeated_items(self.screened, "fetch_seq")
 
+    @cached_property
+    def accounted(self) -> DataFrame:
+        """Every variant with its final outcome, in a subfolder per outcome. All later steps start from this."""
+        mark_duplicates = partial(outcomes.mark_duplicates, self.screened, self.repeats, "fetch_seq")
+        return self.table("accounted", mark_duplicates, partition_by=["outcome"]).drop("first_claim")
+
     @_step
     def cutoffs(self) -> DataFrame:
-        return outcomes.limit_cutoffs(self._all_rows, self.options.limit)
+        return outcomes.limit_cutoffs(self.accounted, self.options.limit)
 
     @cached_property
     def rows(self) -> DataFrame:
         """Every row that the run takes, with its final outcome."""
-        return outcomes.up_to_cutoffs(self._all_rows, self.cutoffs) if self.options.limit else self._all_rows
+        return outcomes.up_to_cutoffs(self.accounted, self.cutoffs) if self.options.limit else self.accounted
 
     @_step
     def verdicts(self) -> DataFrame:
@@ -194,8 +237,8 @@ class SyncRun:
 
     @_step
     def quarantine(self) -> DataFrame:
-        """Every rejected row with its outcome and reason, also those of shops that don't publish."""
-        return self.rows.where(outcomes.REJECTED).drop("first_claim")
+        """Every rejected row with its outcome, reason and ``faults``, also those of shops that don't publish."""
+        return outcomes.with_faults(self.rows.where(outcomes.REJECTED), self.options.extra_checks)
 
     @_step
     def reject_reports(self) -> DataFrame:
@@ -205,12 +248,22 @@ class SyncRun:
     def manifest(self) -> DataFrame:
         """Writes the run's shard files and lists them."""
         sizes = self.verdicts.where("verdict = 'ok'").selectExpr("shop_id", "written AS count")
-        return write_shard_files(self.feed, self.settings, self.workspace.feeds.folder_of(self.name), sizes=sizes)
+        folder = self.workspace.feeds.folder_of(self.name)
+        return write_shard_files(self.rows.where(outcomes.WRITTEN), self.settings, folder, sizes=sizes)
 
     @cached_property
+    def earlier_state(self) -> DataFrame:
+        """The state from before the run, even if a stopped attempt of it has already saved the new one.
+
+        A history is kept in the run's own folder. It reaches the state store only if the run saves.
+        """
+        if self.workspace.state.is_empty(before=self.name):
+            return self.table("imported_state", lambda: latest_states(self._history))
+        return self.workspace.state.read(before=self.name)
+
+    @property
     def baseline(self) -> DataFrame:
-        """The state from before the run, even if a stopped attempt of it has already saved the new one."""
-        return self.workspace.state.baseline(before=self.name)
+        return unpack(snapshots(self.earlier_state))
 
     @_step
     def changes(self) -> DataFrame:
@@ -219,13 +272,19 @@ class SyncRun:
 
     @_step
     def deliveries(self) -> DataFrame:
-        """Per shop that passed the guards, its ``delivery`` (delivered, unchanged or failed) and any ``error``."""
-        may_skip = self.settings.where("skip_upload_when_unchanged")
-        skipping = self.workspace.feeds.unchanged_shops(self.name, self.manifest).join(may_skip, "shop_id", "left_semi")
-        due = self.manifest.join(skipping, "shop_id", "left_anti")
-        attempts = deliver(due, self.workspace.feeds.folder_of(self.name), self.workspace.drop_folder)
-        attempted = attempts.withColumn("delivery", F.expr("if(error IS NULL, 'delivered', 'failed')"))
-        return attempted.unionByName(skipping.withColumn("delivery", F.lit("unchanged")), allowMissingColumns=True)
+        """Per shop that passed the guards, its ``delivery`` and any ``error``.
+
+        A feed with the same files as the live one is ``skipped`` if the shop asks for that, and otherwise
+        ``delivered_unchanged``. Any other is ``delivered`` or has ``failed``.
+        """
+        feeds = self.workspace.feeds
+        unchanged = feeds.unchanged_shops(self.name, self.manifest).join(self.settings, "shop_id")
+        unchanged = unchanged.selectExpr("shop_id", "skip_upload_when_unchanged AS skips")
+        due = self.manifest.join(unchanged.where("skips"), "shop_id", "left_anti")
+        attempts = deliver(due, feeds.folder_of(self.name), self.workspace.drop_folder, feeds.files(before=self.name))
+        endings = {"failed": F.isnotnull("error"), "skipped": F.col("skips"), "delivered_unchanged": ~F.col("skips")}
+        shops = attempts.join(unchanged, "shop_id", "full")
+        return shops.select("shop_id", "error", first_match(endings, otherwise="delivered").alias("delivery"))
 
     @_step
     def requests(self) -> DataFrame:
@@ -236,7 +295,9 @@ class SyncRun:
     @_step
     def responses(self) -> DataFrame:
         outbox, push_id = self.workspace.outbox_folder(self.name), int(self.options.run_at.timestamp())
-        return send_requests(self.requests, outbox, self.options.receiver, push_id)
+        if isinstance(self.options.receiver, Receiver):
+            return send_requests(self.requests, outbox, self.options.receiver, push_id)
+        return push_by_replies(self.requests, self.options.receiver, push_id)
 
     @_step
     def pushes(self) -> DataFrame:
@@ -245,18 +306,23 @@ class SyncRun:
     @_step
     def report(self) -> DataFrame:
         """Written last, so that only a finished run has a report."""
-        facts = snapshot_facts(self.feed, self.manifest, self.baseline, self.changes)
+        facts = snapshot_facts(self.rows.where(outcomes.WRITTEN), self.manifest, self.baseline, self.changes)
         if not self.options.dry_run:
             facts.append(self.deliveries)
         if self.options.writes_patches:
             facts.append(request_facts(self.requests))
         if self.options.sends_patches:
             facts.append(push_facts(self.pushes))
-        return build_report(self.settings, self.verdicts, facts, self.options.redaction)
+        duration = time.monotonic() - self._started
+        return build_report(self.settings, self.verdicts, facts, self.options.redaction, duration)
 
-    @cached_property
-    def _all_rows(self) -> DataFrame:
-        return outcomes.mark_duplicates(self.screened, self.repeats, "fetch_seq")
+    @_step
+    def notices(self) -> DataFrame:
+        return write_notices(self.report, self.workspace.notices_folder(self.name))
+
+    def read_delivered(self) -> DataFrame:
+        """What the receiver finds in the drop folder for the shops that this run has published."""
+        return of_shops(read_feeds(self.spark, self.workspace.drop_folder), self._published)
 
     @property
     def _passed(self) -> DataFrame:
@@ -280,4 +346,4 @@ class SyncRun:
             saving = saving.join(self.pushes.where("outcome = 'failed'"), "shop_id", "left_anti")
         states = pack(of_shops(self.feed, saving), self.options.run_at)
         digests = self.manifest.selectExpr("shop_id", "content_sha256 AS digest").distinct()
-        self.workspace.state.save(self.name, states, digests)
+        self.workspace.state.save(self.name, states, saving.join(digests, "shop_id", "left"), self.earlier_state)

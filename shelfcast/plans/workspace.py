@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.session import side_by_side
 from shelfcast.sinks.live_feeds import LiveFeeds
 from shelfcast.sinks.state_store import StateStore
+from shelfcast.storage import folders
 
 
 class Workspace:
@@ -16,6 +17,7 @@ class Workspace:
     ``state/``         each shop's saved state
     ``rejects/``       each shop's latest reject report
     ``outbox/<run>/``  patch requests
+    ``notices/<run>/`` the message that closes each shop's run
     ``drop/``          the files that the receiver picks up, unless ``drop_folder`` names another place
     """
 
@@ -33,11 +35,30 @@ class Workspace:
     def outbox_folder(self, run: str) -> str:
         return f"{self.root}/outbox/{run}"
 
+    def notices_folder(self, run: str) -> str:
+        return f"{self.root}/notices/{run}"
+
+    def finished_runs(self, prefix: str) -> int:
+        """How many runs whose names start like this have written their report."""
+        runs = (run for run in folders.children(self.spark, f"{self.root}/runs") if run.startswith(prefix))
+        return sum(folders.exists(self.spark, f"{self.run_folder(run)}/report") for run in runs)
+
+    def clear_staging(self, run: str) -> None:
+        """Remove the unfinished output that this run left when it was killed."""
+        own = (self.run_folder(run), self.feeds.folder_of(run), self.outbox_folder(run), self.notices_folder(run))
+        stores = (self.state.items_folder, self.state.index.folder, self.feeds.index.folder)
+        for parent in (*own, *stores, self.rejects_folder, self.drop_folder):
+            folders.clear_staging(self.spark, parent, run)
+
     def status(self, shops: DataFrame) -> DataFrame:
         """Add what a reader now finds for each shop: ``live_items``, those ``in_stock``, and ``state_items``."""
         feeds, baseline = side_by_side(self.spark, self.feeds.read, self.state.baseline)
-        in_stock = F.expr("count_if(availability = 'in_stock') AS in_stock")
-        live = feeds.groupBy("shop_id").agg(F.count("*").alias("live_items"), in_stock)
         saved = baseline.groupBy("shop_id").agg(F.count("*").alias("state_items"))
-        counted = shops.join(live, "shop_id", "left").join(saved, "shop_id", "left")
-        return counted.fillna(0, ["live_items", "in_stock", "state_items"])
+        return with_feed_counts(shops, feeds).join(saved, "shop_id", "left").fillna(0, ["state_items"])
+
+
+def with_feed_counts(shops: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Add each shop's ``live_items`` in the feeds, and how many of them are ``in_stock``."""
+    in_stock = F.expr("count_if(availability = 'in_stock') AS in_stock")
+    live = feeds.groupBy("shop_id").agg(F.count("*").alias("live_items"), in_stock)
+    return shops.join(live, "shop_id", "left").fillna(0, ["live_items", "in_stock"])

@@ -1,15 +1,26 @@
 """What a run would do with each shop and each variant, worked out without writing a feed."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.analytics.delistings import explain_delistings
+from shelfcast.functions.rules import computed_once
 from shelfcast.operators.guards import compare_active_filter, guard_snapshots
-from shelfcast.operators.outcomes import REJECTED, rank_reject_reasons
-from shelfcast.queries.inputs import output_folder, read_baseline, read_outcomes, read_settings
+from shelfcast.operators.outcomes import REJECTED, rank_reject_reasons, screen_variants, with_faults
+from shelfcast.queries.inputs import (
+    RUN_AT,
+    new_run_folder,
+    output_folder,
+    read_baseline,
+    read_outcomes,
+    read_settings,
+    read_variants,
+)
 from shelfcast.sinks.reject_reports import read_reject_reports, write_reject_reports
 from shelfcast.spec import ExitCode
-from shelfcast.storage.tables import write_once
+from shelfcast.storage.tables import materialize, write_once
 
 
 def config_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +34,30 @@ def variant_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The table is stored with a subfolder per outcome; all but ``outcome=written`` are the quarantine.
     """
-    folder = f"{output_folder(spark, output_dir)}/outcomes"
+    folder = new_run_folder(spark, output_dir, "outcomes")
     stored = write_once(spark, folder, lambda: read_outcomes(spark, data_dir), partition_by=["outcome"])
     return stored.select("fetch_seq", "shop_id", "item_id", "outcome", "reason")
 
 
-def snapshot_guards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's counters, and whether its snapshot would be published or refused."""
-    return guard_snapshots(read_outcomes(spark, data_dir), read_settings(spark, data_dir)).drop("reasons", "detail")
+def invalid_variant_fields(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Which field made each variant invalid, what it held, and whether a metafield put it there."""
+    variants, settings = read_variants(spark, data_dir), read_settings(spark, data_dir)
+    screened = screen_variants(variants, settings, run_at.astimezone(UTC).date())
+    invalid = screened.withColumn("outcome", computed_once(F.col("outcome"))).where("outcome = 'invalid'")
+    quarantine = write_once(spark, new_run_folder(spark, output_dir, "quarantine"), lambda: with_faults(invalid))
+    faults = quarantine.select("fetch_seq", "shop_id", "item_id", F.inline("faults"))
+    return faults.select("fetch_seq", "rule", "field", "shop_id", "item_id", "value", "overridden")
+
+
+def snapshot_guards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each shop's counters, and whether its snapshot would be published or refused.
+
+    The stored verdicts also have the ranked reject ``reasons``, and a ``detail`` that names the main ones of a refusal.
+    """
+    verdicts = guard_snapshots(read_outcomes(spark, data_dir), read_settings(spark, data_dir))
+    return write_once(spark, new_run_folder(spark, output_dir, "verdicts"), lambda: verdicts).drop("reasons", "detail")
 
 
 def active_filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +73,11 @@ def reject_reason_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each publishing shop's CSV of its first rejected rows, and read the files back."""
     outcomes = read_outcomes(spark, data_dir)
-    publishing = guard_snapshots(outcomes, read_settings(spark, data_dir)).where("verdict = 'ok'").select("shop_id")
+    verdicts = guard_snapshots(outcomes, read_settings(spark, data_dir))
+    reporting = materialize(verdicts.where("verdict = 'ok' AND written < total").select("shop_id"), "reporting")
     folder = f"{output_folder(spark, output_dir)}/rejects"
-    write_reject_reports(outcomes.where(REJECTED), publishing, folder)
-    return read_reject_reports(spark, folder)
+    write_reject_reports(outcomes.where(REJECTED), reporting, folder)
+    return read_reject_reports(spark, folder).join(reporting, "shop_id", "left_semi")
 
 
 def delisting_causes(spark: SparkSession, data_dir: str) -> DataFrame:

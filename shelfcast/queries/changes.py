@@ -53,13 +53,14 @@ def skip_unchanged_delivery(
     """Deliver each shop's snapshots in turn, skipping unchanged ones where the shop asks for that."""
     workspace = Workspace(spark, output_folder(spark, output_dir))
     states = read_table(spark, data_dir, "saved_states")
-    return deliver_series(workspace, states, read_settings(spark, data_dir), SyncOptions(run_at).run_name)
+    run = SyncOptions(run_at, sequence=len(workspace.state.index.versions())).run_name
+    return deliver_series(workspace, states, read_settings(spark, data_dir), run)
 
 
 def item_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the snapshots into a table of what the feed showed for each item, and from when to when."""
     history = ItemHistory(spark, f"{output_folder(spark, output_dir)}/history")
-    history.merge(read_snapshot_items(spark, data_dir), batch_id=0)
+    history.catch_up(read_snapshot_items(spark, data_dir))
     return history.read()
 
 

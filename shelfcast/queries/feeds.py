@@ -6,7 +6,7 @@ from shelfcast.operators.settings import passing
 from shelfcast.operators.sharding import check_shard_sizes, route_items
 from shelfcast.operators.validation import list_problems, shape_checks, value_checks
 from shelfcast.plans.clean_feed import clean_feed, deliver_feed
-from shelfcast.queries.inputs import output_folder, read_records, read_settings
+from shelfcast.queries.inputs import new_run_folder, output_folder, read_records, read_settings
 from shelfcast.sinks.formats import read_feed_folder, write_feed_folder
 
 
@@ -22,7 +22,7 @@ def spec_shape_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_dedupe_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean feed and the quarantine, and return what became of each record."""
-    cleaned = clean_feed(read_records(spark, data_dir), f"{output_folder(spark, output_dir)}/records")
+    cleaned = clean_feed(read_records(spark, data_dir), new_run_folder(spark, output_dir, "records"))
     return cleaned.records.selectExpr(
         "record_id", "shop_id", "item_id", "size(problems) AS problems", "outcome", "kept_record_id"
     )
@@ -61,11 +61,11 @@ def shard_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_feed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the records, write and deliver each shop's shard files, and list the files with their digests."""
     folder = output_folder(spark, output_dir)
-    cleaned = clean_feed(read_records(spark, data_dir), f"{folder}/records")
-    return deliver_feed(cleaned.feed(), passing(read_settings(spark, data_dir)), folder, f"{folder}/drop")
+    cleaned = clean_feed(read_records(spark, data_dir), new_run_folder(spark, folder, "records"))
+    return deliver_feed(cleaned.feed(), passing(read_settings(spark, data_dir)), f"{folder}/feeds", f"{folder}/drop")
 
 
 def _written_and_read(spark: SparkSession, data_dir: str, output_dir: str | None, output_format: str) -> DataFrame:
-    folder = f"{output_folder(spark, output_dir)}/feed"
+    folder = new_run_folder(spark, output_dir, "feed")
     write_feed_folder(read_records(spark, data_dir), folder, output_format, spread="record_id")
     return read_feed_folder(spark, folder, output_format).drop("folder", "file_name")

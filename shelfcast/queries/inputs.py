@@ -9,8 +9,9 @@ from shelfcast.operators.diff import changes, pair_last_two
 from shelfcast.operators.outcomes import account_for_variants
 from shelfcast.operators.settings import resolve_settings
 from shelfcast.operators.snapshots import baseline, snapshots, unpack
+from shelfcast.sources.service_fetch import ShopService
 from shelfcast.sources.tables import read_saved_states, read_table
-from shelfcast.storage.folders import scratch_folder
+from shelfcast.storage.folders import next_number, scratch_folder
 
 # The time of the run unless the caller names one. It is fixed, so that the same tables give the same results.
 RUN_AT = datetime(2026, 3, 9, 7, 20, tzinfo=UTC)
@@ -21,6 +22,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")
 
 
+def new_run_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """``<output folder>/<name>/<number>``, with the next free number, so that no run takes another's rows."""
+    parent = f"{output_folder(spark, output_dir)}/{name}"
+    return f"{parent}/{next_number(spark, parent)}"
+
+
+def read_shop_service(spark: SparkSession, data_dir: str) -> ShopService:
+    names = ("shop_services", "service_replies", "product_variants", "export_lines")
+    return ShopService(*(read_table(spark, data_dir, name) for name in names))
+
+
 def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop's settings with defaults filled in and its first problem."""
     return resolve_settings(read_table(spark, data_dir, "shop_configs"))

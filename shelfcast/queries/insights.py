@@ -45,7 +45,7 @@ def same_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_catalog_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per snapshot, and estimate from those how many items and products each shop has ever had."""
     sketches = catalog_profile.CatalogSketches(spark, f"{output_folder(spark, output_dir)}/sketches")
-    sketches.add(read_snapshot_items(spark, data_dir), batch_id=0)
+    sketches.catch_up(read_snapshot_items(spark, data_dir))
     return sketches.totals()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.redaction import Redaction, mask_domains, redact
-from shelfcast.queries.inputs import output_folder
+from shelfcast.queries.inputs import new_run_folder
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.tables import write_once
 
@@ -16,7 +16,7 @@ def redact_secrets(
 ) -> DataFrame:
     """Store the messages without tokens, keys, passwords, webhook addresses and URL credentials."""
     safe = redact(read_table(spark, data_dir, "log_messages"), "message", redaction)
-    stored = write_once(spark, f"{output_folder(spark, output_dir)}/messages", lambda: safe)
+    stored = write_once(spark, new_run_folder(spark, output_dir, "messages"), lambda: safe)
     return stored.select("log_id", "message", "hits")
 
 

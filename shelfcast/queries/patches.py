@@ -1,12 +1,16 @@
 """Patches between each shop's last two snapshots, and the receiver's answers to earlier ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.delta import group_by_product, patches_for
 from shelfcast.operators.diff import changes, pair_last_two
 from shelfcast.operators.push_outcomes import push_outcomes
+from shelfcast.operators.redaction import Redaction, redact
+from shelfcast.operators.retries import push_by_replies
 from shelfcast.plans.live_table import LiveTable
-from shelfcast.queries.inputs import output_folder, read_patches, read_settings, read_snapshots
+from shelfcast.queries.inputs import new_run_folder, read_patches, read_settings, read_snapshots
+from shelfcast.queries.logs import SAMPLE_REDACTION
 from shelfcast.schemas import ITEM_KEY
 from shelfcast.sinks.outbox import write_outbox
 from shelfcast.sources.tables import read_table
@@ -20,13 +24,23 @@ def delta_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delta_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the patches to an outbox as requests of 500 products, and list those with their idempotency keys."""
-    return write_outbox(read_patches(spark, data_dir), f"{output_folder(spark, output_dir)}/outbox").drop("path")
+    return write_outbox(read_patches(spark, data_dir), new_run_folder(spark, output_dir, "outbox")).drop("path")
+
+
+def send_delta_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redaction: Redaction = SAMPLE_REDACTION
+) -> DataFrame:
+    """Push each shop's requests as ``receiver_replies`` answers them: with backoff, and up to the first refusal."""
+    requests = delta_chunks(spark, data_dir, output_dir)
+    attempts = materialize(push_by_replies(requests, read_table(spark, data_dir, "receiver_replies")), "attempts")
+    effort = attempts.groupBy("shop_id").agg(F.count("*").alias("attempts"), F.sum("pause").alias("waited_seconds"))
+    return redact(push_outcomes(attempts), "stop_code", redaction).drop("push_id", "hits").join(effort, "shop_id")
 
 
 def merge_delta_into_live_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the patches to a table of the live feed, and show which items stay out of date all the same."""
     pairs = materialize(pair_last_two(read_snapshots(spark, data_dir)), "pairs")
-    live = LiveTable(spark, f"{output_folder(spark, output_dir)}/live")
+    live = LiveTable(spark, new_run_folder(spark, output_dir, "live"))
     live.load(pairs.where("old IS NOT NULL").select(*ITEM_KEY, "old.*"))
     live.merge(patches_for(changes(pairs), read_settings(spark, data_dir)), push_no=1)
     return live.compare_with(pairs.where("new IS NOT NULL").select(*ITEM_KEY, "new.*"))

@@ -1,18 +1,26 @@
-"""Whole sync runs in a new workspace that starts from the saved states."""
+"""Whole sync runs. A new workspace starts from the saved states; in a used one, each run follows the one before."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.diff import FLAGS
+from shelfcast.operators.redaction import Redaction
 from shelfcast.operators.skew import leading_rows
 from shelfcast.plans.sync import SyncOptions, SyncRun
-from shelfcast.plans.workspace import Workspace
-from shelfcast.queries.inputs import RUN_AT, output_folder, read_variants
+from shelfcast.plans.workspace import Workspace, with_feed_counts
+from shelfcast.queries.inputs import RUN_AT, output_folder, read_settings, read_shop_service, read_variants
+from shelfcast.queries.logs import SAMPLE_REDACTION
 from shelfcast.schemas import ITEM_KEY
 from shelfcast.sinks.formats import read_feeds
+from shelfcast.sinks.notices import read_notices
 from shelfcast.sinks.outbox import read_outbox
+from shelfcast.sources.service_fetch import fetch_catalogs
 from shelfcast.sources.tables import read_saved_states, read_table
+from shelfcast.storage.folders import staging_for
+from shelfcast.storage.tables import materialize
 
 TRIAL_ROWS = 100
 
@@ -24,7 +32,7 @@ def full_snapshot_sync(
     run = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at))
     listing = ("group_id", "title", "description", "url", "brand", "image_url", "gtin")
     offer = ("price", "sale_price", "availability")
-    return read_feeds(spark, run.workspace.drop_folder).select(*ITEM_KEY, "file_name", *listing, *offer)
+    return run.read_delivered().select(*ITEM_KEY, "file_name", *listing, *offer)
 
 
 def intraday_delta_sync(
@@ -72,9 +80,85 @@ def run_report(
     return report.select("shop_id", "shop", "exit_code", *sizes, *changes, "top_reasons")
 
 
+def run_notifications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """The message that closes each shop's run: its verdict, reject reasons, oversized shards and the duration."""
+    run = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at, notify=True))
+    return read_notices(spark, run.workspace.notices_folder(run.name)).drop("detail")
+
+
+def end_to_end_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = RUN_AT,
+    redaction: Redaction = SAMPLE_REDACTION,
+) -> DataFrame:
+    """Fetch, guard, publish and push as the shop service and the receiver answer today, and say how each shop ended."""
+    workspace = Workspace(spark, output_folder(spark, output_dir))
+    receiver = read_table(spark, data_dir, "receiver_replies")
+    options = _as_next_run(workspace, SyncOptions(run_at, delta=True, receiver=receiver, redaction=redaction))
+    with staging_for(options.run_name):
+        service, folder = read_shop_service(spark, data_dir), workspace.run_folder(options.run_name)
+        fetched = fetch_catalogs(read_settings(spark, data_dir), service, folder)
+    run = SyncRun(workspace, read_table(spark, data_dir, "shop_configs"), fetched.variants, options, fetched.failures())
+    report = run.execute(history=read_saved_states(spark, data_dir))
+    return (
+        with_feed_counts(report, run.read_delivered())
+        .join(run.pushes.select("shop_id", "variants"), "shop_id", "left")
+        .join(workspace.state.baseline().groupBy("shop_id").count(), "shop_id", "left")
+        .selectExpr(
+            "shop_id",
+            "if(push <=> 'failed', 'push_failed', verdict) AS verdict",
+            "exit_code",
+            "live_items AS published",
+            "in_stock",
+            "if(live_items > 0, coalesce(push, 'skipped'), NULL) AS push",
+            "coalesce(variants, 0) AS patched",
+            "coalesce(count, 0) AS state_items",
+        )
+    )
+
+
+def follow_up_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Two runs in a row, the second from the exports where there are any: what each changed, delivered and left live."""
+    first = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at))
+    after_first = materialize(_aftermath(first, 1), "first-run")
+    workspace = Workspace(spark, first.workspace.root)
+    configs, lines = read_table(spark, data_dir, "shop_configs"), read_table(spark, data_dir, "export_lines")
+    options = _as_next_run(workspace, SyncOptions(run_at))
+    second = SyncRun.from_export(workspace, configs, lines, options, paged=read_variants(spark, data_dir))
+    second.execute()
+    return after_first.union(_aftermath(second, 2))
+
+
+def _aftermath(run: SyncRun, number: int) -> DataFrame:
+    kinds = ("added", "removed", "changed")
+    changes = run.changes.groupBy("shop_id").agg(*(F.expr(f"count_if(change = '{kind}') AS {kind}") for kind in kinds))
+    shops = run.report.select("shop_id", "verdict", "delivery").join(changes, "shop_id", "left")
+    return with_feed_counts(shops, read_feeds(run.spark, run.workspace.drop_folder)).selectExpr(
+        "shop_id",
+        f"{number} AS run",
+        "verdict",
+        "coalesce(delivery, 'none') AS delivery",
+        *(f"if(verdict = 'ok', coalesce({kind}, 0), NULL) AS {kind}" for kind in kinds),
+        "live_items",
+        "in_stock",
+    )
+
+
 def _finished_run(spark: SparkSession, data_dir: str, output_dir: str | None, options: SyncOptions) -> SyncRun:
     workspace = Workspace(spark, output_folder(spark, output_dir))
-    run = SyncRun(workspace, read_table(spark, data_dir, "shop_configs"), read_variants(spark, data_dir), options)
+    configs = read_table(spark, data_dir, "shop_configs")
+    run = SyncRun(workspace, configs, read_variants(spark, data_dir), _as_next_run(workspace, options))
     # A trial is a shop's first run, so it has no earlier state.
     run.execute(history=None if options.limit else read_saved_states(spark, data_dir))
     return run
+
+
+def _as_next_run(workspace: Workspace, options: SyncOptions) -> SyncOptions:
+    """A run that was stopped is resumed, and a finished one with the same time is followed by a new one."""
+    return replace(options, sequence=workspace.finished_runs(options.time_stamp))

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.lists import entry_count
-from shelfcast.queries.inputs import output_folder, read_variants
+from shelfcast.queries.inputs import new_run_folder, read_settings, read_shop_service, read_variants
 from shelfcast.sources.bulk_export import ingest_export
 from shelfcast.sources.field_groups import group_coverage
 from shelfcast.sources.paged_fetch import FETCH_KEY, rebuild_fetches
+from shelfcast.sources.service_fetch import fetch_catalogs
 from shelfcast.sources.tables import read_table
 
 
 def read_bulk_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the export's variants and quarantine its corrupt lines; return each line's kind and main values."""
-    export = ingest_export(read_table(spark, data_dir, "export_lines"), f"{output_folder(spark, output_dir)}/export")
+    export = ingest_export(read_table(spark, data_dir, "export_lines"), new_run_folder(spark, output_dir, "export"))
     option_count = F.when(F.col("kind") == "variant", entry_count("selected_options"))
     return export.lines.withColumn("option_count", option_count).selectExpr(
         "fetch_seq AS line_id",
@@ -33,10 +34,16 @@ def read_bulk_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def read_paged_fetches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The variants of each whole paged fetch, in the order that its cursors give."""
-    fetches = rebuild_fetches(read_table(spark, data_dir, "api_pages"), output_folder(spark, output_dir))
+    fetches = rebuild_fetches(read_table(spark, data_dir, "api_pages"), new_run_folder(spark, output_dir, "fetches"))
     return fetches.variants.select(*FETCH_KEY, "position", "page_no", "call_id", "id", "price")
 
 
+def fetch_live_catalogs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the catalogs that the shop service hands out today; return each shop's pages, retries, waits and failure."""
+    folder = new_run_folder(spark, output_dir, "catalogs")
+    return fetch_catalogs(read_settings(spark, data_dir), read_shop_service(spark, data_dir), folder).shops
+
+
 def optional_group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which optional field groups each shop's fetch really carries, to spot missing access rights."""
     return group_coverage(read_variants(spark, data_dir))

@@ -152,6 +152,13 @@ DELTA_RESPONSES = struct(
     body=TEXT,
 )
 
+# How the shop service and the receiver answer today.
+SHOP_SERVICES = struct(
+    shop_id=BIGINT, use_bulk=FLAG, export_status=TEXT, refused_groups=TEXTS, refuses_filter=FLAG, restore_rate=DOUBLE
+)
+SERVICE_REPLIES = struct(shop_id=BIGINT, page_no=BIGINT, attempt=BIGINT, http_status=INT, points_left=INT)
+RECEIVER_REPLIES = struct(shop_id=BIGINT, chunk_no=BIGINT, attempt=BIGINT, http_status=INT, body=TEXT)
+
 TABLES = {
     "shop_configs": SHOP_CONFIGS,
     "product_variants": PRODUCT_VARIANTS,
@@ -162,6 +169,9 @@ TABLES = {
     "variant_updates": VARIANT_UPDATES,
     "delta_responses": DELTA_RESPONSES,
     "log_messages": LOG_MESSAGES,
+    "shop_services": SHOP_SERVICES,
+    "service_replies": SERVICE_REPLIES,
+    "receiver_replies": RECEIVER_REPLIES,
 }
 
 # Item and product ids identify something only within one shop.

@@ -60,6 +60,19 @@ def fill_missing_groups(variants: DataFrame) -> DataFrame:
     return variants
 
 
+def blank_groups(variants: DataFrame, groups: str) -> DataFrame:
+    """Null the fields of the groups that each row's array column ``groups`` names."""
+    columns, product = {}, F.col("product")
+    for group, paths in OPTIONAL_GROUPS.items():
+        for path in paths:
+            value = F.when(~F.array_contains(groups, group), F.col(path))
+            if path.startswith("product."):
+                product = product.withField(path.removeprefix("product."), value)
+            else:
+                columns[path] = value
+    return variants.withColumns(columns | {"product": product})
+
+
 def group_coverage(variants: DataFrame) -> DataFrame:
     """Per shop and group, how many rows carry it. A group that none carries was probably ``denied``."""
     present = [F.count_if(any_of(map(F.isnotnull, paths))).alias(group) for group, paths in OPTIONAL_GROUPS.items()]

@@ -2,17 +2,17 @@
 
 import http.client
 import os
-import shutil
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 from urllib.request import Request
 
-# Statuses that mean "not now" rather than "no". None stands for a call that got no answer.
-TRANSIENT_STATUSES = (None, 429, 500, 502, 503, 504)
+# Statuses that mean "not now" rather than "no", as does a call that gets no answer.
+TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
+RETRY_PAUSES = (2, 4, 8)
 TIMEOUT_SECONDS = 90
 
 
@@ -28,7 +28,9 @@ def shop_variable(name: str, shop_id: int) -> str | None:
     return os.environ.get(f"{name}_{shop_id}") or os.environ.get(name)
 
 
-def json_request(method: str, url: str, payload: bytes, secret_headers: dict[str, str] | None = None) -> Request:
+def json_request(
+    method: str, url: str, payload: bytes | Iterable[bytes], secret_headers: dict[str, str] | None = None
+) -> Request:
     """A request whose secret headers aren't passed on if the service redirects it."""
     request = Request(url, payload, {"Content-Type": "application/json"}, method=method)
     for name, value in (secret_headers or {}).items():
@@ -41,7 +43,7 @@ class Client:
     """Sends requests through ``opener``, and retries transient failures after each of the ``pauses``."""
 
     opener: Callable = urllib.request.urlopen
-    pauses: Sequence[float] = (2, 4, 8)
+    pauses: Sequence[float] = RETRY_PAUSES
     sleep: Callable[[float], object] = time.sleep
 
     def attempts(self, request: Request) -> Iterator[Response]:
@@ -49,21 +51,13 @@ class Client:
         for pause in (*self.pauses, None):
             response = self._send(request)
             yield response
-            if pause is None or response.status not in TRANSIENT_STATUSES:
+            if pause is None or response.status not in (None, *TRANSIENT_STATUSES):
                 return
             self.sleep(pause)
 
     def call(self, request: Request) -> Response:
         return list(self.attempts(request))[-1]
 
-    def download(self, url: str, target: BinaryIO) -> None:
-        if not url.startswith("https://"):
-            raise OSError("only https downloads are allowed")
-        with self.opener(Request(url), timeout=TIMEOUT_SECONDS) as source:
-            shutil.copyfileobj(source, target)
-            if getattr(source, "length", None):
-                raise OSError("the download ended early")
-
     def _send(self, request: Request) -> Response:
         try:
             try:

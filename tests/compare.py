@@ -3,6 +3,8 @@
 import html
 import io
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
@@ -61,3 +63,9 @@ def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")
     return value
+
+
+def run_together(jobs: dict[str, Callable[[], object]]) -> dict[str, Future]:
+    """The outcome of each job. Small Spark jobs mostly wait, so several run at once."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(job) for name, job in jobs.items()}

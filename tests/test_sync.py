@@ -1,6 +1,7 @@
 """The life of a workspace over several runs."""
 
 import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,8 @@ from shelfcast.sinks.outbox import read_outbox
 from shelfcast.sinks.patch_sender import Receiver
 from shelfcast.sinks.state_store import StateStore
 from shelfcast.spec import ExitCode
-from tests.compare import tuples
+from shelfcast.storage import folders
+from tests.compare import dicts, tuples
 from tests.rows import days_ago, frame, shop, variant
 from tests.services import client_of
 
@@ -41,8 +43,8 @@ def stop(*arguments):
     raise Stopped
 
 
-def start(workspace: Workspace, variants: list[dict], day: int = 1, **options) -> SyncRun:
-    tables = frame(workspace.spark, "shop_configs", SHOPS), frame(workspace.spark, "product_variants", variants)
+def start(workspace: Workspace, variants: list[dict], day: int = 1, shops: list[dict] = SHOPS, **options) -> SyncRun:
+    tables = frame(workspace.spark, "shop_configs", shops), frame(workspace.spark, "product_variants", variants)
     return SyncRun(workspace, *tables, SyncOptions(days_ago(-day), **options))
 
 
@@ -83,7 +85,7 @@ def test_a_second_run_publishes_patches_skips_and_refuses(spark, workspace):
     report = run.execute()
     assert tuples(report, "shop", "verdict", "delivery", "added", "removed", "price_changed", "patched_variants") == [
         ("ha***r1.shops.example", "ok", "delivered", 1, 1, 1, 1),
-        ("ha***r2.shops.example", "ok", "unchanged", 0, 0, 0, 0),
+        ("ha***r2.shops.example", "ok", "skipped", 0, 0, 0, 0),
         ("ha***r3.shops.example", "empty", None, None, None, None, None),
     ]
     assert overall_exit_code(report) == ExitCode.REFUSED
@@ -173,3 +175,61 @@ def test_drafts_filtered_at_the_source_are_no_rejects(workspace):
     variants = [variant(11), variant(12, product={"status": "DRAFT"})]
     verdicts = start(workspace, variants, active_only=True).verdicts
     assert tuples(verdicts.where("shop_id = 1"), "total", "verdict") == [(1, "ok")]
+
+
+def test_the_drop_folder_follows_each_change_of_file_names(workspace):
+    shops = [
+        shop(1, shard_count=1),
+        shop(2, remote_filename=".jsonl.gz"),
+        shop(3, remote_filename=".parquet", output_format="parquet"),
+        shop(4, remote_filename="n" * 291 + ".jsonl.gz"),
+    ]
+    before = files_in(workspace.drop_folder)
+    run = start(workspace, [*FIRST_DAY[1:], variant(41, shop_id=4)], shops=shops)
+    assert tuples(run.execute(), "shop_id", "exit_code") == [(1, 0), (2, 0), (3, 0), (4, 1)]
+    assert_readers_find(workspace, FIRST_ITEMS[1:])
+    assert set(tuples(run.read_delivered(), "file_name")) == {("products.jsonl.gz",), (".jsonl.gz",), (".parquet",)}
+    assert len(files_in(workspace.drop_folder)) == 3
+    assert files_in(f"{workspace.drop_folder}.retired/20260309T072000Z-delta") == before
+
+
+def test_a_move_that_fails_midway_brings_the_earlier_files_back(workspace):
+    Path(workspace.drop_folder, "shop_id=1", "products-0003.jsonl.gz", "in the way").mkdir(parents=True)
+    before = files_in(f"{workspace.drop_folder}/shop_id=1")
+    report = start(workspace, [variant(14), *FIRST_DAY[3:]], shops=[shop(1, shard_count=4), *SHOPS[1:]]).execute()
+    assert tuples(report, "shop_id", "delivery") == [(1, "failed"), (2, "skipped"), (3, "delivered_unchanged")]
+    assert files_in(f"{workspace.drop_folder}/shop_id=1") == before
+    assert_readers_find(workspace, FIRST_ITEMS)
+
+
+def test_a_restart_clears_what_a_kill_left_of_its_own_run_and_no_other(workspace, monkeypatch):
+    staging_folder = folders.staging_folder
+
+    @contextmanager
+    def never_cleaned_up(spark, parent: str):
+        with staging_folder(spark, parent) as folder:
+            yield folder
+        Path(folder, "half-written").mkdir(parents=True)
+        if parent == workspace.drop_folder:
+            raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(folders, "staging_folder", never_cleaned_up)
+        start(workspace, SECOND_DAY).execute()
+    assert list(Path(workspace.drop_folder).glob("_partial-*"))
+    another_runs = Path(workspace.drop_folder, f"_partial-20260310T072000Z-delta.{'0' * 32}")
+    another_runs.mkdir()
+    start(workspace, SECOND_DAY).execute()
+    assert list(Path(workspace.root).rglob("_partial*")) == [another_runs]
+    assert_readers_find(workspace, SECOND_ITEMS)
+
+
+def test_later_steps_read_the_stored_outcomes_and_the_quarantine_names_faulty_fields(workspace, nothing_is_small):
+    mapping = shop(metafields=[{"feed_field": "seller_url", "source": "feed.link"}])
+    faulty = variant(12, product={"metafields": [{"namespace": "feed", "key": "link", "value": "nowhere"}]})
+    run = start(workspace, [variant(11), faulty, variant(13, number=11)], shops=[mapping])
+    assert {Path(file).parents[1].name for file in run.rows.inputFiles()} == {"accounted"}
+    assert [row["faults"] for row in dicts(run.quarantine.orderBy("fetch_seq"))] == [
+        [{"rule": "url", "field": "seller_url", "value": "nowhere", "overridden": True}],
+        None,
+    ]
