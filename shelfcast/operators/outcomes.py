@@ -54,8 +54,9 @@ def with_faults(rejects: DataFrame, extra_checks: Sequence[Check] = ()) -> DataF
 
     A fault has the ``rule``, the ``field``, its ``value``, and whether a metafield has ``overridden`` it.
     """
-    texts = (F.array_join(name, ",") if name == "target_countries" else F.col(name).cast("string") for name in FEED_FIELDS)
-    values = F.map_from_arrays(F.lit(list(FEED_FIELDS)), F.array(*texts))
+    texts = {name: F.col(name).cast("string") for name in FEED_FIELDS}
+    texts["target_countries"] = F.array_join("target_countries", ",")
+    values = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
 
     def explained(problem: Column) -> Column:
         overridden = F.coalesce(F.array_contains("overridden_fields", problem["field"]), F.lit(False))

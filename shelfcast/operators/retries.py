@@ -24,7 +24,7 @@ def attempts_at(
     scripts = listed.agg(F.map_from_entries(F.collect_set(F.struct("attempt", F.struct(*fields)))).alias("script"))
     usual = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
     possible = F.array(*(F.coalesce(F.col("script")[number + 1], usual) for number in range(len(pauses) + 1)))
-    is_final = F.transform("possible.http_status", lambda status: status.isNotNull() & ~status.isin(*TRANSIENT_STATUSES))
+    is_final = F.transform("possible.http_status", lambda code: code.isNotNull() & ~code.isin(*TRANSIENT_STATUSES))
     made = F.coalesce(F.nullif(F.array_position(is_final, True), F.lit(0)), F.size("possible")).cast("int")
     return (
         calls.join(scripts, list(keys), "left")

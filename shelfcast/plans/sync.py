@@ -147,9 +147,9 @@ class SyncRun:
         options: SyncOptions,
         paged: DataFrame | None = None,
     ) -> "SyncRun":
-        """A run over the shops that have bulk export lines, and over all others too if their ``paged`` variants are given.
+        """A run over the shops that have bulk export lines. A shop with a corrupt line doesn't publish.
 
-        A shop with a corrupt line doesn't publish.
+        With ``paged`` variants, all other shops run too, and take their rows from there.
         """
         with staging_for(options.run_name):
             export = ingest_export(lines, f"{workspace.run_folder(options.run_name)}/export")

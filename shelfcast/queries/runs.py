@@ -124,7 +124,7 @@ def end_to_end_sync(
 def follow_up_sync(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Two runs in a row, the second from the exports where there are any: what each changed, delivered and left live."""
+    """Two runs in a row, the second from exports where there are any: what each changed, delivered and left live."""
     first = _finished_run(spark, data_dir, output_dir, SyncOptions(run_at))
     after_first = materialize(_aftermath(first, 1), "first-run")
     workspace = Workspace(spark, first.workspace.root)

@@ -39,7 +39,7 @@ def read_paged_fetches(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def fetch_live_catalogs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the catalogs that the shop service hands out today; return each shop's pages, retries, waits and failure."""
+    """Store the catalogs that the shop service hands out today, and say how each shop's fetch went."""
     folder = new_run_folder(spark, output_dir, "catalogs")
     return fetch_catalogs(read_settings(spark, data_dir), read_shop_service(spark, data_dir), folder).shops
 

@@ -101,7 +101,8 @@ def _land_or_restore(shop: dict, drop: fs.FileSystem, target: str, staging: str)
         parent, name = posixpath.split(target)
         for path in sorted(earlier.keys() - touched):
             if drop.get_file_info(path).is_file:
-                put_in_place(open_folder(parent), f"{name}/{path}", f"{name}{ARCHIVE_SUFFIX}/{earlier[path]['run']}/{path}")
+                archived = f"{name}{ARCHIVE_SUFFIX}/{earlier[path]['run']}/{path}"
+                put_in_place(open_folder(parent), f"{name}/{path}", archived)
             touched.append(path)
         return None
     except OSError as failure:

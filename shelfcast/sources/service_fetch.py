@@ -49,7 +49,7 @@ class FetchedCatalogs:
 def fetch_catalogs(
     settings: DataFrame, service: ShopService, folder: str, points_per_variant: float = 1.0
 ) -> FetchedCatalogs:
-    """Fetch and store the catalogs of the shops with sound settings. A page costs ``points_per_variant`` of its size."""
+    """Fetch and store the catalogs of the shops with sound settings. ``points_per_variant`` prices a page."""
     spark = settings.sparkSession
     plans = materialize(_plans(settings, service.shops, points_per_variant), "fetch-plans")
     exporting = plans.where("use_bulk AND export_status = 'COMPLETED'").select("shop_id")

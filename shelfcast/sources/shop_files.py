@@ -32,7 +32,8 @@ def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     types = {field.name: field.dataType for field in SHOP_CONFIGS if field.name != "shop_id"}
     schema = struct(**types | {"metafields": MapType(TEXT, TEXT), "target_countries": TEXT})
     countries = F.coalesce(F.from_json("target_countries", TEXTS), F.array("target_countries"))
-    files = spark.read.schema(schema).json(folder, multiLine=True, recursiveFileLookup=True, pathGlobFilter="config.json")
+    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="config.json")
+    files = reader.json(folder, multiLine=True)
     return files.select(shop_of_file().alias("shop_id"), "*").withColumns(
         {
             "metafields": F.map_entries("metafields").cast(types["metafields"]),

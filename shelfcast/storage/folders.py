@@ -36,7 +36,8 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def has_empty_file(spark: SparkSession, path: str) -> bool:
     """True if the file, or a visible one in the folder, has no bytes. Spark's readers skip those without a word."""
-    return any(not _is_hidden(name) and one.isFile() and not one.getLen() for name, one in _entries(spark, path).items())
+    visible = (status for name, status in _entries(spark, path).items() if not _is_hidden(name))
+    return any(status.isFile() and not status.getLen() for status in visible)
 
 
 def next_number(spark: SparkSession, folder: str) -> str:

@@ -50,7 +50,8 @@ def price_moves() -> Case:
     states += [saved("sale", days_ago(1), price="9.00 EUR", sale_price="4.00 EUR")]
     states += [saved("free", days_ago(3), price="0.00 EUR"), saved("free", days_ago(1))]
     rows = [("ten", "suspect", 10.0), ("under", "up", 9.9975), ("tenth", "suspect", 0.1), ("down", "down", 0.5)]
-    return Case({"saved_states": states}, "item_id kind ratio", [*rows, ("other", "currency", None), ("free", "suspect", None)])
+    rows += [("other", "currency", None), ("free", "suspect", None)]
+    return Case({"saved_states": states}, "item_id kind ratio", rows)
 
 
 @case
@@ -75,7 +76,8 @@ def product_stockout_spells() -> Case:
 @case
 def stale_availability_time() -> Case:
     listed = {1: "pre_order", 2: "out_of_stock", 3: "in_stock", 4: "unknown"}
-    readings = [(1, 100, None), (1, 70, True), (2, 10.5, False), (2, 10.5, True), (3, 1000, False), (3, 0, False), (4, 9, False)]
+    readings = [(1, 100, None), (1, 70, True), (2, 10.5, False), (2, 10.5, True)]
+    readings += [(3, 1000, False), (3, 0, False), (4, 9, False)]
     tables = {
         "saved_states": [saved(item, seconds_ago(1000), availability=status) for item, status in listed.items()],
         "variant_updates": [reading(n, item, seconds_ago(age), sale) for n, (item, age, sale) in enumerate(readings)],
@@ -90,7 +92,7 @@ def delisting_causes() -> Case:
     tables = {
         "shop_configs": [shop(1, max_reject_ratio=0.75), shop(2), shop(3, shard_count=0)],
         "product_variants": variants,
-        "saved_states": [saved(item, days_ago(1), shop_id) for shop_id, item in [(1, 1), (1, 3), (1, 9), (2, 1), (3, 1)]],
+        "saved_states": [saved(item, days_ago(1), owner) for owner, item in [(1, 1), (1, 3), (1, 9), (2, 1), (3, 1)]],
     }
     rows = [(1, "3", "bad_price", 3, False), (1, "9", "not_fetched", None, False), (2, "1", "not_fetched", None, True)]
     return Case(tables, "shop_id item_id cause fetch_seq held_back", rows)
@@ -99,7 +101,8 @@ def delisting_causes() -> Case:
 @case
 def barcode_quality() -> Case:
     codes = [None, " - ", "０3600029145２", "1234567", "036000291453", "0 36000-29145 2"]
-    variants = [variant(n, barcode=code, sku="A" if n else " ", product={"vendor": " OAK"}) for n, code in enumerate(codes)]
+    oak = {"vendor": " OAK"}
+    variants = [variant(n, barcode=code, sku="A" if n else " ", product=oak) for n, code in enumerate(codes)]
     variants += [variant(7, number=0, barcode=GTIN), variant(8, product={"vendor": None}), variant(9, id="none")]
     columns = "vendor variants absent not_digits bad_length bad_check valid no_identifier"
     return Case({"product_variants": variants}, columns, [("oak", 6, 2, 1, 1, 1, 1, 1), ("", 1, 1, 0, 0, 0, 0, 1)])
@@ -116,7 +119,8 @@ def gtin_conflicts() -> Case:
 
 @case
 def incomplete_products() -> Case:
-    fetched = [("1", "a/1", None), ("1", "a/1", 2), ("1", "none", 1), ("2", "2", 1), ("2", "3", 1), ("3", "4", 1), ("4", "5", None)]
+    fetched = [("1", "a/1", None), ("1", "a/1", 2), ("1", "none", 1)]
+    fetched += [("2", "2", 1), ("2", "3", 1), ("3", "4", 1), ("4", "5", None)]
     variants = [
         variant(seq, id=own_id, product={"id": product_id, "variants_count": {"count": declared}})
         for seq, (product_id, own_id, declared) in enumerate(fetched)
@@ -148,7 +152,8 @@ def required_field_miss_rates() -> Case:
 
 @case
 def optional_group_coverage() -> Case:
-    variants = [variant(1, image={"url": None}, inventory_quantity=0), variant(2, inventory_policy="DENY") | {"product": None}]
+    orphan = variant(2, inventory_policy="DENY") | {"product": None}
+    variants = [variant(1, image={"url": None}, inventory_quantity=0), orphan]
     present = {"variant_image": 1, "featured_media": 1, "inventory": 2}
     denied = ("variants_count", "product_category", "seo", "media_gallery", "inventory_item")
     rows = [*((name, 2, count, False) for name, count in present.items()), *((name, 2, 0, True) for name in denied)]
@@ -158,22 +163,25 @@ def optional_group_coverage() -> Case:
 @case
 def active_filter_effect() -> Case:
     variants = [variant(n, product={"status": status}) for n, status in enumerate(["active", " ACTIVE", None])]
-    tables = {"shop_configs": [shop(1, max_reject_ratio=0.5), shop(2)], "product_variants": [*variants, variant(3, price="")]}
+    variants.append(variant(3, price=""))
+    tables = {"shop_configs": [shop(1, max_reject_ratio=0.5), shop(2)], "product_variants": variants}
     rows = [(1, 1, 4, 0.75, "too_many_rejects", 2, 0.5, "ok"), (2, 0, 0, 0.0, "empty", 0, 0.0, "empty")]
     return Case(tables, "*", rows)
 
 
 @case
 def reject_reason_ranking() -> Case:
-    variants = [variant(1), variant(2, product=DRAFT), variant(3, price="0"), variant(4, number=1), variant(5, number=1)]
-    rows = [("duplicate_item_id", "duplicate", 2, 4, 1), ("not_active", "skipped", 1, 2, 2), ("bad_price", "skipped", 1, 3, 3)]
+    variants = [variant(1), variant(2, product=DRAFT), variant(3, price="0")]
+    variants += [variant(4, number=1), variant(5, number=1)]
+    rows = [("duplicate_item_id", "duplicate", 2, 4, 1)]
+    rows += [("not_active", "skipped", 1, 2, 2), ("bad_price", "skipped", 1, 3, 3)]
     return Case({"shop_configs": [shop()], "product_variants": variants}, "reason outcome rejects first_seq rank", rows)
 
 
 @case
 def change_summary() -> Case:
     states = [saved(item, days_ago(9)) for item in "abcd"] + [saved("x", days_ago(5), version=1)]
-    later = {"a": {"group_id": "71"}, "b": {"sale_price": "1.00 EUR", "title": "New"}, "c": {"availability": ""}, "e": {}}
+    later = {"a": {"group_id": "71"}, "b": {"sale_price": "1", "title": "New"}, "c": {"availability": ""}, "e": {}}
     states += [saved(item, days_ago(1), **fields) for item, fields in later.items()]
     columns = "first_run items added removed price_changed stock_changed title_changed changed"
     return Case({"saved_states": states}, columns, [(True, 4, 4, 0, 0, 0, 0, 0), (False, 4, 1, 1, 1, 1, 1, 2)])
@@ -203,12 +211,13 @@ def spec_value_problems() -> Case:
 
 @case
 def spec_shape_problems() -> Case:
-    checkout = {"is_eligible_checkout": "true", "is_eligible_search": "TRUE", "seller_tos": "https://harbor.example/tos"}
+    checkout = {"is_eligible_checkout": "true", "is_eligible_search": "TRUE", "seller_tos": "https://a.example/tos"}
     faults = [
         ({"title": "😀" * 150, "gtin": GTIN, "additional_image_urls": " https://img.example/a, ,", "condition": ""}, []),
         ({"title": "a" * 150 + " "}, [("too_long", "title")]),
         (checkout, [("checkout_search", "is_eligible_search"), ("checkout_policy", "seller_privacy_policy")]),
-        ({"url": " ", "additional_image_urls": "https://a.example,b"}, [("url", "url"), ("extra_image_url", "additional_image_urls")]),
+        ({"url": " "}, [("url", "url")]),
+        ({"additional_image_urls": "https://a.example,b"}, [("extra_image_url", "additional_image_urls")]),
         ({"gtin": f" {GTIN}", "age_group": "Adult"}, [("gtin", "gtin"), ("age_group", "age_group")]),
         ({"extra_fields": [{"name": "tone"}, {"name": "tone"}, {"value": "x"}]}, [("unknown_field", "tone")]),
     ]
@@ -242,9 +251,10 @@ def stream_hourly_stock_activity() -> Case:
 @case
 def metafield_overrides() -> Case:
     entries = [("color", "spec.tone"), ("color", "undotted"), ("size", "undotted"), ("size", "spec.tone")]
+    tone = {"namespace": "spec", "key": "tone", "value": "Moss"}
     tables = {
         "shop_configs": [shop(metafields=[{"feed_field": field, "source": source} for field, source in entries])],
-        "product_variants": [variant(1, product={"metafields": [{"namespace": "spec", "key": "tone", "value": "Moss"}]})],
+        "product_variants": [variant(1, product={"metafields": [tone]})],
     }
     return Case(tables, "feed_field value", [("size", "Moss")])
 
@@ -267,8 +277,9 @@ def test_query_gives_the_rows_worked_out_by_hand(results, name):
 
 def test_a_refusal_is_stored_with_its_three_main_reasons_and_an_equal_ratio_passes(spark, tmp_path):
     rejects = [{"id": "none"}, *[{"price": "0"}] * 2, *[{"product": DRAFT}] * 3, {"product": {"vendor": None}}]
-    variants = [variant(shop_id * 10 + n, shop_id, **fault) for shop_id in (1, 2) for n, fault in enumerate([{}, *rejects])]
-    data_dir = write_tables(tmp_path / "data", shop_configs=[shop(1), shop(2, max_reject_ratio=0.875)], product_variants=variants)
+    variants = [variant(owner * 10 + n, owner, **fault) for owner in (1, 2) for n, fault in enumerate([{}, *rejects])]
+    shops = [shop(1), shop(2, max_reject_ratio=0.875)]
+    data_dir = write_tables(tmp_path / "data", shop_configs=shops, product_variants=variants)
     verdicts = accounting.snapshot_guards(spark, data_dir, str(tmp_path))
     assert tuples(verdicts, "shop_id", "verdict") == [(1, "too_many_rejects"), (2, "ok")]
     [(detail,)] = tuples(spark.read.parquet(f"{tmp_path}/verdicts/*").where("shop_id = 1"), "detail")

@@ -42,7 +42,7 @@ def test_payloads_are_canonical_json_named_by_their_hash(spark, tmp_path):
 
 def test_a_request_is_read_back_by_many_tasks_whatever_its_texts_hold(spark, tmp_path, configure):
     tricky = ['{"availability": ', '{"id": "x", "variants": [', "\\", "{", ""]
-    patches = [(1, f"{item}{tricky[item % 4]}", tricky[item % 3], "in_stock", True, tricky[item % 5]) for item in range(90)]
+    patches = [(1, f"{n}{tricky[n % 4]}", tricky[n % 3], "in_stock", True, tricky[n % 5]) for n in range(90)]
     write_outbox(spark.createDataFrame(patches, PATCH), str(tmp_path))
     configure("spark.sql.files.maxPartitionBytes", 301)
     assert tuples(read_outbox(spark, str(tmp_path)).drop("chunk_no", "push")) == sorted(patches, key=repr)

@@ -115,17 +115,18 @@ def test_one_damaged_part_of_the_states_leaves_no_baseline(spark, tmp_path, dama
         pq.write_table(pa.table({"other": [1]}), newest)
     else:
         whole = newest.read_bytes()
-        newest.write_bytes({"no footer": whole[:-20], "no bytes": b"", "bad page": b"PAR1" + b"\xff" * 60 + whole[64:]}[damage])
+        damaged = {"no footer": whole[:-20], "no bytes": b"", "bad page": b"PAR1" + b"\xff" * 60 + whole[64:]}
+        newest.write_bytes(damaged[damage])
     assert load_saved_state(spark, str(tmp_path)).isEmpty()
 
 
 def test_a_large_state_file_is_streamed_and_counts_only_if_it_is_whole(spark, tmp_path):
     items = {f'é"{number}': f"in_stock|{number}" for number in range(25_000)}
-    state = json.dumps({"items": items | {"none": None}, "generated_at": "2026-03-08T07:20:00Z", "version": 2}, indent=1)
+    state = json.dumps({"items": items | {"none": None}, "generated_at": "2026-03-08T07:20:00Z", "version": 2})
     for shop_id, content in enumerate([state, state[:-30], state + "x", b"\xff" + state.encode(), '{"items": []}']):
         write_shop_file(tmp_path, shop_id, "state.json", content)
-    states = read_state_files(spark, str(tmp_path))
-    assert set(tuples(states, "shop_id", "version", "item_id", "fingerprint")) == {(0, 2, *item) for item in items.items()}
+    states = tuples(read_state_files(spark, str(tmp_path)), "shop_id", "version", "item_id", "fingerprint")
+    assert set(states) == {(0, 2, *item) for item in items.items()}
 
 
 def test_json_members_may_span_any_number_of_reads(monkeypatch):

@@ -161,7 +161,8 @@ def test_no_batch_of_a_backlog_reads_what_earlier_batches_stored(spark, tmp_path
         os.utime(landing / f"{update_id}.parquet", (update_id + 1, update_id + 1))
     known = baseline(frame(spark, "saved_states", [saved(7, days_ago(9))]))
     delta = IntradayDelta(spark, str(tmp_path / "delta"), settings_of(spark, shop()), known)
-    hourly, flapping = HourlyStockActivity(spark, str(tmp_path / "hourly")), StockFlapping(spark, str(tmp_path / "flips"))
+    hourly = HourlyStockActivity(spark, str(tmp_path / "hourly"))
+    flapping = StockFlapping(spark, str(tmp_path / "flips"))
     stream = stream_table(spark, str(tmp_path), "variant_updates", batch_files=1)
     with monkeypatch.context() as patch:
         patch.delattr(KeyedTable, "read")
