@@ -30,6 +30,7 @@ EXCERPT_NGRAMS = 256
 _PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum() and not bytes([byte]).isspace())
 _TOKEN_BYTES = byte_classes(b" \t\n\v\f\r", _PUNCTUATION, other=2)
 _DITTO = np.uint64(1)
+_SMOOTHING = 4
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,9 @@ def labelled_targets(docs: DataFrame, labels: DataFrame, max_documents: int = 10
 def fit_importance(raw: DataFrame, target: DataFrame) -> ImportanceModel:
     """Count the n-grams of every ``text`` of both tables. An empty target makes all documents equally important."""
     raw_counts, target_counts = side_by_side(raw.sparkSession, lambda: _counts(raw), lambda: _counts(target))
-    raw_shares = (raw_counts + 1e-3) / (raw_counts + 1e-3).sum()
-    # The target is smoothed towards the raw text, so that an n-gram with little evidence counts for little.
-    smoothed = target_counts + max(np.count_nonzero(target_counts), 1) * raw_shares
-    return ImportanceModel(np.log(smoothed / smoothed.sum() / raw_shares))
+    # Both models are smoothed at the target's size, so that an n-gram too rare to judge by has a ratio near 1.
+    expected_counts = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)
+    return ImportanceModel(np.log((target_counts + _SMOOTHING) / (expected_counts + _SMOOTHING)))
 
 
 def resample(
