@@ -74,7 +74,8 @@ def _shared_buckets(originals: DataFrame, task_documents: int) -> DataFrame:
     load = F.greatest(F.lit(1.0), F.col("n_shingles") / SHINGLES_PER_DOCUMENT) / task_documents
     members = originals.select("doc_id", load.alias("load"), F.posexplode("buckets").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return attach(members, buckets.where("size > 1"), ["bucket"], spread="doc_id")
+    # Spark splits the partitions of hot buckets by itself here. Salting would first count all the rows once more.
+    return members.join(buckets.where("size > 1"), "bucket")
 
 
 def _with_neighbourhoods(members: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def _unsettled(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFra
     other shingles fall short of the threshold's share has no link, however much boilerplate it shares.
     """
     buckets = members.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("is_open"))
-    members = materialize(members.join(buckets.where("is_open"), "bucket", "semi"), "open-buckets")
+    members = materialize(attach(members, buckets.where("is_open"), ["bucket"], "doc_id", "left_semi"), "open-buckets")
     shingles = text_udf(scheme.shingle_lists, "array<bigint>")("text")
     sets = texts.join(members, "doc_id", "semi").select("doc_id", F.xxhash64("text").alias("version"), shingles.alias("set"))
     holders = (
@@ -139,7 +140,7 @@ def _link_blocks(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataF
     block = F.when(in_core, other_blocks + _dealt_to(core_blocks)).otherwise(_dealt_to(other_blocks))
     partners = F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks)
     dealt = (
-        members.join(buckets.where(other_blocks > 0), "bucket")
+        attach(members, buckets.where(other_blocks > 0), ["bucket"], spread="doc_id")
         .select("doc_id", "component_id", "bucket", "band", block.alias("block"), partners.alias("partners"))
         .join(texts, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
