@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Work on this much text at a time, so that the arrays derived from it stay in the processor's cache.
 SLICE_BYTES = 1 << 17
 
+_WORDS_AT_ONCE = 1 << 15
 _ODD = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
 
@@ -45,7 +46,9 @@ class Packed:
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> "Packed":
         """The given ranges of ``data`` as strings of their own."""
-        return Packed(self.data[positions_in(starts, ends)], offsets_of(ends - starts))
+        data = memoryview(self.data)
+        joined = b"".join([data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)])
+        return Packed(np.frombuffer(joined, np.uint8), offsets_of(ends - starts))
 
     def to_arrow(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
@@ -71,7 +74,11 @@ class Words:
         edges = np.flatnonzero(is_edge)
         runs = np.flatnonzero(classes.take(edges[:-1]) > 0)
         starts, ends = edges.take(runs), edges.take(runs + 1)
-        return cls(starts, ends, _range_hashes(texts.data, starts, ends), np.searchsorted(starts, texts.offsets))
+        hashes = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _WORDS_AT_ONCE):
+            some, begin = slice(first, first + _WORDS_AT_ONCE), starts[first]
+            hashes[some] = _range_hashes(texts.data[begin : ends[some][-1]], starts[some] - begin, ends[some] - begin)
+        return cls(starts, ends, hashes, np.searchsorted(starts, texts.offsets))
 
     @property
     def text_numbers(self) -> np.ndarray:
