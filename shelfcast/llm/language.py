@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Packed, list_array, struct_array, text_slices, text_udf
@@ -119,7 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
     return unwrapped(rows, lang_pred=F.col("guess.lang"), score=score, ambiguous=score < ambiguous_below)
 
 
-def _number_in(languages: list[str]):
+def _number_in(languages: list[str]) -> Column:
     return (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
 
 
@@ -131,8 +131,8 @@ def _padded(texts: pa.Array) -> Packed:
 def _ngrams(padded: Packed) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Step by step: the texts at hand, where they start, the buckets by order and position, and the letters.
 
-    An n-gram that starts with two spaces says nothing, and so doesn't one that would reach into the next text.
-    Those get the spare bucket after the last.
+    An n-gram that starts with two spaces gets the spare bucket after the last, which has no weight. That includes
+    all that reach from one text into the next.
     """
     data = _LETTERS_ONLY.take(padded.data)
     for begin in range(0, len(data) - _PADDING, _STEP):

@@ -85,9 +85,9 @@ def main_text(markup: str, weights: Features = PRIOR_WEIGHTS) -> str:
     """The main text of one page."""
     elements, blocks = page_blocks(markup)
     zones = _zones(elements, blocks)
-    unnamed = BESIDE_CONTENT if 1 in zones else 0.0
+    by_zone = {1: INSIDE_CONTENT, -1: INSIDE_BOILERPLATE, 0: BESIDE_CONTENT if 1 in zones else 0.0}
     preferences = [
-        round(_CAPACITY_UNITS * (sum(map(mul, weights, features)) + (unnamed, INSIDE_CONTENT, INSIDE_BOILERPLATE)[zone]))
+        round(_CAPACITY_UNITS * (sum(map(mul, weights, features)) + by_zone[zone]))
         for features, zone in zip(_features(elements, blocks, zones), zones, strict=True)
     ]
     is_content = source_side(preferences, _smoothness_edges(blocks, zones))
@@ -113,16 +113,14 @@ def _zones(elements: Sequence[Element], blocks: Sequence[Block]) -> list[int]:
     title and nearly all text in it is the page's frame, whatever its name. And if the page has an ``article``, a
     vaguer name around it, such as ``main``, says nothing.
     """
-    lengths, titled = Counter(), set()
+    lengths, titled, has_paragraphs = Counter(), set(), set()
     for block in blocks:
         lengths[block.element] += len(block.text)
     for element in reversed(elements[1:]):
         lengths[element.parent] += lengths[element]
         if element.tag in ("h1", "main") or element in titled:
             titled.add(element.parent)
-    has_paragraphs = {element.parent for element in elements if element.tag in ("article", "main", "p")}
-    for element in reversed(elements[1:]):
-        if element in has_paragraphs:
+        if element.tag in ("article", "main", "p") or element in has_paragraphs:
             has_paragraphs.add(element.parent)
 
     rejected = set()
@@ -149,7 +147,7 @@ def _features(elements: Sequence[Element], blocks: Sequence[Block], zones: Seque
 
 def _densest_subtree(elements: Sequence[Element], blocks: Sequence[Block], zones: Sequence[int]) -> set[Element]:
     """The element whose children have the most plain text, with everything in it."""
-    plain_text, best_zone = Counter(), max(0, *zones, 0)
+    plain_text, best_zone = Counter(), int(1 in zones)
     for block, zone in zip(blocks, zones, strict=True):
         if zone == best_zone:
             container = block.element.parent or block.element

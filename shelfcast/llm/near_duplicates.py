@@ -28,7 +28,9 @@ SHINGLES_PER_DOCUMENT = 4096
 _LINKS = "a bigint, b bigint"
 
 
-def group_near_copies(docs: DataFrame, scheme: MinHash | None = None, task_documents: int = TASK_DOCUMENTS) -> DataFrame:
+def group_near_copies(
+    docs: DataFrame, scheme: MinHash | None = None, task_documents: int = TASK_DOCUMENTS
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``. Other columns are ignored.
 
     The component is the smallest id that links reach, and that document is the one kept. A text that is null or has
@@ -71,7 +73,9 @@ def drop_near_copies(docs: DataFrame, scheme: MinHash | None = None) -> DataFram
 
 def _shared_buckets(originals: DataFrame, task_documents: int) -> DataFrame:
     """A row for each document and bucket that it isn't alone in. ``load`` is the document's share of a task."""
-    load = F.greatest(F.lit(1.0), F.col("n_shingles") / SHINGLES_PER_DOCUMENT) / task_documents
+    weight = F.greatest(F.lit(1.0), F.col("n_shingles") / SHINGLES_PER_DOCUMENT)
+    # Decimals add up to the same in any order, so a retried task deals the documents out as before.
+    load = F.least(F.lit(1.0), weight / task_documents).cast("decimal(7, 6)")
     members = originals.select("doc_id", load.alias("load"), F.posexplode("buckets").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     # Spark splits the partitions of hot buckets by itself here. Salting would first count all the rows once more.
@@ -84,7 +88,8 @@ def _with_neighbourhoods(members: DataFrame) -> DataFrame:
     docs = _labelled(docs, star_components(members.select("doc_id", "first")))
     docs = docs.withColumnRenamed("component_id", "neighbourhood")
     neighbourhoods = docs.groupBy("neighbourhood").agg(
-        _tasks_for(F.col("load")).alias("parts"), F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")
+        F.ceil(F.sum("load")).cast("int").alias("parts"),
+        F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre"),
     )
     return docs.join(neighbourhoods, "neighbourhood").select("doc_id", "neighbourhood", "parts", "centre")
 
@@ -107,8 +112,8 @@ def _unsettled(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFra
     """
     buckets = members.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("is_open"))
     members = materialize(attach(members, buckets.where("is_open"), ["bucket"], "doc_id", "left_semi"), "open-buckets")
-    shingles = text_udf(scheme.shingle_lists, "array<bigint>")("text")
-    sets = texts.join(members, "doc_id", "semi").select("doc_id", F.xxhash64("text").alias("version"), shingles.alias("set"))
+    shingles = text_udf(scheme.shingle_lists, "array<bigint>")("text").alias("set")
+    sets = texts.join(members, "doc_id", "semi").select("doc_id", F.xxhash64("text").alias("version"), shingles)
     holders = (
         sets.select("doc_id", "version", F.size("set").alias("size"), F.explode("set").alias("shingle"))
         .groupBy("shingle")
@@ -130,13 +135,14 @@ def _link_blocks(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataF
         pairs = scheme.links(rows["text"].combine_chunks(), rows["component_id"].to_numpy(), sides, task["band"])
         return _as_ids(rows, pairs)
 
-    loads = members.groupBy("bucket", "component_id").agg(_total_load(F.col("load")).alias("load"))
+    loads = members.groupBy("bucket", "component_id").agg(F.sum("load").alias("load"))
     buckets = loads.groupBy("bucket").agg(
         F.max_by("component_id", F.struct("load", "component_id")).alias("core"),
         F.ceil(F.max("load")).cast("int").alias("core_blocks"),
         F.ceil(F.sum("load") - F.max("load")).cast("int").alias("other_blocks"),
     )
-    in_core, core_blocks, other_blocks = F.col("component_id") == F.col("core"), F.col("core_blocks"), F.col("other_blocks")
+    in_core = F.col("component_id") == F.col("core")
+    core_blocks, other_blocks = F.col("core_blocks"), F.col("other_blocks")
     block = F.when(in_core, other_blocks + _dealt_to(core_blocks)).otherwise(_dealt_to(other_blocks))
     partners = F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks)
     dealt = (
@@ -153,15 +159,6 @@ def _labelled(docs: DataFrame, components: DataFrame) -> DataFrame:
     return docs.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _total_load(load: Column) -> Column:
-    # Decimals add up to the same in any order, so a retried task deals the documents out as before.
-    return F.sum(F.least(load, F.lit(1.0)).cast("decimal(10, 9)"))
-
-
-def _tasks_for(load: Column) -> Column:
-    return F.ceil(_total_load(load)).cast("int")
-
-
 def _dealt_to(tasks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), tasks).cast("int")
 

@@ -39,8 +39,10 @@ _IMPLIED_ENDS = {
 }
 _ENDED_BY_ANY_BLOCK = {"head", "p"}
 _MARKUP = re.compile(
-    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--(?:-?>|.*?-->|.*)|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?  # a tag and its attributes
+           | !-- (?: -?> | .*?--> | .* )                                               # a comment
+           | [!?/] [^>]*+ >? )                                                         # a declaration""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -114,7 +114,8 @@ def _entity_spans(text: Column) -> Column:
             entity = F.xxhash64(F.lit(kind.name), kind.identity(match.value))
             return _span(match.start, rank, match.end, kind.name, F.lit(f"[{kind.name.upper()}]"), entity)
 
-        return F.transform(F.filter(find_spans(text, kind.pattern), lambda match: kind.is_valid(match.value)), described)
+        valid = F.filter(find_spans(text, kind.pattern), lambda match: kind.is_valid(match.value))
+        return F.transform(valid, described)
 
     return F.concat(*(of_kind(rank, kind) for rank, kind in enumerate(KINDS)))
 
@@ -132,21 +133,21 @@ def _terms(text: Column) -> Column:
 def _revealing_terms(texts: DataFrame, corpus: DataFrame, max_disclosure: float, min_support: int) -> DataFrame:
     """``number`` and ``term`` for each term of a text that discloses too much of one of its entities."""
     texts = texts.withColumn("version", F.xxhash64("text"))
-    supported = F.count_distinct("version") >= min_support
+    supported = (F.count_distinct("version") >= min_support).alias("supported")
     mentions = texts.select("number", "version", F.explode(F.array_distinct("entities")).alias("entity"))
     # Entities that occur in just the same documents, like those of a copied address list, are measured as one.
     entities = mentions.groupBy("entity").agg(
-        F.bit_xor(F.xxhash64("number")).alias("circle"), F.count("*").alias("with_entity"), supported.alias("supported")
+        F.bit_xor(F.xxhash64("number")).alias("circle"), F.count("*").alias("with_entity"), supported
     )
     exposed = attach(mentions, entities.where("supported"), ["entity"], spread="number")
     exposed = exposed.select("number", "circle", "with_entity").distinct().join(texts.drop("entities"), "number")
     meetings = materialize(exposed, "exposed").withColumn("term", F.explode(_terms(F.col("text")))).drop("text")
 
-    pairs = meetings.groupBy("circle", "with_entity", "term").agg(F.count("*").alias("with_both"), supported.alias("ok"))
+    pairs = meetings.groupBy("circle", "with_entity", "term").agg(F.count("*").alias("with_both"), supported)
     frequencies = corpus.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("count"))
-    measured = pairs.where("ok").join(frequencies, "term")
+    measured = pairs.where("supported").join(frequencies, "term")
     revealing = measured.where(mutual_information > max_disclosure * information).select("circle", "term")
     meetings = attach(meetings, revealing, ["circle", "term"], spread="number", how="left_semi")
     return meetings.select("number", "term").distinct()

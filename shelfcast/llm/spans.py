@@ -17,7 +17,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
 
     def widen(partial: Column, step: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - distance), F.lit(0))))
+        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - distance), F.lit(0))))
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1), array, widen)

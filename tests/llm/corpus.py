@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = ("row", "number", "key", "origin", "block", "hits", "count", "guess", "weighed", "entities", "odd.name")

@@ -36,7 +36,7 @@ def test_hits_are_those_of_brute_force_in_one_pass_or_several(spark, broadcast_b
     pick = random.Random(2)
 
     def text(size: int) -> str:
-        return "".join(pick.choice(["a", "A", "b", "é", "É", "7"]) + pick.choice([" ", "_", ".\n"]) for _ in range(size))
+        return "".join(pick.choice("aAbéÉ7") + pick.choice([" ", "_", ".\n"]) for _ in range(size))
 
     items = [(number, text(pick.randint(2, 8))) for number in range(8, 20)]
     items += [(8, text(4)), items[0], (None, text(3)), (30, None), (31, "?!")]

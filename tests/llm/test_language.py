@@ -60,7 +60,8 @@ def test_one_classifier_that_is_always_wrong_is_outvoted(model):
 
 
 def test_an_even_mixture_is_ambiguous_and_a_tie_goes_to_the_first_language(spark, model):
-    mixed, plain = predictions(spark, model, [f"{prose(1, 300, 'north')} {prose(2, 355, 'west')}", prose(3, 30, "west")])
+    mixture = f"{prose(1, 300, 'north')} {prose(2, 355, 'west')}"
+    mixed, plain = predictions(spark, model, [mixture, prose(3, 30, "west")])
     assert mixed["ambiguous"] and mixed["lang_pred"] in ("north", "west") and not plain["ambiguous"]
     nearest, score = replace(model, trust=np.ones(model.trust.shape)).decode(np.zeros((1, 7)))
     assert (nearest[0], score[0]) == (0, 0)

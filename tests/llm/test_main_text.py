@@ -19,7 +19,7 @@ LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>About us</a></ul>"
 LAYOUTS = {
     "landmarks": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside><p>{OTHER}</p></aside>",
     "classes": f"<div class='cookie-bar'>{OTHER}</div><div id=content>{STORY}</div><div class=siteFooter>{OTHER}</div>",
-    "no names": f"<div>{LINKS}</div><div>Sale today.</div><div>{LINKS}</div><div><div>{STORY}</div></div><div>© Us</div>",
+    "no names": f"<div>{LINKS}</div><div>Sale today.</div><div>{LINKS}</div><div><div>{STORY}</div></div><div>© Us",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "comments": f"<article>{STORY}<section id=comments>{f'<article><p>{OTHER}</p></article>' * 9}</section></article>",
     "form around all": f"<body class=has-sidebar><form><div>{LINKS}</div><div>{STORY}</div></form>",

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.quality import ImportanceModel, fit_importance, keep_resampled, labelled_targets, resample
+from shelfcast.llm.quality import fit_importance, keep_resampled, labelled_targets, resample
 from tests.compare import dicts, stored, tuples
 from tests.llm.corpus import assert_clashing_kept, clashing, documents, prose
 
@@ -63,5 +63,5 @@ def test_without_targets_only_blank_texts_go(spark):
 def test_ties_counts_out_of_range_and_empty_tables(spark):
     docs, nothing = documents(spark, ["same", "same"], ids=[1, 1]), documents(spark, [])
     model = fit_importance(nothing, nothing)
-    assert isinstance(model, ImportanceModel) and dicts(resample(nothing, model)) == []
+    assert dicts(resample(nothing, model)) == []
     assert [keep_resampled(docs, model, count).count() for count in (0, 1, 9)] == [0, 2, 2]

@@ -75,7 +75,8 @@ def test_copies_add_no_runs_to_the_index():
 
 
 @pytest.mark.parametrize(
-    "length, sizes", [(50, {}), (50, dict(block_bytes=3000, index_bytes=700, hot_documents=5)), (12, dict(hot_documents=20))]
+    "length, sizes",
+    [(50, {}), (50, dict(block_bytes=3000, index_bytes=700, hot_documents=5)), (12, dict(hot_documents=20))],
 )
 def test_removal_is_that_of_brute_force_however_the_work_is_split(spark, length, sizes):
     base, notice = prose(1, 300, "south"), prose(2, 15, "east")
