@@ -6,7 +6,6 @@ sum: the hash space is cut into ranges, range totals are added up per source, an
 ends has to be summed document by document. No task sorts a whole source, and the texts are never shuffled.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +15,6 @@ from shelfcast.llm.frames import unwrapped, wrapped
 from shelfcast.operators.skew import attach, with_position
 from shelfcast.storage.tables import materialize
 
-DOCS_PER_RANGE = 50_000
-
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _SPACE = r"\x20\x09-\x0D"
@@ -29,12 +26,7 @@ def word_count(text: Column) -> Column:
 
 
 def plan_mix(
-    docs: DataFrame,
-    weights: Weights,
-    total_share: float = 1.0,
-    max_epochs: float = 4.0,
-    seed: int = 0,
-    docs_per_range: int = DOCS_PER_RANGE,
+    docs: DataFrame, weights: Weights, total_share: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
     """Add ``source_size``, the source's ``target`` and ``taken``: the tokens that the mix takes, repeats counted.
 
@@ -58,8 +50,8 @@ def plan_mix(
     budgets = sources.withColumn("budget", F.floor(F.round("target", 3))).withColumns(
         {"epochs": F.expr("budget DIV greatest(source_size, 1)"), "rest": F.expr("budget % greatest(source_size, 1)")}
     )
-    largest = sources.agg(F.max("documents")).first()[0] or 1
-    range_bits = max(4, math.ceil(math.log2(largest / docs_per_range)))
+    # With as many ranges as documents in each, either sum covers about the square root of the largest source.
+    range_bits = (sources.agg(F.max("documents")).first()[0] or 0).bit_length() // 2 + 1
     plans = materialize(budgets.join(_cuts(keyed, budgets, range_bits), "origin", "left"), "budgets")
 
     key, size = F.col("key"), F.col("size")
