@@ -1,12 +1,14 @@
 """Texts as NumPy arrays inside a task: their bytes, their words and rolling hashes of both."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Work on this much text at a time, so that the arrays derived from it stay in the processor's cache.
@@ -180,6 +182,16 @@ def text_udf(function: Callable[..., pa.Array], result_type: str, limit: int = S
     return F.arrow_udf(by_slices, result_type)
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of the package."""
+
+    class WithItsClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithItsClass())
+
+
 def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

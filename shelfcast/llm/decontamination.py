@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Packed, Words, byte_classes, struct_array, text_udf, window_hashes
+from shelfcast.llm.batches import Packed, Words, broadcast_model, byte_classes, struct_array, text_udf, window_hashes
 from shelfcast.llm.frames import unwrapped, wrapped
 from shelfcast.storage.tables import materialize
 
@@ -135,7 +135,7 @@ class _WindowSet:
 
 
 def _hits(items: DataFrame, width: int, text: Column, earlier: Column) -> Column:
-    windows = items.sparkSession.sparkContext.broadcast(_WindowSet(items.toArrow(), width))
+    windows = broadcast_model(items.sparkSession, _WindowSet(items.toArrow(), width))
 
     def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array) -> pa.Array:
         normalised = _NormalisedTexts(texts)

@@ -20,9 +20,8 @@ def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def joined_by_id(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join a stored table of a few numbers per ``doc_id``. If it is short, the texts needn't be shuffled."""
-    if facts.count() * len(facts.columns) <= BROADCAST_IDS:
-        facts = F.broadcast(facts)
-    joined = wrapped(docs, doc_id=F.col("doc_id")).join(facts, "doc_id", how)
-    return unwrapped(joined, **{name: F.col(name) for name in joined.columns if name not in ("row", "doc_id")})
+def joined_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a stored list of ``doc_id``. If the list is short, the texts needn't be shuffled."""
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return unwrapped(wrapped(docs, doc_id=F.col("doc_id")).join(ids, "doc_id", how))

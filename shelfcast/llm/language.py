@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Packed, list_array, struct_array, text_slices, text_udf
+from shelfcast.llm.batches import Packed, broadcast_model, list_array, struct_array, text_slices, text_udf
 from shelfcast.llm.frames import unwrapped, wrapped
 from shelfcast.storage.tables import materialize
 
@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
     Only the text decides, and all of it. A text that is null or has no letter is ``und`` with score 0. A tie has
     score 0 too, and goes to the language that sorts first. Repeated rows get the same answer. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     def predict(texts: pa.Array) -> pa.Array:
         nearest, score = shared.value.decode(shared.value.margins(texts))
@@ -180,7 +180,7 @@ def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 def _bit_accuracy(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     """By language and bit, the smoothed share of examples whose bit came out right."""
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(examples.sparkSession, model)
 
     def predicted_bits(texts: pa.Array) -> pa.Array:
         margins = shared.value.margins(texts)
@@ -191,5 +191,4 @@ def _bit_accuracy(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     share_set = np.zeros(model.codewords.shape)
     for language, bit, times_set, total in tallies.collect():
         share_set[language, bit] = (times_set + 1) / (total + 2)
-    shared.destroy()
     return np.where(model.codewords > 0, share_set, 1 - share_set)

@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Packed, Words, byte_classes, struct_array, text_slices, text_udf, window_hashes
+from shelfcast.llm.batches import (
+    Packed,
+    Words,
+    broadcast_model,
+    byte_classes,
+    struct_array,
+    text_slices,
+    text_udf,
+    window_hashes,
+)
 from shelfcast.llm.frames import joined_by_id, unwrapped, wrapped
 from shelfcast.operators.skew import with_position
 from shelfcast.session import side_by_side
@@ -73,7 +82,7 @@ def resample(
     A null or blank text has null weight and key, and is never kept. The noise is a hash of id and text, so reruns
     agree and ids may be null. Repeated rows tie, and all rows tied with the last kept key are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
     weigh = text_udf(lambda texts: shared.value.weigh(texts), "ngrams bigint, affinity double")
     ngrams, affinity = F.col("weighed.ngrams"), F.col("weighed.affinity")
     rows = (
