@@ -37,17 +37,19 @@ class Features(NamedTuple):
     in_densest_element: float
 
 
-PRIOR_WEIGHTS = Features(-2.5, 2.5, -5.0, 0.5, 0.5, 2.0, 3.0)
-# Log-odds for lying in an element named as content, in one named as boilerplate, and beside the named content.
-INSIDE_CONTENT, INSIDE_BOILERPLATE, BESIDE_CONTENT = 3.0, -20.0, -3.0
+PRIOR_WEIGHTS = Features(-4.5, 2.5, -7.0, 0.5, 0.5, 7.0, 5.0)
+# Log-odds for lying in an ``article``, in an element named as boilerplate, and beside the named content.
+INSIDE_ARTICLE, INSIDE_BOILERPLATE, BESIDE_CONTENT = 5.0, -30.0, -1.5
 # What it costs to separate two blocks of one element.
 SMOOTHNESS = 2.0
 
 # The pages together count as so many blocks against the prior, so that one site's template can't override it.
 _EVIDENCE = 10.0
-_FAR = 6
+_NEAR, _FAR = 3, 6
+_TITLE_BONUS = 5
 _CAPACITY_UNITS = 100
-_WITHIN_TEXT = HEADINGS | set("blockquote dd dl dt li ol p pre tbody tr ul".split())
+_WITHIN_TEXT = HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
+_PAGE = ("", "html", "body")
 
 
 def fit_block_weights(pages: DataFrame, sample_pages: int = 5_000) -> Features:
@@ -84,8 +86,8 @@ def extract_main_text(pages: DataFrame, weights: Features = PRIOR_WEIGHTS) -> Da
 def main_text(markup: str, weights: Features = PRIOR_WEIGHTS) -> str:
     """The main text of one page."""
     elements, blocks = page_blocks(markup)
-    zones = _zones(elements, blocks)
-    by_zone = {1: INSIDE_CONTENT, -1: INSIDE_BOILERPLATE, 0: BESIDE_CONTENT if 1 in zones else 0.0}
+    zones, has_article = _zones(elements, blocks)
+    by_zone = {1: INSIDE_ARTICLE * has_article, -1: INSIDE_BOILERPLATE, 0: BESIDE_CONTENT * (1 in zones)}
     preferences = [
         round(_CAPACITY_UNITS * (sum(map(mul, weights, features)) + by_zone[zone]))
         for features, zone in zip(_features(elements, blocks, zones), zones, strict=True)
@@ -99,15 +101,15 @@ def _tally_named_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for page in batch[0].drop_null():
             elements, blocks = page_blocks(page.as_py())
-            zones = _zones(elements, blocks)
+            zones, _ = _zones(elements, blocks)
             examples = zip(_features(elements, blocks, zones), zones, strict=True)
             tally.update((*features, zone > 0) for features, zone in examples if zone)
     if tally:
         yield pa.record_batch({"example": np.array(list(tally), float).tolist(), "count": list(tally.values())})
 
 
-def _zones(elements: Sequence[Element], blocks: Sequence[Block]) -> list[int]:
-    """For each block: 1 inside named content, -1 inside named boilerplate, else 0.
+def _zones(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[list[int], bool]:
+    """For each block: 1 inside named content, -1 inside named boilerplate, else 0. And whether there is an article.
 
     Boilerplate includes whatever is nested in it, such as a comment marked as an article. But an element with the
     title and nearly all text in it is the page's frame, whatever its name. And if the page has an ``article``, a
@@ -133,49 +135,77 @@ def _zones(elements: Sequence[Element], blocks: Sequence[Block]) -> list[int]:
     for element in elements[1:]:
         if element.parent in accepted or (element in articles if articles else element.hint > 0):
             accepted.add(element)
-    return [-1 if block.element in rejected else int(block.element in accepted) for block in blocks]
+    return [-1 if block.element in rejected else int(block.element in accepted) for block in blocks], bool(articles)
 
 
 def _features(elements: Sequence[Element], blocks: Sequence[Block], zones: Sequence[int]) -> Iterator[tuple]:
-    densest = _densest_subtree(elements, blocks, zones)
+    best_zone = int(1 in zones)
+    likely = [block for block, zone in zip(blocks, zones, strict=True) if zone == best_zone]
+    possible = [block for block, zone in zip(blocks, zones, strict=True) if zone >= 0]
+    just_before = possible[: possible.index(likely[0])][-1:] if likely else []
+    title = _title_among(likely) or _title_among(just_before)
+    densest = _densest_subtrees(elements, likely, title)
     for block in blocks:
-        text, tag = block.text, block.element.tag
+        text, element = block.text, block.element
         length = min(max(len(text).bit_length() - 4, 0), 5) / 5
         links = round(4 * block.link_share) / 4
-        yield 1, length, links, text[-1] in '.!?"”。', tag == "p", tag == "h1", block.element in densest
-
-
-def _densest_subtree(elements: Sequence[Element], blocks: Sequence[Block], zones: Sequence[int]) -> set[Element]:
-    """The element whose children have the most plain text, with everything in it."""
-    plain_text, best_zone = Counter(), int(1 in zones)
-    for block, zone in zip(blocks, zones, strict=True):
-        if zone == best_zone:
-            container = block.element.parent or block.element
-            while container.tag in _WITHIN_TEXT:
-                container = container.parent
-            plain_text[container] += len(block.text) * (1 - block.link_share)
-    subtree = {element for element, _ in plain_text.most_common(1)}
+        yield 1, length, links, text[-1] in '.!?"”。', element.tag == "p", element is title, element in densest
+
+
+def _title_among(blocks: Sequence[Block]) -> Element | None:
+    """The ``h1`` with the most plain text, which a site's name seldom has."""
+    headings = (block for block in blocks if block.element.tag == "h1")
+    title = max(headings, key=lambda block: len(block.text) * (1 - block.link_share), default=None)
+    return title and title.element
+
+
+def _densest_subtrees(elements: Sequence[Element], blocks: Sequence[Block], title: Element | None) -> set[Element]:
+    """The element whose children have the most plain text, its sibling sections, and everything in them.
+
+    Text near the title counts several times, so that a long comment doesn't outweigh a short article.
+    """
+    plain_text = Counter()
+    for block in blocks:
+        is_near = title and block.element is not title and _tree_distance(block.element, title) <= _NEAR
+        plain_text[_container_of(block)] += len(block.text) * (1 - block.link_share) * (_TITLE_BONUS if is_near else 1)
+    if not plain_text:
+        return set()
+    [(best, _)] = plain_text.most_common(1)
+    has_sections = best.classes or best.tag == "section" or title and title.parent is best.parent
+    subtrees = {best}
     for element in elements:
-        if element.parent in subtree:
-            subtree.add(element)
-    return subtree
+        is_alike = (element.parent, element.tag, element.classes) == (best.parent, best.tag, best.classes)
+        if has_sections and is_alike or element.parent in subtrees:
+            subtrees.add(element)
+    return subtrees
+
+
+def _container_of(block: Block) -> Element:
+    """The element of which the block is a paragraph. Text that stands loose in a column of the page is its own."""
+    element = block.element
+    if element.tag not in _WITHIN_TEXT:
+        return element if element.tag == "td" or not element.parent or element.parent.tag in _PAGE else element.parent
+    while element.tag in _WITHIN_TEXT:
+        element = element.parent
+    return element
 
 
 def _smoothness_edges(blocks: Sequence[Block], zones: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-    """Edges between neighbours in the page and between siblings in the tree.
+    """Edges between neighbours in the page and between siblings in the tree. They are weak between text and links.
 
     Named boilerplate has none: an advert inside an article must not pull at the paragraphs around it.
     """
     numbers = [number for number, zone in enumerate(zones) if zone >= 0]
+    containers = {number: _container_of(blocks[number]) for number in numbers}
     pairs, last_sibling = set(pairwise(numbers)), {}
-    for number in numbers:
-        parent = blocks[number].element.parent
-        if parent in last_sibling:
-            pairs.add((last_sibling[parent], number))
-        last_sibling[parent] = number
+    for number, container in containers.items():
+        if container in last_sibling:
+            pairs.add((last_sibling[container], number))
+        last_sibling[container] = number
     for a, b in pairs:
-        distance = _tree_distance(blocks[a].element, blocks[b].element) if zones[a] == zones[b] else _FAR
-        yield a, b, round(_CAPACITY_UNITS * SMOOTHNESS / 2 ** max(distance - 2, 0))
+        distance = _tree_distance(containers[a], containers[b]) if zones[a] == zones[b] else _FAR
+        contrast = abs(blocks[a].link_share - blocks[b].link_share)
+        yield a, b, round(_CAPACITY_UNITS * SMOOTHNESS / 2**distance / (1 + 3 * contrast))
 
 
 def _tree_distance(a: Element, b: Element) -> int:

@@ -60,11 +60,12 @@ class Element:
     tag: str
     parent: "Element | None"
     depth: int
-    hint: int
-    in_article: bool
+    classes: str = ""
+    hint: int = 0
+    in_article: bool = False
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
     """Text between two block-level tags, decoded and with single spaces."""
 
@@ -98,7 +99,7 @@ def page_blocks(markup: str) -> tuple[list[Element], list[Block]]:
 
 class _Page:
     def __init__(self):
-        self.current = Element("", None, 0, 0, False)
+        self.current = Element("", None, 0)
         self.elements, self.blocks = [self.current], []
         self.open_tags = Counter()
         self.pieces, self.linked_length, self.in_link = [], 0, False
@@ -124,9 +125,9 @@ class _Page:
             self.end_block()
             while self.current.tag in _IMPLIED_ENDS.get(tag, _ENDED_BY_ANY_BLOCK):
                 self._pop()
-            parent = self.current
-            hint = _hint(tag, attributes, parent.in_article)
-            self.current = Element(tag, parent, parent.depth + 1, hint, parent.in_article or tag in CONTENT_TAGS)
+            parent, named = self.current, {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            hint, in_article = _hint(tag, named, parent.in_article), parent.in_article or tag in CONTENT_TAGS
+            self.current = Element(tag, parent, parent.depth + 1, named.get("class", ""), hint, in_article)
             self.elements.append(self.current)
             self.open_tags[tag] += 1
 
@@ -146,12 +147,11 @@ class _Page:
         return tag
 
 
-def _hint(tag: str, attributes: str, in_article: bool) -> int:
+def _hint(tag: str, attributes: dict[str, str], in_article: bool) -> int:
     if tag in ("html", "body"):
         return 0
     words = set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
+    for name, value in attributes.items():
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return -1
         if name in ("class", "role", "itemprop") or name == "id" and tag not in HEADINGS:

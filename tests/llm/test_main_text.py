@@ -20,6 +20,15 @@ LAYOUTS = {
     "landmarks": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside><p>{OTHER}</p></aside>",
     "classes": f"<div class='cookie-bar'>{OTHER}</div><div id=content>{STORY}</div><div class=siteFooter>{OTHER}</div>",
     "no names": f"<div>{LINKS}</div><div>Sale today.</div><div>{LINKS}</div><div><div>{STORY}</div></div><div>© Us",
+    "meaningless names": f"<div class=a1><p>{OTHER}</div><div class=b2><div class=c3>{STORY}</div><div class=d4>"
+    + f"<div class=e5><b>Ann</b><p>{OTHER} {OTHER} {OTHER}</p><a href=#>Answer</a></div>" * 4
+    + f"</div></div><div class=f6><h3>More</h3><p>{OTHER}</p>{LINKS}</div>",
+    "unnamed comments in main": f"<main><div>{STORY}</div><div>{f'<div><p>{OTHER}</p></div>' * 3}</div></main>",
+    "wrapped paragraphs": f"<div>{LINKS}</div><div>{re.sub('(<(p|h2)>.*?</.*?>)', r'<div class=w>\1</div>', STORY)}</div>",
+    "sections": f"<main><section>{STORY.replace('<h2>', '</section><section><h2>')}</section></main><p>{OTHER}",
+    "divs for paragraphs": f"<div>{OTHER}</div><div>{STORY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
+    "line breaks": f"<div>{LINKS}</div><div>{re.sub('<[^>]*>', '<br>', STORY)}</div><div>{OTHER}</div>",
+    "title before the article": f"<h1><a href=/>Our site</a></h1>{STORY.replace('</h1>', '</h1><article>')}{LINKS}",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "comments": f"<article>{STORY}<section id=comments>{f'<article><p>{OTHER}</p></article>' * 9}</section></article>",
     "form around all": f"<body class=has-sidebar><form><div>{LINKS}</div><div>{STORY}</div></form>",
