@@ -1,7 +1,6 @@
 """Shingle sets, their MinHash signatures and bands, and the comparison of the texts that meet in one task."""
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
@@ -75,10 +74,10 @@ class MinHash:
             buckets=list_array(np.arange(len(sets) + 1) * self.bands, self._buckets(self._signatures(sets)).ravel()),
         )
 
-    def links(
+    def merge_linked(
         self, texts: pa.Array, components: np.ndarray, sides: np.ndarray | None = None, band: int | None = None
-    ) -> Iterator[tuple[int, int]]:
-        """Pairs of row numbers that are linked: just enough of them to join the ``components`` that any link joins.
+    ) -> np.ndarray:
+        """Each row's component after linked rows have merged theirs. A merged one takes the smallest number.
 
         A pair must share a bucket, then agree in enough minima, and is then confirmed on its full sets. With
         ``sides``, only rows of different sides are compared; with ``band``, only those that first meet in that band.
@@ -105,8 +104,9 @@ class MinHash:
             union = sizes[row] + sizes[others] - common
             for other in others[common * self.threshold.denominator >= union * self.threshold.numerator]:
                 if components[other] != components[row]:
-                    components[components == components[other]] = components[row]
-                    yield row, other
+                    low, high = sorted(components[[row, other]])
+                    components[components == high] = low
+        return components
 
     def _signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """The minimum of each set under each multiply-add hash function."""

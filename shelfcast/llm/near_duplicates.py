@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets are collapsed first. The others are put into one bucket per band, and those
 connected through shared buckets form a *neighbourhood*, inside which all links lie. Each text goes to its
-neighbourhood once, and a task there returns only the links that join something.
+neighbourhood once, and a task there returns one link for each document that it has merged.
 
 A neighbourhood that is too large for one task is split into parts, and its most central document joins every
 part. That settles a large group of close copies in linear time. What stays open is then finished exactly: documents
@@ -44,12 +44,12 @@ def group_near_copies(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = materialize(first_per_key(linkable, ["set_digest"], "doc_id"), "distinct-sets")
     original_ids = originals.select("set_digest", F.col("doc_id").alias("original"))
-    copies = attach(linkable.select("doc_id", "set_digest"), original_ids, ["set_digest"], spread="doc_id")
+    copies = linkable.join(original_ids, "set_digest").select("doc_id", "original")
 
     members = materialize(_shared_buckets(originals, task_documents), "buckets")
     suspects = materialize(_with_neighbourhoods(members), "neighbourhoods")
     texts = materialize(joined_by_id(docs, suspects.select("doc_id"), "semi"), "suspect-texts")
-    components = star_components(_link_parts(suspects, texts, scheme).union(copies.select("doc_id", "original")))
+    components = star_components(_link_parts(suspects, texts, scheme).union(copies))
 
     split = suspects.where("parts > 1")
     if not split.isEmpty():
@@ -96,7 +96,7 @@ def _with_neighbourhoods(members: DataFrame) -> DataFrame:
 
 def _link_parts(suspects: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
-        return _as_ids(rows, scheme.links(rows["text"].combine_chunks(), rows["doc_id"].to_numpy()))
+        return _merges(scheme, rows["text"], rows["doc_id"])
 
     own_part, every_part = F.array(_dealt_to(F.col("parts"))), F.sequence(F.lit(0), F.col("parts") - 1)
     parts = F.when(F.col("doc_id") == F.col("centre"), every_part).otherwise(own_part)
@@ -115,7 +115,7 @@ def _unsettled(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFra
     shingles = text_udf(scheme.shingle_lists, "array<bigint>")("text").alias("set")
     sets = texts.join(members, "doc_id", "semi").select("doc_id", F.xxhash64("text").alias("version"), shingles)
     holders = (
-        sets.select("doc_id", "version", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+        sets.select("doc_id", "version", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), *(F.first(name).alias(name) for name in ("doc_id", "version", "size")))
     )
@@ -132,8 +132,7 @@ def _link_blocks(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataF
     def link(rows: pa.Table) -> pa.Table:
         task = rows.select(["band", "left", "right"]).slice(0, 1).to_pylist()[0]
         sides = None if task["left"] == task["right"] else rows["block"].to_numpy()
-        pairs = scheme.links(rows["text"].combine_chunks(), rows["component_id"].to_numpy(), sides, task["band"])
-        return _as_ids(rows, pairs)
+        return _merges(scheme, rows["text"], rows["component_id"], sides=sides, band=task["band"])
 
     loads = members.groupBy("bucket", "component_id").agg(F.sum("load").alias("load"))
     buckets = loads.groupBy("bucket").agg(
@@ -163,6 +162,8 @@ def _dealt_to(tasks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), tasks).cast("int")
 
 
-def _as_ids(rows: pa.Table, pairs) -> pa.Table:
-    ids, pairs = rows["doc_id"].to_numpy(), list(pairs)
-    return pa.table({"a": ids[[a for a, _ in pairs]], "b": ids[[b for _, b in pairs]]})
+def _merges(scheme: MinHash, texts: pa.ChunkedArray, components: pa.ChunkedArray, **scope) -> pa.Table:
+    """Links from each merged component to its new number. No order of rows changes them, so a retry gives the same."""
+    before = components.to_numpy()
+    after = scheme.merge_linked(texts.combine_chunks(), before, **scope)
+    return pa.table({"a": before, "b": after}).filter(before != after)
