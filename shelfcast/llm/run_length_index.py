@@ -9,7 +9,7 @@ the nearest run of that byte above or below, whose samples say where to look (Bo
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfcast.llm.batches import Packed, offsets_of, owners_of, positions_in, run_offsets
+from shelfcast.llm.batches import Packed, offsets_of, owners_of, positions_in, run_offsets, window_hashes
 
 # Passages are indexed and streamed in pieces with this many windows, so that many pieces advance in step.
 PIECE_WINDOWS = 192
@@ -82,7 +82,8 @@ class RunLengthIndex:
 def window_starts(strings: Packed, length: int) -> np.ndarray:
     """For each byte, whether ``length`` bytes of its own string start there."""
     windows = np.maximum(strings.lengths - length + 1, 0)
-    return np.repeat(np.tile([True, False], len(strings)), np.column_stack([windows, strings.lengths - windows]).ravel())
+    stretches = np.column_stack([windows, strings.lengths - windows]).ravel()
+    return np.repeat(np.tile([True, False], len(strings)), stretches)
 
 
 def true_ranges(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +98,28 @@ def novel_windows(passages: Packed, groups: np.ndarray, documents: np.ndarray, l
     The passages are sorted by group and document. First all documents of a group are streamed against its earliest,
     which leaves little. Then the later half of the others is streamed against the earlier half, and so on within the
     halves. A window that has been matched is left out from then on, since its earlier occurrence stands in for it.
+    So is one whose hash no other window has, or it would be indexed or streamed in vain at every halving.
     """
     turns, group_edges = owners_of(run_offsets(groups, documents)), run_offsets(groups)
     ranks = turns - np.repeat(turns[group_edges[:-1]], np.diff(group_edges)) - 1
     novel = window_starts(passages, length)
     _strike_matches(novel, passages, owners_of(group_edges), ranks >= 0, length)
+    lone = _lone_windows(passages, np.flatnonzero(novel & np.repeat(ranks >= 0, passages.lengths)), length)
+    novel[lone] = False
     for bit in reversed(range(int(ranks.max(initial=0)).bit_length())):
         halves = owners_of(run_offsets(groups, ranks >> (bit + 1)))
         _strike_matches(novel, passages, halves, (ranks >> bit) % 2 == 1, length)
+    novel[lone] = True
     return novel
 
 
+def _lone_windows(passages: Packed, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = window_hashes(passages.data, length).take(starts)
+    order = np.argsort(hashes)
+    edges = run_offsets(hashes.take(order))
+    return starts.take(order.take(edges[:-1][np.diff(edges) == 1]))
+
+
 def _strike_matches(novel: np.ndarray, passages: Packed, sets: np.ndarray, is_later: np.ndarray, length: int) -> None:
     """In each set of passages, index the novel windows of the earlier ones and strike them from the later ones."""
     starts, ends = true_ranges(novel)
@@ -120,7 +132,8 @@ def _strike_matches(novel: np.ndarray, passages: Packed, sets: np.ndarray, is_la
     if streamed.any():
         index = RunLengthIndex(passages.cut(starts[indexed], ends[indexed]), sets[indexed])
         starts, ends = starts[streamed], ends[streamed]
-        novel[positions_in(starts, ends)[index.long_matches(passages.cut(starts, ends), sets[streamed], length)]] = False
+        matched = index.long_matches(passages.cut(starts, ends), sets[streamed], length)
+        novel[positions_in(starts, ends)[matched]] = False
 
 
 def _terminated(strings: Packed, terminator: int) -> np.ndarray:
