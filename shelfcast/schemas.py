@@ -9,7 +9,6 @@ FLAG = T.BooleanType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
-DATE = T.DateType()
 TIME = T.TimestampType()
 TEXTS = T.ArrayType(TEXT)
 

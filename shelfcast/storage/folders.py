@@ -45,11 +45,6 @@ def next_number(spark: SparkSession, folder: str) -> str:
     return f"{max((int(name) for name in children(spark, folder) if name.isdecimal()), default=0) + 1:06d}"
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that nothing has yet."""
     file_system, destination = _locate(spark, target)

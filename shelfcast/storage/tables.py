@@ -4,8 +4,7 @@ Nothing is ever overwritten. Each step is written to a hidden folder and then re
 folder already exists is not done again. That makes every job safe to stop, resume and repeat.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +76,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key that takes upserts.
 
-    An upsert only writes its own rows, and readers merge them with the earlier ones. Every
-    ``compact_every``-th upsert writes the merged table instead, if the changes have grown to half its size.
-    So an upsert costs, on average, a few times its own rows however large the table is.
+    An upsert only writes its own rows, and readers merge them with the earlier ones. After ``compact_every`` steps of
+    one size, the next upsert folds them into a larger step. So a row is rewritten, and a reader opens a folder, a
+    number of times that grows only with the logarithm of the table's age.
     By default a key's newest row wins; ``merge`` may fold the rows of each key in another way.
     Versions, numbers or names, must sort in the order in which they are written, by one writer at a time.
     """
@@ -106,12 +105,18 @@ class KeyedTable:
         if known and version < known[-1]:
             raise ValueError(f"version {version} is older than {known[-1]} in {self.folder}")
         rows = rows.select(*self.schema.names, F.lit(version).alias("_version"))
-        earlier = self._paths()
-        compact = bool(earlier) and len(earlier) % self.compact_every == 0 and self._has_outgrown(*earlier)
-        if compact:
-            merged = self.merge(self._stored(earlier).unionByName(rows))
+        wanted_span = 1
+        while (len(known) + 1) % (wanted_span * (self.compact_every + 1)) == 0:
+            wanted_span *= self.compact_every + 1
+        folded, span = [], 1
+        for path, covered in self._live_steps():
+            if span < wanted_span:
+                folded.append(path)
+                span += covered
+        if folded:
+            merged = self.merge(self._stored(folded).unionByName(rows))
             rows = merged.select(*self.schema.names, F.lit(version).alias("_version"))
-        kind = "whole" if compact or not earlier else "changes"
+        kind = "whole" if span > len(known) else f"last{span}" if folded else "changes"
         write_once(self.spark, f"{self.folder}/{version}.{kind}", lambda: rows)
 
     def read(self, before: Version | None = None, narrow: Transform | None = None) -> DataFrame:
@@ -119,28 +124,23 @@ class KeyedTable:
 
         ``narrow`` picks rows by their keys before they are merged, so that only those are shuffled.
         """
-        paths = self._paths(before)
+        paths = [path for path, _ in self._live_steps(before)]
         if not paths:
             return empty_table(self.spark, self.schema)
         stored = narrow(self._stored(paths)) if narrow else self._stored(paths)
         return (stored if len(paths) == 1 else self.merge(stored)).select(*self.schema.names)
 
-    def _has_outgrown(self, whole: str, *changes: str) -> bool:
-        size = partial(folders.total_bytes, self.spark)
-        return 2 * sum(map(size, changes)) >= size(whole)
-
     def _steps(self) -> list[tuple[str, str]]:
         return sorted(tuple(name.rsplit(".", 1)) for name in folders.children(self.spark, self.folder))
 
-    def _paths(self, before: Version | None = None) -> list[str]:
-        paths: list[str] = []
-        for version, kind in self._steps():
-            if before is not None and version >= _version_name(before):
-                break
-            if kind == "whole":
-                paths.clear()
-            paths.append(f"{self.folder}/{version}.{kind}")
-        return paths
+    def _live_steps(self, before: Version | None = None) -> Iterator[tuple[str, int]]:
+        """The folders that make up the table, newest first, each with the number of versions that it holds."""
+        steps = [step for step in self._steps() if before is None or step[0] < _version_name(before)]
+        while steps:
+            version, kind = steps[-1]
+            covered = {"changes": 1, "whole": len(steps)}.get(kind) or int(kind.removeprefix("last"))
+            yield f"{self.folder}/{version}.{kind}", covered
+            del steps[-covered:]
 
     def _stored(self, paths: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "string")

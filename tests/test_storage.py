@@ -95,9 +95,15 @@ def test_shops_that_stop_publishing_pin_no_old_catalogs(spark, tmp_path):
     assert tuples(store.index.read(), "shop_id", "digest") == [(shop, f"digest {shop}") for shop in range(10)]
 
 
-def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.compact_every = 2
-    for version, rows in enumerate([5000, 1, 1]):
-        table.upsert(spark.range(0, rows, 1, 1).selectExpr("id AS key", "md5(string(id)) AS value"), version)
-    assert [path.suffix for path in sorted(tmp_path.iterdir())] == [".whole", ".changes", ".changes"]
+def test_compaction_folds_recent_changes_without_rewriting_the_whole_table(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").sum("count").toDF("key", "count")
+
+    table = KeyedTable(spark, str(tmp_path), struct(key=BIGINT, count=BIGINT), ["key"], merge=add_up)
+    table.compact_every = 1
+    for version in range(7):
+        table.upsert(spark.range(0, 1, 1, 1).selectExpr("id AS key", f"{10**version}L AS count"), version)
+    kinds = [path.suffix for path in sorted(tmp_path.iterdir())]
+    assert kinds == [".whole", ".whole", ".changes", ".whole", ".changes", ".last2", ".changes"]
+    assert tuples(table.read()) == [(0, 1_111_111)] and len(table.read().inputFiles()) == 3
+    assert tuples(table.read(before=5)) == [(0, 11_111)]
