@@ -6,6 +6,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHUNK = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, where Spark would compute it anew for each element of an array."""
@@ -48,16 +50,18 @@ def covered_before(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with each of the sorted spans replaced by its ``replacement``. Overlapping ones become the first's."""
 
-    def rewritten(characters: Column, covered: Column) -> Column:
+    def rewritten(chunks: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, count = (start / _CHUNK).cast("int"), ((end - start) / _CHUNK).cast("int") + 2
+            return F.substr(F.array_join(F.slice(chunks, first + 1, count), ""), start % _CHUNK + 1, end - start)
 
         def piece(span: Column, at: Column) -> Column:
             start = F.get(covered, at)
             return F.when(span.start >= start, F.concat(between(start, span.start), span.replacement))
 
-        tail = between(F.element_at(covered, -1), F.size(characters))
+        tail = between(F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
 
-    # Slices of an array cost their own length, where substring would walk from the start of the text each time.
-    return let(F.split(text, ""), lambda chars: let(covered_before(spans), lambda covered: rewritten(chars, covered)))
+    # The text is cut into chunks first, because substring would walk from its start for every span.
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    return let(chunked, lambda chunks: let(covered_before(spans), lambda covered: rewritten(chunks, covered)))

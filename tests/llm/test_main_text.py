@@ -24,7 +24,7 @@ LAYOUTS = {
     + f"<div class=e5><b>Ann</b><p>{OTHER} {OTHER} {OTHER}</p><a href=#>Answer</a></div>" * 4
     + f"</div></div><div class=f6><h3>More</h3><p>{OTHER}</p>{LINKS}</div>",
     "unnamed comments in main": f"<main><div>{STORY}</div><div>{f'<div><p>{OTHER}</p></div>' * 3}</div></main>",
-    "wrapped paragraphs": f"<div>{LINKS}</div><div>{re.sub('(<(p|h2)>.*?</.*?>)', r'<div class=w>\1</div>', STORY)}</div>",
+    "wrappers": f"<div>{LINKS}</div><div>{re.sub('(<(p|h2)>.*?</.*?>)', r'<div class=w>\1</div>', STORY)}</div>",
     "sections": f"<main><section>{STORY.replace('<h2>', '</section><section><h2>')}</section></main><p>{OTHER}",
     "divs for paragraphs": f"<div>{OTHER}</div><div>{STORY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{re.sub('<[^>]*>', '<br>', STORY)}</div><div>{OTHER}</div>",

@@ -106,6 +106,13 @@ def test_very_long_runs_and_lists(spark):
     assert rows[3]["sanitised_text"] == "[EMAIL], " * 20_000
 
 
+def test_the_text_between_spans_survives_at_any_distance(spark):
+    gaps = ["😀é\r\n"[: size % 5] + "😀" * size + " " for size in (0, 1, 247, 248, 255, 256, 511, 700)]
+    texts = [f"{before}a@b.cd {after}e@f.gh" for before in gaps for after in gaps]
+    wanted = [re.sub("a@b.cd|e@f.gh", "[EMAIL]", text) for text in texts]
+    assert [row["sanitised_text"] for row in found_in(spark, texts)] == wanted
+
+
 def test_sanitising_keeps_rows_and_columns(spark):
     docs = documents(spark, ["to a@b.cd", "to a@b.cd", None, ""], ids=[1, 1, None, None], spans=[1] * 4, **clashing(4))
     cleaned = sanitise(docs)
