@@ -19,6 +19,7 @@ from shelfcast.llm.frames import joined_by_id, unwrapped, wrapped
 from shelfcast.llm.minhash import SKETCH, MinHash
 from shelfcast.llm.stars import star_components
 from shelfcast.operators.skew import attach, first_per_key
+from shelfcast.session import side_by_side
 from shelfcast.storage.tables import materialize
 
 # A task compares about so many documents, and fewer if they are long: each counts once per so many shingles.
@@ -44,9 +45,13 @@ def group_near_copies(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = materialize(first_per_key(linkable, ["set_digest"], "doc_id"), "distinct-sets")
     original_ids = originals.select("set_digest", F.col("doc_id").alias("original"))
-    copies = linkable.join(original_ids, "set_digest").select("doc_id", "original")
+    copied = linkable.join(original_ids, "set_digest").select("doc_id", "original").where("doc_id != original")
+    copies, members = side_by_side(
+        docs.sparkSession,
+        lambda: materialize(copied, "copies"),
+        lambda: materialize(_shared_buckets(originals, task_documents), "buckets"),
+    )
 
-    members = materialize(_shared_buckets(originals, task_documents), "buckets")
     suspects = materialize(_with_neighbourhoods(members), "neighbourhoods")
     texts = materialize(joined_by_id(docs, suspects.select("doc_id"), "semi"), "suspect-texts")
     components = star_components(_link_parts(suspects, texts, scheme).union(copies))
