@@ -4,7 +4,8 @@ Every file is first copied under a temporary name and its byte count verified. A
 the earlier ones only if all of them arrived whole, and one shop's failure doesn't hold up another.
 
 The drop folder holds exactly each shop's live snapshot. An earlier file whose name the new snapshot doesn't
-use goes to the archive ``<drop folder>.retired/<its run>/``, where it stays.
+use goes to the archive ``<drop folder>.retired/<its run>/``, and so does a new one whose delivery is undone.
+Nothing is ever removed from there.
 """
 
 import posixpath
@@ -12,6 +13,7 @@ import shutil
 import time
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,7 +29,15 @@ RETRY_PAUSES = (0.5, 2.0)
 ARCHIVE_SUFFIX = ".retired"
 
 _FILE = struct(shop_id=BIGINT, path=TEXT, bytes=BIGINT)
-_EARLIER = struct(shop_id=BIGINT, run=TEXT, path=TEXT, folder=TEXT)
+_EARLIER = struct(shop_id=BIGINT, path=TEXT, folder=TEXT)
+
+
+class _Route(NamedTuple):
+    """The run's own folder, the drop folder, and the name of the staging folder in that."""
+
+    source: str
+    target: str
+    staging: str
 
 
 def deliver(manifest: DataFrame, source_folder: str, drop_folder: str, earlier: DataFrame | None = None) -> DataFrame:
@@ -39,24 +49,24 @@ def deliver(manifest: DataFrame, source_folder: str, drop_folder: str, earlier:
     spark = manifest.sparkSession
     source, target = folders.qualified(spark, source_folder), folders.qualified(spark, drop_folder)
     earlier = empty_table(spark, _EARLIER) if earlier is None else earlier
-    earlier_sets = earlier.groupBy("shop_id").agg(F.collect_list(F.struct("run", "path", "folder")).alias("earlier"))
+    earlier_sets = earlier.groupBy("shop_id").agg(F.collect_list(F.struct("path", "folder")).alias("earlier"))
     with folders.staging_folder(spark, drop_folder) as staging:
-        place = {"target": target, "staging": posixpath.basename(staging)}
+        route = _Route(source, target, posixpath.basename(staging))
         files = manifest.select(*_FILE.names, "error").repartition(spark.sparkContext.defaultParallelism, "path")
-        copies = files.mapInArrow(partial(_copy_files, source=source, **place), struct(_FILE, staged=TEXT, error=TEXT))
+        copies = files.mapInArrow(partial(_copy_files, route=route), struct(_FILE, staged=TEXT, error=TEXT))
         shops = copies.groupBy("shop_id").agg(
             F.sort_array(F.collect_list(F.struct("path", "staged", "bytes"))).alias("files"),
             F.min("error").alias("error"),
         )
         due = shops.join(earlier_sets, "shop_id", "left")
-        landed = due.mapInArrow(partial(_land_shops, **place), struct(shop_id=BIGINT, error=TEXT))
+        landed = due.mapInArrow(partial(_land_shops, route=route), struct(shop_id=BIGINT, error=TEXT))
         return materialize(landed, "deliveries")
 
 
-def _copy_files(batches: Iterator[pa.RecordBatch], source: str, target: str, staging: str) -> Iterator[pa.RecordBatch]:
-    local, drop = open_folder(source), open_folder(target)
+def _copy_files(batches: Iterator[pa.RecordBatch], route: _Route) -> Iterator[pa.RecordBatch]:
+    local, drop = open_folder(route.source), open_folder(route.target)
     for batch in batches:
-        results = [_copy_with_retries(local, drop, staging, file) for file in batch.to_pylist()]
+        results = [_copy_with_retries(local, drop, route.staging, file) for file in batch.to_pylist()]
         staged, errors = (pa.array(column, pa.string()) for column in zip(*results, strict=True))
         yield batch.select(_FILE.names).append_column("staged", staged).append_column("error", errors)
 
@@ -82,14 +92,14 @@ def _stage_copy(local: fs.FileSystem, path: str, drop: fs.FileSystem, staging: s
         return stage_file(drop, staging, partial(shutil.copyfileobj, stream)).path
 
 
-def _land_shops(batches: Iterator[pa.RecordBatch], target: str, staging: str) -> Iterator[pa.RecordBatch]:
-    drop = open_folder(target)
+def _land_shops(batches: Iterator[pa.RecordBatch], route: _Route) -> Iterator[pa.RecordBatch]:
+    drop = open_folder(route.target)
     for batch in batches:
-        errors = [shop["error"] or _land_or_restore(shop, drop, target, staging) for shop in batch.to_pylist()]
+        errors = [shop["error"] or _land_or_restore(shop, drop, route) for shop in batch.to_pylist()]
         yield pa.record_batch({"shop_id": batch["shop_id"], "error": pa.array(errors, pa.string())})
 
 
-def _land_or_restore(shop: dict, drop: fs.FileSystem, target: str, staging: str) -> str | None:
+def _land_or_restore(shop: dict, drop: fs.FileSystem, route: _Route) -> str | None:
     earlier, touched = {file["path"]: file for file in shop["earlier"] or []}, []
     try:
         for file in shop["files"]:
@@ -98,30 +108,34 @@ def _land_or_restore(shop: dict, drop: fs.FileSystem, target: str, staging: str)
                 put_in_place(drop, file["staged"], file["path"])
             touched.append(file["path"])
             _verify_size(drop, file["path"], file["bytes"])
-        parent, name = posixpath.split(target)
         for path in sorted(earlier.keys() - touched):
             if drop.get_file_info(path).is_file:
-                archived = f"{name}{ARCHIVE_SUFFIX}/{earlier[path]['run']}/{path}"
-                put_in_place(open_folder(parent), f"{name}/{path}", archived)
+                _archive(route.target, path, earlier[path]["folder"])
             touched.append(path)
         return None
     except OSError as failure:
-        return f"{failure}{_restore(touched, earlier, drop, staging)}"
+        return f"{failure}{_restore(touched, earlier, drop, route)}"
 
 
-def _restore(touched: list[str], earlier: dict[str, dict], drop: fs.FileSystem, staging: str) -> str:
-    """Undo a shop's landing: copy its earlier files back, and take away the new names that this run has put there."""
+def _restore(touched: list[str], earlier: dict[str, dict], drop: fs.FileSystem, route: _Route) -> str:
+    """Undo a shop's landing: copy its earlier files back, and archive the new ones that have no earlier namesake."""
     try:
         for path in touched:
             if path in earlier:
-                put_in_place(drop, _stage_copy(open_folder(earlier[path]["folder"]), path, drop, staging), path)
+                put_in_place(drop, _stage_copy(open_folder(earlier[path]["folder"]), path, drop, route.staging), path)
             else:
-                drop.delete_file(path)
+                _archive(route.target, path, route.source)
         return ""
     except OSError as failure:
         return f"; the earlier files could not be restored: {failure}"
 
 
+def _archive(target: str, path: str, run_folder: str) -> None:
+    parent, name = posixpath.split(target)
+    archived = f"{name}{ARCHIVE_SUFFIX}/{posixpath.basename(run_folder)}/{path}"
+    put_in_place(open_folder(parent), f"{name}/{path}", archived)
+
+
 def _verify_size(folder: fs.FileSystem, path: str, expected: int) -> None:
     if (found := folder.get_file_info(path).size) != expected:
         raise OSError(f"{found} bytes arrived instead of {expected}")

@@ -40,10 +40,10 @@ class LiveFeeds:
         )
 
     def files(self, before: str) -> DataFrame:
-        """The ``shop_id``, ``run``, ``path`` and run's ``folder`` of every file that was live before the given run."""
+        """The ``shop_id``, ``path`` and run's ``folder`` of every file that was live before the given run."""
         folder = F.concat(F.lit(f"{folders.qualified(self.spark, self.files_folder)}/"), "run").alias("folder")
         named = self.index.read(before).select("shop_id", "run", F.explode("files.file_name").alias("name"))
-        return named.select("shop_id", "run", shop_file(safe_file_name(F.col("name"))).alias("path"), folder)
+        return named.select("shop_id", shop_file(safe_file_name(F.col("name"))).alias("path"), folder)
 
     def read(self) -> DataFrame:
         """The text fields of every live feed row. Only the folders that the index names are opened, one per shop."""
