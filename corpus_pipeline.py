@@ -2,14 +2,19 @@
 
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes all that the one before it
 kept, and all but the last return the columns that they were given. An empty table stays empty throughout.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm import decontamination, mixing, near_duplicates, personal_data, quality
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.queries import STANDARD_MIX, read_corpus_table
 from shelfcast.operators.skew import use_all_cores
+from shelfcast.session import build_session
 from shelfcast.storage.tables import materialize
 
 
@@ -54,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, use_all_cores(docs, "doc_id"), sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
