@@ -27,20 +27,25 @@ def use_all_cores(rows: DataFrame, spread: str) -> DataFrame:
     return rows.repartition(cores, spread)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner", size: str | None = None
+) -> DataFrame:
     """Join ``lookup``, which has one row per key, onto ``rows``, which may have very many.
 
     A small lookup is broadcast. One that doesn't look small is computed and measured, because aggregates
     are often far smaller than estimated. If it is truly large it is shuffled, and the rows of hot keys
     are spread over many tasks by the column ``spread``.
     ``how`` is any join type that keeps or drops whole ``rows``: inner, left, left_semi or left_anti.
+    If the lookup has counted each key's rows already, name that column as ``size`` to save a pass over them.
+
+    Adaptive execution is no substitute: it doesn't split the hot keys of a join with an aggregate.
     """
     if spread not in rows.columns:
         raise ValueError(f"the rows have no column {spread} to be spread by")
     if not is_small(lookup):
         lookup = materialize(lookup, "lookup")
         if not is_small(lookup):
-            return salted_join(rows, lookup, keys, spread, how)
+            return salted_join(rows, lookup, keys, spread, how, ROWS_PER_SALT, size)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
@@ -56,9 +61,11 @@ def salted_join(
     spread: str,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    size: str | None = None,
 ) -> DataFrame:
     """A shuffle join that splits each hot key into as many parts as it needs, copying only its lookup row."""
-    hot_keys = materialize(_hot_keys(rows, keys, rows_per_salt), "hot-keys")
+    counted = lookup.where(F.col(size) > rows_per_salt) if size else rows
+    hot_keys = materialize(_hot_keys(counted, keys, rows_per_salt, size), "hot-keys")
     spread_rows = _with_salt_count(rows, hot_keys, keys).withColumn("_salt", F.pmod(F.hash(spread), "_salts"))
     copied_lookup = _with_salt_count(lookup, hot_keys, keys).selectExpr(
         "*", "explode(sequence(0, _salts - 1)) AS _salt"
@@ -105,11 +112,11 @@ def leading_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -
     return ranked.where(F.col("position") <= count)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int, size: str | None = None) -> DataFrame:
     # Hashes give the list a fixed width and also catch null keys. A collision only salts a key needlessly.
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        .agg(F.ceil(F.sum(size or F.lit(1)) / rows_per_salt).cast("int").alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_HOT_KEYS)

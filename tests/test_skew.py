@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import attach, gather_by_key, leading_rows, salted_join, with_position
-from tests.compare import physical_plan, tuples
+from tests.compare import largest_task_share, physical_plan, tuples
 
 ROWS = 6000
 
@@ -21,11 +21,6 @@ def lookup(spark) -> DataFrame:
     return spark.range(0, 600, 2).selectExpr("id AS key", "id * 10 AS value")
 
 
-def largest_task_share(result: DataFrame) -> float:
-    sizes = [size for _, size in tuples(result.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(rows, lookup, how):
@@ -39,6 +34,15 @@ def test_a_salted_join_spreads_hot_and_null_keys(rows, lookup):
     assert largest_task_share(salted_join(rows, lookup, ["key"], "id", "left", rows_per_salt=20)) < 0.2
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_lookup_that_has_counted_the_rows_spreads_them_without_reading_them(rows):
+    sizes = rows.groupBy("key").count()
+    salted = salted_join(rows, sizes, ["key"], "id", rows_per_salt=20, size="count")
+    assert tuples(salted) == tuples(rows.join(sizes, "key"))
+    assert largest_task_share(salted) < 0.25
+    salted_join(rows.where("raise_error(string(id)) IS NULL"), sizes, ["key"], "id", size="count")
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_gathering_keeps_small_keys_together_and_splits_hot_ones(rows):
     gathered = gather_by_key(rows, ["key"], "id", rows_per_salt=20)
