@@ -43,12 +43,10 @@ def group_near_copies(
     sketched = docs.select("doc_id", text_udf(scheme.sketches, SKETCH, 1 << 20)("text").alias("sketch"))
     sketches = materialize(sketched.select("doc_id", "sketch.*"), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = materialize(first_per_key(linkable, ["set_digest"], "doc_id"), "distinct-sets")
-    original_ids = originals.select("set_digest", F.col("doc_id").alias("original"))
-    copied = linkable.join(original_ids, "set_digest").select("doc_id", "original").where("doc_id != original")
+    originals = materialize(_distinct_sets(linkable), "distinct-sets")
     copies, members = side_by_side(
         docs.sparkSession,
-        lambda: materialize(copied, "copies"),
+        lambda: materialize(_exact_copies(linkable, originals), "copies"),
         lambda: materialize(_shared_buckets(originals, task_documents), "buckets"),
     )
 
@@ -76,6 +74,18 @@ def drop_near_copies(docs: DataFrame, scheme: MinHash | None = None) -> DataFram
     return single.union(unwrapped(first_per_key(repeated, ["doc_id"], "order")))
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One sketch for each set of shingles, under the smallest id that has it, with its number of ``copies``."""
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))
+    return sketches.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+
+
+def _exact_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    copied = originals.where("copies > 1").select("set_digest", "copies", F.col("doc_id").alias("original"))
+    links = attach(sketches.select("doc_id", "set_digest"), copied, ["set_digest"], spread="doc_id", size="copies")
+    return links.select("doc_id", "original").where("doc_id != original")
+
+
 def _shared_buckets(originals: DataFrame, task_documents: int) -> DataFrame:
     """A row for each document and bucket that it isn't alone in. ``load`` is the document's share of a task."""
     weight = F.greatest(F.lit(1.0), F.col("n_shingles") / SHINGLES_PER_DOCUMENT)
@@ -83,8 +93,7 @@ def _shared_buckets(originals: DataFrame, task_documents: int) -> DataFrame:
     load = F.least(F.lit(1.0), weight / task_documents).cast("decimal(7, 6)")
     members = originals.select("doc_id", load.alias("load"), F.posexplode("buckets").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    # Spark splits the partitions of hot buckets by itself here. Salting would first count all the rows once more.
-    return members.join(buckets.where("size > 1"), "bucket")
+    return attach(members, buckets.where("size > 1"), ["bucket"], spread="doc_id", size="size")
 
 
 def _with_neighbourhoods(members: DataFrame) -> DataFrame:
@@ -95,20 +104,34 @@ def _with_neighbourhoods(members: DataFrame) -> DataFrame:
     neighbourhoods = docs.groupBy("neighbourhood").agg(
         F.ceil(F.sum("load")).cast("int").alias("parts"),
         F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre"),
+        F.count("*").alias("size"),
     )
-    return docs.join(neighbourhoods, "neighbourhood").select("doc_id", "neighbourhood", "parts", "centre")
+    placed = attach(docs, neighbourhoods, ["neighbourhood"], spread="doc_id", size="size")
+    return placed.select("doc_id", "neighbourhood", "parts", "centre")
 
 
 def _link_parts(suspects: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         return _merges(scheme, rows["text"], rows["doc_id"])
 
-    own_part, every_part = F.array(_dealt_to(F.col("parts"))), F.sequence(F.lit(0), F.col("parts") - 1)
-    parts = F.when(F.col("doc_id") == F.col("centre"), every_part).otherwise(own_part)
-    dealt = suspects.join(texts, "doc_id").select("neighbourhood", F.explode(parts).alias("part"), "doc_id", "text")
+    is_lent = (F.col("doc_id") == F.col("centre")) & (F.col("parts") > 1)
+    own = suspects.where(~is_lent).join(texts, "doc_id").withColumn("part", _dealt_to(F.col("parts")))
+    lent = _in_every_part(suspects.where(is_lent).join(texts, "doc_id"))
+    dealt = own.unionByName(lent).select("neighbourhood", "part", "doc_id", "text")
     return dealt.groupBy("neighbourhood", "part").applyInArrow(link, _LINKS)
 
 
+def _in_every_part(centres: DataFrame) -> DataFrame:
+    """A copy of each row for every ``part``. They are made in two steps, or one task would write all of a centre's."""
+    tasks = int(centres.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, last, step = F.col("part"), F.col("parts") - 1, F.ceil(F.sqrt("parts")).cast("int")
+    return (
+        centres.withColumn("part", F.explode(F.sequence(F.lit(0), last, step)))
+        .repartition(tasks, "neighbourhood", "part")
+        .withColumn("part", F.explode(F.sequence(first, F.least(first + step - 1, last))))
+    )
+
+
 def _unsettled(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     """The members of buckets that span several components, but for those that can't be linked with any other.
 

@@ -23,7 +23,7 @@ def star_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest neighbour."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+    smallest = _smallest_neighbours(edges).select(F.col("high").alias("low"), "smallest")
     handed = attach(edges, smallest, ["low"], spread="high", how="left")
     return handed.select("high", F.coalesce("smallest", "low").alias("low"))
 
@@ -31,12 +31,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    linked = edges.join(_smallest_neighbours(edges), "high")
+    linked = attach(edges, _smallest_neighbours(edges), ["high"], spread="low", size="degree")
     return linked.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    return edges.groupBy("high").agg(F.min("low").alias("smallest"), F.count("*").alias("degree"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -4,11 +4,12 @@ from itertools import combinations
 
 import pytest
 
-from shelfcast.llm import queries, sql
+from shelfcast.llm import near_duplicates, queries, sql
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.near_duplicates import drop_near_copies, group_near_copies
 from shelfcast.llm.stars import star_components
-from tests.compare import assert_same_rows, dicts, tuples
+from shelfcast.operators import skew
+from tests.compare import assert_same_rows, dicts, largest_task_share, tuples
 from tests.llm.corpus import assert_clashing_kept, by_sql, clashing, documents, edited, prose
 
 
@@ -50,6 +51,25 @@ def test_groups_are_those_of_all_pairs_however_the_work_is_split(spark, task_doc
     assert_same_rows(grouped, brute_force(texts, Fraction(85, 100)))
 
 
+def test_groups_are_the_same_when_every_join_is_salted(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    texts = hard_corpus()
+    grouped = group_near_copies(documents(spark, texts), MinHash(0.85), task_documents=12)
+    assert_same_rows(grouped, brute_force(texts, Fraction(85, 100)))
+
+
+def test_a_hot_set_bucket_or_neighbourhood_is_spread_over_the_tasks(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    sketches = spark.range(4000).selectExpr("id AS doc_id", "9 AS n_shingles", "id DIV 3990 AS set_digest")
+    sketches = sketches.selectExpr("*", "array(set_digest) AS buckets")
+    copies = near_duplicates._exact_copies(sketches, near_duplicates._distinct_sets(sketches))
+    members = near_duplicates._shared_buckets(sketches, task_documents=1)
+    suspects = near_duplicates._with_neighbourhoods(members)
+    lent = near_duplicates._in_every_part(suspects.where("doc_id = centre"))
+    assert all(largest_task_share(rows) < 0.3 for rows in (copies, members, suspects, lent))
+    assert sorted(part for (part,) in tuples(lent.where("neighbourhood = 0"), "part")) == list(range(3990))
+
+
 def test_the_query_equals_its_sql(spark, sample_dir):
     assert_same_rows(queries.near_copy_groups(spark, sample_dir), by_sql(sql.NEAR_COPY_GROUPS, sample_dir))
 
