@@ -4,12 +4,13 @@ A sequence of tokens is the byte-pair encoding of its text exactly if every two
 stay those two tokens (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So where two chunks have
 the same token at the same offset, the first up to that token and the second from it on are together the encoding of
 both: each pair of neighbours comes from one valid encoding. Such a token is a proven place to splice. If an overlap
-has none, as inside a long run of one letter, the document is cut again with wider overlaps.
+has none, as inside a long run of one letter, the two chunks beside it are encoded again with a wider overlap. Only
+when that would outgrow a chunk is the whole document cut again, into longer chunks.
 """
 
 import os
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 WIDENING = 16
 
 _SPACE_MARK = "▁"
+_CHUNK_KEY = ["number", "place"]
 _ENCODED_CHUNK = "n_tokens bigint, head array<bigint>, tail array<bigint>"
 
 
@@ -55,34 +57,51 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, stride: int = 1
 
 
 def _spliced_counts(texts: DataFrame, model: Broadcast, stride: int, overlap: int) -> DataFrame:
-    """``number`` and ``n_tokens`` of every text. Those with a seam that can't be spliced are done again."""
-    encode = _tokenizer_udf(model, lambda tokenizer, chunks: tokenizer.encode(chunks, stride, overlap), _ENCODED_CHUNK)
-    encoded = (
-        texts.select("number", F.posexplode(_chunks(F.col("text"), stride, overlap)).alias("place", "chunk"))
-        .repartition("number", "place")
-        .select("number", "place", encode("chunk").alias("encoded"))
-        .select("number", "place", "encoded.*")
-        .withColumn("next_head", F.lead("head").over(Window.partitionBy("number").orderBy("place")))
-        .withColumn("joint", F.array_min(F.array_intersect("tail", "next_head")))
+    """``number`` and ``n_tokens`` of every text. The overlaps that can't be spliced are widened until they can."""
+
+    def encoded(some_texts: DataFrame, width: int, only: DataFrame | None = None) -> DataFrame:
+        encode = _tokenizer_udf(model, partial(_Tokenizer.encode, stride=stride, overlap=width), _ENCODED_CHUNK)
+        cut = F.posexplode(_chunks(F.col("text"), stride, width, overlap)).alias("place", "chunk")
+        chunks = some_texts.select("number", cut)
+        if only is not None:
+            chunks = chunks.join(only, _CHUNK_KEY, "semi")
+        spread = chunks.repartition(*_CHUNK_KEY)
+        return spread.withColumn("encoded", encode("chunk")).select(*_CHUNK_KEY, "encoded.*")
+
+    seams, width = _with_joints(encoded(texts, overlap)), overlap
+    while not (failed := seams.where("NOT aligned")).isEmpty():
+        open_texts, width = texts.join(failed, "number", "semi"), width * WIDENING
+        if width > stride:
+            finished = _totals(seams.join(failed, "number", "anti"))
+            return finished.union(_spliced_counts(open_texts, model, 4 * width, width))
+        beside = failed.selectExpr("number", "explode(array(place, place + 1)) AS place")
+        others = seams.join(beside, _CHUNK_KEY, "anti").drop("aligned", "surplus")
+        seams = _with_joints(others.unionByName(encoded(open_texts, width, only=beside)))
+    return _totals(seams)
+
+
+def _with_joints(chunks: DataFrame) -> DataFrame:
+    """Add whether each chunk is ``aligned`` with the next, and the ``surplus`` of tokens that splicing them drops."""
+    next_head = F.lead("head").over(Window.partitionBy("number").orderBy("place"))
+    joint = F.array_min(F.array_intersect("tail", "next_head"))
+    spliced = chunks.withColumn("next_head", next_head).withColumns(
+        {
+            "aligned": joint.isNotNull() | F.col("next_head").isNull(),
+            "surplus": F.size("tail") - F.array_position("tail", joint) + F.array_position("next_head", joint),
+        }
     )
-    joint = F.col("joint")
-    surplus = F.size("tail") - F.array_position("tail", joint) + F.array_position("next_head", joint)
-    totals = encoded.groupBy("number").agg(
-        F.sum(F.col("n_tokens") - F.coalesce(surplus, F.lit(0))).alias("n_tokens"),
-        F.every(joint.isNotNull() | F.col("next_head").isNull()).alias("aligned"),
-    )
-    totals = materialize(totals, "token-counts")
-    counts, failed = totals.where("aligned").drop("aligned"), totals.where("NOT aligned")
-    if failed.isEmpty():
-        return counts
-    wider = overlap * WIDENING
-    return counts.union(_spliced_counts(texts.join(failed, "number", "semi"), model, max(stride, 4 * wider), wider))
+    return materialize(spliced.drop("next_head"), "token-seams")
+
+
+def _totals(seams: DataFrame) -> DataFrame:
+    return seams.groupBy("number").agg(F.expr("sum(n_tokens - coalesce(surplus, 0)) AS n_tokens"))
 
 
-def _chunks(text: Column, stride: int, overlap: int) -> Column:
+def _chunks(text: Column, stride: int, overlap: int, first_overlap: int) -> Column:
+    """A text's chunks. Their number depends only on ``first_overlap``, so that they keep their places when widened."""
     # One scan finds all chunks, where substring would walk from the start of the text for each of them.
-    chunk = rf"(?s)\G(?=(.{{{overlap + 1},{stride + overlap}}})).{{1,{stride}}}"
-    return F.when(F.length(text) <= stride + overlap, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(chunk)))
+    chunk = F.lit(rf"(?s)\G(?=(.{{{first_overlap + 1},{stride + overlap}}})).{{1,{stride}}}")
+    return F.when(F.length(text) <= stride + first_overlap, F.array(text)).otherwise(F.regexp_extract_all(text, chunk))
 
 
 class _Tokenizer:

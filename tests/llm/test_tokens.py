@@ -34,6 +34,19 @@ def test_overlaps_widen_until_long_runs_align(spark, count, monkeypatch):
     assert overlaps[:2] == [8, 8 * tokens.WIDENING]
 
 
+def test_only_the_chunks_beside_a_failed_seam_are_widened(spark, count, monkeypatch):
+    passes, splice = [], tokens._with_joints
+    monkeypatch.setattr(tokens, "_with_joints", lambda chunks: passes.append(splice(chunks)) or passes[-1])
+    words = "the cat sat. " * 400
+    texts = [f"{words[:start]}{'=' * 70}{words[:rest]}" for start in range(360, 380) for rest in (0, 140, 4000)]
+    rows = dicts(count_tokens(documents(spark, texts), stride=200, overlap=12).orderBy("doc_id"))
+    assert [row["n_tokens"] for row in rows] == [count(text) for text in texts]
+    first, second, third = (seams.select("number", "place", "n_tokens") for seams in passes)
+    assert {row["place"] for row in dicts(second.subtract(first))} == {1, 2}
+    # A text that ends inside the run has no later token to splice at, so only such texts are cut anew.
+    assert {row["n_tokens"] for row in dicts(third)} <= {count(text) for text in texts if text.endswith("=")}
+
+
 def test_very_long_repeated_rows_and_clashing_columns(spark, count):
     book = prose(1, 150_000, "east")
     rows = dicts(count_tokens(documents(spark, [book, book, "a"], ids=[None] * 3, n_tokens=["old"] * 3, **clashing(3))))
