@@ -6,7 +6,6 @@ whose hash is in the set counts only after its words have been compared with the
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Packed, Words, broadcast_model, byte_classes, struct_array, text_udf, window_hashes
+from shelfcast.llm.batches import (
+    Packed,
+    Words,
+    broadcast_model,
+    byte_classes,
+    slices,
+    struct_array,
+    text_udf,
+    window_hashes,
+)
 from shelfcast.llm.frames import unwrapped, wrapped
 from shelfcast.storage.tables import materialize
 
@@ -25,6 +33,9 @@ WINDOW_WORDS = 10
 BROADCAST_TEXT_BYTES = 8 << 20
 
 _WORD_BYTES = byte_classes(bytes(byte for byte in range(128) if not chr(byte).isalnum()), other=1)
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_PIECE_WORDS = 1024
+_SLOTS = 1 << 16
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS]))
 _HITS = (
@@ -40,20 +51,16 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``width`` consecutive words of an item, or all words of a
     shorter one. A span is a longest run of hit words: its word numbers and its UTF-8 byte offsets, ends exclusive.
-    A benchmark of more than ``broadcast_bytes`` is split into parts of that size, with one pass for each.
+    A benchmark of more than ``broadcast_bytes`` is split into parts of at most that size, with one pass for each.
 
     A null text has no words. Rows are scanned one by one, so ids may be null or repeated. An item id counts once
     however many rows it has; the windows of an item without an id are hit, but add no id.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    parts = max(1, math.ceil(size / broadcast_bytes))
     rows = wrapped(docs, hits=F.lit(None).cast(_HITS))
-    for part in range(parts):
-        if part:
+    for number, items in enumerate(_benchmark_parts(benchmark, width, broadcast_bytes)):
+        if number:
             rows = materialize(rows, "contamination")
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = rows.withColumn("hits", _hits(own_items, width, F.col("row.text"), F.col("hits")))
+        rows = rows.withColumn("hits", _hits(items, width, F.col("row.text"), F.col("hits")))
     no_words = F.lit(0).cast("bigint")
     return unwrapped(
         rows,
@@ -76,6 +83,32 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     return unwrapped(found, text=text_udf(_without_spans, "string")("text", "hit_spans"))
 
 
+def _benchmark_parts(benchmark: DataFrame, width: int, limit: int) -> list[DataFrame]:
+    """The benchmark in one or more parts, measured before any is collected.
+
+    Items are cut into pieces that are hashed into slots, and a part takes as many slots as fit into ``limit`` bytes.
+    Only a slot that is larger on its own, such as that of one enormous word, makes a larger part.
+    """
+    pieces = (
+        benchmark.where(F.length("text") > 0)
+        .select(F.col("item_id").cast("string"), F.explode(_pieces(F.col("text"), width)).alias("text"))
+        .distinct()
+        .withColumn("slot", F.pmod(F.xxhash64("item_id", "text"), F.lit(_SLOTS)))
+    )
+    measured = pieces.groupBy("slot").agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).toArrow()
+    slots, sizes = (column.to_numpy() for column in measured.sort_by("slot").columns)
+    ranges = [slots[cut][[0, -1]].tolist() for cut in slices(sizes, limit)]
+    return [pieces.where(F.col("slot").between(first, last)) for first, last in ranges] or [pieces]
+
+
+def _pieces(text: Column, width: int) -> Column:
+    """Overlapping pieces of an item that together have just its windows. An item shorter than one stays whole."""
+    word = f"(?:[{_SEPARATORS}]*+[^{_SEPARATORS}]++)"
+    piece = rf"\G(?=({word}{{{width},{_PIECE_WORDS + width - 1}}}+)){word}{{1,{_PIECE_WORDS}}}+"
+    pieces = F.regexp_extract_all(text, F.lit(piece))
+    return F.when(F.size(pieces) > 0, pieces).otherwise(F.array(text))
+
+
 class _NormalisedTexts:
     def __init__(self, texts: pa.Array):
         packed = Packed.of(pc.ascii_lower(texts))

@@ -46,6 +46,19 @@ def test_hits_are_those_of_brute_force_in_one_pass_or_several(spark, broadcast_b
     assert [tuple(row.values()) for row in rows] == [brute_force(own, items, 4) for own in texts]
 
 
+def test_a_very_long_item_is_split_within_the_bound_and_keeps_just_its_windows(spark):
+    def windows(items: list[tuple]) -> set:
+        split = [(str(item_id), words(text)) for item_id, text in items]
+        return {(item_id, *own[at : at + 10]) for item_id, own in split for at in range(max(len(own) - 9, 1))}
+
+    sizes = (3, 10, 1024, 1033, 1034, 2050, 30_000)
+    items = [(size, f"«{prose(size, size, 'south').title().replace('a ', 'a_😀, ')}!") for size in sizes]
+    parts = decontamination._benchmark_parts(benchmark(spark, *items), width=10, limit=100_000)
+    parts = [tuples(part, "item_id", "text") for part in parts]
+    assert max(sum(len(text.encode()) for _, text in part) for part in parts) <= 100_000 < len(items[-1][1])
+    assert windows([piece for part in parts for piece in part]) == windows(items)
+
+
 def test_an_equal_hash_is_no_hit_without_equal_words(monkeypatch):
     monkeypatch.setattr(decontamination, "window_hashes", lambda values, width: np.zeros(len(values) - 1, np.uint64))
     windows = decontamination._WindowSet(pa.table({"item_id": ["1", "2"], "text": ["red fox", "old dog"]}), 2)
