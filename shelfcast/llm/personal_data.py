@@ -147,7 +147,7 @@ def _revealing_terms(texts: DataFrame, corpus: DataFrame, max_disclosure: float,
     frequencies = corpus.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("count"))
-    measured = pairs.where("supported").join(frequencies, "term")
+    measured = attach(pairs.where("supported"), frequencies, ["term"], spread="circle", size="count")
     revealing = measured.where(mutual_information > max_disclosure * information).select("circle", "term")
     meetings = attach(meetings, revealing, ["circle", "term"], spread="number", how="left_semi")
     return meetings.select("number", "term").distinct()
