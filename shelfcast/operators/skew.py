@@ -45,7 +45,7 @@ def attach(
     if not is_small(lookup):
         lookup = materialize(lookup, "lookup")
         if not is_small(lookup):
-            return salted_join(rows, lookup, keys, spread, how, ROWS_PER_SALT, size)
+            return salted_join(rows, lookup, keys, spread, how, size=size)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
@@ -60,10 +60,11 @@ def salted_join(
     keys: Sequence[str],
     spread: str,
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
     size: str | None = None,
 ) -> DataFrame:
     """A shuffle join that splits each hot key into as many parts as it needs, copying only its lookup row."""
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
     counted = lookup.where(F.col(size) > rows_per_salt) if size else rows
     hot_keys = materialize(_hot_keys(counted, keys, rows_per_salt, size), "hot-keys")
     spread_rows = _with_salt_count(rows, hot_keys, keys).withColumn("_salt", F.pmod(F.hash(spread), "_salts"))
