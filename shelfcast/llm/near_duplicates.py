@@ -18,7 +18,7 @@ from shelfcast.llm.batches import text_udf
 from shelfcast.llm.frames import joined_by_id, unwrapped, wrapped
 from shelfcast.llm.minhash import SKETCH, MinHash
 from shelfcast.llm.stars import star_components
-from shelfcast.operators.skew import attach, first_per_key
+from shelfcast.operators.skew import attach, first_per_key, salted_join
 from shelfcast.session import side_by_side
 from shelfcast.storage.tables import materialize
 
@@ -93,7 +93,9 @@ def _shared_buckets(originals: DataFrame, task_documents: int) -> DataFrame:
     load = F.least(F.lit(1.0), weight / task_documents).cast("decimal(7, 6)")
     members = originals.select("doc_id", load.alias("load"), F.posexplode("buckets").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return attach(members, buckets.where("size > 1"), ["bucket"], spread="doc_id", size="size")
+    # The shared buckets grow with the corpus, so they take the same shuffle join at every size.
+    shared = materialize(buckets.where("size > 1"), "shared-buckets")
+    return salted_join(members, shared, ["bucket"], spread="doc_id", size="size")
 
 
 def _with_neighbourhoods(members: DataFrame) -> DataFrame:
