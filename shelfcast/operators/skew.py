@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.storage.tables import materialize
@@ -10,6 +10,8 @@ from shelfcast.storage.tables import materialize
 ROWS_PER_SALT = 50_000
 # Bounds the broadcast list of hot keys. Any key beyond it holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 50_000
+# Bounds a broadcast sieve, in words of 64 bits. Filled with a million keys, it catches 6% of all others too.
+SIEVE_WORDS = 1 << 18
 # Up to this rank, Spark keeps only each group's leading rows in every task before it shuffles.
 _PRUNED_RANKS = 1000
 
@@ -74,6 +76,20 @@ def salted_join(
     return spread_rows.drop("_salts").join(copied_lookup.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def key_sieve(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One bit for each of the lookup's keys, in a table that can be broadcast however many they are."""
+    word, bit = _sieve_place(keys)
+    return lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def sift(rows: DataFrame, sieve: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, without a shuffle, into those whose key may be in the ``key_sieve`` and those whose key isn't."""
+    word, bit = _sieve_place(keys)
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(caught).drop(*sieve.columns), marked.where(~caught).drop(*sieve.columns)
+
+
 def gather_by_key(rows: DataFrame, keys: Sequence[str], spread: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Bring each key's rows together for a partitioned write: a small key in one task, a hot one in many."""
     salted = _with_salt_count(rows, _hot_keys(rows, keys, rows_per_salt), keys)
@@ -129,6 +145,11 @@ def _with_salt_count(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str])
     return marked.drop("_key_hash").fillna(1, ["_salts"])
 
 
+def _sieve_place(keys: Sequence[str]) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys), F.lit(64)))
+    return F.pmod(F.xxhash64(*keys), F.lit(SIEVE_WORDS)), bit
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -25,12 +25,12 @@ from shelfcast.operators.push_outcomes import push_outcomes
 from shelfcast.operators.redaction import Redaction
 from shelfcast.operators.retries import push_by_replies
 from shelfcast.operators.settings import resolve_settings
-from shelfcast.operators.skew import attach, of_shops
+from shelfcast.operators.skew import attach, is_small, key_sieve, of_shops, sift
 from shelfcast.operators.snapshots import latest_states, pack, snapshots, unpack
 from shelfcast.operators.validation import Check
 from shelfcast.plans.report import build_report, push_facts, request_facts, snapshot_facts
-from shelfcast.plans.workspace import Workspace
-from shelfcast.schemas import SAVED_STATES
+from shelfcast.plans.workspace import ACCOUNTED, Workspace
+from shelfcast.schemas import ITEM_KEY, SAVED_STATES
 from shelfcast.session import side_by_side
 from shelfcast.sinks.delivery import deliver
 from shelfcast.sinks.formats import read_feeds
@@ -43,6 +43,8 @@ from shelfcast.sources.bulk_export import ingest_export
 from shelfcast.storage.folders import staging_for
 from shelfcast.storage.tables import empty_table, write_once
 
+_REPETITIVE = ("shop_id", "outcome", "reason", "saved_at", "version")
+
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -194,17 +196,19 @@ class SyncRun:
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The table of this name in the run's folder, which is built now unless it is already there."""
+        path = f"{self.workspace.run_folder(self.name)}/{name}"
         with staging_for(self.name):
-            return write_once(self.spark, f"{self.workspace.run_folder(self.name)}/{name}", build, partition_by)
+            return write_once(self.spark, path, build, partition_by, _REPETITIVE)
 
     @_step
     def settings(self) -> DataFrame:
         return resolve_settings(self._configs)
 
-    @_step
+    @cached_property
     def screened(self) -> DataFrame:
         """Every variant, mapped and validated. This is the run's only pass over its input."""
-        return outcomes.screen_variants(self._variants, self.settings, self.options.run_date, self.options.extra_checks)
+        screen = partial(outcomes.screen_variants, self._variants, self.settings, self.options.run_date)
+        return self.table(f"{ACCOUNTED}/screened", partial(screen, self.options.extra_checks))
 
     @_step
     def repeats(self) -> DataFrame:
@@ -212,9 +216,20 @@ class SyncRun:
 
     @cached_property
     def accounted(self) -> DataFrame:
-        """Every variant with its final outcome, in a subfolder per outcome. All later steps start from this."""
-        mark_duplicates = partial(outcomes.mark_duplicates, self.screened, self.repeats, "fetch_seq")
-        return self.table("accounted", mark_duplicates, partition_by=["outcome"]).drop("first_claim")
+        """Every variant with its final outcome. All later steps start from this.
+
+        Only the rows of repeated items can change their outcome, so the catalog isn't stored a second time. A few
+        repeats are looked up as it is read. If there are many, the rows that may be theirs are joined once and stored.
+        """
+
+        def settled(rows: DataFrame) -> DataFrame:
+            return outcomes.mark_duplicates(rows, self.repeats, "fetch_seq").drop("first_claim")
+
+        if is_small(self.repeats):
+            return settled(self.screened)
+        sieve = self.table(f"{ACCOUNTED}/sieve", partial(key_sieve, self.repeats, ITEM_KEY))
+        contested, uncontested = sift(self.screened, sieve, ITEM_KEY)
+        return self.table(f"{ACCOUNTED}/contested", partial(settled, contested)).unionByName(uncontested)
 
     @_step
     def cutoffs(self) -> DataFrame:

@@ -8,6 +8,9 @@ from shelfcast.sinks.live_feeds import LiveFeeds
 from shelfcast.sinks.state_store import StateStore
 from shelfcast.storage import folders
 
+# The subfolder of a run with the tables that tell what became of each variant.
+ACCOUNTED = "accounted"
+
 
 class Workspace:
     """Everything that outlasts a run, below one root. One run at a time may use it.
@@ -45,9 +48,10 @@ class Workspace:
 
     def clear_staging(self, run: str) -> None:
         """Remove the unfinished output that this run left when it was killed."""
-        own = (self.run_folder(run), self.feeds.folder_of(run), self.outbox_folder(run), self.notices_folder(run))
+        tables = (self.run_folder(run), f"{self.run_folder(run)}/{ACCOUNTED}")
+        own = (self.feeds.folder_of(run), self.outbox_folder(run), self.notices_folder(run))
         stores = (self.state.items_folder, self.state.index.folder, self.feeds.index.folder)
-        for parent in (*own, *stores, self.rejects_folder, self.drop_folder):
+        for parent in (*tables, *own, *stores, self.rejects_folder, self.drop_folder):
             folders.clear_staging(self.spark, parent, run)
 
     def status(self, shops: DataFrame) -> DataFrame:

@@ -86,4 +86,5 @@ def ingest_export(lines: DataFrame, folder: str) -> ParsedExport:
     ``kind=variant`` can be read as a table of product variants, and ``kind=corrupt`` is the quarantine.
     """
     parsed = parse_export_lines(use_all_cores(lines, "line_id"))
-    return ParsedExport(write_once(lines.sparkSession, folder, lambda: parsed, partition_by=["kind"]))
+    stored = write_once(lines.sparkSession, folder, lambda: parsed, partition_by=["kind"], repetitive=["shop_id"])
+    return ParsedExport(stored)

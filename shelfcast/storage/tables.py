@@ -15,6 +15,8 @@ from shelfcast.storage import folders
 Transform = Callable[[DataFrame], DataFrame]
 Version = int | str
 
+_DICTIONARY = "parquet.enable.dictionary"
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into the shared folder, where they outlive any executor."""
@@ -25,15 +27,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def write_once(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    build: Callable[[], DataFrame],
+    partition_by: Sequence[str] = (),
+    repetitive: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The table at ``path``. Unless it is already there, it is built now and appears all at once."""
+    """The table at ``path``. Unless it is already there, it is built now and appears all at once.
+
+    If ``repetitive`` names the columns with few values, only those get a dictionary. Looking up long and
+    varied texts in one takes more time than all the rest of writing them.
+    """
     if folders.exists(spark, path):
         # A partitioned table without rows has no file that could tell its columns.
         return spark.read.parquet(path) if folders.children(spark, path) else build().limit(0)
     rows = build()
+    writer = rows.write.partitionBy(*partition_by)
+    if repetitive is not None:
+        writer = writer.options(**{_DICTIONARY: False}, **{f"{_DICTIONARY}#{name}": True for name in repetitive})
     with folders.staging_folder(spark, path.rpartition("/")[0]) as staging:
-        rows.write.partitionBy(*partition_by).parquet(f"{staging}/rows")
+        writer.parquet(f"{staging}/rows")
         folders.rename(spark, f"{staging}/rows", path)
     return spark.read.schema(rows.schema).parquet(path)
 

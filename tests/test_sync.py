@@ -4,6 +4,7 @@ import shutil
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.plans import sync
@@ -233,3 +234,17 @@ def test_later_steps_read_the_stored_outcomes_and_the_quarantine_names_faulty_fi
         [{"rule": "url", "field": "seller_url", "value": "nowhere", "overridden": True}],
         None,
     ]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_finding_duplicates_does_not_store_the_catalog_again(spark, tmp_path, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    claims = [variant(1, number=7, price="free"), variant(2, number=7), variant(3, number=7), variant(4, 2, number=7)]
+    others = [variant(5, id=None), *map(variant, range(10, 40))]
+    run = start(Workspace(spark, str(tmp_path)), claims + others)
+    outcomes = dict(enumerate(["skipped", "written", "duplicate", "written", "skipped"], 1))
+    assert sorted(tuples(run.rows, "fetch_seq", "outcome")) == [
+        (row["fetch_seq"], outcomes.get(row["fetch_seq"], "written")) for row in claims + others
+    ]
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    assert sum(file.num_rows for file in files if "description" in file.schema.names) <= 2 * len(claims) + len(others)
