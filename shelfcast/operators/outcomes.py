@@ -63,8 +63,9 @@ def with_faults(rejects: DataFrame, extra_checks: Sequence[Check] = ()) -> DataF
         value = empty_as_null(F.try_element_at(values, problem["field"]))
         return problem.withField("value", value).withField("overridden", overridden)
 
-    checked = with_problems(rejects, (*value_checks(), *shape_checks(), *extra_checks))
-    faults = F.when(F.col("outcome") == "invalid", F.transform("problems", explained))
+    invalid = F.col("outcome") == "invalid"
+    checked = with_problems(rejects, (*value_checks(), *shape_checks(), *extra_checks), only=invalid)
+    faults = F.when(invalid, F.transform("problems", explained))
     return checked.withColumn("faults", faults).drop("problems", "overridden_fields")
 
 

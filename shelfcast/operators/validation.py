@@ -73,13 +73,18 @@ def shape_checks() -> tuple[Check, ...]:
     )
 
 
-def with_problems(rows: DataFrame, checks: Sequence[Check], unknown_fields: bool = False) -> DataFrame:
-    """Add ``problems``, the ``(rule, field)`` of each failed check and, if asked, of each name in ``extra_fields``."""
+def with_problems(
+    rows: DataFrame, checks: Sequence[Check], unknown_fields: bool = False, only: Column | bool = True
+) -> DataFrame:
+    """Add ``problems``, the ``(rule, field)`` of each failed check and, if asked, of each name in ``extra_fields``.
+
+    The checks run on the rows for which ``only`` is true.
+    """
     pairs = F.arrays_zip("broken_rules", F.lit([one.field for one in checks])).cast(PROBLEMS)
     # List functions are interpreted, so sound rows, which are most, are spared them.
     failed = F.when(F.concat_ws("", "broken_rules") != "", F.filter(pairs, lambda pair: pair["rule"].isNotNull()))
     lists = [failed, _unknown_field_problems()] if unknown_fields else [failed]
-    checked = rows.withColumn("broken_rules", F.array(*(one.broken_rule for one in checks)))
+    checked = rows.withColumn("broken_rules", F.when(F.lit(only), F.array(*(one.broken_rule for one in checks))))
     return checked.withColumn("problems", F.concat(*(F.coalesce(one, F.array()) for one in lists))).drop("broken_rules")
 
 

@@ -14,6 +14,7 @@ IMPORT = "0-import"
 
 _INDEX = struct(shop_id=BIGINT, run=TEXT, saved_at=TIME, items=BIGINT, digest=TEXT)
 _ITEMS = struct(SAVED_STATES, run=TEXT)
+_REPETITIVE = ("shop_id", "saved_at", "version", "run")
 
 
 class StateStore:
@@ -49,7 +50,7 @@ class StateStore:
             carried = attach(known, digests.select("shop_id"), ["shop_id"], spread="item_id", how="left_anti")
             return states.select(*SAVED_STATES.names).unionByName(carried).withColumn("run", F.lit(run))
 
-        stored = write_once(self.spark, f"{self.items_folder}/{run}", all_states)
+        stored = write_once(self.spark, f"{self.items_folder}/{run}", all_states, repetitive=_REPETITIVE)
         sizes = stored.groupBy("shop_id").agg(F.max("saved_at").alias("saved_at"), F.count("*").alias("items"))
         kept_digests = self.index.read(before=run).join(digests, "shop_id", "left_anti").select("shop_id", "digest")
         shops = sizes.join(digests.unionByName(kept_digests), "shop_id", "full")
