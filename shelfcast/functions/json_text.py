@@ -9,6 +9,7 @@ from shelfcast.functions.text import ColumnOrName
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Control characters whose \u escape holds a letter. Spark writes that letter in upper case.
 _LETTERED_ESCAPES = r"[\x0b\x0e\x0f\x1a-\x1f]"
+_NOTHING_TO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -39,7 +40,8 @@ def json_string(text: ColumnOrName) -> Column:
     )
     one_by_one = F.array_join(characters, "")
     inner = F.when(F.regexp_like(text, F.lit(_LETTERED_ESCAPES)), one_by_one).otherwise(_escaped(text))
-    return F.when(F.isnotnull(text), F.concat(F.lit('"'), inner, F.lit('"')))
+    as_it_is = F.get(F.regexp_extract_all(text, F.lit(_NOTHING_TO_ESCAPE), 0), 0)
+    return F.when(F.isnotnull(text), F.concat(F.lit('"'), F.coalesce(as_it_is, inner), F.lit('"')))
 
 
 def _escaped(text: ColumnOrName) -> Column:

@@ -46,6 +46,12 @@ def json_line() -> Column:
 
 @cache
 def cells() -> Column:
+    """The ``cell_texts`` with the optional columns that a Parquet feed has."""
+    return cell_texts().cast(_CELLS)
+
+
+@cache
+def cell_texts() -> Column:
     """A feed row as a struct of texts: empty for null, a list joined by commas, the options as a JSON object."""
     members = F.transform(
         F.sort_array(_options()), lambda option: F.concat_ws(": ", *map(json_string, (option["name"], option["value"])))
@@ -56,7 +62,7 @@ def cells() -> Column:
         "return_deadline_in_days": F.expr("string(return_deadline_in_days)"),
         "age_restriction": F.expr("string(age_restriction)"),
     }
-    return F.struct(*(null_as_empty(flattened.get(field, field)) for field in FEED_FIELDS)).cast(_CELLS)
+    return F.struct(*(null_as_empty(flattened.get(field, field)).alias(field) for field in FEED_FIELDS))
 
 
 def csv_line(values: Column, separator: str = ",") -> Column:

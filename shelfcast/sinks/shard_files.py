@@ -68,11 +68,11 @@ def _encode(feed: DataFrame, shops: DataFrame, plan: DataFrame, parts_name: str)
         return [path.alias("path"), _encoding(in_parts)]
 
     routed = attach(feed, shops.drop("file_names"), ["shop_id"], spread="item_id").withColumn("shard", shard_of_item())
-    records = routed.withColumn("cells", F.when(F.col("output_format") != "jsonl.gz", formats.cells())).select(
+    records = routed.select(
         *placed(F.pmod(F.xxhash64("item_id"), "part_count")),
         "item_id",
         _record_text().alias("text"),
-        F.expr("if(output_format = 'parquet', cells, NULL) AS cells"),
+        F.when(F.col("output_format") == "parquet", formats.cells()).alias("cells"),
     )
     # One opening row per file sorts first, carries the header if there is one, and makes empty shards exist.
     openings = plan.select(*placed(F.lit(0)), _header().alias("text"))
@@ -97,7 +97,7 @@ def _record_text() -> Column:
     output_format = F.col("output_format")
     text = F.when(output_format == "jsonl.gz", F.concat(formats.json_line(), F.lit("\n")))
     for name, separator in formats.SEPARATORS.items():
-        text = text.when(output_format == name, formats.csv_line(F.col("cells"), separator))
+        text = text.when(output_format == name, formats.csv_line(formats.cell_texts(), separator))
     return text
 
 
